@@ -1,4 +1,4 @@
-"""Small file operations on any file system that Spark can reach (``file:``, ``hdfs:``, ``s3a:``)."""
+"""Small file operations on any file system Spark can reach (``file:``, ``hdfs:``, ``s3a:``)."""
 
 import os
 

@@ -32,8 +32,10 @@ def keyword_at(index: str, max_length: int) -> Column:
     return F.concat_ws("", *characters)
 
 
-def longest_keyword(text: Column | str) -> Column:
+def longest_keyword(text: Column | str, max_length: int | None = None) -> Column:
     """The longest keyword that a text starts with, reading A-Z as a-z; empty if there is none."""
+    if max_length is not None:
+        text = F.substring(text, 1, max_length)
     return F.regexp_extract(ascii_lower(text), rf"\A{_CHARACTER}*", 0)
 
 

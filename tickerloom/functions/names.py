@@ -12,7 +12,19 @@ _CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщыэюя"
 _LATIN = "abvgdeezzijklmnoprstufhccssyeua"
 
 # Legal forms that listings of one firm add or leave out.
-_LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "incorporated", "limited", "llc", "ltd", "plc", "pty")
+_LEGAL_FORMS = (
+    "co",
+    "company",
+    "corp",
+    "corporation",
+    "inc",
+    "incorporated",
+    "limited",
+    "llc",
+    "ltd",
+    "plc",
+    "pty",
+)
 
 # Accented Latin letters and the plain letters under them.
 _UNACCENTED = {

@@ -134,7 +134,9 @@ def download(
 
     ``keywords``, a comma list or a sequence, narrows the search to the hits of those keywords.
     """
-    hits = discovery.select_hits(feeds.search_hits, keywords=as_list(keywords) if keywords else None)
+    hits = discovery.select_hits(
+        feeds.search_hits, keywords=as_list(keywords) if keywords else None
+    )
     candidates = discovery.find_candidates(replace(feeds, search_hits=hits), stored, [asset_type])
     rows = enrich_candidates(feeds, candidates, max_retries)
     return stamp_added(rows, run_date).orderBy(*DIRECTORY_COLUMNS)

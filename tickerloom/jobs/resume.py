@@ -4,35 +4,48 @@ import datetime as dt
 import logging
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import files
 from tickerloom.jobs.refresh import report_new_rows
+from tickerloom.plans.directory import of_types
 from tickerloom.plans.discovery import find_candidates
 from tickerloom.plans.enrichment import enrich_candidates, stamp_added
+from tickerloom.schemas import STRING, schema_of
 from tickerloom.settings import DEFAULT_MAX_RETRIES, asset_types
 from tickerloom.sources.tables import Feeds
 from tickerloom.storage.base import DirectoryStore
-from tickerloom.workspace import materialize
+from tickerloom.storage.versions import SnapshotTable
 
 log = logging.getLogger(__name__)
 
 
 class RunLedger:
-    """The lasting record of the types that the run of one date has finished."""
+    """The lasting record of one date's run: what it set out to add and the finished types."""
 
     def __init__(self, spark: SparkSession, root: files.Location, run_date: dt.date):
         self.spark = spark
         self.run_date = run_date
-        self.folder = files.join(root, run_date.isoformat())
+        folder = files.join(root, run_date.isoformat())
+        self._finished = files.join(folder, "finished")
+        self._candidates = SnapshotTable(
+            spark, files.join(folder, "candidates"), schema_of(type=STRING, symbol=STRING)
+        )
+
+    def candidates(self, feeds: Feeds, store: DirectoryStore) -> DataFrame:
+        """Return the run's candidates, which are settled when it starts for the first time."""
+        if self._candidates.versions.latest() is None:
+            self._candidates.replace(find_candidates(feeds, store.read()))
+        return self._candidates.read()
 
     def finished(self) -> list[str]:
         """Return the types recorded as done."""
-        return files.list_names(self.spark, self.folder)
+        return files.list_names(self.spark, self._finished)
 
     def record(self, asset_type: str) -> None:
         """Record a type as done."""
-        files.create_text(self.spark, files.join(self.folder, asset_type))
+        files.create_text(self.spark, files.join(self._finished, asset_type))
 
 
 def save_type_by_type(
@@ -44,16 +57,19 @@ def save_type_by_type(
 ) -> Iterator[tuple[str, int]]:
     """Save each unfinished type, yield it with its number of new rows, then record it as done.
 
-    A type that was saved but not recorded is taken up again after a restart. Its symbols are
-    stored by then, so it has no candidates left and nothing is written twice.
+    A type that is not recorded may have been saved wholly, in part or not at all. Only the rows
+    that the store still lacks are written, so each case ends like an unbroken run.
     """
     finished = ledger.finished()
     pending = [asset_type for asset_type in asset_types(types) if asset_type not in finished]
     log.info("Types already finished: %s; still to do: %s", finished, pending)
     if not pending:
         return
-    candidates = materialize(find_candidates(feeds, store.read(pending), pending), "candidates")
+    candidates = of_types(ledger.candidates(feeds, store), pending)
     rows = stamp_added(enrich_candidates(feeds, candidates, max_retries), ledger.run_date)
+    saved = store.read(pending).where(F.col("added") == ledger.run_date)
+    if not saved.isEmpty():
+        rows = store.as_stored(rows).subtract(saved)
     staged, counts = store.stage(rows)
     for asset_type in pending:
         if asset_type in counts:

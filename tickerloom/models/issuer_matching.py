@@ -38,10 +38,12 @@ _LINKS = {
 
 
 def gather_evidence(stored: DataFrame, quote_types: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Return all that is known about each equity symbol: one row per observation and day ``seen``."""
+    """Return every name and contact of every equity symbol, with the day it was ``seen``."""
     names = ["long_name", "short_name"]
     seen = utc_date("fetched_at").alias("seen")
-    listed = equities(stored).select("symbol", *names, *RECORD_COLUMNS, F.col("added").alias("seen"))
+    listed = equities(stored).select(
+        "symbol", *names, *RECORD_COLUMNS, F.col("added").alias("seen")
+    )
     described = quote_types.where("lower(quote_type) = 'equity' AND symbol IS NOT NULL")
     named = listed.unionByName(described.select("symbol", *names, seen), allowMissingColumns=True)
     profiled = keep_matching(profiles.select("symbol", *RECORD_COLUMNS, seen), named, ["symbol"])
@@ -49,7 +51,7 @@ def gather_evidence(stored: DataFrame, quote_types: DataFrame, profiles: DataFra
 
 
 def _completions(forms: DataFrame) -> DataFrame:
-    """Each ``cut`` name that is the beginning of exactly one firm's name, with that ``completed``."""
+    """Each ``cut`` name that exactly one full name begins with, and that name as ``completed``."""
     cuts = forms.select("cut").where(F.length("cut") >= MIN_CUT_LENGTH)
     longest_cut = cuts.agg(F.max(F.length("cut"))).first()[0] or MIN_CUT_LENGTH
     beginnings = (
@@ -98,7 +100,7 @@ def _trusted_keys(forms: DataFrame) -> DataFrame:
 
 
 def match_listings(evidence: DataFrame) -> DataFrame:
-    """Return each symbol with its ``issuer``, the firm's smallest symbol, and the firm's ``listings``."""
+    """Return each symbol with its firm's smallest symbol, ``issuer``, and count of ``listings``."""
     links = link_by_key(_trusted_keys(_comparable_forms(evidence)), "symbol", ["kind", "key"])
     symbols = evidence.selectExpr("symbol AS node").distinct()
     return connected_components(symbols, links).toDF("symbol", "issuer", "listings")
@@ -117,7 +119,9 @@ def issuer_records(evidence: DataFrame, matches: DataFrame) -> DataFrame:
     )
     preference = "struct(long_name IS NOT NULL, name RLIKE '[A-Za-z]{2}', seen, name)"
     latest = [
-        F.expr(f"max_by({column}, struct(seen, {column})) FILTER (WHERE {column} IS NOT NULL)").alias(column)
+        F.expr(
+            f"max_by({column}, struct(seen, {column})) FILTER (WHERE {column} IS NOT NULL)"
+        ).alias(column)
         for column in RECORD_COLUMNS
     ]
     return rows.groupBy("issuer", "listings").agg(

@@ -33,14 +33,13 @@ _KEYWORD = ["type", "query"]
 
 
 def _known_matches(hits: DataFrame, stored: DataFrame, length: int) -> DataFrame:
-    """Per keyword: the ``known`` symbols it matches, the ``pending`` ones, and those it ``found``."""
+    """Per keyword: its ``known`` matches, the ``pending`` ones, and those of them it ``found``."""
     seen = symbol_hits(hits).selectExpr(*INSTRUMENT_KEY, "short_name", "query AS asked")
     texts = seen.unionByName(stored.select(*INSTRUMENT_KEY, "short_name"), allowMissingColumns=True)
     matches = (
         of_types(texts, ASSET_TYPES)
-        .distinct()
         .withColumn("text", F.explode(F.array("symbol", "short_name")))
-        .withColumn("query", F.substring(longest_keyword("text"), 1, length))
+        .withColumn("query", longest_keyword("text", length))
         .where(F.length("query") == length)
         .groupBy(*_KEYWORD, "symbol")
         .agg(F.expr("bool_or(asked <=> query) AS found"))
@@ -104,7 +103,9 @@ def forecast_yield(
         .groupBy("type")
         .agg(F.expr("(sum(found) + 1) / (sum(pending) + 1) AS capture_rate"))
     )
-    untried = splittable_join(drop_matching(keywords, requests, _KEYWORD), capture, ["type"], "left")
+    untried = splittable_join(
+        drop_matching(keywords, requests, _KEYWORD), capture, ["type"], "left"
+    )
     expected = F.expr("coalesce(capture_rate, 1) * (pending + unseen)")
     ordered = OrderedGroups.of(
         untried.withColumns({"expected": expected, "shortfall": -expected}),

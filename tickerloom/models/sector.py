@@ -34,7 +34,7 @@ _MODEL = schema_of(word=STRING, sector=STRING, weight=LONG)
 
 
 def labelled_names(stored: DataFrame) -> DataFrame:
-    """Return each equity ``long_name`` with its sector as ``label``, if any, and ``first_added``."""
+    """Return each equity ``long_name`` with its sector as ``label`` and ``first_added``."""
     return (
         equities(stored)
         .where(~is_missing("long_name"))

@@ -46,7 +46,9 @@ def symbol_features(hits: DataFrame) -> DataFrame:
 
 def first_verdicts(checks: DataFrame) -> DataFrame:
     """Return each symbol's earliest verdict as ``label``, and ``labelled_at``."""
-    first = first_per_key(verdicts(checks), ["symbol"], ["fetched_at", "pos"], ["valid", "fetched_at"])
+    first = first_per_key(
+        verdicts(checks), ["symbol"], ["fetched_at", "pos"], ["valid", "fetched_at"]
+    )
     return first.toDF("symbol", "label", "labelled_at")
 
 

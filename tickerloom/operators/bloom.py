@@ -28,7 +28,9 @@ def _word(keys: Sequence[str], words: int) -> str:
 def _mask(keys: Sequence[str]) -> str:
     """Each probe takes six bits of a second hash as its place in the word."""
     second_hash = f"xxhash64({', '.join(keys)}, 1)"
-    places = (f"CAST(shiftright({second_hash}, {6 * probe}) & 63 AS INT)" for probe in range(PROBES))
+    places = (
+        f"CAST(shiftright({second_hash}, {6 * probe}) & 63 AS INT)" for probe in range(PROBES)
+    )
     return " | ".join(f"shiftleft(1L, {place})" for place in places)
 
 

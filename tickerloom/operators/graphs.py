@@ -9,15 +9,25 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import splittable_join
 from tickerloom.workspace import materialize
 
+_PASSES_PER_DRAW = 4
+
+
+def _luck(node: str, step: int = 0) -> str:
+    """SQL for a node's random rank. It holds for a few passes, so that a hub keeps winning."""
+    return f"xxhash64({step // _PASSES_PER_DRAW}, {node})"
+
 
 def link_by_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Return edges (a, b) that connect all nodes sharing a key; null keys link nothing.
 
-    Each node is linked to the smallest node of its key: n - 1 edges for a key, not all pairs.
+    Each node is linked to one hub of its key: n - 1 edges for a key, not all pairs. The hub is the
+    node that :func:`connected_components` will move the others to.
     """
     members = rows.select(F.col(node).alias("a"), *keys).dropna()
-    hubs = members.groupBy(*keys).agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    shared = hubs.where("b != last").drop("last")
+    hubs = members.groupBy(*keys).agg(
+        F.expr(f"min_by(a, {_luck('a')}) AS b"), F.count("*").alias("n")
+    )
+    shared = hubs.where("n > 1").drop("n")
     return splittable_join(members, shared, keys).where("a != b").select("a", "b")
 
 
@@ -34,20 +44,21 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Return each ``node`` with its ``component``, named by the smallest node, and that one's ``size``.
+    """Return each ``node`` with its ``component``, named by its smallest node, and the ``size``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the neighbour,
-    or itself, with the lowest hash, and the graph of those targets is what remains. It shrinks by
-    a constant factor per pass whatever its shape, long chains included.
+    or itself, with the lowest random rank, and the graph of those targets is what remains. Each
+    new draw of ranks shrinks it by a constant factor, whatever its shape, long chains included.
     """
     steps = []
     edges = _simple_edges(edges)
     while not edges.isEmpty():
-        luckier = f"IF(xxhash64({len(steps)}, a) <= xxhash64({len(steps)}, b), a, b)"
+        step = len(steps)
+        luckier = f"IF({_luck('a', step)} <= {_luck('b', step)}, a, b)"
         moves = materialize(
             edges.selectExpr("explode(array(a, b)) AS node", f"{luckier} AS target")
             .groupBy("node")
-            .agg(F.expr(f"min_by(target, xxhash64({len(steps)}, target)) AS component")),
+            .agg(F.expr(f"min_by(target, {_luck('target', step)}) AS component")),
             "moves",
         )
         steps.append(moves)
@@ -58,7 +69,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(steps))
     labels = materialize(labels, "components")
     names = labels.groupBy("component").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return splittable_join(labels, names, ["component"]).selectExpr("node", "name AS component", "size")
+    return splittable_join(labels, names, ["component"]).selectExpr(
+        "node", "name AS component", "size"
+    )
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:

@@ -45,4 +45,6 @@ def first_per_key(
     """
     first = F.min_by(F.struct(*columns), F.struct(*order)).alias("_first")
     others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(first, *others).select(*keys, "_first.*", *aggregates)
+    # Spark aggregates structs by sorting on the keys; a leading hash settles most comparisons.
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return groups.agg(first, *others).select(*keys, "_first.*", *aggregates)

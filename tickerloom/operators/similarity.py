@@ -8,12 +8,13 @@ no pair and nothing is capped. Every candidate is then measured exactly.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import trigrams
 from tickerloom.operators.joins import splittable_join
-from tickerloom.session import shuffle_partitions
 from tickerloom.workspace import materialize
 
 HASHES_PER_BAND = 8
@@ -33,11 +34,24 @@ def band_count(threshold: float) -> int:
 
 def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
     """One row (text, bucket) per text and band."""
-    minimum = "array_min(transform(hashes, h -> xxhash64(h, band * {0} + {1})))"
-    minima = ", ".join(minimum.format(HASHES_PER_BAND, row) for row in range(HASHES_PER_BAND))
-    bands = f"transform(sequence(1, {band_count(threshold)}), band -> xxhash64({minima}))"
-    hashed = texts.withColumn("hashes", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
-    return hashed.selectExpr("text", f"explode_outer({bands}) AS bucket")
+    bands = band_count(threshold)
+    shape = (bands, HASHES_PER_BAND)
+    multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
+
+    # Hundreds of minima per text are about ten times faster in numpy than in array expressions.
+    @F.arrow_udf("array<bigint>")
+    def signatures(hashes: pa.Array) -> pa.Array:
+        values = hashes.flatten().to_numpy().view(np.uint64)
+        offsets = hashes.offsets.to_numpy()
+        buckets = np.zeros((bands, len(hashes)), np.uint64)
+        for bucket, band in zip(buckets, multipliers):
+            for multiplier in band:
+                bucket += np.minimum.reduceat(values * multiplier, offsets[:-1] - offsets[0])
+        ends = np.arange(len(hashes) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
+
+    hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    return texts.select("text", F.explode_outer(signatures(hashes)).alias("bucket"))
 
 
 def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
@@ -55,11 +69,15 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
 def _blocks(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
     """Rows (text, bucket) in which only texts of the same bucket need to be compared."""
     buckets = materialize(_buckets(texts, threshold), "buckets")
-    shared = splittable_join(buckets, buckets.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    shared = splittable_join(
+        buckets, buckets.groupBy("bucket").count().where("count > 1"), ["bucket"]
+    )
     shared = materialize(shared, "shared-buckets")
     crowded = shared.where(F.col("count") > crowded_bucket)
     split = crowded.join(_rare_trigrams(crowded.select("text").distinct(), threshold), "text")
-    split = split.withColumn("gram", F.explode("rare")).selectExpr("text", "xxhash64(bucket, gram) AS bucket")
+    split = split.withColumn("gram", F.explode("rare")).selectExpr(
+        "text", "xxhash64(bucket, gram) AS bucket"
+    )
     small = shared.where(F.col("count") <= crowded_bucket).select("text", "bucket")
     return materialize(small.union(split), "blocks")
 
@@ -73,20 +91,18 @@ def similar_texts(
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.5 and 1.")
-    # Hashing costs far more than reading, so small inputs are spread over all cores as well.
-    tasks = shuffle_partitions(texts.sparkSession)
-    distinct = texts.select("text").where("length(text) >= 3").distinct().repartition(tasks, "text")
+    distinct = texts.select("text").where("length(text) >= 3").distinct()
     blocks = _blocks(distinct, threshold, crowded_bucket)
     candidates = (
-        splittable_join(blocks.toDF("text_a", "bucket"), blocks.toDF("text_b", "bucket"), ["bucket"])
+        splittable_join(
+            blocks.toDF("text_a", "bucket"), blocks.toDF("text_b", "bucket"), ["bucket"]
+        )
         .where("text_a < text_b")
         .select("text_a", "text_b")
         .distinct()
     )
-    return (
-        candidates.withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
-        .selectExpr(
-            "text_a", "text_b", "size(array_intersect(a, b)) / size(array_union(a, b)) AS similarity"
-        )
-        .where(F.col("similarity") >= threshold)
-    )
+    jaccard = "size(array_intersect(a, b)) / size(array_union(a, b))"
+    # As a plain filter, the comparison would be pushed down and cut the trigrams four more times.
+    passing = f"explode(filter(array({jaccard}), value -> value >= {threshold}D)) AS similarity"
+    measured = candidates.withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
+    return measured.selectExpr("text_a", "text_b", passing)

@@ -1,0 +1,23 @@
+"""Finding the few keys that are too heavy for a plan that gives each key to one task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS = 10_000
+
+# A key that is not among this many heaviest holds less than one in this many rows.
+MAX_HOT_KEYS = 5_000
+
+# A key at the limit is expected this often in the sample.
+_SAMPLED_ROWS = 100
+
+
+def hot_keys(keys: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list:
+    """Return the values of a one-column table that have about ``min_rows`` rows or more.
+
+    The answer comes from a sample. It may only decide how rows are processed, never whether.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS / min_rows)
+    counts = keys.toDF("key").dropna().sample(fraction, seed=0).groupBy("key").count()
+    heavy = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
+    return [row.key for row in heavy.take(MAX_HOT_KEYS)]

@@ -57,52 +57,39 @@ def as_quotes(market_quotes: DataFrame) -> DataFrame:
     )
 
 
+def as_profiles(company_profiles: DataFrame) -> DataFrame:
+    """Give raw profiles the directory's whole number of employees."""
+    return company_profiles.withColumn("full_time_employees", whole_number("full_time_employees"))
+
+
+def timely(answers: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+    """Keep the answers that name a symbol and came in an attempt below ``max_retries``."""
+    return answers.where(f"symbol IS NOT NULL AND attempt < {max_retries:d}")
+
+
 def first_attempts(answers: DataFrame) -> DataFrame:
     """Return each symbol with the lowest ``attempt`` that answered for it."""
-    named = answers.where("symbol IS NOT NULL")
-    return named.groupBy("symbol").agg(F.min("attempt").alias("attempt"))
+    return answers.groupBy("symbol").agg(F.min("attempt").alias("attempt"))
 
 
-def counting_answers(
-    answers: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES, wanted: DataFrame | None = None
-) -> DataFrame:
-    """Keep all rows of each symbol's first answering attempt, if that is below ``max_retries``.
+def first_answers(answers: DataFrame) -> DataFrame:
+    """Keep all rows of each symbol's lowest attempt, however many one symbol has."""
+    return splittable_join(answers, first_attempts(answers), ["symbol", "attempt"], "left_semi")
 
-    ``wanted`` narrows the result to the rows that equal one of its rows in all its columns, of
-    which ``symbol`` must be one. It is applied to the slim table of attempts, so the wide answers
-    are joined only once.
-    """
-    in_time = answers.where(F.col("attempt") < max_retries)
-    counting = first_attempts(in_time)
-    if wanted is not None:
-        counting = counting.join(wanted, "symbol")
-    return splittable_join(in_time, counting, counting.columns, "left_semi")
 
-
-def clean_descriptions(
-    quote_types: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES, wanted: DataFrame | None = None
-) -> DataFrame:
+def clean_descriptions(quote_types: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
     """Return what each instrument is: names, type, time zone and first trade."""
-    counting = counting_answers(as_descriptions(quote_types), max_retries, wanted)
-    return counting.selectExpr(*DESCRIPTION_COLUMNS)
+    counting = first_answers(timely(quote_types, max_retries))
+    return as_descriptions(counting).selectExpr(*DESCRIPTION_COLUMNS)
 
 
-def clean_quotes(
-    market_quotes: DataFrame,
-    max_retries: int = DEFAULT_MAX_RETRIES,
-    wanted: DataFrame | None = None,
-) -> DataFrame:
+def clean_quotes(market_quotes: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
     """Return where each instrument trades: venue, currency and data delay."""
-    counting = counting_answers(as_quotes(market_quotes), max_retries, wanted)
-    return counting.selectExpr(*QUOTE_COLUMNS)
-
-
-def clean_profiles(
-    profiles: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES, wanted: DataFrame | None = None
-) -> DataFrame:
-    """Return the firm behind each symbol, flat and with a whole number of employees."""
-    return (
-        counting_answers(profiles, max_retries, wanted)
-        .withColumn("full_time_employees", whole_number("full_time_employees"))
-        .selectExpr("symbol", *PROFILE_COLUMNS)
-    )
+    counting = first_answers(timely(market_quotes, max_retries))
+    return as_quotes(counting).selectExpr(*QUOTE_COLUMNS)
+
+
+def clean_profiles(profiles: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+    """Return the firm behind each symbol, flat, without officers and stray fields."""
+    counting = first_answers(timely(profiles, max_retries))
+    return as_profiles(counting).selectExpr("symbol", *PROFILE_COLUMNS)

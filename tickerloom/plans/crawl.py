@@ -47,7 +47,9 @@ def funnel(feeds: Feeds, stored: DataFrame, max_retries: int = DEFAULT_MAX_RETRI
     pairs = feeds.search_hits.groupBy(F.col("search_type").alias("type"), "symbol").agg(
         F.count_distinct("pos").alias("hits")
     )
-    pairs = _with_obstacle(flag_matching(pairs, stored, INSTRUMENT_KEY, "stored"), feeds, max_retries)
+    pairs = _with_obstacle(
+        flag_matching(pairs, stored, INSTRUMENT_KEY, "stored"), feeds, max_retries
+    )
     return (
         pairs.withColumn("new", F.expr("symbol IS NOT NULL AND NOT stored"))
         .fillna({"reason": "none"})
@@ -165,7 +167,10 @@ def flooding_symbols(hits: DataFrame, min_share: float = 0.0025) -> DataFrame:
     return (
         symbols.groupBy(F.when(F.col("symbol").isin(suspects), F.col("symbol")).alias("symbol"))
         .agg(F.count("*").alias("hits"))
-        .agg(F.expr("collect_list(struct(symbol, hits)) AS counts"), F.sum("hits").alias("total_hits"))
+        .agg(
+            F.expr("collect_list(struct(symbol, hits)) AS counts"),
+            F.sum("hits").alias("total_hits"),
+        )
         .select(F.inline("counts"), "total_hits")
         .where(f"symbol IS NOT NULL AND hits >= total_hits * {min_share}")
     )

@@ -1,61 +1,94 @@
-"""Merging descriptions, quotes and profiles into directory rows."""
+"""Merging descriptions, quotes and profiles into directory rows.
+
+In each source only a symbol's first answering attempt counts. Descriptions pair with quotes by
+listing, and a row without a partner stays, half filled. Each result gets every profile of its
+symbol; a profile alone gives no row. Copies are dropped on each side before the joins, so answers
+that were delivered many times do not multiply each other.
+"""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import (
-    drop_matching,
-    flag_matching,
-    splittable_full_join,
-    splittable_join,
-)
-from tickerloom.plans.answers import clean_descriptions, clean_profiles, clean_quotes
-from tickerloom.plans.directory import null_empty_venues, of_types
-from tickerloom.schemas import (
-    ASSET_TYPES,
-    DIRECTORY_COLUMNS,
-    IDENTITY_COLUMNS,
-    INSTRUMENT_KEY,
-    LISTING_KEY,
-)
+from tickerloom.operators.joins import splittable_full_join, splittable_join
+from tickerloom.operators.skew import HOT_KEY_ROWS, hot_keys
+from tickerloom.plans import answers
+from tickerloom.plans.directory import of_types
+from tickerloom.schemas import ASSET_TYPES, DIRECTORY_COLUMNS, LISTING_KEY, PROFILE_COLUMNS
 from tickerloom.settings import DEFAULT_MAX_RETRIES
 from tickerloom.sources.tables import Feeds
 
+RowFilter = Callable[[DataFrame], DataFrame]
 
-def merge_sources(descriptions: DataFrame, quotes: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pair descriptions with quotes by listing and add every profile of the symbol.
 
-    A row without a partner stays, half filled; a profile alone gives no row. Copies are dropped on
-    each side first, so answers that were delivered many times do not multiply each other.
-    """
-    listings = splittable_full_join(descriptions.distinct(), quotes.distinct(), LISTING_KEY)
+def _merge_ordinary(sources: Sequence[DataFrame], keep_wanted: RowFilter) -> DataFrame:
+    """One shuffle by symbol per source serves the first attempt, the filter and the distinct."""
+    is_first = F.col("attempt") == F.min("attempt").over(Window.partitionBy("symbol"))
+    descriptions, quotes, profiles = (
+        rows.withColumn("is_first", is_first).where("is_first").drop("attempt", "is_first")
+        for rows in sources
+    )
+    descriptions, quotes = keep_wanted(descriptions).distinct(), keep_wanted(quotes).distinct()
+    listings = descriptions.join(quotes, list(LISTING_KEY), "full")
+    return listings.join(profiles.distinct(), "symbol", "left").distinct()
+
+
+def _merge_hot(sources: Sequence[DataFrame], keep_wanted: RowFilter) -> DataFrame:
+    """The same merge at about twice the cost, without ever giving a whole symbol to one task."""
+    descriptions, quotes, profiles = (
+        answers.first_answers(rows).drop("attempt") for rows in sources
+    )
+    descriptions, quotes = keep_wanted(descriptions.distinct()), keep_wanted(quotes.distinct())
+    listings = splittable_full_join(descriptions, quotes, LISTING_KEY)
     return splittable_join(listings, profiles.distinct(), ["symbol"], "left").distinct()
 
 
+def merge_answers(
+    feeds: Feeds,
+    keep_wanted: RowFilter,
+    max_retries: int = DEFAULT_MAX_RETRIES,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Return the distinct merged rows that ``keep_wanted``, a filter on type and symbol, lets pass.
+
+    Symbols with ``hot_rows`` answers or more take a plan of their own, with the same result.
+    """
+    sources = [
+        answers.as_descriptions(feeds.quote_types).selectExpr(
+            *answers.DESCRIPTION_COLUMNS, "attempt"
+        ),
+        answers.as_quotes(feeds.market_quotes).selectExpr(*answers.QUOTE_COLUMNS, "attempt"),
+        answers.as_profiles(feeds.company_profiles).selectExpr(
+            "symbol", *PROFILE_COLUMNS, "attempt"
+        ),
+    ]
+    sources = [answers.timely(rows, max_retries) for rows in sources]
+    hot = hot_keys(reduce(DataFrame.union, [rows.select("symbol") for rows in sources]), hot_rows)
+    if not hot:
+        return _merge_ordinary(sources, keep_wanted)
+    is_hot = F.col("symbol").isin(hot)
+    ordinary = _merge_ordinary([rows.where(~is_hot) for rows in sources], keep_wanted)
+    return ordinary.unionByName(_merge_hot([rows.where(is_hot) for rows in sources], keep_wanted))
+
+
 def enrich_candidates(
     feeds: Feeds, candidates: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES
 ) -> DataFrame:
-    """Return the merged rows of the candidates; an answer of another type is left out."""
-    wanted = candidates.select(*INSTRUMENT_KEY)
-    return merge_sources(
-        clean_descriptions(feeds.quote_types, max_retries, wanted),
-        clean_quotes(feeds.market_quotes, max_retries, wanted),
-        clean_profiles(feeds.company_profiles, max_retries, wanted.select("symbol")),
-    )
+    """Return the merged rows of the distinct candidates; an answer of another type is left out."""
+    wanted = candidates.selectExpr("symbol AS wanted_symbol", "type AS wanted_type")
+    # As a range, the type is no join key, so rows that are partitioned by symbol need not move.
+    is_wanted = F.expr("symbol = wanted_symbol AND type >= wanted_type AND type <= wanted_type")
+    return merge_answers(feeds, lambda rows: rows.join(wanted, is_wanted, "left_semi"), max_retries)
 
 
 def enrich_all(
     feeds: Feeds, types: Sequence[str] = ASSET_TYPES, max_retries: int = DEFAULT_MAX_RETRIES
 ) -> DataFrame:
     """Return the merged rows of every answered symbol of the given types, stored or not."""
-    return merge_sources(
-        of_types(clean_descriptions(feeds.quote_types, max_retries), types),
-        of_types(clean_quotes(feeds.market_quotes, max_retries), types),
-        clean_profiles(feeds.company_profiles, max_retries),
-    )
+    return merge_answers(feeds, partial(of_types, types=types), max_retries)
 
 
 def added_on(run_date: dt.date | None = None) -> Column:
@@ -66,63 +99,3 @@ def added_on(run_date: dt.date | None = None) -> Column:
 def stamp_added(rows: DataFrame, run_date: dt.date | None = None) -> DataFrame:
     """Date merged rows and put their columns in the directory's order."""
     return rows.select("*", added_on(run_date)).selectExpr(*DIRECTORY_COLUMNS)
-
-
-def _unpaired(rows: DataFrame, others: DataFrame, side: str) -> DataFrame:
-    alone = drop_matching(rows, others, LISTING_KEY)
-    alone = flag_matching(alone, others, ["symbol"], "same_symbol")
-    alone = flag_matching(alone, others, ["symbol", "exchange"], "same_exchange")
-    reason = F.expr(
-        "CASE WHEN same_exchange THEN 'type' WHEN same_symbol THEN 'exchange' ELSE 'no_answer' END"
-    )
-    return alone.select(*rows.columns, F.lit(side).alias("side"), reason.alias("reason"))
-
-
-def explain_pairing(feeds: Feeds, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
-    """Pair descriptions with quotes and say why a row found no partner.
-
-    ``side`` is ``both`` or the source of a lone row. ``reason`` is ``no_answer`` if the other
-    source lacks the symbol, else what the two disagree on: ``exchange`` or ``type``.
-    """
-    key = ["symbol", "exchange", "type"]
-    descriptions = clean_descriptions(feeds.quote_types, max_retries)
-    descriptions = descriptions.select(*key, "short_name", "long_name").distinct()
-    quotes = clean_quotes(feeds.market_quotes, max_retries)
-    quotes = quotes.select(*key, "currency", "market").distinct()
-    return (
-        splittable_join(descriptions, quotes, key)
-        .withColumn("side", F.lit("both"))
-        .unionByName(_unpaired(descriptions, quotes, "quote_types"), allowMissingColumns=True)
-        .unionByName(_unpaired(quotes, descriptions, "market_quotes"), allowMissingColumns=True)
-    )
-
-
-def preview_save(
-    feeds: Feeds,
-    stored: DataFrame,
-    types: Sequence[str] = ASSET_TYPES,
-    max_retries: int = DEFAULT_MAX_RETRIES,
-) -> DataFrame:
-    """List the identities that saving all answers would append, with what is new about each.
-
-    ``kind`` is ``new_symbol``, ``new_type``, ``new_exchange`` or, for a known listing, ``changed``.
-    """
-    descriptions = of_types(clean_descriptions(feeds.quote_types, max_retries), types)
-    quotes = of_types(clean_quotes(feeds.market_quotes, max_retries), types)
-    answered = splittable_full_join(
-        descriptions.select(*LISTING_KEY, "short_name", "long_name", "underlying_symbol").distinct(),
-        quotes.select(*LISTING_KEY, "market").distinct(),
-        LISTING_KEY,
-    )
-    stored = null_empty_venues(stored)
-    new = drop_matching(null_empty_venues(answered), stored, IDENTITY_COLUMNS, match_nulls=True)
-    new = flag_matching(new.distinct(), stored, ["symbol"], "known_symbol")
-    new = flag_matching(new, stored, INSTRUMENT_KEY, "known_type")
-    new = flag_matching(new, stored, LISTING_KEY, "known_listing", match_nulls=True)
-    return new.selectExpr(
-        *IDENTITY_COLUMNS,
-        """CASE WHEN known_listing THEN 'changed'
-                WHEN known_type THEN 'new_exchange'
-                WHEN known_symbol THEN 'new_type'
-                ELSE 'new_symbol' END AS kind""",
-    )

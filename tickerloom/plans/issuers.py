@@ -32,7 +32,7 @@ def cross_listed_firms(stored: DataFrame) -> DataFrame:
 
 
 def sector_sizes(stored: DataFrame) -> DataFrame:
-    """Size each country's sectors by firms and employees, counting a firm once, as last described."""
+    """Size each country's sectors by firms and employees, each firm once, as last described."""
     described = equities(stored).where(F.isnotnull("firm") & ~is_missing("sector"))
     group = ["country", "sector"]
     firms = first_per_key(

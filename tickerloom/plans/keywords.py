@@ -40,7 +40,9 @@ def _with_shuffled_place(indexed: DataFrame, count: int, seed: int) -> DataFrame
     grid = indexed.withColumns({"x": F.expr(f"id % {width}"), "y": F.expr(f"id DIV {width}")})
     for step in range(_SHUFFLE_STEPS):
         grid = grid.withColumn("x", F.expr(f"pmod(x + hash({seed}, {step}, y), {width})"))
-        grid = grid.withColumn("y", F.expr(f"pmod(y + xxhash64({seed}, {step}, x) % {height}, {height})"))
+        grid = grid.withColumn(
+            "y", F.expr(f"pmod(y + xxhash64({seed}, {step}, x) % {height}, {height})")
+        )
     return grid.selectExpr("id", f"y * {width} + x AS place")
 
 
@@ -114,7 +116,7 @@ def match_keywords(
     """
     return (
         _searched_texts(of_types(stored, types), ["short_name", "long_name"])
-        .withColumn("keyword", longest_keyword("text"))
+        .withColumn("keyword", longest_keyword("text", query_length))
         .withColumn("query", F.explode(prefixes("keyword", 1, query_length)))
         .groupBy("type", "query", "symbol")
         .agg(F.expr("bool_or(is_symbol) AS by_symbol"), F.expr("bool_or(NOT is_symbol) AS by_name"))
@@ -126,7 +128,7 @@ def unreachable_instruments(stored: DataFrame, hits: DataFrame) -> DataFrame:
     unreachable = (
         _searched_texts(stored, ["short_name", "long_name"])
         .groupBy(*INSTRUMENT_KEY)
-        .agg(F.count_if(longest_keyword("text") != "").alias("matching_texts"))
+        .agg(F.count_if(longest_keyword("text", 1) != "").alias("matching_texts"))
         .where("matching_texts = 0")
         .select(*INSTRUMENT_KEY)
     )

@@ -60,7 +60,9 @@ def exchanges(stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
     )
     usual = [
-        F.expr(f"min_by({name}, struct(-votes, {name})) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        F.expr(
+            f"min_by({name}, struct(-votes, {name})) FILTER (WHERE {name} IS NOT NULL) AS {name}"
+        )
         for name in EXCHANGE_ATTRIBUTES
     ]
     return votes.groupBy("exchange").agg(

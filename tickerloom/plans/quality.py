@@ -30,7 +30,9 @@ def audit(stored: DataFrame) -> DataFrame:
     # Every rule looks at identity columns only, so each identity is judged once for all its rows.
     identities = stored.groupBy(*IDENTITY_COLUMNS).count()
     ambiguous = stored.groupBy("symbol").agg(F.count_distinct("type").alias("types"))
-    identities = flag_matching(identities, ambiguous.where("types > 1"), ["symbol"], "has_other_type")
+    identities = flag_matching(
+        identities, ambiguous.where("types > 1"), ["symbol"], "has_other_type"
+    )
     known = stored.selectExpr("symbol AS underlying_symbol")
     identities = flag_matching(identities, known, ["underlying_symbol"], "underlying_stored")
     broken = F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()])
@@ -43,10 +45,12 @@ def audit(stored: DataFrame) -> DataFrame:
 
 
 def completeness(stored: DataFrame) -> DataFrame:
-    """Per type and column: null and empty rows, exact distinct values and the share that is filled."""
+    """Per type and column: null and empty rows, exact distinct values and the filled share."""
     # Local time repeats when clocks go back, so timestamps are compared as numbers.
     as_text = {
-        field.name: (F.unix_micros if field.dataType == TIMESTAMP else F.col)(field.name).cast("string")
+        field.name: (
+            F.unix_micros if field.dataType == TIMESTAMP else F.col
+        )(field.name).cast("string")
         for field in stored.schema
         if field.name != "type"
     }
@@ -94,7 +98,9 @@ def fill_taxonomy(stored: DataFrame) -> DataFrame:
     rows = stored
     for parent in TAXONOMY:
         rows = splittable_join(rows, _usual_values(stored, parent), [parent], "left")
-    filled = sum((is_missing(name) & F.isnotnull(f"usual_{name}")).cast("int") for name in dependents)
+    filled = sum(
+        (is_missing(name) & F.isnotnull(f"usual_{name}")).cast("int") for name in dependents
+    )
     values = {name: F.coalesce(empty_to_null(name), f"usual_{name}", name) for name in dependents}
     return rows.withColumn("filled", filled).withColumns(values).select(*stored.columns, "filled")
 
@@ -109,4 +115,6 @@ def borrow_profiles(stored: DataFrame) -> DataFrame:
         profiled.withColumnRenamed("symbol", "donor_symbol"), ["firm"], order, [*donated, "added"]
     )
     needy = drop_matching(rows.select("symbol", "firm").distinct(), profiled, ["symbol"])
-    return first_per_key(splittable_join(needy, donors, ["firm"], "left"), ["symbol"], order, donated)
+    return first_per_key(
+        splittable_join(needy, donors, ["firm"], "left"), ["symbol"], order, donated
+    )

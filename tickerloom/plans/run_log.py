@@ -55,7 +55,11 @@ def _planned_batches(openings: DataFrame) -> DataFrame:
     block_end = f"least(block + {_BATCHES_PER_BLOCK - 1}, batches)"
     return (
         openings.where(f"query_length BETWEEN 1 AND {MAX_PLANNED_LENGTH} AND batch_size >= 1")
-        .select("run_log_id", batches.alias("batches"), F.explode(F.array_distinct("types")).alias("type"))
+        .select(
+            "run_log_id",
+            batches.alias("batches"),
+            F.explode(F.array_distinct("types")).alias("type"),
+        )
         .where("type IS NOT NULL")
         .withColumn("block", F.expr(f"explode(sequence(1, batches, {_BATCHES_PER_BLOCK}))"))
         .repartition(shuffle_partitions(openings.sparkSession), "run_log_id", "type", "block")
@@ -64,7 +68,7 @@ def _planned_batches(openings: DataFrame) -> DataFrame:
 
 
 def remaining_batches(run_log: DataFrame) -> DataFrame:
-    """List the batches that unfinished runs planned and did not complete, and whether they began."""
+    """List the batches that unfinished runs planned and left undone, and whether they began."""
     records = records_by_run(run_log)
     stopped = (
         records.groupBy("run_log_id")

@@ -16,7 +16,9 @@ def root_instruments(stored: DataFrame) -> DataFrame:
     links = stored.withColumnRenamed("symbol", "node").withColumn(
         "parent", empty_to_null("underlying_symbol")
     )
-    parents = first_per_key(links, ["node"], [latest_date("added"), ascending("parent")], ["parent"])
+    parents = first_per_key(
+        links, ["node"], [latest_date("added"), ascending("parent")], ["parent"]
+    )
     known = stored.selectExpr("symbol AS root")
     return flag_matching(follow_to_roots(parents), known, ["root"], "known").selectExpr(
         "node AS symbol",

@@ -13,7 +13,7 @@ def verdicts(checks: DataFrame) -> DataFrame:
 
 
 def latest_verdicts(checks: DataFrame) -> DataFrame:
-    """Return each symbol's latest verdict, from a table or a stream, whatever order rows come in."""
+    """Return each symbol's latest verdict, from a table or a stream, in any order of arrival."""
     return (
         verdicts(checks)
         .groupBy("symbol")

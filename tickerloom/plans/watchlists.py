@@ -63,7 +63,9 @@ def resolve_watchlists(watchlists: DataFrame, stored: DataFrame) -> DataFrame:
     )
     question = ["symbol", "types", "day"]
     questions = entries.select(*question).distinct().withColumn("type", F.explode(_listed_types()))
-    matches = splittable_join(questions, _versions_as_of(questions, stored), [*INSTRUMENT_KEY, "day"])
+    matches = splittable_join(
+        questions, _versions_as_of(questions, stored), [*INSTRUMENT_KEY, "day"]
+    )
     answer = ["type", "exchange", "long_name", "added"]
     answers = first_per_key(matches, question, [latest_date("added"), "type"], answer)
     resolved = splittable_join(entries, answers, question, "left", match_nulls=True)

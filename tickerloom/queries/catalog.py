@@ -20,7 +20,18 @@ from tickerloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (runs, steps, storage, landing, keywords, operations, directory, issuers, predictions, streams)
+_MODULES = (
+    runs,
+    steps,
+    storage,
+    landing,
+    keywords,
+    operations,
+    directory,
+    issuers,
+    predictions,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -99,7 +99,8 @@ WITH facts AS (
     FROM stored_instruments AS s),
 judged AS (SELECT *, last_hit IS NULL OR last_hit < TIMESTAMPTZ '{SEEN_SINCE}' AS unseen FROM facts)
 SELECT type, symbol, last_hit, last_valid,
-       CASE WHEN NOT unseen THEN 'invalid' WHEN NOT last_valid THEN 'both' ELSE 'unseen' END AS reason
+       CASE WHEN NOT unseen THEN 'invalid' WHEN NOT last_valid THEN 'both'
+            ELSE 'unseen' END AS reason
 FROM judged WHERE unseen OR NOT last_valid
 """
 
@@ -115,7 +116,8 @@ WITH flips AS (
               lag(valid) OVER (PARTITION BY symbol ORDER BY fetched_at, pos) AS flipped
     FROM symbol_checks WHERE symbol IS NOT NULL AND valid IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (flipped) OVER (PARTITION BY symbol ORDER BY fetched_at, pos) AS period
+    SELECT *, count(*) FILTER (flipped)
+              OVER (PARTITION BY symbol ORDER BY fetched_at, pos) AS period
     FROM flips)
 SELECT symbol, period::INTEGER AS period, valid, min(fetched_at) AS valid_from,
        lead(min(fetched_at)) OVER (PARTITION BY symbol ORDER BY period) AS valid_to,
@@ -126,7 +128,9 @@ FROM numbered GROUP BY symbol, period, valid
 
 def watchlist_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve users' lists against the directory as it stood on the day each was submitted."""
-    return resolve_watchlists(read_table(spark, data_dir, "watchlists"), read_stored(spark, data_dir))
+    return resolve_watchlists(
+        read_table(spark, data_dir, "watchlists"), read_stored(spark, data_dir)
+    )
 
 
 WATCHLIST_RESOLUTION_SQL = f"""
@@ -225,8 +229,10 @@ def _replacement(parent: str, name: str) -> str:
 
 TAXONOMY_BACKFILL_SQL = f"""
 WITH replacements AS (
-    SELECT *, {_replacement("industry", "industry_disp")}, {_replacement("industry", "industry_key")},
-           {_replacement("sector", "sector_disp")}, {_replacement("sector", "sector_key")}
+    SELECT *, {_replacement("industry", "industry_disp")},
+           {_replacement("industry", "industry_key")},
+           {_replacement("sector", "sector_disp")},
+           {_replacement("sector", "sector_key")}
     FROM stored_instruments AS s)
 SELECT type, symbol, exchange, added,
        industry, coalesce(new_industry_disp, industry_disp) AS industry_disp,

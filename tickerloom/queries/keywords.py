@@ -24,7 +24,8 @@ def keyword_query_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEYWORD_QUERY_COUNTS_SQL = f"""
 WITH sizes (query_length, requests) AS (VALUES (1, 38), (2, 1482), (3, 56354), (4, 2141490)),
-budget AS (SELECT unnest({TYPE_LIST}) AS type, query_length, requests::BIGINT AS requests FROM sizes)
+budget AS (
+    SELECT unnest({TYPE_LIST}) AS type, query_length, requests::BIGINT AS requests FROM sizes)
 SELECT type, query_length, requests, count(DISTINCT query) AS answered,
        requests - count(DISTINCT query) AS pending
 FROM budget LEFT JOIN search_requests
@@ -52,7 +53,9 @@ FROM beginnings WHERE regexp_full_match(query, '[a-z0-9.-]+') GROUP BY ALL
 
 def unreachable_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored instruments that no keyword matches, to request them by name instead."""
-    return keywords.unreachable_instruments(read_stored(spark, data_dir), read_hits(spark, data_dir))
+    return keywords.unreachable_instruments(
+        read_stored(spark, data_dir), read_hits(spark, data_dir)
+    )
 
 
 UNREACHABLE_SYMBOLS_SQL = """
@@ -153,4 +156,6 @@ def keyword_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_yield_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the untried keywords of three characters by the new symbols they are likely to find."""
     requests = read_table(spark, data_dir, "search_requests")
-    return forecast_yield(requests, read_hits(spark, data_dir), read_stored(spark, data_dir), length=3)
+    return forecast_yield(
+        requests, read_hits(spark, data_dir), read_stored(spark, data_dir), length=3
+    )

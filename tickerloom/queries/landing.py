@@ -64,7 +64,9 @@ _TYPED_CTES = ",\n".join([JUDGED_CTES, *map(_typed_cte, SOURCES)])
 def _ingest_through_files(spark: SparkSession, data_dir: str) -> Feeds:
     """Land the lines as raw files, one folder per source, and ingest those files."""
     raw = new_folder(spark, "raw")
-    landed.write_raw_files(read_table(spark, data_dir, "landed_lines"), raw, landed.RECORD_SEPARATOR)
+    landed.write_raw_files(
+        read_table(spark, data_dir, "landed_lines"), raw, landed.RECORD_SEPARATOR
+    )
     lines = landed.read_raw_files(spark, raw, landed.RECORD_SEPARATOR)
     return ingest(lines, new_folder(spark, "typed"))
 
@@ -131,7 +133,8 @@ kinds AS (
 SELECT source, field, count(DISTINCT line_id) AS lines,
        string_agg(DISTINCT kind, ',' ORDER BY kind) AS kinds,
        min(day) AS first_day, max(day) AS last_day,
-       CASE source {" ".join(f"WHEN '{name}' THEN field IN {SOURCES[name].names}" for name in SOURCES)}
+       CASE source
+            {" ".join(f"WHEN '{name}' THEN field IN {SOURCES[name].names}" for name in SOURCES)}
             ELSE false END AS declared
 FROM kinds GROUP BY source, field
 """

@@ -163,7 +163,9 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log for every run, type and keyword batch the keywords asked and the new rows found."""
     requests = read_table(spark, data_dir, "search_requests")
     metrics = MetricsLog(spark, new_folder(spark, "metrics"))
-    metrics.append(batch_metrics(requests, Feeds.read(spark, data_dir), read_stored(spark, data_dir)))
+    metrics.append(
+        batch_metrics(requests, Feeds.read(spark, data_dir), read_stored(spark, data_dir))
+    )
     return metrics.read()
 
 

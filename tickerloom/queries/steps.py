@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.plans import answers, discovery, enrichment, retries
+from tickerloom.plans import answers, discovery, enrichment, previews, retries
 from tickerloom.queries.common import (
     MERGE_CTE,
     MERGED_CTES,
@@ -50,7 +50,9 @@ EXCEPT SELECT type, symbol FROM stored_instruments
 
 def valid_symbol_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each type's new, valid symbols into sorted chunks of 500: the quote requests to send."""
-    candidates = discovery.find_candidates(Feeds.read(spark, data_dir), read_stored(spark, data_dir))
+    candidates = discovery.find_candidates(
+        Feeds.read(spark, data_dir), read_stored(spark, data_dir)
+    )
     return discovery.request_chunks(candidates)
 
 
@@ -96,7 +98,9 @@ MERGE_ENRICH_SQL = f"WITH {MERGED_CTES} SELECT * FROM merged WHERE type IN {TYPE
 
 def merge_empty_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the answers although the quote source delivered nothing; its columns stay null."""
-    no_quotes = read_table(spark, new_folder(spark, "no-delivery"), "market_quotes", missing_ok=True)
+    no_quotes = read_table(
+        spark, new_folder(spark, "no-delivery"), "market_quotes", missing_ok=True
+    )
     feeds = replace(Feeds.read(spark, data_dir), market_quotes=no_quotes)
     return enrichment.stamp_added(enrichment.enrich_all(feeds), RUN_DATE)
 
@@ -112,7 +116,7 @@ SELECT * FROM merged WHERE type IN {TYPE_LIST}
 
 def merge_quote_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair descriptions with quotes and show which rows found no partner, and why."""
-    return enrichment.explain_pairing(Feeds.read(spark, data_dir))
+    return previews.explain_pairing(Feeds.read(spark, data_dir))
 
 
 def _lone_reason(row: str, others: str) -> str:
@@ -138,7 +142,7 @@ ON d.symbol = q.symbol AND d.exchange = q.exchange AND d.type = q.type
 
 def delta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a save: the identities that would be appended, and what is new about each."""
-    return enrichment.preview_save(Feeds.read(spark, data_dir), read_stored(spark, data_dir))
+    return previews.preview_save(Feeds.read(spark, data_dir), read_stored(spark, data_dir))
 
 
 DELTA_ROWS_SQL = f"""
@@ -175,7 +179,9 @@ def retry_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the next run's work: per source, the symbols left unanswered by the last retry."""
     feeds = Feeds.read(spark, data_dir)
     candidates = discovery.find_candidates(feeds, read_stored(spark, data_dir))
-    return publish_table(retries.unresolved_symbols(feeds, candidates), new_folder(spark, "unresolved"))
+    return publish_table(
+        retries.unresolved_symbols(feeds, candidates), new_folder(spark, "unresolved")
+    )
 
 
 RETRY_UNRESOLVED_SQL = f"""

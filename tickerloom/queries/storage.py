@@ -52,12 +52,16 @@ def dataset_delta_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+_SAME_IDENTITY = " AND ".join(
+    f"fresh.{name} IS NOT DISTINCT FROM kept.{name}" for name in IDENTITY_COLUMNS
+)
+
 DATASET_DELTA_APPEND_SQL = f"""
 WITH {MERGED_CTES},
 unsaved AS (
     SELECT * FROM (SELECT {NULLED_VENUES} FROM merged WHERE type IN {TYPE_LIST}) AS fresh
     ANTI JOIN (SELECT {NULLED_VENUES} FROM stored_instruments) AS kept
-    ON {" AND ".join(f"fresh.{name} IS NOT DISTINCT FROM kept.{name}" for name in IDENTITY_COLUMNS)})
+    ON {_SAME_IDENTITY})
 {dataset_after("unsaved")}
 """
 

@@ -66,7 +66,8 @@ def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LANDED_INGEST_SQL = f"""
 WITH {JUDGED_CTES}
-SELECT source, file_name, count(*) FILTER (reason IS NULL) AS accepted, count(reason) AS quarantined,
+SELECT source, file_name, count(*) FILTER (reason IS NULL) AS accepted,
+       count(reason) AS quarantined,
        count(DISTINCT json_extract_string(doc, '$.symbol')) FILTER (reason IS NULL) AS symbols
 FROM judged GROUP BY ALL
 """

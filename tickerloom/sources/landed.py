@@ -1,31 +1,34 @@
 """Raw answer lines: landing them as files, judging them and giving them their declared types.
 
 Spark's JSON reader is too lenient for this. It accepts text after the object, reads an array as
-several rows and turns a number into a symbol. So each line is parsed once into a map of variants,
-and a field counts only if its JSON kind fits the declared column.
+several rows and turns a number into a symbol. So a line's fields are parsed as variants, and a
+field counts only if its JSON kind fits the declared column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerloom import files
 from tickerloom.functions.conversions import utc_date
-from tickerloom.schemas import SOURCES
+from tickerloom.schemas import LANDED_LINES, SOURCES, schema_of
+from tickerloom.sources.tables import empty_table
 
 # Ends a record in files whose records may themselves hold line breaks.
 RECORD_SEPARATOR = "\x1e\n"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# For each declared type, the variant types that fit it.
+# For each declared type, the condition on a variant's type name under which it fits.
 _FITTING = {
-    "string": "^STRING",
-    "timestamp": "^STRING",
-    "boolean": "^BOOLEAN",
-    "int": "^BIGINT",
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+    "string": "= 'STRING'",
+    "timestamp": "= 'STRING'",
+    "boolean": "= 'BOOLEAN'",
+    "int": "= 'BIGINT'",
+    "bigint": "= 'BIGINT'",
+    "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
 
 
@@ -39,6 +42,10 @@ def read_raw_files(
     spark: SparkSession, folder: files.Location, separator: str | None = None
 ) -> DataFrame:
     """Read the text files in ``<folder>/source=<name>/`` as (source, file_name, line)."""
+    if files.exists(spark, folder) and all(
+        name[0] in "._" for name in files.list_names(spark, folder)
+    ):
+        return empty_table(spark, LANDED_LINES).select("source", "file_name", "line")
     return (
         spark.read.schema("value string, source string")
         .text(files.join(folder), lineSep=separator)
@@ -46,16 +53,20 @@ def read_raw_files(
     )
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the line's top-level fields; null unless the line is one JSON object.
+def _with_fields(lines: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Add ``fields``, the named or all top-level fields; null unless the line is one JSON object.
 
     The line is parsed as the first element of an array that ends in a seal made from the line's
     own hash. A cut line or trailing text keeps the seal from being the second element.
     """
+    if names is None:
+        fields = T.MapType(T.StringType(), T.VariantType())
+    else:
+        fields = schema_of(**dict.fromkeys(names, T.VariantType()))
     seal = F.xxhash64("line").cast("string")
-    sealed = F.concat(F.lit("["), "line", F.lit(',{"'), seal, F.lit('":0}]'))
-    parsed = F.from_json(sealed, "array<map<string,variant>>", _STRICT_JSON)
-    intact = F.map_contains_key(F.get("_parsed", 1), seal)
+    sealed = F.concat(F.lit("["), "line", F.lit(',{"symbol":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, T.ArrayType(fields), _STRICT_JSON)
+    intact = F.get("_parsed", 1)["symbol"].cast("string") == seal
     # Behind a generator, the parse is not copied into every filter that looks at its result.
     return (
         lines.withColumn("_parsed", F.explode(F.array(parsed)))
@@ -69,16 +80,18 @@ def _typed(variant: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
         items = f"try_variant_get({variant}, '$', 'array<variant>')"
         item = _typed("item", data_type.elementType)
-        all_fit = f"forall({items}, item -> item IS NULL OR is_variant_null(item) OR {item} IS NOT NULL)"
-        return f"IF({all_fit}, transform({items}, item -> {item}), NULL)"
+        fits = f"item IS NULL OR is_variant_null(item) OR {item} IS NOT NULL"
+        return f"IF(forall({items}, item -> {fits}), transform({items}, item -> {item}), NULL)"
     if isinstance(data_type, T.StructType):
         members = ", ".join(
-            _typed(f"variant_get({variant}, '$.{field.name}')", field.dataType) + f" AS {field.name}"
+            _typed(
+                f"variant_get({variant}, '$.{field.name}')", field.dataType
+            ) + f" AS {field.name}"
             for field in data_type
         )
         return f"IF(schema_of_variant({variant}) LIKE 'OBJECT%', struct({members}), NULL)"
     name = data_type.simpleString()
-    fits = f"schema_of_variant({variant}) RLIKE '{_FITTING[name]}'"
+    fits = f"schema_of_variant({variant}) {_FITTING[name]}"
     return f"IF({fits}, try_variant_get({variant}, '$', '{name}'), NULL)"
 
 
@@ -98,7 +111,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     The reasons are ``unknown_source``, ``blank``, ``malformed`` (not one complete JSON object) and
     ``no_symbol`` (the symbol is absent, empty or not a string).
     """
-    judged = with_fields(lines).withColumn("reason", _rejection_reason())
+    judged = _with_fields(lines, ["symbol"]).withColumn("reason", _rejection_reason())
     return judged.where("reason IS NOT NULL").drop("fields")
 
 
@@ -107,7 +120,7 @@ def accepted_lines(lines: DataFrame, source: str) -> DataFrame:
 
     Absent and mistyped fields are null; undeclared fields are ignored.
     """
-    parsed = with_fields(lines.where(F.col("source") == source))
+    parsed = _with_fields(lines.where(F.col("source") == source), SOURCES[source].names)
     columns = [
         _typed(f"fields['{field.name}']", field.dataType) + f" AS `{field.name}`"
         for field in SOURCES[source]
@@ -138,7 +151,7 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     Gives the number of lines that hold the field, the JSON kinds of its values, the first and last
     day it landed, and whether the source's schema declares it.
     """
-    entries = with_fields(lines).select(
+    entries = _with_fields(lines).select(
         "source",
         utc_date("landed_at").alias("day"),
         F.map_keys("fields").alias("names"),

@@ -1,8 +1,10 @@
 """The directory as one catalog table per asset type."""
 
+import json
 import re
 from collections.abc import Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,12 +63,19 @@ class TableStore(DirectoryStore):
         return drop_matching(rows, self.read(), INSTRUMENT_KEY)
 
     def _registered(self, asset_type: str) -> str:
+        """Return a type's table name, once the catalog knows the table's present files."""
         name = self.table_name(asset_type)
-        if not self.spark.catalog.tableExists(name):
+        path = files.join(self.root, asset_type)
+        if self.spark.catalog.tableExists(name):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
+            location = files.qualified(self.spark, json.loads(details)["location"])
+            if unquote(location) != unquote(path):
+                raise ValueError(f"The table {name} exists, but its files are not in {path}.")
+            self.spark.catalog.refreshTable(name)
+        else:
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{root}}", root=self.root
             )
-            path = files.join(self.root, asset_type)
             self.spark.catalog.createTable(name, path, "parquet", DIRECTORY, compression="zstd")
         return name
 

@@ -13,6 +13,7 @@ from tickerloom.operators.joins import drop_matching
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans.directory import null_empty_venues, of_types
 from tickerloom.schemas import DIRECTORY, IDENTITY_COLUMNS, PARTITION_COLUMNS
+from tickerloom.session import shuffle_partitions
 from tickerloom.sources.tables import empty_table
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.versions import VersionedFolder
@@ -65,6 +66,15 @@ class ParquetStore(DirectoryStore):
         """Return the folder that holds the ``type=`` folders: the root, or its last compaction."""
         return self._compacted.latest() or self.root
 
+    def superseded(self) -> list[str]:
+        """Return the folders that compactions have replaced, for a retention job to remove."""
+        if self._compacted.latest() is None:
+            return []
+        names = [
+            name for name in files.list_names(self.spark, self.root) if name.startswith("type=")
+        ]
+        return [files.join(self.root, name) for name in names] + self._compacted.superseded()
+
     def read(self, types: Sequence[str] | None = None) -> DataFrame:
         location = self.location()
         if not files.exists(self.spark, location):
@@ -76,8 +86,13 @@ class ParquetStore(DirectoryStore):
         return null_empty_venues(rows)
 
     def append(self, rows: DataFrame, types: Sequence[str] | None = None) -> None:
-        # Rebalancing gathers a small folder in one task and splits a large one over many.
-        clustered = self.as_stored(of_types(rows, types)).hint("rebalance", *PARTITION_COLUMNS)
+        rows = self.as_stored(of_types(rows, types))
+        if rows.count() <= self.layout.rows_per_file:
+            # The time goes into creating files, which one coalesced task would do one by one.
+            clustered = rows.repartition(shuffle_partitions(self.spark), *PARTITION_COLUMNS)
+        else:
+            # Rebalancing gathers a small folder in one task and splits a large one over many.
+            clustered = rows.hint("rebalance", *PARTITION_COLUMNS)
         self._write(clustered, self.location())
 
     def unsaved(self, rows: DataFrame) -> DataFrame:
@@ -110,7 +125,8 @@ class ParquetStore(DirectoryStore):
         ordered = OrderedGroups.of(rows, PARTITION_COLUMNS, ["symbol", *others])
         file_number = F.expr(f"(_place - 1) DIV {self.layout.rows_per_file}")
         placed = ordered.running_sum("_place", F.lit(1)).rows
-        return placed.repartition(*PARTITION_COLUMNS, file_number).drop("_place")
+        tasks = shuffle_partitions(self.spark)
+        return placed.repartition(tasks, *PARTITION_COLUMNS, file_number).drop("_place")
 
     def _write(self, clustered: DataFrame, folder: str) -> None:
         (

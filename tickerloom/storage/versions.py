@@ -46,6 +46,10 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been published in {self.root}.")
         return folder
 
+    def superseded(self) -> list[str]:
+        """Return the folders of all versions but the newest, for a retention job to remove."""
+        return [folder for _, folder in sorted(self.published().items())][:-1]
+
     def publish(self, write: Callable[[str], object], number: int | None = None) -> str:
         """Let ``write`` fill a new folder, publish it and return it.
 

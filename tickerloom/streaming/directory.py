@@ -10,12 +10,11 @@ from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickerloom import files
 from tickerloom.jobs.refresh import refresh
 from tickerloom.operators.joins import splittable_join
-from tickerloom.plans.answers import as_descriptions, as_quotes
+from tickerloom.plans.answers import as_descriptions, as_quotes, timely
 from tickerloom.plans.directory import of_types
 from tickerloom.plans.enrichment import added_on
 from tickerloom.schemas import ASSET_TYPES, IDENTITY_COLUMNS, LISTING_KEY
@@ -54,12 +53,6 @@ def refresh_from_inbox(
     work_off(inbox.stream("search_hits"), checkpoint, handle)
 
 
-def _usable(answers: DataFrame, max_retries: int) -> DataFrame:
-    return of_types(answers, ASSET_TYPES).where(
-        F.isnotnull("symbol") & (F.col("attempt") < max_retries)
-    )
-
-
 def append_identities(
     inbox: Inbox,
     market_quotes: DataFrame,
@@ -72,8 +65,11 @@ def append_identities(
 
     Every attempt below the limit counts, since a stream cannot know whether a lower one is to come.
     """
-    markets = _usable(as_quotes(market_quotes), max_retries).select(*LISTING_KEY, "market").distinct()
-    descriptions = _usable(as_descriptions(inbox.stream("quote_types")), max_retries).select(
+    markets = as_quotes(timely(market_quotes, max_retries)).select(
+        *LISTING_KEY, "market"
+    ).distinct()
+    landing = as_descriptions(timely(inbox.stream("quote_types"), max_retries))
+    descriptions = of_types(landing, ASSET_TYPES).select(
         *LISTING_KEY, "short_name", "long_name", "underlying_symbol"
     )
 

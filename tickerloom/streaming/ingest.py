@@ -39,7 +39,9 @@ class LineRouter:
             table.read().selectExpr(f"'{source}' AS source", "file_name", "symbol")
             for source, table in self.tables.items()
         ]
-        rejected = self.quarantine.read().selectExpr("source", "file_name", "string(NULL) AS symbol")
+        rejected = self.quarantine.read().selectExpr(
+            "source", "file_name", "string(NULL) AS symbol"
+        )
         return (
             reduce(DataFrame.union, accepted, rejected)
             .groupBy("source", "file_name")

@@ -28,9 +28,16 @@ _ANSWERS = schema_of(**_PAIR_FIELDS, micros=LONG)
 
 
 def _answer_stream(inbox: Inbox) -> DataFrame:
-    shared = ["symbol", "exchange", "lower(quote_type) AS type", "unix_micros(fetched_at) AS micros"]
+    shared = [
+        "symbol",
+        "exchange",
+        "lower(quote_type) AS type",
+        "unix_micros(fetched_at) AS micros",
+    ]
     descriptions = inbox.stream("quote_types").selectExpr("pos AS type_pos", "long_name", *shared)
-    quotes = inbox.stream("market_quotes").selectExpr("pos AS quote_pos", "currency", "market", *shared)
+    quotes = inbox.stream("market_quotes").selectExpr(
+        "pos AS quote_pos", "currency", "market", *shared
+    )
     return descriptions.unionByName(quotes, allowMissingColumns=True)
 
 
@@ -57,7 +64,7 @@ def _close_pairs(left: DataFrame, right: DataFrame, tolerance: int) -> DataFrame
 
 
 class QuotePairing:
-    """Pairs of a description and a quote of one listing, fetched within ``tolerance`` of each other.
+    """Pairs of a description and a quote of one listing, fetched at most ``tolerance`` apart.
 
     Spark's stream-to-stream outer join needs a watermark, which drops late rows and holds back the
     last ones. Here answers wait in a table instead, so a partner is found however late it lands,

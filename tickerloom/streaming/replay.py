@@ -32,5 +32,7 @@ def replay(
     """
     parts = {name: cut_into_deliveries(rows, deliveries, rows[0]) for name, rows in tables.items()}
     for number in range(deliveries):
-        run_together(inbox.spark, [partial(inbox.land, name, parts[name][number]) for name in parts])
+        run_together(
+            inbox.spark, [partial(inbox.land, name, parts[name][number]) for name in parts]
+        )
         job(inbox)
