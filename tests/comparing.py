@@ -26,7 +26,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL over the input tables of a folder."""
     with connect(data_dir) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _comparable(value):
@@ -58,5 +58,5 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     got, wanted = _bag(actual), _bag(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(surplus)} surplus, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
     )
