@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_odd_tables, write_tables
-from tests.support import session_conf
+from tests.support import CLUSTER_LIKE, session_conf
 from tickerloom.session import build_session
 
 
@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tickerloom-tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -30,13 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small inputs take the plans of large ones: no broadcasts, no merging of partitions."""
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_conf(spark, conf):
+    with session_conf(spark, CLUSTER_LIKE):
         yield
 
 

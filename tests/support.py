@@ -16,6 +16,13 @@ from tickerloom.sources.tables import Feeds
 DAY = dt.date(2025, 4, 1)
 NOON = dt.datetime(2025, 3, 3, 12, tzinfo=dt.UTC)
 
+# Makes small inputs take the plans of large ones: no broadcasts, no merging of partitions.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 _DEFAULTS = {
     "type": "equity",
     "search_type": "equity",

@@ -87,7 +87,7 @@ def test_plans_and_reports_are_written(spark, run, small_dir, tmp_path, capsys):
 def test_a_missing_setting_is_a_usage_error(run, inputs, capsys):
     with pytest.raises(SystemExit):
         run("refresh", "--inputs", inputs)
-    assert "Missing settings: storage_path, query_length" in capsys.readouterr().err
+    assert "Missing settings: storage_path" in capsys.readouterr().err
 
 
 def test_the_readme_names_every_query():

@@ -10,7 +10,7 @@ from tests.comparing import run_sql, tuples
 from tests.support import NOON, table, values
 from tickerloom.jobs.summaries import DailyReach, StoredSymbolFilter
 from tickerloom.queries import operations
-from tickerloom.queries.common import lowered
+from tickerloom.queries.fragments import lowered
 from tickerloom.queries.issuers import similar_issuer_names
 
 

@@ -1,41 +1,34 @@
 """Every query that has SQL returns exactly what that SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.support import CLUSTER_LIKE, session_conf
 from tickerloom.queries.catalog import all_queries, sql_of
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-def check(spark, name, data_dir):
-    query = STATED[name]
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_of(query)))
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The outcomes of the selected comparisons, made side by side to keep the cores busy."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(query):
+        assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_of(query)))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name, small_dir):
-    check(spark, name, small_dir)
+    conf = CLUSTER_LIKE if request.param == "odd_dir" else {}
+    with session_conf(spark, conf), ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, STATED[name]) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, name, odd_dir, as_on_a_cluster):
-    check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "directory_refresh_from_files",
-        "export_csv",
-        "dataset_compaction",
-        "retry_rounds",
-        "keyword_query_counts",
-        "frequent_symbols",
-        "partition_inventory",
-        "underlying_roots",
-        "issuer_clusters",
-    ],
-)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

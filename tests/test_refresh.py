@@ -3,18 +3,17 @@
 import datetime as dt
 import logging
 from dataclasses import replace
-from functools import partial
 
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.odd_tables import SYMBOLS
 from tests.support import DAY, NOON, feeds_about, file_states, final_plan, stored, table, values
-from tickerloom.jobs.refresh import backfill, download, open_store, refresh, refresh_with_settings
+from tickerloom.jobs.refresh import backfill, download, open_store, refresh, run_refresh
 from tickerloom.jobs.resume import RunLedger, resumable_refresh, save_type_by_type
-from tickerloom.plans.directory import of_types
-from tickerloom.plans.enrichment import enrich_all, enrich_candidates, merge_answers, stamp_added
-from tickerloom.schemas import ASSET_TYPES, DIRECTORY_COLUMNS
+from tickerloom.plans.discovery import found_symbols
+from tickerloom.plans.enrichment import enrich_all, merge_answers, stamp_added
+from tickerloom.schemas import DIRECTORY_COLUMNS
 from tickerloom.settings import SettingsError
 from tickerloom.sources.tables import Feeds
 from tickerloom.storage.dataset import ParquetStore
@@ -77,16 +76,18 @@ def test_the_retry_limit_decides_which_attempts_count(spark):
     assert values(enrich_all(feeds, max_retries=6), "symbol") == ["A", "B"]
 
 
-@pytest.mark.parametrize("hot_rows", [1, 8])
-def test_hot_symbols_are_merged_like_any_other(spark, odd_dir, hot_rows, as_on_a_cluster):
+@pytest.mark.parametrize(("hot_rows", "narrowed"), [(1, False), (8, True)])
+def test_hot_symbols_are_merged_like_any_other(spark, odd_dir, hot_rows, narrowed, as_on_a_cluster):
     feeds = Feeds.read(spark, odd_dir)
-    merged = merge_answers(feeds, partial(of_types, types=ASSET_TYPES), hot_rows=hot_rows)
-    assert_same_rows(merged, enrich_all(feeds))
+    candidates = found_symbols(feeds.search_hits) if narrowed else None
+    assert_same_rows(
+        merge_answers(feeds, candidates, hot_rows=hot_rows), merge_answers(feeds, candidates)
+    )
 
 
 def test_the_merge_reads_each_source_once_and_skips_unused_columns(spark, odd_dir, as_on_a_cluster):
     candidates = stored(spark, *[{"symbol": symbol} for symbol in set(SYMBOLS)])
-    plan = final_plan(enrich_candidates(Feeds.read(spark, odd_dir), candidates))
+    plan = final_plan(merge_answers(Feeds.read(spark, odd_dir), candidates))
     assert plan.count("FileScan") == 3
     assert plan.count("+- Exchange") <= 7
     assert "company_officers" not in plan
@@ -114,17 +115,16 @@ def test_the_settings_file_wins_and_other_types_stay_untouched(spark, tmp_path):
     feeds = feeds_about(
         spark, {"symbol": "A"}, {"symbol": "B", "query": "bb"}, {"symbol": "C", "type": "index"}
     )
-    refresh_with_settings(
-        spark, feeds, settings, DAY, storage_path=store.root, types="index", query_length=3
-    )
+    for name, rows in vars(feeds).items():
+        rows.write.parquet(str(tmp_path / "inputs" / f"{name}.parquet"))
+    run_refresh(spark, tmp_path / "inputs", store.root, "index", DAY, settings, query_length=3)
     assert values(store.read(), "symbol") == ["A", "OLD"]
     assert file_states(tmp_path / "store" / "type=index") == before
 
 
-def test_bad_settings_are_rejected_before_any_write(spark, tmp_path):
-    feeds = feeds_about(spark, {"symbol": "A"})
+def test_bad_settings_are_rejected_before_any_write(spark, odd_dir, tmp_path):
     with pytest.raises(SettingsError, match="query_length"):
-        refresh_with_settings(spark, feeds, storage_path=str(tmp_path / "store"), query_length="2")
+        run_refresh(spark, odd_dir, tmp_path / "store", query_length="2")
     assert not file_states(tmp_path)
 
 

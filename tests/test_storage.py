@@ -20,7 +20,7 @@ from tickerloom.settings import SettingsError
 from tickerloom.storage.catalog import TableStore
 from tickerloom.storage.dataset import CompactionReport, FileLayout, ParquetStore
 from tickerloom.storage.versions import SnapshotTable, UpsertTable
-from tickerloom.workspace import shared_root
+from tickerloom.workspace import materialize, shared_root, temporary_tables
 
 SMALL_FILES = FileLayout(rows_per_file=20, rows_per_group=8)
 
@@ -177,15 +177,18 @@ def test_a_snapshot_is_replaced_as_a_whole_and_old_readers_go_on(spark, tmp_path
     assert snapshots.versions.superseded() == [first]
 
 
-def test_an_upsert_table_takes_a_batch_once(spark, tmp_path):
+@pytest.mark.parametrize("full_every", [1, 2, 50])
+def test_an_upsert_table_takes_a_batch_once(spark, tmp_path, full_every):
     def rows(*pairs):
         return frame(spark, "key string, value int", pairs)
 
-    state = UpsertTable(spark, tmp_path, rows().schema, ["key"])
+    state = UpsertTable(spark, tmp_path, rows().schema, ["key"], full_every)
     state.upsert(rows(("a", 1), ("b", 1)), 0)
     state.upsert(rows(("a", None)), 1)
     state.upsert(rows(("b", 99)), 1)
-    assert values(state.read(), "key", "value") == [("a", None), ("b", 1)]
+    state.upsert(rows(("c", 2)), 2)
+    state.upsert(rows(("c", 3)), 3)
+    assert values(state.read(), "key", "value") == [("a", None), ("b", 1), ("c", 3)]
 
 
 def test_listings_survive_a_stop_and_a_second_merge_changes_nothing(
@@ -259,6 +262,18 @@ def test_the_export_path_loses_only_its_extension(path, root):
     assert export_root(path) == root
 
 
+def test_a_block_removes_only_the_tables_that_were_made_in_it(spark):
+    before = materialize(spark.range(1), "before")
+    with temporary_tables():
+        outer = materialize(spark.range(2), "outer")
+        with temporary_tables():
+            inner_file = materialize(spark.range(3), "inner").inputFiles()[0]
+        assert not files.exists(spark, inner_file)
+        assert outer.count() == 2
+    assert not files.exists(spark, outer.inputFiles()[0])
+    assert before.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tickerloom.jobs.export import FORMAT_OPTIONS, export
 from tickerloom.jobs.ingest import ingest
-from tickerloom.jobs.refresh import backfill, open_store, refresh_with_settings
+from tickerloom.jobs.refresh import backfill, open_store, run_refresh
 from tickerloom.jobs.resume import RunLedger, resumable_refresh
 from tickerloom.logs import json_log
 from tickerloom.plans.keywords import batched_keywords
@@ -22,13 +22,13 @@ from tickerloom.storage.dataset import ParquetStore
 from tickerloom.storage.versions import SnapshotTable
 from tickerloom.streaming.directory import refresh_from_inbox
 from tickerloom.streaming.runner import Inbox
+from tickerloom.workspace import temporary_tables
 
 Arguments = argparse.Namespace
 
 
 def _store(spark: SparkSession, args: Arguments) -> DirectoryStore:
-    storage_type = args.storage_type or "dataset"
-    return open_store(spark, args.storage_path, storage_type, args.database or DEFAULT_DATABASE)
+    return open_store(spark, args.storage_path, args.storage_type, args.database)
 
 
 def _plan(spark: SparkSession, args: Arguments) -> None:
@@ -44,10 +44,17 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Append the new valid instruments to the directory."""
-    names = ("storage_path", "storage_type", "database", "types", "query_length", "max_retries")
-    options = {name: getattr(args, name) for name in names}
-    refresh_with_settings(
-        spark, Feeds.read(spark, args.inputs), args.settings, args.run_date, **options
+    run_refresh(
+        spark,
+        args.inputs,
+        args.storage_path,
+        args.types,
+        args.run_date,
+        args.settings,
+        storage_type=args.storage_type,
+        database=args.database,
+        query_length=args.query_length,
+        max_retries=args.max_retries,
     )
 
 
@@ -97,8 +104,8 @@ def _add_store_options(command: argparse.ArgumentParser, path_required: bool = T
     command.add_argument(
         "--storage-path", required=path_required, help="path or URI of the directory"
     )
-    command.add_argument("--storage-type", choices=STORAGE_TYPES, help="default: dataset")
-    command.add_argument("--database", help=f"for table storage; default: {DEFAULT_DATABASE}")
+    command.add_argument("--storage-type", choices=STORAGE_TYPES, default="dataset")
+    command.add_argument("--database", default=DEFAULT_DATABASE, help="for table storage")
     command.add_argument("--types", help="comma list of asset types; default: all seven")
 
 
@@ -168,7 +175,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = build_parser()
     args = parser.parse_args(argv)
     try:
-        with json_log(args.log_file):
+        with json_log(args.log_file), temporary_tables():
             args.run(spark or build_session(), args)
     except SettingsError as error:
         parser.error(str(error))

@@ -12,26 +12,27 @@ def join(root: Location, *names: str) -> str:
     return "/".join([os.fspath(root).rstrip("/"), *names])
 
 
-def _resolve(spark: SparkSession, location: Location):
+def resolve(spark: SparkSession, location: Location):
+    """Return the Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def qualified(spark: SparkSession, location: Location) -> str:
     """Return the location as an absolute path with its scheme."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: Location) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def list_names(spark: SparkSession, folder: Location) -> list[str]:
     """Return the sorted names of a folder's entries; a missing folder has none."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -39,7 +40,7 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
 
 def create_text(spark: SparkSession, location: Location, text: str = "") -> None:
     """Create a small text file and its parent folders; fail if the file exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
@@ -49,7 +50,7 @@ def create_text(spark: SparkSession, location: Location, text: str = "") -> None
 
 def read_text(spark: SparkSession, location: Location) -> str:
     """Return the content of a small text file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

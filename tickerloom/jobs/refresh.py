@@ -17,7 +17,7 @@ from tickerloom import files
 from tickerloom.functions.conversions import utc_date
 from tickerloom.operators.joins import splittable_join
 from tickerloom.plans import discovery
-from tickerloom.plans.enrichment import enrich_candidates, stamp_added
+from tickerloom.plans.enrichment import merge_answers, stamp_added
 from tickerloom.plans.watchlists import listed_symbols
 from tickerloom.schemas import DIRECTORY_COLUMNS, INSTRUMENT_KEY
 from tickerloom.settings import (
@@ -33,7 +33,7 @@ from tickerloom.sources.tables import Feeds
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.catalog import TableStore
 from tickerloom.storage.dataset import ParquetStore
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,7 @@ def report_new_rows(counts: dict[str, int], types: Iterable[str]) -> dict[str, i
     return report
 
 
+@temporary_tables()
 def refresh(
     feeds: Feeds,
     store: DirectoryStore,
@@ -70,27 +71,36 @@ def refresh(
     """Append the new valid instruments of the given types and return the rows added per type."""
     types = asset_types(types)
     found = discovery.find_candidates(feeds, store.read(types), types)
-    rows = enrich_candidates(feeds, materialize(found, "candidates"), max_retries)
+    rows = merge_answers(feeds, materialize(found, "candidates"), max_retries)
     return report_new_rows(store.add(stamp_added(rows, run_date)), types)
 
 
-def refresh_with_settings(
+def run_refresh(
     spark: SparkSession,
-    feeds: Feeds,
-    settings_file: files.Location | None = None,
+    inputs: files.Location,
+    storage_path: files.Location | None = None,
+    types: str | Iterable[str] | None = None,
     run_date: dt.date | None = None,
+    settings_file: files.Location | None = None,
     **options: Any,
 ) -> dict[str, int]:
-    """Run as the options or the settings file say; see :class:`tickerloom.settings.RunSettings`."""
+    """Refresh the directory at a path or URI from a folder of input tables.
+
+    Further ``options`` are the fields of :class:`tickerloom.settings.RunSettings`. A settings file
+    wins over all of them, and nothing is written unless every setting is usable.
+    """
+    options |= {"storage_path": storage_path, "types": types}
     settings = resolve_settings(spark, settings_file, **options)
     log.info("Starting with %s", settings, extra=asdict(settings))
     store = open_store(spark, settings.storage_path, settings.storage_type, settings.database)
+    feeds = Feeds.read(spark, inputs)
     hits = discovery.select_hits(feeds.search_hits, settings.query_length)
     return refresh(
         replace(feeds, search_hits=hits), store, settings.types, run_date, settings.max_retries
     )
 
 
+@temporary_tables()
 def backfill(
     feeds: Feeds,
     store: DirectoryStore,
@@ -113,7 +123,7 @@ def backfill(
     first_found = hits.groupBy(*INSTRUMENT_KEY).agg(F.min("day").alias("added"))
     found = discovery.candidates_among(first_found, store.read(types), feeds.symbol_checks)
     candidates = materialize(found, "candidates")
-    rows = enrich_candidates(feeds, candidates, max_retries)
+    rows = merge_answers(feeds, candidates, max_retries)
     dated = splittable_join(rows, candidates, INSTRUMENT_KEY).selectExpr(*DIRECTORY_COLUMNS)
     return report_new_rows(store.add(dated), types)
 
@@ -138,7 +148,7 @@ def download(
         feeds.search_hits, keywords=as_list(keywords) if keywords else None
     )
     candidates = discovery.find_candidates(replace(feeds, search_hits=hits), stored, [asset_type])
-    rows = enrich_candidates(feeds, candidates, max_retries)
+    rows = merge_answers(feeds, candidates, max_retries)
     return stamp_added(rows, run_date).orderBy(*DIRECTORY_COLUMNS)
 
 
@@ -151,4 +161,4 @@ def download_listed(
 ) -> DataFrame:
     """Return the instruments that users list by name and the directory lacks, without saving."""
     candidates = discovery.candidates_among(listed_symbols(watchlists), stored, feeds.symbol_checks)
-    return stamp_added(enrich_candidates(feeds, candidates, max_retries), run_date)
+    return stamp_added(merge_answers(feeds, candidates, max_retries), run_date)

@@ -11,12 +11,13 @@ from tickerloom import files
 from tickerloom.jobs.refresh import report_new_rows
 from tickerloom.plans.directory import of_types
 from tickerloom.plans.discovery import find_candidates
-from tickerloom.plans.enrichment import enrich_candidates, stamp_added
+from tickerloom.plans.enrichment import merge_answers, stamp_added
 from tickerloom.schemas import STRING, schema_of
 from tickerloom.settings import DEFAULT_MAX_RETRIES, asset_types
 from tickerloom.sources.tables import Feeds
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.versions import SnapshotTable
+from tickerloom.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ def save_type_by_type(
     if not pending:
         return
     candidates = of_types(ledger.candidates(feeds, store), pending)
-    rows = stamp_added(enrich_candidates(feeds, candidates, max_retries), ledger.run_date)
+    rows = stamp_added(merge_answers(feeds, candidates, max_retries), ledger.run_date)
     saved = store.read(pending).where(F.col("added") == ledger.run_date)
     if not saved.isEmpty():
         rows = store.as_stored(rows).subtract(saved)
@@ -78,6 +79,7 @@ def save_type_by_type(
         ledger.record(asset_type)
 
 
+@temporary_tables()
 def resumable_refresh(
     feeds: Feeds,
     store: DirectoryStore,

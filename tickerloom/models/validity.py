@@ -20,15 +20,16 @@ from tickerloom.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# Each feature is an aggregate over the hits of one symbol; text features are categories.
+# Each feature is an aggregate over the hits of one symbol; text features are categories. They are
+# aggregated as hashes, since Spark would sort all hits to aggregate text.
 _FEATURES = {
     "log_hits": "ln(count(*))",
     "no_price": "avg(int(regular_market_price IS NULL OR isnan(regular_market_price)))",
     "no_name": "avg(int(short_name IS NULL OR short_name = ''))",
     "no_exchange": "avg(int(exchange IS NULL OR exchange = ''))",
     "other_type": "avg(int(NOT lower(quote_type) <=> search_type))",
-    "venue": "min_by(exchange, pos) FILTER (WHERE exchange != '')",
-    "kind": "lower(min_by(quote_type, pos) FILTER (WHERE quote_type != ''))",
+    "venue": "string(min_by(hash(exchange), pos) FILTER (WHERE exchange != ''))",
+    "kind": "string(min_by(hash(lower(quote_type)), pos) FILTER (WHERE quote_type != ''))",
     "suffix": "regexp_extract(symbol, '-([A-Za-z]+)', 1)",
     "spoilt": "symbol = '' OR symbol != upper(trim(symbol))",
 }

@@ -11,7 +11,7 @@ from tickerloom.operators.picking import descending, first_per_key, latest_insta
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans import discovery
 from tickerloom.plans.answers import clean_descriptions, clean_quotes, first_attempts
-from tickerloom.plans.enrichment import enrich_candidates
+from tickerloom.plans.enrichment import merge_answers
 from tickerloom.schemas import ASSET_TYPES, INSTRUMENT_KEY
 from tickerloom.settings import DEFAULT_MAX_RETRIES
 from tickerloom.sources.tables import Feeds
@@ -118,7 +118,7 @@ def batch_metrics(
     candidates = materialize(
         discovery.candidates_among(first_seen, stored, feeds.symbol_checks), "candidates"
     )
-    row_counts = enrich_candidates(feeds, candidates, max_retries).groupBy(*INSTRUMENT_KEY).count()
+    row_counts = merge_answers(feeds, candidates, max_retries).groupBy(*INSTRUMENT_KEY).count()
     outcomes = candidates.join(row_counts, list(INSTRUMENT_KEY), "left").fillna({"count": 0})
     fetched = (
         splittable_join(sightings, outcomes, INSTRUMENT_KEY)

@@ -7,88 +7,100 @@ that were delivered many times do not multiply each other.
 """
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import splittable_full_join, splittable_join
 from tickerloom.operators.skew import HOT_KEY_ROWS, hot_keys
-from tickerloom.plans import answers
+from tickerloom.plans.answers import (
+    DESCRIPTION_COLUMNS,
+    QUOTE_COLUMNS,
+    as_descriptions,
+    as_profiles,
+    as_quotes,
+    first_answers,
+    timely,
+)
 from tickerloom.plans.directory import of_types
 from tickerloom.schemas import ASSET_TYPES, DIRECTORY_COLUMNS, LISTING_KEY, PROFILE_COLUMNS
 from tickerloom.settings import DEFAULT_MAX_RETRIES
-from tickerloom.sources.tables import Feeds
+from tickerloom.sources.tables import Answers
 
-RowFilter = Callable[[DataFrame], DataFrame]
 
+def _of_wanted_symbols(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Keep the wanted symbols and add ``is_wanted``, which also looks at the row's type.
 
-def _merge_ordinary(sources: Sequence[DataFrame], keep_wanted: RowFilter) -> DataFrame:
-    """One shuffle by symbol per source serves the first attempt, the filter and the distinct."""
+    A row of another type cannot be dropped yet, since it may be its symbol's first answer.
+    """
+    if wanted is None:
+        return rows.withColumn("is_wanted", F.lit(True))
+    # Profiles have no type. They read ``types`` all the same, so ``wanted`` is shuffled just once.
+    is_wanted = "array_contains(types, type)" if "type" in rows.columns else "size(types) > 0"
+    return rows.join(wanted, "symbol").withColumn("is_wanted", F.expr(is_wanted)).drop("types")
+
+
+def _distinct_wanted(first_rows: DataFrame) -> DataFrame:
+    return first_rows.where("is_wanted").drop("is_wanted", "is_first", "attempt").distinct()
+
+
+def _merge_ordinary(sources: Sequence[DataFrame]) -> DataFrame:
+    """One shuffle by symbol per source serves the choice of symbols, of attempts and of copies."""
     is_first = F.col("attempt") == F.min("attempt").over(Window.partitionBy("symbol"))
     descriptions, quotes, profiles = (
-        rows.withColumn("is_first", is_first).where("is_first").drop("attempt", "is_first")
+        _distinct_wanted(rows.withColumn("is_first", is_first).where("is_first"))
         for rows in sources
     )
-    descriptions, quotes = keep_wanted(descriptions).distinct(), keep_wanted(quotes).distinct()
     listings = descriptions.join(quotes, list(LISTING_KEY), "full")
-    return listings.join(profiles.distinct(), "symbol", "left").distinct()
+    return listings.join(profiles, "symbol", "left").distinct()
 
 
-def _merge_hot(sources: Sequence[DataFrame], keep_wanted: RowFilter) -> DataFrame:
+def _merge_hot(sources: Sequence[DataFrame]) -> DataFrame:
     """The same merge at about twice the cost, without ever giving a whole symbol to one task."""
-    descriptions, quotes, profiles = (
-        answers.first_answers(rows).drop("attempt") for rows in sources
-    )
-    descriptions, quotes = keep_wanted(descriptions.distinct()), keep_wanted(quotes.distinct())
+    descriptions, quotes, profiles = (_distinct_wanted(first_answers(rows)) for rows in sources)
     listings = splittable_full_join(descriptions, quotes, LISTING_KEY)
-    return splittable_join(listings, profiles.distinct(), ["symbol"], "left").distinct()
+    return splittable_join(listings, profiles, ["symbol"], "left").distinct()
 
 
 def merge_answers(
-    feeds: Feeds,
-    keep_wanted: RowFilter,
+    answers: Answers,
+    candidates: DataFrame | None = None,
     max_retries: int = DEFAULT_MAX_RETRIES,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Return the distinct merged rows that ``keep_wanted``, a filter on type and symbol, lets pass.
+    """Return the distinct merged rows whose (type, symbol) is a candidate, by default all of them.
 
     Symbols with ``hot_rows`` answers or more take a plan of their own, with the same result.
     """
     sources = [
-        answers.as_descriptions(feeds.quote_types).selectExpr(
-            *answers.DESCRIPTION_COLUMNS, "attempt"
-        ),
-        answers.as_quotes(feeds.market_quotes).selectExpr(*answers.QUOTE_COLUMNS, "attempt"),
-        answers.as_profiles(feeds.company_profiles).selectExpr(
-            "symbol", *PROFILE_COLUMNS, "attempt"
-        ),
+        as_descriptions(answers.quote_types).selectExpr(*DESCRIPTION_COLUMNS, "attempt"),
+        as_quotes(answers.market_quotes).selectExpr(*QUOTE_COLUMNS, "attempt"),
+        as_profiles(answers.company_profiles).selectExpr("symbol", *PROFILE_COLUMNS, "attempt"),
     ]
-    sources = [answers.timely(rows, max_retries) for rows in sources]
+    sources = [timely(rows, max_retries) for rows in sources]
+    wanted = None
+    if candidates is not None:
+        wanted = candidates.groupBy("symbol").agg(F.collect_set("type").alias("types"))
+
     hot = hot_keys(reduce(DataFrame.union, [rows.select("symbol") for rows in sources]), hot_rows)
-    if not hot:
-        return _merge_ordinary(sources, keep_wanted)
     is_hot = F.col("symbol").isin(hot)
-    ordinary = _merge_ordinary([rows.where(~is_hot) for rows in sources], keep_wanted)
-    return ordinary.unionByName(_merge_hot([rows.where(is_hot) for rows in sources], keep_wanted))
-
-
-def enrich_candidates(
-    feeds: Feeds, candidates: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES
-) -> DataFrame:
-    """Return the merged rows of the distinct candidates; an answer of another type is left out."""
-    wanted = candidates.selectExpr("symbol AS wanted_symbol", "type AS wanted_type")
-    # As a range, the type is no join key, so rows that are partitioned by symbol need not move.
-    is_wanted = F.expr("symbol = wanted_symbol AND type >= wanted_type AND type <= wanted_type")
-    return merge_answers(feeds, lambda rows: rows.join(wanted, is_wanted, "left_semi"), max_retries)
+    merged = _merge_ordinary([_of_wanted_symbols(rows.where(~is_hot), wanted) for rows in sources])
+    if not hot:
+        return merged
+    if wanted is not None:
+        # One row per hot symbol, and their number is bounded.
+        wanted = F.broadcast(wanted.where(is_hot))
+    hot_sources = [_of_wanted_symbols(rows.where(is_hot), wanted) for rows in sources]
+    return merged.unionByName(_merge_hot(hot_sources))
 
 
 def enrich_all(
-    feeds: Feeds, types: Sequence[str] = ASSET_TYPES, max_retries: int = DEFAULT_MAX_RETRIES
+    answers: Answers, types: Sequence[str] = ASSET_TYPES, max_retries: int = DEFAULT_MAX_RETRIES
 ) -> DataFrame:
     """Return the merged rows of every answered symbol of the given types, stored or not."""
-    return merge_answers(feeds, partial(of_types, types=types), max_retries)
+    return of_types(merge_answers(answers, max_retries=max_retries), types)
 
 
 def added_on(run_date: dt.date | None = None) -> Column:

@@ -1,11 +1,15 @@
 """The directory summed up by market and exchange."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import is_missing
+from tickerloom.operators.joins import splittable_join
+from tickerloom.operators.picking import descending, first_per_key
 from tickerloom.plans.directory import null_empty_venues
-from tickerloom.schemas import PARTITION_COLUMNS
+from tickerloom.schemas import LISTING_KEY, PARTITION_COLUMNS
 
 EXCHANGE_ATTRIBUTES = ("exchange_name", "market", "timezone", "currency", "exchange_data_delay")
 
@@ -70,3 +74,42 @@ def exchanges(stored: DataFrame) -> DataFrame:
         *usual,
         F.count("currency").alias("currencies"),
     )
+
+
+def _prevailing(
+    listings: DataFrame, keys: Sequence[str], name: str, min_share: float
+) -> DataFrame:
+    """Per key, the value of ``name`` that at least ``min_share`` of its listings have, if any."""
+    votes = listings.where(F.isnotnull(name)).groupBy(*keys, name).count()
+    best = first_per_key(
+        votes, keys, [descending("count"), name], [name, "count"], total=F.sum("count")
+    )
+    clear = best.where(F.col("count") / F.col("total") >= min_share)
+    return clear.select(*keys, F.col(name).alias(f"usual_{name}"))
+
+
+def propose_venues(stored: DataFrame, min_share: float = 0.8) -> DataFrame:
+    """Propose an exchange and a market for the listings that lack one.
+
+    The exchange follows from the asset type and the symbol's suffix, such as ``.MQ``, and the
+    market from the exchange. Where the other listings do not agree clearly, nothing is proposed.
+    """
+    listings = (
+        null_empty_venues(stored)
+        .select(*LISTING_KEY, "market")
+        .distinct()
+        .withColumn("suffix", F.regexp_extract("symbol", r"\.[^.]*\z", 0))
+    )
+    by_suffix = _prevailing(listings, ["type", "suffix"], "exchange", min_share)
+    by_exchange = _prevailing(listings, ["exchange"], "market", min_share)
+    by_exchange = by_exchange.withColumnRenamed("exchange", "proposed_exchange")
+
+    gaps = listings.where("exchange IS NULL OR market IS NULL")
+    gaps = splittable_join(gaps, by_suffix, ["type", "suffix"], "left")
+    gaps = gaps.withColumn("proposed_exchange", F.coalesce("exchange", "usual_exchange"))
+    return splittable_join(gaps, by_exchange, ["proposed_exchange"], "left").selectExpr(
+        *LISTING_KEY,
+        "market",
+        "proposed_exchange",
+        "coalesce(market, usual_market) AS proposed_market",
+    )

@@ -13,9 +13,18 @@ from tickerloom.operators.joins import (
 )
 from tickerloom.plans.answers import clean_descriptions, clean_quotes
 from tickerloom.plans.directory import null_empty_venues, of_types
-from tickerloom.schemas import ASSET_TYPES, IDENTITY_COLUMNS, INSTRUMENT_KEY, LISTING_KEY
+from tickerloom.plans.enrichment import merge_answers
+from tickerloom.plans.history import latest_versions
+from tickerloom.schemas import (
+    ASSET_TYPES,
+    DIRECTORY,
+    IDENTITY_COLUMNS,
+    INSTRUMENT_KEY,
+    LISTING_KEY,
+    STRING,
+)
 from tickerloom.settings import DEFAULT_MAX_RETRIES
-from tickerloom.sources.tables import Feeds
+from tickerloom.sources.tables import Answers
 
 
 def _unpaired(rows: DataFrame, others: DataFrame, side: str) -> DataFrame:
@@ -28,16 +37,16 @@ def _unpaired(rows: DataFrame, others: DataFrame, side: str) -> DataFrame:
     return alone.select(*rows.columns, F.lit(side).alias("side"), reason.alias("reason"))
 
 
-def explain_pairing(feeds: Feeds, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+def explain_pairing(answers: Answers, max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
     """Pair descriptions with quotes and say why a row found no partner.
 
     ``side`` is ``both`` or the source of a lone row. ``reason`` is ``no_answer`` if the other
     source lacks the symbol, else what the two disagree on: ``exchange`` or ``type``.
     """
     key = ["symbol", "exchange", "type"]
-    descriptions = clean_descriptions(feeds.quote_types, max_retries)
+    descriptions = clean_descriptions(answers.quote_types, max_retries)
     descriptions = descriptions.select(*key, "short_name", "long_name").distinct()
-    quotes = clean_quotes(feeds.market_quotes, max_retries)
+    quotes = clean_quotes(answers.market_quotes, max_retries)
     quotes = quotes.select(*key, "currency", "market").distinct()
     return (
         splittable_join(descriptions, quotes, key)
@@ -48,7 +57,7 @@ def explain_pairing(feeds: Feeds, max_retries: int = DEFAULT_MAX_RETRIES) -> Dat
 
 
 def preview_save(
-    feeds: Feeds,
+    answers: Answers,
     stored: DataFrame,
     types: Sequence[str] = ASSET_TYPES,
     max_retries: int = DEFAULT_MAX_RETRIES,
@@ -57,8 +66,8 @@ def preview_save(
 
     ``kind`` is ``new_symbol``, ``new_type``, ``new_exchange`` or, for a known listing, ``changed``.
     """
-    descriptions = of_types(clean_descriptions(feeds.quote_types, max_retries), types)
-    quotes = of_types(clean_quotes(feeds.market_quotes, max_retries), types)
+    descriptions = of_types(clean_descriptions(answers.quote_types, max_retries), types)
+    quotes = of_types(clean_quotes(answers.market_quotes, max_retries), types)
     answered = splittable_full_join(
         descriptions.select(
             *LISTING_KEY, "short_name", "long_name", "underlying_symbol"
@@ -78,3 +87,28 @@ def preview_save(
                 WHEN known_symbol THEN 'new_type'
                 ELSE 'new_symbol' END AS kind""",
     )
+
+
+def outdated_values(
+    answers: Answers, stored: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES
+) -> DataFrame:
+    """List the text values of stored listings that the service now answers differently.
+
+    A run skips stored symbols and a save compares identities only, so these changes never reach
+    the directory by themselves. A value that the answer lacks is no change.
+    """
+    texts = [field.name for field in DIRECTORY if field.dataType == STRING]
+    compared = [name for name in texts if name not in LISTING_KEY]
+    answered = null_empty_venues(merge_answers(answers, max_retries=max_retries))
+    pairs = splittable_join(
+        answered.select(*LISTING_KEY, F.array(*compared).alias("answered_value")),
+        latest_versions(stored).select(*LISTING_KEY, F.array(*compared).alias("stored_value")),
+        LISTING_KEY,
+        match_nulls=True,
+    )
+    return (
+        pairs.withColumn("column_name", F.lit(compared))
+        .selectExpr(*LISTING_KEY, "inline(arrays_zip(column_name, stored_value, answered_value))")
+        .where("answered_value != '' AND NOT answered_value <=> stored_value")
+        .distinct()
+    )

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.conversions import MICROS_PER_SECOND
+from tickerloom.functions.keywords import keyword_count
 from tickerloom.operators.picking import descending, first_per_key, latest_instant
+from tickerloom.operators.running import OrderedGroups
 
 # HTTP status codes; a request that timed out has none.
 ANSWERED = 200
@@ -47,6 +50,55 @@ def latency_quantiles(requests: DataFrame) -> DataFrame:
     )
 
 
+def estimate_durations(
+    requests: DataFrame, concurrency: int = 10, max_length: int = 4
+) -> DataFrame:
+    """Estimate how long the searches of a run take, per type and query length.
+
+    Failed searches are sent again, so an answer costs the mean time of all tries, times the tries
+    per answer. A type that was never answered has no estimate.
+    """
+    sizes = F.lit([keyword_count(length) for length in range(1, max_length + 1)])
+    tries_per_answer = F.try_divide(F.count("*"), F.count_if(F.col("status") == ANSWERED))
+    return (
+        requests.groupBy("search_type")
+        .agg(tries_per_answer.alias("tries_per_answer"), F.avg("elapsed_ms").alias("mean_ms"))
+        .select("*", F.posexplode(sizes).alias("offset", "keywords"))
+        .selectExpr(
+            "search_type",
+            "offset + 1 AS query_length",
+            "bigint(keywords) AS keywords",
+            "tries_per_answer",
+            f"keywords * tries_per_answer * mean_ms / 1000 / {concurrency:d} AS seconds",
+        )
+    )
+
+
+def failure_bursts(
+    requests: DataFrame, max_gap_seconds: int = 60, min_failures: int = 3
+) -> DataFrame:
+    """Find the stretches of a run in which requests failed in quick succession."""
+    failed = requests.where(~F.col("status").eqNullSafe(ANSWERED))
+    gap = F.unix_micros("sent_at") - F.unix_micros("previous")
+    begins_burst = F.coalesce(gap > max_gap_seconds * MICROS_PER_SECOND, F.lit(True))
+    order = ["sent_at", "request_id"]
+    return (
+        OrderedGroups.of(failed.select("run_id", "status", *order), ["run_id"], order)
+        .previous("previous", F.col("sent_at"))
+        .running_sum("burst", begins_burst.cast("int"))
+        .rows.groupBy("run_id", "burst")
+        .agg(
+            F.min("sent_at").alias("started_at"),
+            F.max("sent_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+            F.count_if(F.col("status") == THROTTLED).alias("throttled"),
+            F.count_if(F.isnull("status")).alias("timed_out"),
+        )
+        .where(F.col("failures") >= min_failures)
+        .drop("burst")
+    )
+
+
 def request_health(requests: DataFrame, window: str = "5 minutes") -> DataFrame:
     """Count answered, throttled and timed-out requests per time window, in a table or a stream."""
     status = F.col("status")

@@ -1,4 +1,4 @@
-"""What the ready-made queries share: their run date, their stores and pieces of their SQL."""
+"""What the ready-made queries share: their run date, their inputs and their stores."""
 
 import datetime as dt
 import uuid
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.schemas import ASSET_TYPES, DIRECTORY_COLUMNS, PROFILE_COLUMNS
+from tickerloom.schemas import ASSET_TYPES
 from tickerloom.sources.tables import read_table
 from tickerloom.storage.catalog import TableStore
 from tickerloom.storage.dataset import ParquetStore
@@ -40,76 +40,3 @@ def working_tables(
     store = TableStore(spark, new_folder(spark, "tables"), f"instruments_{uuid.uuid4().hex}")
     store.append(read_stored(spark, data_dir), types)
     return store
-
-
-TYPE_LIST = str(list(ASSET_TYPES))
-ALL_COLUMNS = ", ".join(DIRECTORY_COLUMNS)
-ADDED = f"DATE '{RUN_DATE}'"
-NULLED_VENUES = "* REPLACE (nullif(market, '') AS market, nullif(exchange, '') AS exchange)"
-
-
-def lowered(text: str) -> str:
-    """SQL for reading A-Z as a-z."""
-    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-
-
-def utc_day(instant: str) -> str:
-    """SQL for the UTC date of an instant."""
-    return f"CAST(make_timestamp(epoch_us({instant})) AS DATE)"
-
-
-def _counting(table: str) -> str:
-    return f"""(
-        SELECT * FROM {table} WHERE symbol IS NOT NULL
-        QUALIFY attempt = min(attempt) OVER (PARTITION BY symbol) AND attempt <= 4)"""
-
-
-def descriptions_cte(table: str = "quote_types") -> str:
-    """SQL that defines ``descriptions``, the cleaned instrument descriptions."""
-    return f"""descriptions AS (
-    SELECT symbol, exchange, lower(quote_type) AS type, short_name, long_name,
-           time_zone_full_name AS timezone, underlying_symbol, gmt_off_set_milliseconds,
-           CASE WHEN first_trade_date_epoch_utc BETWEEN -62135596800 AND 253402300799
-                THEN make_timestamptz(first_trade_date_epoch_utc * 1000000) END AS first_trade_date
-    FROM {_counting(table)})"""
-
-
-def quotes_cte(table: str = "market_quotes") -> str:
-    """SQL that defines ``quotes``, the cleaned quotes."""
-    return f"""quotes AS (
-    SELECT currency, exchange, market, exchange_data_delayed_by AS exchange_data_delay,
-           full_exchange_name AS exchange_name, symbol, lower(quote_type) AS type
-    FROM {_counting(table)})"""
-
-
-def profiles_cte(table: str = "company_profiles") -> str:
-    """SQL that defines ``profiles``, the cleaned company profiles."""
-    return f"""profiles AS (
-    SELECT * REPLACE (try_cast(trunc(full_time_employees) AS BIGINT) AS full_time_employees)
-    FROM (SELECT symbol, {", ".join(PROFILE_COLUMNS)} FROM {_counting(table)}))"""
-
-
-def candidates_cte(hits: str = "search_hits", checks: str = "symbol_checks") -> str:
-    """SQL that defines ``candidates``, the new and valid (type, symbol) pairs among ``hits``."""
-    return f"""candidates AS (
-    SELECT search_type AS type, symbol FROM {hits}
-    WHERE search_type IN {TYPE_LIST} AND symbol IN (SELECT symbol FROM {checks} WHERE valid)
-    EXCEPT SELECT type, symbol FROM stored_instruments)"""
-
-
-MERGE_CTE = f"""merged AS (
-    SELECT DISTINCT {ALL_COLUMNS} FROM (
-        SELECT *, {ADDED} AS added
-        FROM (SELECT * FROM descriptions FULL JOIN quotes USING (symbol, exchange, type))
-        LEFT JOIN profiles USING (symbol)))"""
-
-MERGED_CTES = f"{descriptions_cte()},\n{quotes_cte()},\n{profiles_cte()},\n{MERGE_CTE}"
-
-NEW_ROWS = "merged SEMI JOIN candidates USING (type, symbol)"
-
-
-def dataset_after(new_rows: str) -> str:
-    """SQL for a partitioned dataset of the stored instruments with ``new_rows`` appended."""
-    return f"""SELECT {NULLED_VENUES} FROM stored_instruments
-UNION ALL BY NAME
-SELECT DISTINCT {NULLED_VENUES} FROM {new_rows}"""

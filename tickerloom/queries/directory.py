@@ -8,14 +8,8 @@ from tickerloom.plans import history, markets, quality
 from tickerloom.plans.underlyings import root_instruments
 from tickerloom.plans.validity import verdict_periods
 from tickerloom.plans.watchlists import resolve_watchlists
-from tickerloom.queries.common import (
-    NULLED_VENUES,
-    TYPE_LIST,
-    lowered,
-    read_hits,
-    read_stored,
-    utc_day,
-)
+from tickerloom.queries.common import read_hits, read_stored
+from tickerloom.queries.fragments import NULLED_VENUES, TYPE_LIST, lowered, utc_day
 from tickerloom.schemas import DIRECTORY_COLUMNS, IDENTITY_COLUMNS
 from tickerloom.sources.tables import read_table
 from tickerloom.storage.versions import publish_table
@@ -295,3 +289,29 @@ FROM (
            count(DISTINCT nullif(currency, '')) AS currencies
     FROM stored_instruments WHERE exchange != '' GROUP BY exchange) AS e
 """
+
+
+def venue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the missing exchange or market of a listing from its symbol's suffix."""
+    return markets.propose_venues(read_stored(spark, data_dir), min_share=0.8)
+
+
+VENUE_BACKFILL_SQL = f"""
+WITH listings AS (
+    SELECT DISTINCT type, symbol, exchange, market, regexp_extract(symbol, '[.][^.]*$') AS suffix
+    FROM (SELECT {NULLED_VENUES} FROM stored_instruments)),
+by_suffix AS (
+    SELECT type, suffix, exchange AS usual_exchange FROM listings WHERE exchange IS NOT NULL
+    GROUP BY type, suffix, exchange
+    QUALIFY count(*) / sum(count(*)) OVER (PARTITION BY type, suffix) >= 0.8),
+by_exchange AS (
+    SELECT exchange AS proposed_exchange, market AS usual_market FROM listings
+    WHERE market IS NOT NULL GROUP BY exchange, market
+    QUALIFY count(*) / sum(count(*)) OVER (PARTITION BY exchange) >= 0.8),
+gaps AS (
+    SELECT *, coalesce(exchange, usual_exchange) AS proposed_exchange
+    FROM listings LEFT JOIN by_suffix USING (type, suffix) WHERE exchange IS NULL OR market IS NULL)
+SELECT type, symbol, exchange, market, proposed_exchange,
+       coalesce(market, usual_market) AS proposed_market
+FROM gaps LEFT JOIN by_exchange USING (proposed_exchange)
+"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.models.issuer_matching import gather_evidence, issuer_records, match_listings
 from tickerloom.plans import issuers
-from tickerloom.queries.common import lowered, read_stored
+from tickerloom.queries.common import read_stored
+from tickerloom.queries.fragments import lowered
 from tickerloom.sources.tables import read_table
 
 _LISTINGS_CTE = f"""listings AS (

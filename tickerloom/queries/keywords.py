@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.models.keyword_forecast import forecast_yield
 from tickerloom.plans import coverage, keywords
-from tickerloom.queries.common import TYPE_LIST, lowered, read_hits, read_stored, utc_day
+from tickerloom.queries.common import read_hits, read_stored
+from tickerloom.queries.fragments import TYPE_LIST, lowered, utc_day
 from tickerloom.sources.tables import read_table
 from tickerloom.storage.versions import publish_table
 from tickerloom.workspace import new_folder

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs.ingest import ingest, quarantine, read_quarantine
 from tickerloom.jobs.refresh import refresh
-from tickerloom.queries.common import (
+from tickerloom.queries.common import RUN_DATE, working_dataset
+from tickerloom.queries.fragments import (
     MERGE_CTE,
     NEW_ROWS,
-    RUN_DATE,
     candidates_cte,
     dataset_after,
     descriptions_cte,
     profiles_cte,
     quotes_cte,
     utc_day,
-    working_dataset,
 )
 from tickerloom.schemas import SOURCES
 from tickerloom.sources import landed

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.jobs.summaries import DailyReach, StoredSymbolFilter
 from tickerloom.plans import crawl, requests, run_log
 from tickerloom.plans.discovery import found_symbols
-from tickerloom.queries.common import descriptions_cte, quotes_cte, read_hits, read_stored, utc_day
+from tickerloom.queries.common import read_hits, read_stored
+from tickerloom.queries.fragments import descriptions_cte, quotes_cte, utc_day
 from tickerloom.sources.tables import Feeds, read_table
 from tickerloom.workspace import new_folder
 
@@ -49,6 +50,48 @@ def request_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.latency_quantiles(read_table(spark, data_dir, "search_requests"))
 
 
+def run_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long a run's searches take for each query length, ten at a time."""
+    return requests.estimate_durations(
+        read_table(spark, data_dir, "search_requests"), concurrency=10
+    )
+
+
+RUN_DURATION_ESTIMATE_SQL = """
+WITH costs AS (
+    SELECT search_type, avg(elapsed_ms) AS mean_ms,
+           count(*) / nullif(count(*) FILTER (status = 200), 0) AS tries_per_answer
+    FROM search_requests GROUP BY search_type),
+sized AS (
+    SELECT *, unnest([1, 2, 3, 4]) AS query_length,
+           unnest([38, 1482, 56354, 2141490])::BIGINT AS keywords
+    FROM costs)
+SELECT search_type, query_length, keywords, tries_per_answer,
+       keywords * tries_per_answer * mean_ms / 1000 / 10 AS seconds
+FROM sized
+"""
+
+
+def request_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each run was throttled or cut off, to choose its concurrency and back-off."""
+    return requests.failure_bursts(read_table(spark, data_dir, "search_requests"))
+
+
+REQUEST_FAILURE_BURSTS_SQL = """
+WITH gaps AS (
+    SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at))
+              OVER (PARTITION BY run_id ORDER BY sent_at, request_id) AS gap
+    FROM search_requests WHERE status IS DISTINCT FROM 200),
+numbered AS (
+    SELECT *, count(*) FILTER (gap > 60000000)
+              OVER (PARTITION BY run_id ORDER BY sent_at, request_id) AS burst
+    FROM gaps)
+SELECT run_id, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS failures,
+       count(*) FILTER (status = 429) AS throttled, count(*) FILTER (status IS NULL) AS timed_out
+FROM numbered GROUP BY run_id, burst HAVING failures >= 3
+"""
+
+
 def discovery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per type how many symbols survive each stage from search hit to saved instrument."""
     return crawl.funnel(Feeds.read(spark, data_dir), read_stored(spark, data_dir))

@@ -4,29 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import files
 from tickerloom.jobs.metrics import MetricsLog
-from tickerloom.jobs.refresh import (
-    backfill,
-    download,
-    download_listed,
-    open_store,
-    refresh,
-    refresh_with_settings,
-)
+from tickerloom.jobs.refresh import backfill, download, download_listed, open_store, run_refresh
 from tickerloom.jobs.resume import RunLedger, resumable_refresh, save_type_by_type
 from tickerloom.plans.crawl import batch_metrics
-from tickerloom.queries.common import (
+from tickerloom.queries.common import RUN_DATE, read_stored, working_dataset, working_tables
+from tickerloom.queries.fragments import (
     MERGED_CTES,
     NEW_ROWS,
     NULLED_VENUES,
-    RUN_DATE,
     TYPE_LIST,
     candidates_cte,
     dataset_after,
-    read_stored,
     utc_day,
-    working_dataset,
-    working_tables,
 )
+from tickerloom.schemas import ASSET_TYPES
 from tickerloom.sources.tables import Feeds, read_table
 from tickerloom.workspace import new_folder
 
@@ -34,7 +25,7 @@ from tickerloom.workspace import new_folder
 def directory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the new valid instruments of all types and append them to the partitioned directory."""
     store = working_dataset(spark, data_dir)
-    refresh(Feeds.read(spark, data_dir), store, run_date=RUN_DATE)
+    run_refresh(spark, data_dir, store.root, ASSET_TYPES, RUN_DATE)
     return store.read()
 
 
@@ -43,9 +34,9 @@ DIRECTORY_REFRESH_SQL = f"WITH {MERGED_CTES}, {candidates_cte()}\n{dataset_after
 
 def directory_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the directory where none exists yet, from every valid instrument found."""
-    store = open_store(spark, new_folder(spark, "directory"))
-    refresh(Feeds.read(spark, data_dir), store, run_date=RUN_DATE)
-    return store.read()
+    storage_path = new_folder(spark, "directory")
+    run_refresh(spark, data_dir, storage_path, ASSET_TYPES, RUN_DATE)
+    return open_store(spark, storage_path).read()
 
 
 DIRECTORY_FIRST_LOAD_SQL = f"""
@@ -62,8 +53,7 @@ def directory_refresh_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     store = working_dataset(spark, data_dir)
     settings_file = files.join(new_folder(spark, "settings"), "settings.toml")
     files.create_text(spark, settings_file, '[run]\ntypes = "equity,etf"\nquery_length = 2\n')
-    feeds = Feeds.read(spark, data_dir)
-    refresh_with_settings(spark, feeds, settings_file, RUN_DATE, storage_path=store.root)
+    run_refresh(spark, data_dir, store.root, run_date=RUN_DATE, settings_file=settings_file)
     return store.read()
 
 
@@ -79,9 +69,9 @@ selected AS (
 
 def directory_refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a directory that is kept as one table per asset type."""
-    tables = working_tables(spark, data_dir)
-    store = open_store(spark, tables.root, "tables", tables.database)
-    refresh(Feeds.read(spark, data_dir), store, run_date=RUN_DATE)
+    store = working_tables(spark, data_dir)
+    as_tables = {"storage_type": "tables", "database": store.database}
+    run_refresh(spark, data_dir, store.root, ASSET_TYPES, RUN_DATE, **as_tables)
     return store.read()
 
 

@@ -5,21 +5,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.plans import answers, discovery, enrichment, previews, retries
-from tickerloom.queries.common import (
+from tickerloom.queries.common import RUN_DATE, read_hits, read_stored
+from tickerloom.queries.directory import CURRENT_DIRECTORY_SQL
+from tickerloom.queries.fragments import (
     MERGE_CTE,
     MERGED_CTES,
     NULLED_VENUES,
-    RUN_DATE,
     TYPE_LIST,
     candidates_cte,
     descriptions_cte,
     profiles_cte,
     quotes_cte,
-    read_hits,
-    read_stored,
 )
-from tickerloom.schemas import IDENTITY_COLUMNS, INSTRUMENT_KEY
-from tickerloom.sources.tables import ANSWER_SOURCES, Feeds, read_table
+from tickerloom.schemas import DIRECTORY, IDENTITY_COLUMNS, INSTRUMENT_KEY, LISTING_KEY, STRING
+from tickerloom.sources.tables import ANSWER_SOURCES, Answers, Feeds, read_table
 from tickerloom.storage.versions import publish_table
 from tickerloom.workspace import new_folder
 
@@ -90,7 +89,7 @@ PROFILE_CLEAN_SQL = f"WITH {profiles_cte()} SELECT * FROM profiles"
 
 def merge_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all answers into dated directory rows, whether or not their symbols are stored."""
-    return enrichment.stamp_added(enrichment.enrich_all(Feeds.read(spark, data_dir)), RUN_DATE)
+    return enrichment.stamp_added(enrichment.enrich_all(Answers.read(spark, data_dir)), RUN_DATE)
 
 
 MERGE_ENRICH_SQL = f"WITH {MERGED_CTES} SELECT * FROM merged WHERE type IN {TYPE_LIST}"
@@ -101,8 +100,8 @@ def merge_empty_side(spark: SparkSession, data_dir: str) -> DataFrame:
     no_quotes = read_table(
         spark, new_folder(spark, "no-delivery"), "market_quotes", missing_ok=True
     )
-    feeds = replace(Feeds.read(spark, data_dir), market_quotes=no_quotes)
-    return enrichment.stamp_added(enrichment.enrich_all(feeds), RUN_DATE)
+    delivered = replace(Answers.read(spark, data_dir), market_quotes=no_quotes)
+    return enrichment.stamp_added(enrichment.enrich_all(delivered), RUN_DATE)
 
 
 MERGE_EMPTY_SIDE_SQL = f"""
@@ -116,7 +115,7 @@ SELECT * FROM merged WHERE type IN {TYPE_LIST}
 
 def merge_quote_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair descriptions with quotes and show which rows found no partner, and why."""
-    return previews.explain_pairing(Feeds.read(spark, data_dir))
+    return previews.explain_pairing(Answers.read(spark, data_dir))
 
 
 def _lone_reason(row: str, others: str) -> str:
@@ -142,7 +141,7 @@ ON d.symbol = q.symbol AND d.exchange = q.exchange AND d.type = q.type
 
 def delta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a save: the identities that would be appended, and what is new about each."""
-    return previews.preview_save(Feeds.read(spark, data_dir), read_stored(spark, data_dir))
+    return previews.preview_save(Answers.read(spark, data_dir), read_stored(spark, data_dir))
 
 
 DELTA_ROWS_SQL = f"""
@@ -165,6 +164,29 @@ FROM fresh AS f
 """
 
 
+def stale_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored values that fresh answers contradict, which no run would ever update."""
+    return previews.outdated_values(Answers.read(spark, data_dir), read_stored(spark, data_dir))
+
+
+_COMPARED = [
+    field.name for field in DIRECTORY if field.dataType == STRING and field.name not in LISTING_KEY
+]
+
+STALE_ATTRIBUTES_SQL = f"""
+WITH {MERGED_CTES},
+compared AS (
+    SELECT s.type, s.symbol, s.exchange, unnest({_COMPARED}) AS column_name,
+           unnest([{", ".join(f"s.{name}" for name in _COMPARED)}]) AS stored_value,
+           unnest([{", ".join(f"a.{name}" for name in _COMPARED)}]) AS answered_value
+    FROM ({CURRENT_DIRECTORY_SQL}) AS s JOIN merged AS a
+    ON a.type = s.type AND a.symbol = s.symbol
+       AND nullif(a.exchange, '') IS NOT DISTINCT FROM s.exchange)
+SELECT DISTINCT * FROM compared
+WHERE answered_value != '' AND answered_value IS DISTINCT FROM stored_value
+"""
+
+
 def _first_attempts_in(source: str) -> str:
     return f"""
     SELECT '{source}' AS source, symbol, min(attempt) AS first_attempt

@@ -7,19 +7,10 @@ from tickerloom import files
 from tickerloom.jobs.export import export, read_export
 from tickerloom.jobs.listings import ListingsTable
 from tickerloom.plans.enrichment import enrich_all, stamp_added
-from tickerloom.queries.common import (
-    ADDED,
-    MERGED_CTES,
-    NULLED_VENUES,
-    RUN_DATE,
-    TYPE_LIST,
-    dataset_after,
-    read_stored,
-    working_dataset,
-    working_tables,
-)
+from tickerloom.queries.common import RUN_DATE, read_stored, working_dataset, working_tables
+from tickerloom.queries.fragments import ADDED, MERGED_CTES, NULLED_VENUES, TYPE_LIST, dataset_after
 from tickerloom.schemas import DIRECTORY, IDENTITY_COLUMNS, STRING
-from tickerloom.sources.tables import Feeds, read_table
+from tickerloom.sources.tables import Answers, read_table
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.dataset import ParquetStore
 from tickerloom.streaming.replay import cut_into_deliveries
@@ -34,7 +25,7 @@ _EMPTY_AS_NULL = ", ".join(
 
 
 def _answered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stamp_added(enrich_all(Feeds.read(spark, data_dir)), RUN_DATE)
+    return stamp_added(enrich_all(Answers.read(spark, data_dir)), RUN_DATE)
 
 
 def _export_and_read(store: DirectoryStore, to: str, types: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.queries.common import RUN_DATE, utc_day, working_dataset
+from tickerloom.queries.common import RUN_DATE, working_dataset
+from tickerloom.queries.fragments import utc_day
 from tickerloom.queries.landing import JUDGED_CTES
 from tickerloom.queries.runs import DIRECTORY_REFRESH_SQL
 from tickerloom.sources.tables import Feeds, read_table

@@ -39,9 +39,10 @@ def asset_types(types: str | Iterable[str] | None) -> tuple[str, ...]:
     """Return the chosen asset types; no choice means all seven."""
     if types is None or types == "":
         return ASSET_TYPES
-    if not isinstance(types, Iterable) or not all(isinstance(name, str) for name in types):
-        raise SettingsError(f"types must be a comma list or a list of names, not {types!r}.")
-    chosen = as_list(types)
+    try:
+        chosen = as_list(types)
+    except TypeError:
+        raise SettingsError(f"types must be a list of names, not {types!r}.") from None
     unknown = [name for name in chosen if name not in ASSET_TYPES]
     if unknown:
         raise SettingsError(f"Unknown asset types {unknown}; choose from {list(ASSET_TYPES)}.")
@@ -60,23 +61,25 @@ class RunSettings:
     """What a run covers and where it saves.
 
     ``storage_type`` is ``dataset`` for partitioned Parquet or ``tables`` for one table per asset
-    type in ``database``. Attempts below ``max_retries`` count.
+    type in ``database``. With ``query_length``, only the hits of keywords up to that length count.
+    Answers count if their attempt is below ``max_retries``.
     """
 
-    storage_path: str
-    query_length: int
+    storage_path: files.Location
     types: tuple[str, ...] = ASSET_TYPES
+    query_length: int | None = None
     max_retries: int = DEFAULT_MAX_RETRIES
     storage_type: str = "dataset"
     database: str = DEFAULT_DATABASE
 
     def __post_init__(self):
         object.__setattr__(self, "types", asset_types(self.types))
-        require_at_least(1, query_length=self.query_length)
+        if self.query_length is not None:
+            require_at_least(1, query_length=self.query_length)
         require_at_least(2, max_retries=self.max_retries)
         for name in ("storage_path", "database"):
             value = getattr(self, name)
-            if not isinstance(value, str) or not value:
+            if not isinstance(value, files.Location) or not value:
                 raise SettingsError(f"{name} must be text that is not empty, not {value!r}.")
         if self.storage_type not in STORAGE_TYPES:
             raise SettingsError(f"storage_type must be one of {list(STORAGE_TYPES)}.")

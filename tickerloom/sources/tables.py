@@ -1,13 +1,13 @@
 """Typed input tables, kept as ``<folder>/<name>.parquet``."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom import files
-from tickerloom.schemas import SOURCES, TABLES
+from tickerloom.schemas import TABLES
 
 # The sources that describe an instrument. A run goes on without any of them.
 ANSWER_SOURCES = ("quote_types", "market_quotes", "company_profiles")
@@ -29,18 +29,23 @@ def read_table(
 
 
 @dataclass(frozen=True)
-class Feeds:
-    """The five kinds of answer that a run works from."""
+class Answers:
+    """The three sources that describe an instrument."""
 
-    search_hits: DataFrame
-    symbol_checks: DataFrame
     quote_types: DataFrame
     market_quotes: DataFrame
     company_profiles: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, folder: files.Location) -> Self:
-        """Read the five tables; a describing source that delivered nothing is an empty table."""
-        return cls(
-            **{name: read_table(spark, folder, name, name in ANSWER_SOURCES) for name in SOURCES}
-        )
+        """Read the tables; a describing source that delivered nothing is an empty table."""
+        names = [field.name for field in fields(cls)]
+        return cls(*[read_table(spark, folder, name, name in ANSWER_SOURCES) for name in names])
+
+
+@dataclass(frozen=True)
+class Feeds(Answers):
+    """All that a run works from: the describing sources, the search hits and the verdicts."""
+
+    search_hits: DataFrame
+    symbol_checks: DataFrame

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, temporary_tables
 
 
 class DirectoryStore(ABC):
@@ -34,6 +34,7 @@ class DirectoryStore(ABC):
         staged = materialize(self.as_stored(new_rows).distinct(), "new-rows")
         return staged, dict(staged.groupBy("type").count().collect())
 
+    @temporary_tables()
     def add(self, new_rows: DataFrame) -> dict[str, int]:
         """Append the distinct ``new_rows`` and return their number per asset type.
 
@@ -44,6 +45,7 @@ class DirectoryStore(ABC):
             self.append(staged, list(counts))
         return counts
 
+    @temporary_tables()
     def save(self, rows: DataFrame) -> dict[str, int]:
         """Append only what the store lacks, so that saving the same rows again changes nothing."""
         return self.add(self.unsaved(rows))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tickerloom.session import shuffle_partitions
 from tickerloom.sources.tables import empty_table
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.versions import VersionedFolder
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -70,17 +71,15 @@ class ParquetStore(DirectoryStore):
         """Return the folders that compactions have replaced, for a retention job to remove."""
         if self._compacted.latest() is None:
             return []
-        names = [
-            name for name in files.list_names(self.spark, self.root) if name.startswith("type=")
-        ]
-        return [files.join(self.root, name) for name in names] + self._compacted.superseded()
+        return self._type_folders(self.root) + self._compacted.superseded()
 
     def read(self, types: Sequence[str] | None = None) -> DataFrame:
         location = self.location()
-        if not files.exists(self.spark, location):
+        folders = self._type_folders(location, types)
+        if not folders:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(location)
-        return of_types(rows, types).selectExpr(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", location)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         return null_empty_venues(rows)
@@ -104,6 +103,7 @@ class ParquetStore(DirectoryStore):
         stored = self.read().where(_in_folders_of(incoming))
         return drop_matching(incoming, stored, IDENTITY_COLUMNS, match_nulls=True)
 
+    @temporary_tables()
     def compact(self) -> CompactionReport:
         """Rewrite the store without repeated rows, in as few files as the row limit allows.
 
@@ -119,14 +119,23 @@ class ParquetStore(DirectoryStore):
         log.info("Compacted %s from %d to %d files", self.root, *astuple(report))
         return report
 
+    def _type_folders(self, location: str, types: Sequence[str] | None = None) -> list[str]:
+        """The folders of the given types; those of other types are not even listed."""
+        return [
+            files.join(location, name)
+            for name in files.list_names(self.spark, location)
+            if name.startswith("type=")
+            and (types is None or unquote(name.removeprefix("type=")) in types)
+        ]
+
     def _pack_into_files(self, rows: DataFrame) -> DataFrame:
         """Send each full file's worth of a folder's rows, taken in symbol order, to one task."""
-        others = [name for name in rows.columns if name not in (*PARTITION_COLUMNS, "symbol")]
-        ordered = OrderedGroups.of(rows, PARTITION_COLUMNS, ["symbol", *others])
+        hashed = rows.withColumn("_hash", F.xxhash64("*"))
+        ordered = OrderedGroups.of(hashed, PARTITION_COLUMNS, ["symbol", "_hash"])
         file_number = F.expr(f"(_place - 1) DIV {self.layout.rows_per_file}")
         placed = ordered.running_sum("_place", F.lit(1)).rows
         tasks = shuffle_partitions(self.spark)
-        return placed.repartition(tasks, *PARTITION_COLUMNS, file_number).drop("_place")
+        return placed.repartition(tasks, *PARTITION_COLUMNS, file_number).drop("_place", "_hash")
 
     def _write(self, clustered: DataFrame, folder: str) -> None:
         (

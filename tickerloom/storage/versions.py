@@ -111,14 +111,15 @@ class BatchTable:
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH_ID))
         self.versions.publish(stamped.write.option("compression", "zstd").parquet, batch_id)
 
-    def has(self, batch_id: int) -> bool:
-        """Tell whether a micro-batch was added."""
-        return batch_id in self.versions.published()
+    def batch_ids(self) -> list[int]:
+        """Return the ids of the micro-batches added so far."""
+        return list(self.versions.published())
 
-    def read(self) -> DataFrame:
-        """Return all rows, each with the ``batch_id`` that brought it."""
+    def read(self, first_batch: int = 0) -> DataFrame:
+        """Return the rows from ``first_batch`` on, each with the ``batch_id`` that brought it."""
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
-        folders = self.versions.published().values()
+        published = self.versions.published()
+        folders = [folder for batch_id, folder in published.items() if batch_id >= first_batch]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -127,26 +128,43 @@ class BatchTable:
 class UpsertTable:
     """A keyed table fed by a stream of changed rows; the latest batch of a key wins when read.
 
-    An upsert costs as much as its changes, however large the table has become.
+    An upsert usually costs only as much as its changes. Every ``full_every``-th batch writes the
+    whole table instead, so a reader never has more batches than that to merge.
     """
 
     def __init__(
-        self, spark: SparkSession, root: files.Location, schema: StructType, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        root: files.Location,
+        schema: StructType,
+        keys: Sequence[str],
+        full_every: int = 50,
     ):
         self.schema = schema
         self.keys = tuple(keys)
-        self._changes = BatchTable(spark, root, schema)
+        self.full_every = full_every
+        self._batches = BatchTable(spark, root, schema)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key; fits ``foreachBatch`` of an aggregation in update mode."""
-        if self._changes.has(batch_id):
+        if batch_id in self._batches.batch_ids():
             # A replayed batch must still be computed, or the aggregation does not save its state.
             changed.write.format("noop").mode("append").save()
-        else:
-            self._changes.append(changed, batch_id)
+            return
+        if batch_id > 0 and batch_id % self.full_every == 0:
+            stamped = changed.withColumn(BATCH_ID, F.lit(batch_id))
+            changed = self._latest(stamped.unionByName(self._since_last_full()))
+        self._batches.append(changed, batch_id)
 
     def read(self) -> DataFrame:
         """Return the current row of every key."""
+        return self._latest(self._since_last_full())
+
+    def _since_last_full(self) -> DataFrame:
+        full = [number for number in self._batches.batch_ids() if number % self.full_every == 0]
+        return self._batches.read(max(full, default=0))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
-        current = first_per_key(self._changes.read(), self.keys, [descending(BATCH_ID)], values)
-        return current.select(*self.schema.names)
+        latest = first_per_key(changes, self.keys, [descending(BATCH_ID)], values)
+        return latest.select(*self.schema.names)

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import files
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -37,5 +42,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(_remove_own_table, spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block when the block ends.
+
+    Results that rest on them must be written or collected by then. Also works as a decorator.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def _remove_own_table(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.resolve(spark, folder)
+    file_system.delete(path, True)
