@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -78,6 +79,17 @@ def test_saving_again_writes_no_file_despite_nulls_and_odd_codes(spark, tmp_path
     assert values(store.read(), "exchange") == ["02", "E/B", None]
 
 
+def test_text_that_cannot_name_a_folder_survives_saving_and_compaction(spark, tmp_path):
+    codes = ["VLX", "株" * 200, "/" * 80, "a\0", "x._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
+    rows = stored(spark, *[{"symbol": "A", "exchange": code, "market": code} for code in codes])
+    store = ParquetStore(spark, tmp_path)
+    store.save(rows.where("exchange = 'VLX'"))
+    assert store.save(rows) == {"equity": 5}
+    store.compact()
+    assert store.save(rows) == {}
+    assert_same_rows(store.read(), rows)
+
+
 def test_only_a_changed_identity_adds_a_version(spark, tmp_path):
     store = ParquetStore(spark, tmp_path)
     store.append(stored(spark, {"symbol": "A", "long_name": "Old"}))
@@ -236,6 +248,17 @@ def test_other_programs_can_read_the_exports(awkward_store, tmp_path):
     assert json_row["fax"] is None
 
 
+@pytest.mark.parametrize("to", ["csv", "json"])
+def test_random_awkward_text_survives_an_export(spark, tmp_path, to):
+    rng = random.Random(0)
+    characters = "\ufeff\u2028\x85\x1a\r\n\t\"'\\, #a😀"
+    texts = ["".join(rng.choices(characters, k=rng.randint(1, 6))) for _ in range(3_000)]
+    store = ParquetStore(spark, tmp_path / "store")
+    store.append(stored(spark, *[{"symbol": text, "zip": text[::-1]} for text in texts]))
+    export(store, tmp_path / "out", to=to)
+    assert_same_rows(read_export(spark, tmp_path / "out", to), store.read())
+
+
 @pytest.mark.parametrize("to", ["csv", "json"])
 def test_exporting_again_replaces_the_earlier_export(spark, awkward_store, tmp_path, to):
     export(awkward_store, tmp_path / "out", to=to)

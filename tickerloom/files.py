@@ -31,11 +31,18 @@ def exists(spark: SparkSession, location: Location) -> bool:
 
 
 def list_names(spark: SparkSession, folder: Location) -> list[str]:
-    """Return the sorted names of a folder's entries; a missing folder has none."""
+    """Return the sorted names of a folder's entries, hidden ones aside; a missing one has none."""
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def create_folder(spark: SparkSession, folder: Location) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
 
 
 def create_text(spark: SparkSession, location: Location, text: str = "") -> None:

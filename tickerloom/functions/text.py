@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _column(text: Column | str) -> Column:
-    return F.col(text) if isinstance(text, str) else text
-
-
 def ascii_lower(text: Column | str) -> Column:
     """Read A-Z as a-z and leave every other character alone."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -17,14 +13,12 @@ def ascii_lower(text: Column | str) -> Column:
 
 def empty_to_null(text: Column | str) -> Column:
     """Turn the empty string into null."""
-    text = _column(text)
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
-def is_missing(text: Column | str) -> Column:
+def is_missing(name: str) -> Column:
     """True for null and for the empty string; never null."""
-    text = _column(text)
-    return text.isNull() | (text == "")
+    return F.expr(f"`{name}` IS NULL OR `{name}` = ''")
 
 
 def folded(text: Column | str) -> Column:

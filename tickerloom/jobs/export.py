@@ -33,7 +33,7 @@ FORMAT_OPTIONS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    "json": {**_TIMESTAMPS, "ignoreNullFields": "false"},
+    "json": {**_TIMESTAMPS, "ignoreNullFields": "false", "maxStringLen": str(2**31 - 1)},
 }
 
 
@@ -76,7 +76,10 @@ def export(
 
 
 def read_export(spark: SparkSession, export_path: files.Location, to: str = "csv") -> DataFrame:
-    """Read the current export back in the directory's schema."""
+    """Read the current export back in the directory's schema.
+
+    Spark's CSV parser may drop NUL characters, although the files hold them.
+    """
     folder = _exports(spark, export_path, to).current()
     reader = spark.read.format(to).schema(DIRECTORY).options(**FORMAT_OPTIONS[to])
-    return reader.load(folder).selectExpr(*DIRECTORY_COLUMNS)
+    return reader.load(folder, mode="FAILFAST").selectExpr(*DIRECTORY_COLUMNS)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.conversions import utc_date
-from tickerloom.functions.keywords import prefixes
 from tickerloom.functions.names import phone_digits, plain_words, site_host, without_legal_form
 from tickerloom.functions.text import empty_to_null
 from tickerloom.operators.graphs import connected_components, link_by_key
@@ -53,11 +52,14 @@ def gather_evidence(stored: DataFrame, quote_types: DataFrame, profiles: DataFra
 def _completions(forms: DataFrame) -> DataFrame:
     """Each ``cut`` name that exactly one full name begins with, and that name as ``completed``."""
     cuts = forms.select("cut").where(F.length("cut") >= MIN_CUT_LENGTH)
-    longest_cut = cuts.agg(F.max(F.length("cut"))).first()[0] or MIN_CUT_LENGTH
+    # Venues cut names at only a few lengths, so only those beginnings are listed.
+    lengths = F.lit(cuts.agg(F.collect_set(F.length("cut"))).first()[0]).cast("array<int>")
     beginnings = (
         forms.select("full", without_legal_form("full").alias("completed"))
         .distinct()
-        .withColumn("cut", F.explode(prefixes("full", MIN_CUT_LENGTH, longest_cut)))
+        .withColumn("kept", F.explode(lengths))
+        .where("kept <= length(full)")
+        .selectExpr("left(full, kept) AS cut", "completed")
     )
     return (
         keep_matching(beginnings, cuts, ["cut"])

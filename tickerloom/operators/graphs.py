@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import splittable_join
 from tickerloom.workspace import materialize
 
+# Random ranks hold for a few passes, so that a hub that has won goes on winning.
 _PASSES_PER_DRAW = 4
 
 
 def _luck(node: str, step: int = 0) -> str:
-    """SQL for a node's random rank. It holds for a few passes, so that a hub keeps winning."""
+    """SQL for a node's random rank in a pass."""
     return f"xxhash64({step // _PASSES_PER_DRAW}, {node})"
 
 

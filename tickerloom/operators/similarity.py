@@ -33,7 +33,7 @@ def band_count(threshold: float) -> int:
 
 
 def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
-    """One row (text, bucket) per text and band."""
+    """One row (id, bucket) per text and band."""
     bands = band_count(threshold)
     shape = (bands, HASHES_PER_BAND)
     multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
@@ -50,38 +50,42 @@ def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
         ends = np.arange(len(hashes) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
 
-    hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
-    return texts.select("text", F.explode_outer(signatures(hashes)).alias("bucket"))
+    hashes = F.transform("grams", lambda gram: F.xxhash64(gram))
+    return texts.select("id", F.explode_outer(signatures(hashes)).alias("bucket"))
 
 
 def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     """Each text with ``rare``: so many of its rarest trigrams that any partner must share one."""
-    pieces = texts.select("text", F.explode(trigrams("text")).alias("gram"))
+    pieces = texts.select("id", F.explode("grams").alias("gram"))
     counted = splittable_join(pieces, pieces.groupBy("gram").count(), ["gram"])
     needed = f"CAST(size(grams) - ceil(size(grams) * {threshold}) + 1 AS INT)"
     return (
-        counted.groupBy("text")
+        counted.groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
-        .selectExpr("text", f"slice(grams, 1, {needed}) AS rare")
+        .selectExpr("id", f"slice(grams, 1, {needed}) AS rare")
     )
 
 
 def _blocks(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
-    """Rows (text, bucket) in which only texts of the same bucket need to be compared."""
+    """Rows (id, block) in which only texts of the same block need to be compared."""
     buckets = materialize(_buckets(texts, threshold), "buckets")
-    shared = splittable_join(
-        buckets, buckets.groupBy("bucket").count().where("count > 1"), ["bucket"]
-    )
-    shared = materialize(shared, "shared-buckets")
+    sizes = buckets.groupBy("bucket").count().where("count > 1")
+    shared = materialize(splittable_join(buckets, sizes, ["bucket"]), "shared-buckets")
+    small = shared.where(F.col("count") <= crowded_bucket).selectExpr("id", "bucket AS block")
     crowded = shared.where(F.col("count") > crowded_bucket)
-    split = crowded.join(_rare_trigrams(crowded.select("text").distinct(), threshold), "text")
-    split = split.withColumn("gram", F.explode("rare")).selectExpr(
-        "text", "xxhash64(bucket, gram) AS bucket"
+    split = (
+        crowded.join(_rare_trigrams(texts.join(crowded, "id", "left_semi"), threshold), "id")
+        .withColumn("gram", F.explode("rare"))
+        .selectExpr("id", "xxhash64(bucket, gram) AS block")
     )
-    small = shared.where(F.col("count") <= crowded_bucket).select("text", "bucket")
     return materialize(small.union(split), "blocks")
 
 
+def _candidate_pairs(blocks: DataFrame) -> DataFrame:
+    pairs = splittable_join(blocks.toDF("id_a", "block"), blocks.toDF("id_b", "block"), ["block"])
+    return pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
+
+
 def similar_texts(
     texts: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET
 ) -> DataFrame:
@@ -92,17 +96,15 @@ def similar_texts(
     if not 0.5 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.5 and 1.")
     distinct = texts.select("text").where("length(text) >= 3").distinct()
-    blocks = _blocks(distinct, threshold, crowded_bucket)
-    candidates = (
-        splittable_join(
-            blocks.toDF("text_a", "bucket"), blocks.toDF("text_b", "bucket"), ["bucket"]
-        )
-        .where("text_a < text_b")
-        .select("text_a", "text_b")
-        .distinct()
-    )
-    jaccard = "size(array_intersect(a, b)) / size(array_union(a, b))"
-    # As a plain filter, the comparison would be pushed down and cut the trigrams four more times.
-    passing = f"explode(filter(array({jaccard}), value -> value >= {threshold}D)) AS similarity"
-    measured = candidates.withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
-    return measured.selectExpr("text_a", "text_b", passing)
+    numbered = distinct.select(F.monotonically_increasing_id(), "text", trigrams("text"))
+    texts = materialize(numbered.toDF("id", "text", "grams"), "texts")
+
+    pairs = _candidate_pairs(_blocks(texts, threshold, crowded_bucket))
+    pairs = splittable_join(pairs, texts.toDF("id_a", "a", "grams_a"), ["id_a"])
+    pairs = splittable_join(pairs, texts.toDF("id_b", "b", "grams_b"), ["id_b"])
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    return pairs.select(
+        F.least("a", "b").alias("text_a"),
+        F.greatest("a", "b").alias("text_b"),
+        (shared / (F.size("grams_a") + F.size("grams_b") - shared)).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.keywords import keyword_count
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans.crawl import NOTHING_TO_FETCH
-from tickerloom.session import shuffle_partitions
+from tickerloom.session import one_task_per_core
 
 MAX_PLANNED_LENGTH = 4
 
@@ -62,7 +62,7 @@ def _planned_batches(openings: DataFrame) -> DataFrame:
         )
         .where("type IS NOT NULL")
         .withColumn("block", F.expr(f"explode(sequence(1, batches, {_BATCHES_PER_BLOCK}))"))
-        .repartition(shuffle_partitions(openings.sparkSession), "run_log_id", "type", "block")
+        .repartition(one_task_per_core(openings.sparkSession), "run_log_id", "type", "block")
         .selectExpr("run_log_id", "type", f"explode(sequence(block, {block_end})) AS batch")
     )
 

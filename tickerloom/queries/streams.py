@@ -9,6 +9,7 @@ from tickerloom.queries.common import RUN_DATE, working_dataset
 from tickerloom.queries.fragments import utc_day
 from tickerloom.queries.landing import JUDGED_CTES
 from tickerloom.queries.runs import DIRECTORY_REFRESH_SQL
+from tickerloom.session import one_task_per_core
 from tickerloom.sources.tables import Feeds, read_table
 from tickerloom.streaming.directory import refresh_from_inbox
 from tickerloom.streaming.hits import DailyHits
@@ -94,7 +95,7 @@ ON d.symbol = q.symbol AND d.exchange = q.exchange AND lower(d.quote_type) = low
 
 def stream_validity_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table with the latest verdict of every symbol as checks stream in."""
-    state = ValidityState(spark, new_folder(spark, "validity"))
+    state = ValidityState(spark, new_folder(spark, "validity"), one_task_per_core(spark))
     _replay(spark, data_dir, state.catch_up, "symbol_checks")
     return state.read()
 

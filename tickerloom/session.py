@@ -31,9 +31,20 @@ def build_session(
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose work is far larger than their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def one_task_per_core(spark: SparkSession) -> int:
+    """A number of tasks for steps whose work is large although their input is small."""
+    return spark.sparkContext.defaultParallelism
+
+
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """Return a session like ``spark`` but for its shuffle width, leaving ``spark`` as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:

@@ -42,9 +42,8 @@ def read_raw_files(
     spark: SparkSession, folder: files.Location, separator: str | None = None
 ) -> DataFrame:
     """Read the text files in ``<folder>/source=<name>/`` as (source, file_name, line)."""
-    if files.exists(spark, folder) and all(
-        name[0] in "._" for name in files.list_names(spark, folder)
-    ):
+    delivered = [name for name in files.list_names(spark, folder) if not name.startswith("_")]
+    if not delivered and files.exists(spark, folder):
         return empty_table(spark, LANDED_LINES).select("source", "file_name", "line")
     return (
         spark.read.schema("value string, source string")

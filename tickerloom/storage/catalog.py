@@ -76,6 +76,7 @@ class TableStore(DirectoryStore):
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {{root}}", root=self.root
             )
+            files.create_folder(self.spark, path)
             self.spark.catalog.createTable(name, path, "parquet", DIRECTORY, compression="zstd")
         return name
 

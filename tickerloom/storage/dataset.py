@@ -14,9 +14,10 @@ from tickerloom.operators.joins import drop_matching
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans.directory import null_empty_venues, of_types
 from tickerloom.schemas import DIRECTORY, IDENTITY_COLUMNS, PARTITION_COLUMNS
-from tickerloom.session import shuffle_partitions
+from tickerloom.session import one_task_per_core
 from tickerloom.sources.tables import empty_table
 from tickerloom.storage.base import DirectoryStore
+from tickerloom.storage.folder_names import HAS_UNFIT_NAME, TEXT_COLUMNS, with_digests, with_texts
 from tickerloom.storage.versions import VersionedFolder
 from tickerloom.workspace import materialize, temporary_tables
 
@@ -62,6 +63,7 @@ class ParquetStore(DirectoryStore):
         self.schema = schema
         self.layout = layout
         self._compacted = VersionedFolder(spark, files.join(root, "_compacted"))
+        self._digests_marker = files.join(root, "_HAS_DIGEST_FOLDERS")
 
     def location(self) -> str:
         """Return the folder that holds the ``type=`` folders: the root, or its last compaction."""
@@ -78,17 +80,28 @@ class ParquetStore(DirectoryStore):
         folders = self._type_folders(location, types)
         if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", location)
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        reader = self.spark.read.option("basePath", location)
+        if self._has_digests():
+            rows = with_texts(
+                reader.schema(StructType([*self.schema, *TEXT_COLUMNS])).parquet(*folders)
+            )
+        else:
+            rows = reader.schema(self.schema).parquet(*folders)
+        return rows.selectExpr(*self.schema.names)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         return null_empty_venues(rows)
 
     def append(self, rows: DataFrame, types: Sequence[str] | None = None) -> None:
         rows = self.as_stored(of_types(rows, types))
-        if rows.count() <= self.layout.rows_per_file:
+        count, unfit = rows.selectExpr("count(*)", f"count_if({HAS_UNFIT_NAME})").first()
+        if unfit:
+            if not self._has_digests():
+                files.create_text(self.spark, self._digests_marker)
+            rows = with_digests(rows)
+        if count <= self.layout.rows_per_file:
             # The time goes into creating files, which one coalesced task would do one by one.
-            clustered = rows.repartition(shuffle_partitions(self.spark), *PARTITION_COLUMNS)
+            clustered = rows.repartition(one_task_per_core(self.spark), *PARTITION_COLUMNS)
         else:
             # Rebalancing gathers a small folder in one task and splits a large one over many.
             clustered = rows.hint("rebalance", *PARTITION_COLUMNS)
@@ -113,12 +126,17 @@ class ParquetStore(DirectoryStore):
         before = self.read()
         if before.isEmpty():
             return CompactionReport(0, 0)
-        packed = self._pack_into_files(before.distinct())
+        rows = before.distinct()
+        packed = self._pack_into_files(with_digests(rows) if self._has_digests() else rows)
         self._compacted.publish(lambda folder: self._write(packed, folder))
         report = CompactionReport(len(before.inputFiles()), len(self.read().inputFiles()))
         log.info("Compacted %s from %d to %d files", self.root, *astuple(report))
         return report
 
+    def _has_digests(self) -> bool:
+        """Whether any folder is named by a digest; only then are the extra columns read."""
+        return files.exists(self.spark, self._digests_marker)
+
     def _type_folders(self, location: str, types: Sequence[str] | None = None) -> list[str]:
         """The folders of the given types; those of other types are not even listed."""
         return [
@@ -134,7 +152,8 @@ class ParquetStore(DirectoryStore):
         ordered = OrderedGroups.of(hashed, PARTITION_COLUMNS, ["symbol", "_hash"])
         file_number = F.expr(f"(_place - 1) DIV {self.layout.rows_per_file}")
         placed = ordered.running_sum("_place", F.lit(1)).rows
-        tasks = shuffle_partitions(self.spark)
+        full_files = ordered.rows.count() // self.layout.rows_per_file
+        tasks = max(full_files, one_task_per_core(self.spark))
         return placed.repartition(tasks, *PARTITION_COLUMNS, file_number).drop("_place", "_hash")
 
     def _write(self, clustered: DataFrame, folder: str) -> None:

@@ -23,17 +23,27 @@ HEALTH = schema_of(
     mean_elapsed_ms=DOUBLE,
 )
 
+# Requests are counted where they are read, and the number of windows does not grow with them.
+_HEALTH_STATE_PARTITIONS = 4
+
 
 class ValidityState:
-    """The latest verdict of every symbol. The state is one small row per symbol."""
+    """The latest verdict of every symbol.
+
+    The state is one small row per symbol, in ``state_partitions`` stores; by default there is one
+    for each shuffle partition.
+    """
 
-    def __init__(self, spark: SparkSession, root: files.Location):
+    def __init__(
+        self, spark: SparkSession, root: files.Location, state_partitions: int | None = None
+    ):
+        self._state_partitions = state_partitions
         self._table = UpsertTable(spark, files.join(root, "table"), VALIDITY, ["symbol"])
         self._checkpoint = files.join(root, "checkpoint")
 
     def catch_up(self, inbox: Inbox) -> None:
         """Work off the checks that have landed; a late check never overwrites a newer one."""
-        state = latest_verdicts(inbox.stream("symbol_checks"))
+        state = latest_verdicts(inbox.stream("symbol_checks", self._state_partitions))
         work_off(state, self._checkpoint, self._table.upsert, "update")
 
     def read(self) -> DataFrame:
@@ -56,7 +66,7 @@ class RequestHealth:
 
     def catch_up(self, inbox: Inbox) -> None:
         """Work off the requests that have landed, updating the windows that they fall into."""
-        requests = inbox.stream("search_requests")
+        requests = inbox.stream("search_requests", _HEALTH_STATE_PARTITIONS)
         if self._max_lateness is not None:
             requests = requests.withWatermark("sent_at", self._max_lateness)
         work_off(request_health(requests), self._checkpoint, self._table.upsert, "update")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import files
 from tickerloom.schemas import TABLES
+from tickerloom.session import with_shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,16 @@ class Inbox:
         """Deliver rows of a table as new files."""
         rows.write.mode("append").parquet(self._folder(table))
 
-    def stream(self, table: str) -> DataFrame:
-        """Return a table's files as a stream with its declared schema."""
-        reader = self.spark.readStream.schema(TABLES[table])
+    def stream(self, table: str, state_partitions: int | None = None) -> DataFrame:
+        """Return a table's files as a stream with its declared schema.
+
+        An aggregation over it keeps one state store per shuffle partition, and its checkpoint fixes
+        their number for good. ``state_partitions`` chooses it instead of the session.
+        """
+        spark = self.spark
+        if state_partitions is not None:
+            spark = with_shuffle_partitions(spark, state_partitions)
+        reader = spark.readStream.schema(TABLES[table])
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self._folder(table))
