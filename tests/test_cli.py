@@ -1,13 +1,17 @@
 """The command line, from raw files to an export."""
 
+import datetime as dt
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import values
 from tickerloom.cli import main
 from tickerloom.jobs.export import read_export
+from tickerloom.jobs.refresh import open_store
 from tickerloom.queries.catalog import all_queries
 from tickerloom.storage.dataset import ParquetStore
 
@@ -69,6 +73,24 @@ def test_commands_for_a_scheduler_can_be_repeated(
     assert values(ParquetStore(spark, tmp_path / "store").read(), "symbol") == ["A"]
 
 
+@pytest.mark.parametrize("storage_type", ["dataset", "tables"])
+def test_a_directory_written_by_another_program_is_adopted_once(spark, run, tmp_path, storage_type):
+    row = {"symbol": "A", "type": "etf", "exchange": "02", "added": dt.datetime(2023, 10, 29)}
+    for extra in ({"full_time_employees": float("nan")}, {"symbol": "B", "zip": "007"}):
+        pq.write_to_dataset(
+            pa.Table.from_pylist([row | extra]), tmp_path / "old", ["type", "exchange"]
+        )
+    options = ["--storage-type", storage_type, "--database", "adopted"]
+    for _ in range(2):
+        run("adopt", tmp_path / "old", "--storage-path", tmp_path / "store", *options)
+    rows = open_store(spark, tmp_path / "store", storage_type, "adopted").read()
+    assert values(rows, "symbol", "zip", "full_time_employees") == [
+        ("A", None, None),
+        ("B", "007", None),
+    ]
+    assert values(rows, "exchange", "added") == [("02", dt.date(2023, 10, 29))] * 2
+
+
 def test_a_backfill_of_one_day(spark, run, small_dir, tmp_path):
     days = ["--first-day", "2025-03-04", "--last-day", "2025-03-04"]
     run("backfill", "--inputs", small_dir, "--storage-path", tmp_path / "store", *days)

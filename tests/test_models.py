@@ -117,6 +117,9 @@ def test_listings_of_one_firm_meet_and_related_firms_stay_apart(spark):
         {"symbol": "G1", "short_name": "TWIN PEAKS MI"},
         {"symbol": "H1", "long_name": "", "phone": "", "address1": ""},
         {"symbol": "I1", "long_name": "", "phone": "", "address1": ""},
+        {"symbol": "J1", "long_name": "Keldu Forge B/S"},
+        {"symbol": "J1.MQ", "long_name": 'Kelu Forge B/S "B"'},
+        {"symbol": "K1", "long_name": "Kelda Forge B/S"},
         {"symbol": "FUND", "long_name": "Twin Peaks Mills", "type": "etf"},
     )
     renames = table(
@@ -132,7 +135,7 @@ def test_listings_of_one_firm_meet_and_related_firms_stay_apart(spark):
     assert all(issuer == symbol[0] + "1" for symbol, issuer in values(matches, "symbol", "issuer"))
 
     records = {row.issuer: row for row in issuer_records(evidence, matches).collect()}
-    assert len(records) == 9
+    assert len(records) == 11
     assert (records["A1"].listings, records["A1"].name) == (5, "Norgra Sélan Engineering Inc.")
     assert (
         records["B1"].listings,

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from tickerloom.jobs.adopt import adopt
 from tickerloom.jobs.export import FORMAT_OPTIONS, export
 from tickerloom.jobs.ingest import ingest
 from tickerloom.jobs.refresh import backfill, open_store, run_refresh
@@ -42,6 +43,11 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     ingest(read_raw_files(spark, args.raw), args.output)
 
 
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Take over an existing directory from Parquet files and print the rows saved per type."""
+    print(adopt(args.source, _store(spark, args), args.types))
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Append the new valid instruments to the directory."""
     run_refresh(
@@ -133,6 +139,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("raw", help="folder with one source=<name> folder per source")
     command.add_argument("output", help="new folder for the typed tables")
 
+    command = add("adopt", _adopt)
+    command.add_argument("source", help="Parquet file or dataset with the directory's columns")
+    _add_store_options(command)
+
     command = add("refresh", _refresh, reads_inputs=True)
     _add_store_options(command, path_required=False)
     command.add_argument("--settings", help="TOML file; its values win over options")

@@ -43,9 +43,14 @@ def plain_words(text: Column | str) -> Column:
     return empty_to_null(F.trim(F.regexp_replace(undotted, r"[^\p{L}\p{M}\p{N}]+", " ")))
 
 
+def without_share_class(name: Column | str) -> Column:
+    """Drop a trailing share class, written as ``"B"`` or ``Class B``."""
+    return F.regexp_replace(name, r'(?i) (?:"[a-z]"|class [a-z]) *\z', "")
+
+
 def without_legal_form(words: Column | str) -> Column:
-    """Drop trailing legal forms, and a share class letter after them, from :func:`plain_words`."""
-    return F.regexp_replace(words, rf"(?: (?:{'|'.join(_LEGAL_FORMS)})){{1,3}}(?: [a-z])?\z", "")
+    """Drop trailing legal forms from :func:`plain_words`."""
+    return F.regexp_replace(words, rf"(?: (?:{'|'.join(_LEGAL_FORMS)})){{1,3}}\z", "")
 
 
 def site_host(website: Column | str) -> Column:

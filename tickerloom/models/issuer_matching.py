@@ -3,8 +3,10 @@
 Every name and contact that a symbol ever had counts as evidence, so a renamed listing still meets
 the listings that kept the old name. Two symbols are linked by
 
-* the same name, whatever its case, accents, punctuation, legal form or Cyrillic spelling;
+* the same name, whatever its case, accents, punctuation, legal form, share class or Cyrillic
+  spelling;
 * a cut short name that only one known full name completes;
+* names that differ by one letter, if the symbols have the same root, as ABC and ABC.MQ do;
 * the same street address together with the same phone or site, which also catches misspelt and
   transliterated names. Phone and site alone do not link, as the firms of a group share them.
 
@@ -16,8 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.conversions import utc_date
-from tickerloom.functions.names import phone_digits, plain_words, site_host, without_legal_form
-from tickerloom.functions.text import empty_to_null
+from tickerloom.functions.names import (
+    phone_digits,
+    plain_words,
+    site_host,
+    without_legal_form,
+    without_share_class,
+)
+from tickerloom.functions.text import empty_to_null, is_missing
 from tickerloom.operators.graphs import connected_components, link_by_key
 from tickerloom.operators.joins import drop_matching, keep_matching, splittable_join
 from tickerloom.plans.directory import equities
@@ -74,15 +82,18 @@ def _comparable_forms(evidence: DataFrame) -> DataFrame:
     """The evidence as (symbol, name, address, site, number), each reduced for comparison."""
     forms = evidence.select(
         "symbol",
-        plain_words("long_name").alias("full"),
-        F.when(empty_to_null("long_name").isNull(), plain_words("short_name")).alias("cut"),
+        plain_words(without_share_class("long_name")).alias("full"),
+        F.when(
+            is_missing("long_name"), plain_words(without_share_class("short_name"))
+        ).alias("cut"),
         plain_words("address1").alias("address"),
         site_host("website").alias("site"),
         phone_digits("phone").alias("number"),
     )
     forms = materialize(forms.distinct(), "name-forms")
     name = F.coalesce(without_legal_form("full"), "completed", without_legal_form("cut"))
-    return splittable_join(forms, _completions(forms), ["cut"], "left").withColumn("name", name)
+    named = splittable_join(forms, _completions(forms), ["cut"], "left").withColumn("name", name)
+    return materialize(named.select("symbol", "name", "address", "site", "number"), "match-forms")
 
 
 def _trusted_keys(forms: DataFrame) -> DataFrame:
@@ -92,7 +103,6 @@ def _trusted_keys(forms: DataFrame) -> DataFrame:
         for kind, (agreeing, (x, y)) in _LINKS.items()
     ]
     keys = forms.selectExpr("symbol", f"inline(array({', '.join(links)}))").where("key IS NOT NULL")
-    keys = materialize(keys, "match-keys")
     contradicted = (
         keys.groupBy("kind", "key")
         .agg(F.expr("min(x) != max(x) AND min(y) != max(y) AS contradicted"))
@@ -101,17 +111,33 @@ def _trusted_keys(forms: DataFrame) -> DataFrame:
     return drop_matching(keys, contradicted, ["kind", "key"])
 
 
+def _misspelling_keys(forms: DataFrame) -> DataFrame:
+    """Rows (symbol, root, key) with a key for the name and for each way to drop one letter from it.
+
+    Two names share such a key if one has a letter more, or another letter, than the other.
+    """
+    root = empty_to_null(F.regexp_extract("symbol", r"\A[^.-]*", 0))
+    names = forms.select("symbol", root.alias("root"), "name").dropna().distinct()
+    varied = names.groupBy("root").agg(F.expr("min(name) != max(name) AS varied")).where("varied")
+    shortened = "concat(left(name, i), substring(name, i + 2))"
+    keys = f"explode(transform(sequence(0, length(name)), i -> xxhash64({shortened}))) AS key"
+    return keep_matching(names, varied, ["root"]).selectExpr("symbol", "root", keys)
+
+
 def match_listings(evidence: DataFrame) -> DataFrame:
     """Return each symbol with its firm's smallest symbol, ``issuer``, and count of ``listings``."""
-    links = link_by_key(_trusted_keys(_comparable_forms(evidence)), "symbol", ["kind", "key"])
+    forms = _comparable_forms(evidence)
+    exact = link_by_key(_trusted_keys(forms), "symbol", ["kind", "key"])
+    misspelt = link_by_key(_misspelling_keys(forms), "symbol", ["root", "key"])
     symbols = evidence.selectExpr("symbol AS node").distinct()
-    return connected_components(symbols, links).toDF("symbol", "issuer", "listings")
+    return connected_components(symbols, exact.union(misspelt)).toDF("symbol", "issuer", "listings")
 
 
 def issuer_records(evidence: DataFrame, matches: DataFrame) -> DataFrame:
     """Build one record per firm from the latest known value of each attribute.
 
-    A full name goes before a cut one, and a name in Latin letters before a transliterated one.
+    A full name goes before a cut one, and one in ordinary Latin spelling before capitals or
+    another script.
     """
     name = F.coalesce(empty_to_null(F.trim("long_name")), empty_to_null(F.trim("short_name")))
     rows = (
@@ -119,7 +145,7 @@ def issuer_records(evidence: DataFrame, matches: DataFrame) -> DataFrame:
         .replace("", None, ["long_name", *RECORD_COLUMNS])
         .withColumn("name", F.regexp_replace(name, " +", " "))
     )
-    preference = "struct(long_name IS NOT NULL, name RLIKE '[A-Za-z]{2}', seen, name)"
+    preference = "struct(long_name IS NOT NULL, name RLIKE '[a-z]{2}', seen, name)"
     latest = [
         F.expr(
             f"max_by({column}, struct(seen, {column})) FILTER (WHERE {column} IS NOT NULL)"

@@ -6,6 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import empty_to_null, folded
+from tickerloom.schemas import DIRECTORY
+
+
+def conform(rows: DataFrame) -> DataFrame:
+    """Give a directory that another program wrote this library's columns and types.
+
+    Such files often hold head counts as floats with NaN, or dates as timestamps. Absent columns and
+    values that do not fit become null, and rows without a symbol, type or date are an error.
+    """
+    columns = []
+    for field in DIRECTORY:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        value = value.try_cast(field.dataType)
+        if field.name in ("symbol", "type", "added"):
+            value = F.coalesce(value, F.raise_error(F.lit(f"A row has no usable {field.name}.")))
+        columns.append(value.alias(field.name))
+    return rows.select(*columns)
 
 
 def of_types(rows: DataFrame, types: Sequence[str] | None) -> DataFrame:

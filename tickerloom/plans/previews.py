@@ -1,19 +1,15 @@
 """Looking at what a merge or a save would do, before half-filled rows reach the directory."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import (
-    drop_matching,
-    flag_matching,
-    splittable_full_join,
-    splittable_join,
-)
+from tickerloom.operators.joins import drop_matching, flag_matching, splittable_join
 from tickerloom.plans.answers import clean_descriptions, clean_quotes
-from tickerloom.plans.directory import null_empty_venues, of_types
-from tickerloom.plans.enrichment import merge_answers
+from tickerloom.plans.directory import null_empty_venues
+from tickerloom.plans.enrichment import enrich_all, merge_answers
 from tickerloom.plans.history import latest_versions
 from tickerloom.schemas import (
     ASSET_TYPES,
@@ -25,6 +21,7 @@ from tickerloom.schemas import (
 )
 from tickerloom.settings import DEFAULT_MAX_RETRIES
 from tickerloom.sources.tables import Answers
+from tickerloom.workspace import materialize
 
 
 def _unpaired(rows: DataFrame, others: DataFrame, side: str) -> DataFrame:
@@ -45,9 +42,11 @@ def explain_pairing(answers: Answers, max_retries: int = DEFAULT_MAX_RETRIES) ->
     """
     key = ["symbol", "exchange", "type"]
     descriptions = clean_descriptions(answers.quote_types, max_retries)
-    descriptions = descriptions.select(*key, "short_name", "long_name").distinct()
+    descriptions = materialize(
+        descriptions.select(*key, "short_name", "long_name").distinct(), "descriptions"
+    )
     quotes = clean_quotes(answers.market_quotes, max_retries)
-    quotes = quotes.select(*key, "currency", "market").distinct()
+    quotes = materialize(quotes.select(*key, "currency", "market").distinct(), "quotes")
     return (
         splittable_join(descriptions, quotes, key)
         .withColumn("side", F.lit("both"))
@@ -66,15 +65,8 @@ def preview_save(
 
     ``kind`` is ``new_symbol``, ``new_type``, ``new_exchange`` or, for a known listing, ``changed``.
     """
-    descriptions = of_types(clean_descriptions(answers.quote_types, max_retries), types)
-    quotes = of_types(clean_quotes(answers.market_quotes, max_retries), types)
-    answered = splittable_full_join(
-        descriptions.select(
-            *LISTING_KEY, "short_name", "long_name", "underlying_symbol"
-        ).distinct(),
-        quotes.select(*LISTING_KEY, "market").distinct(),
-        LISTING_KEY,
-    )
+    no_profiles = replace(answers, company_profiles=answers.company_profiles.limit(0))
+    answered = enrich_all(no_profiles, types, max_retries).select(*IDENTITY_COLUMNS)
     stored = null_empty_venues(stored)
     new = drop_matching(null_empty_venues(answered), stored, IDENTITY_COLUMNS, match_nulls=True)
     new = flag_matching(new.distinct(), stored, ["symbol"], "known_symbol")

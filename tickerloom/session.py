@@ -36,14 +36,13 @@ def one_task_per_core(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """Return a session like ``spark`` but for its shuffle width, leaving ``spark`` as it is."""
+def with_conf(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """Return a session like ``spark`` but for the given settings, leaving ``spark`` as it is."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for name, value in spark.conf.getAll.items():
+    for name, value in {**spark.conf.getAll, **conf}.items():
         if inherited.get(name) != value:
             session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import files
 from tickerloom.schemas import TABLES
-from tickerloom.session import with_shuffle_partitions
+from tickerloom.session import with_conf
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Inbox:
         """
         spark = self.spark
         if state_partitions is not None:
-            spark = with_shuffle_partitions(spark, state_partitions)
+            spark = with_conf(spark, {"spark.sql.shuffle.partitions": str(state_partitions)})
         reader = spark.readStream.schema(TABLES[table])
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
