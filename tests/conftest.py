@@ -12,11 +12,12 @@ from tickerloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session, in a time zone with daylight saving, on which no result may depend."""
+    """A local session that refuses cross joins, in a time zone on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",

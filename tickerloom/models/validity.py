@@ -1,7 +1,7 @@
 """Predicting from its search hits whether a symbol will validate.
 
-Hits without a price or a name, some exchanges and suffixes such as those of warrants all speak
-against a symbol. A logistic regression weighs them.
+A missing or tiny price, a missing name, some exchanges and suffixes such as those of warrants all
+speak against a symbol. A logistic regression weighs them.
 """
 
 import logging
@@ -24,7 +24,8 @@ log = logging.getLogger(__name__)
 # aggregated as hashes, since Spark would sort all hits to aggregate text.
 _FEATURES = {
     "log_hits": "ln(count(*))",
-    "no_price": "avg(int(regular_market_price IS NULL OR isnan(regular_market_price)))",
+    "no_price": "avg(int(price IS NULL))",
+    "price_band": "string(floor(log2(max(price))))",
     "no_name": "avg(int(short_name IS NULL OR short_name = ''))",
     "no_exchange": "avg(int(exchange IS NULL OR exchange = ''))",
     "other_type": "avg(int(NOT lower(quote_type) <=> search_type))",
@@ -42,7 +43,9 @@ _SCORE_DECIMALS = 6
 def symbol_features(hits: DataFrame) -> DataFrame:
     """Describe each symbol by its search hits alone."""
     features = [F.expr(sql).alias(name) for name, sql in _FEATURES.items()]
-    return hits.where("symbol IS NOT NULL").groupBy("symbol").agg(*features)
+    price = F.col("regular_market_price")
+    usable = hits.withColumn("price", F.when((price > 0) & (price < float("inf")), price))
+    return usable.where("symbol IS NOT NULL").groupBy("symbol").agg(*features)
 
 
 def first_verdicts(checks: DataFrame) -> DataFrame:

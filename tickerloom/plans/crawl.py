@@ -113,16 +113,16 @@ def batch_metrics(
     """
     batch_key = ["run_id", "type", "batch"]
     hits = discovery.symbol_hits(feeds.search_hits, types)
-    sightings = hits.select(*batch_key, "symbol").distinct()
     first_seen = hits.groupBy(*INSTRUMENT_KEY).agg(F.expr("min(struct(run_id, batch)) AS first"))
     candidates = materialize(
         discovery.candidates_among(first_seen, stored, feeds.symbol_checks), "candidates"
     )
     row_counts = merge_answers(feeds, candidates, max_retries).groupBy(*INSTRUMENT_KEY).count()
-    outcomes = candidates.join(row_counts, list(INSTRUMENT_KEY), "left").fillna({"count": 0})
+    outcomes = materialize(candidates.join(row_counts, list(INSTRUMENT_KEY), "left"), "outcomes")
+    credited = outcomes.select("first.run_id", "type", "first.batch", "count")
+    in_vain = splittable_join(hits, outcomes.where("count IS NULL"), INSTRUMENT_KEY, "left_semi")
     fetched = (
-        splittable_join(sightings, outcomes, INSTRUMENT_KEY)
-        .where("count = 0 OR first = struct(run_id, batch)")
+        credited.union(in_vain.selectExpr(*batch_key, "0 AS count"))
         .groupBy(*batch_key)
         .agg(F.sum("count").alias("new_data"))
     )

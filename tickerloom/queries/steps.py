@@ -1,7 +1,5 @@
 """The steps of a run, one at a time: discovery, cleaning, merging and retries."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.plans import answers, discovery, enrichment, previews, retries
@@ -97,10 +95,11 @@ MERGE_ENRICH_SQL = f"WITH {MERGED_CTES} SELECT * FROM merged WHERE type IN {TYPE
 
 def merge_empty_side(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the answers although the quote source delivered nothing; its columns stay null."""
-    no_quotes = read_table(
-        spark, new_folder(spark, "no-delivery"), "market_quotes", missing_ok=True
+    delivered = Answers(
+        read_table(spark, data_dir, "quote_types"),
+        read_table(spark, new_folder(spark, "no-delivery"), "market_quotes", missing_ok=True),
+        read_table(spark, data_dir, "company_profiles"),
     )
-    delivered = replace(Answers.read(spark, data_dir), market_quotes=no_quotes)
     return enrichment.stamp_added(enrichment.enrich_all(delivered), RUN_DATE)
 
 

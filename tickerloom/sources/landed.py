@@ -83,10 +83,7 @@ def _typed(variant: str, data_type: T.DataType) -> str:
         return f"IF(forall({items}, item -> {fits}), transform({items}, item -> {item}), NULL)"
     if isinstance(data_type, T.StructType):
         members = ", ".join(
-            _typed(
-                f"variant_get({variant}, '$.{field.name}')", field.dataType
-            ) + f" AS {field.name}"
-            for field in data_type
+            _named(f"variant_get({variant}, '$.{field.name}')", field) for field in data_type
         )
         return f"IF(schema_of_variant({variant}) LIKE 'OBJECT%', struct({members}), NULL)"
     name = data_type.simpleString()
@@ -94,6 +91,10 @@ def _typed(variant: str, data_type: T.DataType) -> str:
     return f"IF({fits}, try_variant_get({variant}, '$', '{name}'), NULL)"
 
 
+def _named(variant: str, field: T.StructField) -> str:
+    return f"{_typed(variant, field.dataType)} AS `{field.name}`"
+
+
 def _rejection_reason() -> Column:
     symbol = F.expr(_typed("fields['symbol']", T.StringType()))
     return (
@@ -120,10 +121,7 @@ def accepted_lines(lines: DataFrame, source: str) -> DataFrame:
     Absent and mistyped fields are null; undeclared fields are ignored.
     """
     parsed = _with_fields(lines.where(F.col("source") == source), SOURCES[source].names)
-    columns = [
-        _typed(f"fields['{field.name}']", field.dataType) + f" AS `{field.name}`"
-        for field in SOURCES[source]
-    ]
+    columns = [_named(f"fields['{field.name}']", field) for field in SOURCES[source]]
     return parsed.where(_rejection_reason().isNull()).selectExpr(*columns, "file_name")
 
 

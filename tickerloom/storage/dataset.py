@@ -19,7 +19,7 @@ from tickerloom.sources.tables import empty_table
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.folder_names import HAS_UNFIT_NAME, TEXT_COLUMNS, with_digests, with_texts
 from tickerloom.storage.versions import VersionedFolder
-from tickerloom.workspace import materialize, temporary_tables
+from tickerloom.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -80,14 +80,10 @@ class ParquetStore(DirectoryStore):
         folders = self._type_folders(location, types)
         if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.option("basePath", location)
-        if self._has_digests():
-            rows = with_texts(
-                reader.schema(StructType([*self.schema, *TEXT_COLUMNS])).parquet(*folders)
-            )
-        else:
-            rows = reader.schema(self.schema).parquet(*folders)
-        return rows.selectExpr(*self.schema.names)
+        has_digests = self._has_digests()
+        schema = StructType([*self.schema, *TEXT_COLUMNS]) if has_digests else self.schema
+        rows = self.spark.read.schema(schema).option("basePath", location).parquet(*folders)
+        return (with_texts(rows) if has_digests else rows).selectExpr(*self.schema.names)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         return null_empty_venues(rows)
@@ -110,9 +106,10 @@ class ParquetStore(DirectoryStore):
     def unsaved(self, rows: DataFrame) -> DataFrame:
         """Return the rows that no stored row equals in the identity columns, null equalling null.
 
-        Only the folders that ``rows`` would be written to are scanned.
+        Only the folders that ``rows`` would be written to are scanned. Finding them takes a pass
+        over the three partition columns of ``rows``, which must therefore be deterministic.
         """
-        incoming = materialize(self.as_stored(rows), "incoming")
+        incoming = self.as_stored(rows)
         stored = self.read().where(_in_folders_of(incoming))
         return drop_matching(incoming, stored, IDENTITY_COLUMNS, match_nulls=True)
 

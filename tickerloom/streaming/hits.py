@@ -41,8 +41,8 @@ class DailyHits:
         return self._output.read().select(*DAILY_HITS.names)
 
     def _pass_on(self, hits: DataFrame, batch_id: int) -> None:
-        first_day, last_day = hits.agg(F.min("day"), F.max("day")).first()
-        passed = self.read().where(F.col("day").between(first_day, last_day)).select(*DAILY_KEY)
+        days = hits.agg(F.collect_set("day")).first()[0]
+        passed = self.read().where(F.col("day").isin(days)).select(*DAILY_KEY)
         fresh = first_hits(hits, ["day"])
         new = splittable_join(fresh, passed, DAILY_KEY, "left_anti", match_nulls=True)
         self._output.append(new, batch_id)
