@@ -193,6 +193,13 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, crowded_bucket):
     assert len(set(found)) == len(found) >= 0.99 * len(exact) > 100
 
 
+def test_long_near_copies_all_find_each_other(spark):
+    rng = random.Random(5)
+    body = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))
+    rows = frame(spark, "text string", [(f"{body} {number}",) for number in range(40)])
+    assert similar_texts(rows, 0.8).count() == 40 * 39 // 2
+
+
 def test_a_bloom_filter_never_misses_and_rarely_errs(spark):
     bloom = build_filter(spark.range(50_000), ["id"])
     maybe = probe_filter(spark.range(150_000), ["id"], bloom, "maybe").where("maybe")

@@ -112,16 +112,20 @@ def _trusted_keys(forms: DataFrame) -> DataFrame:
 
 
 def _misspelling_keys(forms: DataFrame) -> DataFrame:
-    """Rows (symbol, root, key) with a key for the name and for each way to drop one letter from it.
+    """Rows (symbol, root, key): the sum of a name's letter hashes, and that sum less each letter.
 
-    Two names share such a key if one has a letter more, or another letter, than the other.
+    Two names share such a key if one has a letter more than the other, or changed or swapped.
     """
     root = empty_to_null(F.regexp_extract("symbol", r"\A[^.-]*", 0))
     names = forms.select("symbol", root.alias("root"), "name").dropna().distinct()
     varied = names.groupBy("root").agg(F.expr("min(name) != max(name) AS varied")).where("varied")
-    shortened = "concat(left(name, i), substring(name, i + 2))"
-    keys = f"explode(transform(sequence(0, length(name)), i -> xxhash64({shortened}))) AS key"
-    return keep_matching(names, varied, ["root"]).selectExpr("symbol", "root", keys)
+    return (
+        keep_matching(names, varied, ["root"])
+        .withColumn("letters", F.expr("transform(split(name, ''), letter -> hash(letter))"))
+        .withColumn("total", F.expr("aggregate(letters, 0L, (total, letter) -> total + letter)"))
+        .withColumn("dropped", F.expr("explode(array_union(letters, array(0)))"))
+        .selectExpr("symbol", "root", "total - dropped AS key")
+    )
 
 
 def match_listings(evidence: DataFrame) -> DataFrame:

@@ -66,14 +66,16 @@ def train(names: DataFrame, model_root: files.Location) -> str:
 def predict(names: DataFrame, model_root: files.Location) -> DataFrame:
     """Add ``predicted`` to distinct ``long_name`` values; null only if the model knows nothing."""
     model = SnapshotTable(names.sparkSession, model_root, _MODEL).read()
+    # A digest stands in for the name, which would otherwise be shuffled once per word.
+    keyed = names.withColumn("digest", F.md5("long_name"))
     best = (
-        splittable_join(names.select("long_name", _each_word()), model, ["word"])
-        .groupBy("long_name", "sector")
+        splittable_join(keyed.select("digest", _each_word()), model, ["word"])
+        .groupBy("digest", "sector")
         .agg(F.sum("weight").alias("score"))
-        .groupBy("long_name")
+        .groupBy("digest")
         .agg(F.expr("min_by(sector, struct(-score, sector)) AS predicted"))
     )
-    return names.join(best, "long_name", "left")
+    return keyed.join(best, "digest", "left").drop("digest")
 
 
 def report_accuracy(predictions: DataFrame) -> float | None:

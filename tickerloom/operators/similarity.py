@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import trigrams
-from tickerloom.operators.joins import splittable_join
+from tickerloom.operators.joins import drop_matching, keep_matching, splittable_join
+from tickerloom.session import one_task_per_core
 from tickerloom.workspace import materialize
 
 HASHES_PER_BAND = 8
@@ -66,24 +67,45 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _worth_splitting(pieces: DataFrame) -> DataFrame:
+    """The buckets whose blocks need fewer comparisons than the whole bucket would.
+
+    Near copies share most of their rare trigrams, so they would only meet again in every block.
+    """
+    return (
+        pieces.groupBy("bucket", "count", "block")
+        .agg(F.count("*").alias("members"))
+        .groupBy("bucket", "count")
+        .agg(F.expr("sum(double(members) * (members - 1)) AS comparisons"))
+        .where("comparisons < double(count) * (count - 1)")
+        .select("bucket")
+    )
+
+
 def _blocks(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
     """Rows (id, block) in which only texts of the same block need to be compared."""
     buckets = materialize(_buckets(texts, threshold), "buckets")
     sizes = buckets.groupBy("bucket").count().where("count > 1")
     shared = materialize(splittable_join(buckets, sizes, ["bucket"]), "shared-buckets")
-    small = shared.where(F.col("count") <= crowded_bucket).selectExpr("id", "bucket AS block")
     crowded = shared.where(F.col("count") > crowded_bucket)
-    split = (
+    if crowded.isEmpty():
+        return shared.selectExpr("id", "bucket AS block")
+    pieces = materialize(
         crowded.join(_rare_trigrams(texts.join(crowded, "id", "left_semi"), threshold), "id")
         .withColumn("gram", F.explode("rare"))
-        .selectExpr("id", "xxhash64(bucket, gram) AS block")
+        .selectExpr("id", "bucket", "count", "xxhash64(bucket, gram) AS block"),
+        "pieces",
     )
-    return materialize(small.union(split), "blocks")
+    split = materialize(_worth_splitting(pieces), "split-buckets")
+    whole = drop_matching(shared, split, ["bucket"]).selectExpr("id", "bucket AS block")
+    return keep_matching(pieces, split, ["bucket"]).select("id", "block").union(whole)
 
 
 def _candidate_pairs(blocks: DataFrame) -> DataFrame:
+    """Each pair once, spread over all cores: a pair is small, but measuring it need not be."""
     pairs = splittable_join(blocks.toDF("id_a", "block"), blocks.toDF("id_b", "block"), ["block"])
-    return pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
+    distinct = pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
+    return distinct.repartition(one_task_per_core(blocks.sparkSession), F.xxhash64("id_a", "id_b"))
 
 
 def similar_texts(
@@ -102,9 +124,11 @@ def similar_texts(
     pairs = _candidate_pairs(_blocks(texts, threshold, crowded_bucket))
     pairs = splittable_join(pairs, texts.toDF("id_a", "a", "grams_a"), ["id_a"])
     pairs = splittable_join(pairs, texts.toDF("id_b", "b", "grams_b"), ["id_b"])
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return pairs.select(
-        F.least("a", "b").alias("text_a"),
-        F.greatest("a", "b").alias("text_b"),
-        (shared / (F.size("grams_a") + F.size("grams_b") - shared)).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    # Behind a generator the intersection is computed once, not again for the filter.
+    shared = F.explode(F.array(F.size(F.array_intersect("grams_a", "grams_b"))))
+    measured = pairs.withColumn("shared", shared).selectExpr(
+        "least(a, b) AS text_a",
+        "greatest(a, b) AS text_b",
+        "shared / (size(grams_a) + size(grams_b) - shared) AS similarity",
+    )
+    return measured.where(F.col("similarity") >= threshold)

@@ -58,11 +58,13 @@ def candidates_cte(hits: str = "search_hits", checks: str = "symbol_checks") ->
     EXCEPT SELECT type, symbol FROM stored_instruments)"""
 
 
-MERGE_CTE = f"""merged AS (
+MERGE_CTE = f"""paired AS (
+    SELECT * FROM (SELECT DISTINCT * FROM descriptions)
+    FULL JOIN (SELECT DISTINCT * FROM quotes) USING (symbol, exchange, type)),
+merged AS (
     SELECT DISTINCT {ALL_COLUMNS} FROM (
         SELECT *, {ADDED} AS added
-        FROM (SELECT * FROM descriptions FULL JOIN quotes USING (symbol, exchange, type))
-        LEFT JOIN profiles USING (symbol)))"""
+        FROM paired LEFT JOIN (SELECT DISTINCT * FROM profiles) USING (symbol)))"""
 
 MERGED_CTES = f"{descriptions_cte()},\n{quotes_cte()},\n{profiles_cte()},\n{MERGE_CTE}"
 
