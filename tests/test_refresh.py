@@ -93,11 +93,12 @@ def test_the_merge_reads_each_source_once_and_skips_unused_columns(spark, odd_di
     assert "company_officers" not in plan
 
 
-def test_a_missing_describing_source_reads_as_empty(spark, tmp_path):
+def test_a_missing_describing_source_reads_as_empty(spark, tmp_path, caplog):
     for name in ("search_hits", "symbol_checks", "market_quotes"):
         table(spark, name, {"symbol": "A"}).write.parquet(str(tmp_path / f"{name}.parquet"))
     rows = download(Feeds.read(spark, tmp_path), stored(spark), "equity", run_date=DAY)
     assert values(rows, "symbol", "market", "long_name") == [("A", "xa_market", None)]
+    assert "quote_types.parquet does not exist" in caplog.text
 
 
 def test_download_takes_keywords_and_sorts_by_symbol(spark):

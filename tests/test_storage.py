@@ -13,7 +13,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.support import DAY, file_states, final_plan, frame, session_conf, stored, table, values
 from tickerloom import files
-from tickerloom.jobs.export import export, export_root, read_export
+from tickerloom.jobs.export import export, export_root, export_versions, read_export
 from tickerloom.jobs.listings import ListingsTable
 from tickerloom.jobs.metrics import METRICS, MetricsLog
 from tickerloom.schemas import DIRECTORY_COLUMNS
@@ -261,8 +261,9 @@ def test_random_awkward_text_survives_an_export(spark, tmp_path, to):
 
 @pytest.mark.parametrize("to", ["csv", "json"])
 def test_exporting_again_replaces_the_earlier_export(spark, awkward_store, tmp_path, to):
-    export(awkward_store, tmp_path / "out", to=to)
+    earlier = export(awkward_store, tmp_path / "out", to=to)
     export(awkward_store, tmp_path / "out", "etf,future", to)
+    assert export_versions(spark, tmp_path / "out", to).superseded() == [earlier]
     assert values(read_export(spark, tmp_path / "out", to), "symbol") == ["B"]
 
 
@@ -297,6 +298,16 @@ def test_a_block_removes_only_the_tables_that_were_made_in_it(spark):
     assert before.count() == 1
 
 
+def test_a_single_machine_gets_a_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_root(session) == shared_root(session) == folders[1]
+    assert Path(folders[1]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -43,7 +43,8 @@ def export_root(export_path: files.Location) -> str:
     return path.removesuffix(posixpath.splitext(urlsplit(path).path)[1])
 
 
-def _exports(spark: SparkSession, export_path: files.Location, to: str) -> VersionedFolder:
+def export_versions(spark: SparkSession, export_path: files.Location, to: str) -> VersionedFolder:
+    """Return the exports of a format under a path: the current one and those it superseded."""
     if to not in FORMAT_OPTIONS:
         raise SettingsError(f"Unknown export format {to!r}; choose from {list(FORMAT_OPTIONS)}.")
     return VersionedFolder(spark, files.join(export_root(export_path), to))
@@ -61,7 +62,7 @@ def export(
     takes the place of the earlier one as a whole, and only once it is complete. CSV cannot tell an
     empty string from null; JSON can, and writes its nulls out.
     """
-    exports = _exports(store.spark, export_path, to)
+    exports = export_versions(store.spark, export_path, to)
     types = as_list(types or ASSET_TYPES)
     writer = (
         store.read(types)
@@ -80,6 +81,6 @@ def read_export(spark: SparkSession, export_path: files.Location, to: str = "csv
 
     Spark's CSV parser may drop NUL characters, although the files hold them.
     """
-    folder = _exports(spark, export_path, to).current()
+    folder = export_versions(spark, export_path, to).current()
     reader = spark.read.format(to).schema(DIRECTORY).options(**FORMAT_OPTIONS[to])
     return reader.load(folder, mode="FAILFAST").selectExpr(*DIRECTORY_COLUMNS)

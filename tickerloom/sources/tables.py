@@ -1,5 +1,6 @@
 """Typed input tables, kept as ``<folder>/<name>.parquet``."""
 
+import logging
 from dataclasses import dataclass, fields
 from typing import Self
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from tickerloom import files
 from tickerloom.schemas import TABLES
 
+log = logging.getLogger(__name__)
+
 # The sources that describe an instrument. A run goes on without any of them.
 ANSWER_SOURCES = ("quote_types", "market_quotes", "company_profiles")
 
@@ -24,6 +27,7 @@ def read_table(
     """Read an input table with its declared schema; a column that a file lacks is null."""
     path = files.join(folder, f"{name}.parquet")
     if missing_ok and not files.exists(spark, path):
+        log.warning("%s does not exist and is read as an empty table", path)
         return empty_table(spark, TABLES[name])
     return spark.read.schema(TABLES[name]).parquet(path)
 

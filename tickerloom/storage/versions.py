@@ -104,21 +104,21 @@ class BatchTable:
     def __init__(self, spark: SparkSession, root: files.Location, schema: StructType):
         self.spark = spark
         self.schema = schema
-        self.versions = VersionedFolder(spark, root)
+        self._versions = VersionedFolder(spark, root)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, unless that batch was added before."""
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH_ID))
-        self.versions.publish(stamped.write.option("compression", "zstd").parquet, batch_id)
+        self._versions.publish(stamped.write.option("compression", "zstd").parquet, batch_id)
 
     def batch_ids(self) -> list[int]:
         """Return the ids of the micro-batches added so far."""
-        return list(self.versions.published())
+        return list(self._versions.published())
 
     def read(self, first_batch: int = 0) -> DataFrame:
         """Return the rows from ``first_batch`` on, each with the ``batch_id`` that brought it."""
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
-        published = self.versions.published()
+        published = self._versions.published()
         folders = [folder for batch_id, folder in published.items() if batch_id >= first_batch]
         if not folders:
             return empty_table(self.spark, schema)
