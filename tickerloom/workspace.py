@@ -1,6 +1,7 @@
 """Working space in the cluster's shared folder, ``spark.checkpoint.dir``."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -12,6 +13,9 @@ from tickerloom import files
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shuffle_cleanup_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -59,6 +63,24 @@ def temporary_tables() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each action in the block as soon as that action ends.
+
+    They would otherwise stay until the next garbage collection, so that a job of many steps holds
+    the disk space of all of them. A DataFrame should not be collected twice inside the block.
+    """
+    with _shuffle_cleanup_lock:
+        was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _shuffle_cleanup_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def _remove_own_table(spark: SparkSession, folder: str) -> None:
     file_system, path = files.resolve(spark, folder)
     file_system.delete(path, True)
