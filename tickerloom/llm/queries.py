@@ -7,12 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import files
+from tickerloom.llm.chat import render_conversations
+from tickerloom.llm.class_model import fit_class_model, score_documents
 from tickerloom.llm.decontamination import find_contamination
 from tickerloom.llm.language import fit_languages, identify_languages
 from tickerloom.llm.mixing import Mix, mix_sources, repeating_weights
+from tickerloom.llm.pii import find_personal_data, fit_detector
+from tickerloom.llm.pii_candidates import KINDS
+from tickerloom.llm.pii_examples import made_up_examples
 from tickerloom.llm.quality import judge_quality
+from tickerloom.llm.repeats import remove_repeats
 from tickerloom.llm.rows import text_bytes
 from tickerloom.llm.sharding import write_shards
+from tickerloom.llm.simhash import near_duplicate_groups
 from tickerloom.workspace import new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -46,6 +53,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation that is no snapshot of a longer one, with its loss mask."""
+    rendered = render_conversations(read_corpus(spark, data_dir, "conversations"))
+    listed = "array_join(transform(trained_spans, s -> concat(s.start, ':', s.end)), ',')"
+    return rendered.withColumn("trained_spans", F.expr(listed))
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the class-based language model on nine tenths of the documents, and score all."""
+    docs = read_corpus(spark, data_dir)
+    model = fit_class_model(docs.where(~_held_out(10, 0)))
+    return score_documents(docs, model).select(
+        "doc_id",
+        _held_out(10, 0).alias("held_out"),
+        *("n_tokens", "n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        *("score", "perplexity"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to eight shuffled shards, and list what the files hold."""
     shards = write_shards(read_corpus(spark, data_dir), new_folder(spark, "shards"), SHARDS)
@@ -60,6 +88,42 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of four-word shingles are at most four bits apart."""
+    groups = near_duplicate_groups(read_corpus(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeats of 400 bytes or more, and say what that leaves of every document."""
+    return remove_repeats(read_corpus(spark, data_dir), min_length=400).selectExpr(
+        *("doc_id", "n_bytes"),
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def _span_list(spans: str) -> str:
+    """SQL for ``kind:start:end`` of each span, by kind and then by start, joined by commas."""
+    rank = f"find_in_set(s.kind, '{','.join(KINDS)}')"
+    ranked = f"transform({spans}, s -> struct({rank}, s.start AS start, s.end AS end, s.kind AS kind))"
+    labels = f"transform(sort_array({ranked}), s -> concat(s.kind, ':', s.start, ':', s.end))"
+    return f"array_join({labels}, ',')"
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, and count what its format alone gives away."""
+    found = find_personal_data(read_corpus(spark, data_dir), fit_detector(made_up_examples(spark)))
+    by_format = "filter(pii, s -> NOT s.learned)"
+    counts = [
+        f"bigint(size(filter({by_format}, s -> s.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    digest = f"sha2({_span_list(by_format)}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{_span_list('pii')} AS spans")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their targets, and count the words taken from every document."""
     return standard_mix(read_corpus(spark, data_dir)).usage()
