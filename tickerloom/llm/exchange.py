@@ -45,7 +45,7 @@ def exchange_gains(
     gains += (_n_log_n(rest + before[:, None]) - plain).sum(axis=0)
     gains += _n_log_n(own + after + before + doubled) + _n_log_n(own)
     gains -= _n_log_n(own + after) + _n_log_n(own + before)
-    for margin, added in ((rest.sum(axis=1), after), (rest.sum(axis=0), before)):
+    for margin, added in ((rest.sum(axis=1) + before, after), (rest.sum(axis=0) + after, before)):
         gains -= _n_log_n(margin + added.sum() + doubled) - _n_log_n(margin)
     return gains - gains[home]
 
