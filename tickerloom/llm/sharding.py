@@ -80,11 +80,10 @@ def shuffle_into_shards(
 
     sizes = expand_copies(census).groupBy(bucket).count()
     extents = OrderedGroups.of(sizes, [], ["bucket"]).running_sum("end", F.col("count")).rows
-    schema = StructType().add("record", payload.schema.toNullable()).add("position", LongType())
+    scattered = _number_copies(keyed, census).select(bucket, ticket.alias("ticket"), "record")
+    schema = StructType([scattered.schema["record"]]).add("position", LongType())
     return (
-        _number_copies(keyed, census)
-        .select(bucket, ticket.alias("ticket"), "record")
-        .groupBy("bucket")
+        scattered.groupBy("bucket")
         .cogroup(extents.groupBy("bucket"))
         .applyInArrow(shuffle_bucket, schema)
         .withColumn("shard", F.expr(f"position * {shards} div {n_rows}"))
