@@ -65,7 +65,7 @@ class LanguageModel:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Return each text's mean probability of each language; zeros for an empty text."""
         totals = np.zeros((len(texts), len(self.languages)))
-        for owner, probabilities in self._read(texts):
+        for owner, probabilities in self._read(texts) if self.languages else ():
             np.add.at(totals, owner, probabilities.sum(axis=0).T)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
