@@ -23,6 +23,14 @@ CLUSTER_LIKE = {
     "spark.sql.shuffle.partitions": "4",
 }
 
+# Makes adaptive execution take a key with some thousand rows for a hot one.
+SPLITTING_EARLY = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 _DEFAULTS = {
     "type": "equity",
     "search_type": "equity",
@@ -108,3 +116,11 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Corrupt the matching files on purpose, so that any attempt to read them fails."""
+    paths = list(folder.glob(pattern))
+    assert paths
+    for path in paths:
+        path.write_text("made unreadable for the test")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import splittable_join
-from tickerloom.workspace import materialize
+from tickerloom.workspace import materialize, materialize_counting
 
 # Random ranks hold for a few passes, so that a hub that has won goes on winning.
 _PASSES_PER_DRAW = 4
@@ -39,9 +39,9 @@ def _relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_moved", column)).drop("_moved")
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
+def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     undirected = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(undirected.distinct(), "edges")
+    return materialize_counting(undirected.distinct(), "edges")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     new draw of ranks shrinks it by a constant factor, whatever its shape, long chains included.
     """
     steps = []
-    edges = _simple_edges(edges)
-    while not edges.isEmpty():
+    edges, edges_left = _simple_edges(edges)
+    while edges_left:
         step = len(steps)
         luckier = f"IF({_luck('a', step)} <= {_luck('b', step)}, a, b)"
         moves = materialize(
@@ -63,7 +63,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "moves",
         )
         steps.append(moves)
-        edges = _simple_edges(_relabel(_relabel(edges, "a", moves), "b", moves))
+        edges, edges_left = _simple_edges(_relabel(_relabel(edges, "a", moves), "b", moves))
 
     # The moves are composed from the last, smallest one backwards, so all nodes are joined once.
     steps.insert(0, nodes.selectExpr("node", "node AS component"))
@@ -83,28 +83,24 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     root, the nearest of them does so in the next pass, so a pass without progress leaves only nodes
     in or behind a cycle.
     """
-    pointers = materialize(
-        parents.selectExpr(
-            "node",
-            "coalesce(parent, node) AS root",
-            "CAST(coalesce(parent, node) != node AS BIGINT) AS depth",
-            "coalesce(parent, node) = node AS done",
-        ),
-        "pointers",
+    pointers = parents.selectExpr(
+        "node",
+        "coalesce(parent, node) AS root",
+        "CAST(coalesce(parent, node) != node AS BIGINT) AS depth",
+        "coalesce(parent, node) = node AS done",
     )
-    settled = pointers.where("done")
-    while not (open_pointers := pointers.where("NOT done")).isEmpty():
+    pointers, still_open = materialize_counting(pointers, "pointers", "NOT done")
+    settled, were_open = pointers.where("done"), None
+    while still_open not in (0, were_open):
+        open_pointers, were_open = pointers.where("NOT done"), still_open
         targets = settled.union(open_pointers).toDF("root", "next_root", "next_depth", "next_done")
-        pointers = materialize(
-            splittable_join(open_pointers, targets, ["root"], "left").selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "depth + coalesce(next_depth, 0) AS depth",
-                "coalesce(next_done, true) AS done",
-            ),
-            "pointers",
+        pointers = splittable_join(open_pointers, targets, ["root"], "left").selectExpr(
+            "node",
+            "coalesce(next_root, root) AS root",
+            "depth + coalesce(next_depth, 0) AS depth",
+            "coalesce(next_done, true) AS done",
         )
-        if pointers.where("done").isEmpty():
-            break
+        pointers, still_open = materialize_counting(pointers, "pointers", "NOT done")
         settled = settled.union(pointers.where("done"))
-    return settled.drop("done").unionByName(open_pointers.select("node"), allowMissingColumns=True)
+    rootless = pointers.where("NOT done").select("node")
+    return settled.drop("done").unionByName(rootless, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Running sums and maxima over groups of any size, even a whole table.
+"""Running sums and extremes over groups of any size, even a whole table.
 
 A plain window sorts each group in one task. Here the rows are first cut into ranges of about equal
 size by (keys, order), so a large group spans many ranges. The window runs inside each range, and
@@ -50,6 +50,10 @@ class OrderedGroups:
         """Add the largest ``value`` up to and including each row; null until there is one."""
         return self._running(name, value, F.max, F.greatest, Window.currentRow)
 
+    def running_min(self, name: str, value: Column) -> Self:
+        """Add the smallest ``value`` up to and including each row; null until there is one."""
+        return self._running(name, value, F.min, F.least, Window.currentRow)
+
     def previous(self, name: str, value: Column) -> Self:
         """Add ``value`` of the preceding row; null for the first row of a group."""
         stamped = F.struct(*self.order, value.alias("_value"))

@@ -3,11 +3,12 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import files
 
@@ -37,7 +38,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_root(spark), "tickerloom", f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a reader of the written table.
 
     The result survives the loss of executors and has no lineage. Unlike a checkpoint it also has
@@ -46,10 +47,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.partitionBy(list(partition_by)).parquet(folder, mode="errorifexists")
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(_remove_own_table, spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    return table.select(*rows.columns) if partition_by else table
+
+
+def materialize_counting(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count those that meet a condition while they are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, F.count_if(F.expr(where)).alias("n")), label)
+    return table, observation.get["n"]
 
 
 @contextmanager
