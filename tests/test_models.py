@@ -16,6 +16,7 @@ from tickerloom.plans.coverage import yield_per_keyword
 from tickerloom.queries.issuers import issuer_crosswalk, issuer_matching
 from tickerloom.queries.keywords import keyword_yield_forecast
 from tickerloom.queries.predictions import sector_model, validity_model
+from tickerloom.schemas import ASSET_TYPES
 from tickerloom.sources.tables import read_table
 
 
@@ -144,6 +145,38 @@ def test_listings_of_one_firm_meet_and_related_firms_stay_apart(spark):
     ) == (3, "Renamed Foods Ltd.", "Food")
 
 
+def test_matching_goes_by_evidence_not_by_length_or_by_a_bag_of_letters(spark):
+    def moved(number):
+        return {"address1": f"Road {number}", "website": f"m{number}.example"}
+
+    rows = stored(
+        spark,
+        {"symbol": "Q1", "long_name": "Quorvantix Holdings"},
+        {"symbol": "Q2", "short_name": "QUORVANTIX"},
+        {"symbol": "BP", "short_name": "BP"},
+        {"symbol": "POST", "long_name": "Bposta Mail"},
+        {"symbol": "POST.MQ", "short_name": "BPO"},
+        {"symbol": "L1", "long_name": "Lomar Co. Pty. Ltd. Inc."},
+        {"symbol": "L2", "long_name": "Lomar"},
+        {"symbol": "SAN", "long_name": "Santo Steel"},
+        {"symbol": "SAN.KQ", "long_name": "Stone Metals"},
+        {"symbol": "SAN.MQ", "long_name": "Satno Steel"},
+        {"symbol": "M1", "long_name": "Movers United", **moved(1)},
+        {"symbol": "M1", "long_name": "Movers United", **moved(2)},
+        {"symbol": "M2", "long_name": "Movers United", **moved(2)},
+        {"symbol": "M3", "long_name": "Movers United"},
+    )
+    evidence = gather_evidence(rows, table(spark, "quote_types"), table(spark, "company_profiles"))
+    assert values(match_listings(evidence).where("symbol != issuer"), "symbol", "issuer") == [
+        ("L2", "L1"),
+        ("M2", "M1"),
+        ("M3", "M1"),
+        ("POST.MQ", "POST"),
+        ("Q2", "Q1"),
+        ("SAN.MQ", "SAN"),
+    ]
+
+
 def test_matches_agree_with_fax_numbers_which_the_matching_never_sees(spark, medium_dir):
     faxes = read_table(spark, medium_dir, "stored_instruments").where(
         "type = 'equity' AND fax != ''"
@@ -185,10 +218,12 @@ def test_the_forecast_picks_the_fruitful_ones_among_held_out_keywords(spark, med
     assert sum(best) / len(best) >= 2 * sum(found) / len(found)
 
 
-def test_the_forecast_ranks_only_untried_keywords(spark, odd_dir):
+def test_the_forecast_ranks_all_untried_keywords_and_no_others(spark, odd_dir):
     forecast = keyword_yield_forecast(spark, odd_dir)
     tried = values(read_table(spark, odd_dir, "search_requests"), "search_type", "query")
     assert set(values(forecast, "type", "query")).isdisjoint(tried)
+    asked = {(kind, query) for kind, query in tried if kind in ASSET_TYPES and len(query) == 3}
+    assert forecast.count() == 7 * 38**3 - len(asked)
     ranks, expected, totals = zip(
         *values(forecast.where("type = 'equity'"), "rank", "expected_new_symbols", "expected_total")
     )

@@ -49,8 +49,9 @@ def without_share_class(name: Column | str) -> Column:
 
 
 def without_legal_form(words: Column | str) -> Column:
-    """Drop trailing legal forms from :func:`plain_words`."""
-    return F.regexp_replace(words, rf"(?: (?:{'|'.join(_LEGAL_FORMS)})){{1,3}}\z", "")
+    """Drop all trailing legal forms from :func:`plain_words`, in one pass from the end."""
+    backwards = "|".join(form[::-1] for form in _LEGAL_FORMS)
+    return F.reverse(F.regexp_replace(F.reverse(words), rf"\A(?:(?:{backwards}) )++", ""))
 
 
 def site_host(website: Column | str) -> Column:

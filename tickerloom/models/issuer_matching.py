@@ -5,16 +5,17 @@ the listings that kept the old name. Two symbols are linked by
 
 * the same name, whatever its case, accents, punctuation, legal form, share class or Cyrillic
   spelling;
-* a cut short name that only one known full name completes;
+* a cut short name that only one known full name completes, if it holds a whole word of that name
+  or the symbols have the same root;
 * names that differ by one letter, if the symbols have the same root, as ABC and ABC.MQ do;
 * the same street address together with the same phone or site, which also catches misspelt and
   transliterated names. Phone and site alone do not link, as the firms of a group share them.
 
-A shared value is ignored when the other evidence contradicts it: a name that goes with several
-addresses and several sites belongs to several firms.
+A shared value is ignored when the other evidence contradicts it: a name belongs to several firms if
+its symbols have neither an address nor a site in common. One symbol's own moves contradict nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.conversions import utc_date
@@ -27,13 +28,11 @@ from tickerloom.functions.names import (
 )
 from tickerloom.functions.text import empty_to_null, is_missing
 from tickerloom.operators.graphs import connected_components, link_by_key
-from tickerloom.operators.joins import drop_matching, keep_matching, splittable_join
+from tickerloom.operators.joins import drop_matching, flag_matching, keep_matching, splittable_join
+from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans.directory import equities
 from tickerloom.workspace import materialize
 
-# A shorter cut name says too little to be completed.
-MIN_CUT_LENGTH = 12
-
 RECORD_COLUMNS = ("address1", "city", "country", "phone", "website", "sector", "industry")
 
 # For each kind of link: the values that must agree, and the two that together can contradict it.
@@ -58,30 +57,37 @@ def gather_evidence(stored: DataFrame, quote_types: DataFrame, profiles: DataFra
 
 
 def _completions(forms: DataFrame) -> DataFrame:
-    """Each ``cut`` name that exactly one full name begins with, and that name as ``completed``."""
-    cuts = forms.select("cut").where(F.length("cut") >= MIN_CUT_LENGTH)
-    # Venues cut names at only a few lengths, so only those beginnings are listed.
-    lengths = F.lit(cuts.agg(F.collect_set(F.length("cut"))).first()[0]).cast("array<int>")
-    beginnings = (
-        forms.select("full", without_legal_form("full").alias("completed"))
-        .distinct()
-        .withColumn("kept", F.explode(lengths))
-        .where("kept <= length(full)")
-        .selectExpr("left(full, kept) AS cut", "completed")
-    )
+    """Each ``cut`` name that exactly one full name begins with, and that name as ``completed``.
+
+    In sorted order the full names that begin with a cut lie between two marks. Running totals at
+    the marks give their number and the sum of their hashes, which shows whether all are equal.
+    """
+    fulls = forms.select(F.col("full").alias("at"), without_legal_form("full").alias("name"))
+    marks = forms.selectExpr("cut", r"stack(2, cut, -1, cut || '\U0010FFFF', 1) AS (at, side)")
+    entries = fulls.withColumn("side", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    is_full = F.col("side") == 0
     return (
-        keep_matching(beginnings, cuts, ["cut"])
+        OrderedGroups.of(entries.where("at IS NOT NULL").distinct(), [], ["at", "side"])
+        .running_sum("names", is_full.cast("int"))
+        .running_sum("hashes", F.when(is_full, F.hash("name")))
+        .running_max("last", F.when(is_full, F.struct("at", "name")))
+        .rows.where(~is_full)
         .groupBy("cut")
-        .agg(F.min("completed").alias("completed"), F.max("completed").alias("other"))
-        .where("completed = other")
-        .drop("other")
+        .agg(
+            F.expr("sum(side * names) AS names"),
+            F.expr("sum(side * hashes) AS hashes"),
+            F.expr("max(last).name AS completed"),
+        )
+        .where("names > 0 AND hashes = names * hash(completed)")
+        .select("cut", "completed")
     )
 
 
 def _comparable_forms(evidence: DataFrame) -> DataFrame:
-    """The evidence as (symbol, name, address, site, number), each reduced for comparison."""
+    """The evidence as (symbol, root, name, address, site, number), reduced for comparison."""
     forms = evidence.select(
         "symbol",
+        empty_to_null(F.regexp_extract("symbol", r"\A[^.-]*", 0)).alias("root"),
         plain_words(without_share_class("long_name")).alias("full"),
         F.when(
             is_missing("long_name"), plain_words(without_share_class("short_name"))
@@ -91,9 +97,15 @@ def _comparable_forms(evidence: DataFrame) -> DataFrame:
         phone_digits("phone").alias("number"),
     )
     forms = materialize(forms.distinct(), "name-forms")
-    name = F.coalesce(without_legal_form("full"), "completed", without_legal_form("cut"))
-    named = splittable_join(forms, _completions(forms), ["cut"], "left").withColumn("name", name)
-    return materialize(named.select("symbol", "name", "address", "site", "number"), "match-forms")
+    completed = splittable_join(forms, _completions(forms), ["cut"], "left")
+    full_names = forms.select("root", without_legal_form("full").alias("completed"))
+    completed = flag_matching(completed, full_names, ["root", "completed"], "same_root")
+    supported = F.expr("same_root OR length(cut) >= length(substring_index(completed, ' ', 1))")
+    name = F.coalesce(
+        without_legal_form("full"), F.when(supported, F.col("completed")), without_legal_form("cut")
+    )
+    named = completed.select("symbol", "root", name.alias("name"), "address", "site", "number")
+    return materialize(named, "match-forms")
 
 
 def _trusted_keys(forms: DataFrame) -> DataFrame:
@@ -103,30 +115,46 @@ def _trusted_keys(forms: DataFrame) -> DataFrame:
         for kind, (agreeing, (x, y)) in _LINKS.items()
     ]
     keys = forms.selectExpr("symbol", f"inline(array({', '.join(links)}))").where("key IS NOT NULL")
-    contradicted = (
-        keys.groupBy("kind", "key")
-        .agg(F.expr("min(x) != max(x) AND min(y) != max(y) AS contradicted"))
-        .where("contradicted")
+    # A null value stands for any value, and so counts the symbols that have one at all.
+    agreeing = (
+        keys.unpivot(["kind", "key", "symbol"], ["x", "y"], "evidence", "value")
+        .where("value IS NOT NULL")
+        .withColumn("value", F.expr("explode(array(value, NULL))"))
+        .groupBy("kind", "key", "evidence", "value")
+        .agg(F.count_distinct("symbol").alias("symbols"))
     )
-    return drop_matching(keys, contradicted, ["kind", "key"])
+    disputed = [
+        f"max(symbols) FILTER (WHERE evidence = '{name}' AND value IS NOT NULL)"
+        f" < max(symbols) FILTER (WHERE evidence = '{name}')"
+        for name in "xy"
+    ]
+    verdicts = agreeing.groupBy("kind", "key").agg(F.expr(" AND ".join(disputed)).alias("doubtful"))
+    return drop_matching(keys, verdicts.where("doubtful"), ["kind", "key"])
 
 
 def _misspelling_keys(forms: DataFrame) -> DataFrame:
-    """Rows (symbol, root, key): the sum of a name's letter hashes, and that sum less each letter.
+    """Rows (symbol, root, key) with a hash of the name, and of the name without each letter.
 
-    Two names share such a key if one has a letter more than the other, or changed or swapped.
+    Two names share such a key if one has a letter more than the other, or changed or swapped. The
+    hash combines those of the letters at their places, so a long name costs one pass, not one for
+    each letter: letters before the gap keep their place, and those after it move up.
     """
-    root = empty_to_null(F.regexp_extract("symbol", r"\A[^.-]*", 0))
-    names = forms.select("symbol", root.alias("root"), "name").dropna().distinct()
+    names = forms.select("symbol", "root", "name").dropna().distinct()
     varied = names.groupBy("root").agg(F.expr("min(name) != max(name) AS varied")).where("varied")
-    return (
-        keep_matching(names, varied, ["root"])
-        .withColumn("letters", F.expr("transform(split(name, ''), letter -> hash(letter))"))
-        .withColumn("total", F.expr("aggregate(letters, 0L, (total, letter) -> total + letter)"))
-        .withColumn("dropped", F.expr("explode(array_union(letters, array(0)))"))
-        .selectExpr("symbol", "root", "total - dropped AS key")
+    letters = keep_matching(names, varied, ["root"]).selectExpr(
+        *("symbol", "root", "xxhash64(name) AS name"),
+        "posexplode(array_append(split(name, ''), '')) AS (place, letter)",
     )
 
+    def combined(shift: int, order):
+        passed = Window.partitionBy("symbol", "name").orderBy(order)
+        hashed = F.when(F.col("letter") != "", F.xxhash64("letter", F.col("place") - shift))
+        total = F.bit_xor(hashed).over(passed.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0))
+
+    key = combined(0, F.asc("place")).bitwiseXOR(combined(1, F.desc("place")))
+    return materialize(letters.select("symbol", "root", key.alias("key")), "misspellings")
+
 
 def match_listings(evidence: DataFrame) -> DataFrame:
     """Return each symbol with its firm's smallest symbol, ``issuer``, and count of ``listings``."""

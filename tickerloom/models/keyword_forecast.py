@@ -6,16 +6,17 @@ two pools:
 * *pending* symbols, which other searches have hit but the directory lacks, are simply counted;
 * *unseen* symbols, which nobody has hit yet, are estimated per type and spread over keywords in
   the way that the known symbols are. A keyword's share is smoothed towards that of its parent
-  times the frequency of its last character, so a keyword without a known match is not hopeless.
+  times the frequency of its last character, and both of these towards an even spread, so that no
+  keyword is hopeless, not even under a parent that nothing has matched yet.
 
 A search returns only a part of what matches. That part, the capture rate, is fitted per type on the
 keywords of the same length that have been answered.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.keywords import ALPHABET, longest_keyword
+from tickerloom.functions.keywords import ALPHABET, keyword_at, keyword_count, longest_keyword
 from tickerloom.operators.joins import drop_matching, flag_matching, keep_matching, splittable_join
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans.coverage import estimate_unseen
@@ -29,6 +30,9 @@ from tickerloom.workspace import materialize
 # Character frequencies count as much as this many known symbols under the parent keyword.
 SMOOTHING = 10
 
+# Each parent keyword and each last character starts out with this much of a known symbol.
+PRIOR = 0.1
+
 _KEYWORD = ["type", "query"]
 
 
@@ -55,45 +59,41 @@ def _known_matches(hits: DataFrame, stored: DataFrame, length: int) -> DataFrame
     )
 
 
-def _with_shares(matches: DataFrame) -> DataFrame:
-    """All extensions of the parents that match anything, each with its smoothed ``share``.
-
-    The window runs over the characters of a type, so over at most 38 rows.
-    """
-    characters = matches.groupBy("type", F.expr("right(query, 1) AS character")).agg(
-        F.sum("known").alias("uses")
-    )
-    characters = characters.withColumn("type_known", F.sum("uses").over(Window.partitionBy("type")))
-    children = (
-        matches.groupBy("type", F.expr("left(query, length(query) - 1) AS parent"))
-        .agg(F.sum("known").alias("parent_known"))
-        .withColumn("character", F.explode(F.lit(list(ALPHABET))))
-        .withColumn("query", F.concat("parent", "character"))
-    )
-    within_parent = f"(known + {SMOOTHING} * uses / type_known) / (parent_known + {SMOOTHING})"
-    return (
-        splittable_join(children, characters, ["type", "character"])
+def _with_shares(matches: DataFrame, length: int) -> DataFrame:
+    """Every keyword of the length for every type, with a ``share``; a type's shares add up to 1."""
+    indexes = matches.sparkSession.range(keyword_count(length - 1), keyword_count(length))
+    parts = {"parent": F.left("query", F.lit(length - 1)), "character": F.right("query", F.lit(1))}
+    keywords = (
+        indexes.select(keyword_at("id", length).alias("query"))
+        .withColumn("type", F.explode(F.lit(list(ASSET_TYPES))))
         .join(matches, _KEYWORD, "left")
-        .fillna(0, ["known", "pending", "found"])
-        .withColumn("share", F.expr(f"parent_known / type_known * {within_parent}"))
+        .withColumns(parts)
     )
+    totals = {"parent_known": ["parent"], "uses": ["character"], "type_known": []}
+    for name, keys in totals.items():
+        total = matches.withColumns(parts).groupBy("type", *keys).agg(F.sum("known").alias(name))
+        keywords = splittable_join(keywords, total, ["type", *keys], "left")
+    parent = f"(parent_known + {PRIOR}D) / (type_known + {PRIOR * len(ALPHABET) ** (length - 1)}D)"
+    character = f"(uses + {PRIOR}D) / (type_known + {PRIOR * len(ALPHABET)}D)"
+    within_parent = f"(known + {SMOOTHING} * {character}) / (parent_known + {SMOOTHING})"
+    counted = keywords.fillna(0, ["known", "pending", "found", *totals])
+    return counted.withColumn("share", F.expr(f"{parent} * {within_parent}"))
 
 
 def forecast_yield(
     requests: DataFrame, hits: DataFrame, stored: DataFrame, length: int = 3
 ) -> DataFrame:
-    """Rank each type's untried keywords of a length by ``expected_new_symbols``, best first.
+    """Rank all untried keywords of a length, per type, by ``expected_new_symbols``, best first.
 
-    Keywords whose parent matches nothing, or whose last character no known text has at that place,
-    are expected to find nothing and are left out. ``expected_total`` accumulates the forecast down
-    the ranking, which shows what a budget of that many requests buys.
+    ``expected_total`` accumulates the forecast down the ranking, which shows what a budget of that
+    many requests buys.
     """
     require_at_least(2, length=length)
     requests = requests.withColumnRenamed("search_type", "type")
     unseen = estimate_unseen(hits).selectExpr("search_type AS type", "unseen AS type_unseen")
-    keywords = _with_shares(materialize(_known_matches(hits, stored, length), "known-matches"))
+    matches = materialize(_known_matches(hits, stored, length), "known-matches")
     keywords = materialize(
-        splittable_join(keywords, unseen, ["type"], "left").selectExpr(
+        splittable_join(_with_shares(matches, length), unseen, ["type"], "left").selectExpr(
             *_KEYWORD, "found", "pending", "coalesce(type_unseen, 0) * share AS unseen"
         ),
         "keyword-pools",
