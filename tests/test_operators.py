@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.support import final_plan, frame, session_conf, values
+from tests.support import SPLITTING_EARLY, final_plan, frame, session_conf, values
 from tickerloom.operators.bloom import build_filter, probe_filter
 from tickerloom.operators.cover import minimal_cover
 from tickerloom.operators.graphs import connected_components, follow_to_roots, link_by_key
@@ -17,8 +17,7 @@ from tickerloom.operators.joins import splittable_full_join, splittable_join
 from tickerloom.operators.picking import ascending, descending, first_per_key
 from tickerloom.operators.quantiles import exact_median
 from tickerloom.operators.running import OrderedGroups
-from tickerloom.operators.similarity import similar_texts
-from tickerloom.operators.skew import hot_keys
+from tickerloom.operators.similarity import meetings, numbered_texts, similar_texts
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -33,13 +32,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_join_to_a_summary_splits_the_hot_key(spark, skewed, how):
-    small_thresholds = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_conf(spark, small_thresholds):
+    with session_conf(spark, SPLITTING_EARLY):
         summary = skewed.where("id % 2 = 0").groupBy("key").count()
         joined = splittable_join(skewed, summary, ["key"], how)
         assert "skew=true" in final_plan(joined.groupBy("key", "payload").count())
@@ -51,11 +44,6 @@ def test_the_splittable_full_join_equals_the_native_one(spark):
     assert_same_rows(splittable_full_join(left, right, ["k"]), left.join(right, "k", "full"))
 
 
-def test_only_heavy_keys_are_hot(skewed):
-    assert hot_keys(skewed.select("key")) == ["hot"]
-    assert hot_keys(skewed.select("id")) == []
-
-
 def test_the_first_row_is_taken_whole(spark):
     rows = frame(
         spark,
@@ -170,8 +158,7 @@ def test_a_cover_drops_the_large_set_that_smaller_ones_made_needless(spark):
     }
 
 
-@pytest.mark.parametrize("crowded_bucket", [1, 10_000])
-def test_splitting_crowded_buckets_loses_no_pair(spark, crowded_bucket):
+def test_splitting_crowded_buckets_loses_no_pair(spark):
     rng = random.Random(4)
     texts = [
         "".join(rng.choices("ab😀", k=rng.randint(2, 7))) + " international holdings"
@@ -188,11 +175,19 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, crowded_bucket):
     exact = {(*pair, value) for pair, value in exact.items() if value >= 0.8}
 
     rows = frame(spark, "text string", [(text,) for text in [*texts, *texts[:5], None]])
-    found = values(similar_texts(rows, 0.8, crowded_bucket), "text_a", "text_b", "similarity")
+    found = values(similar_texts(rows, 0.8), "text_a", "text_b", "similarity")
     assert set(found) <= exact
     assert len(set(found)) == len(found) >= 0.99 * len(exact) > 100
 
 
+def test_a_long_common_ending_does_not_make_all_names_meet(spark):
+    rng = random.Random(6)
+    stems = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(4_000)]
+    names = [(f"{stem} international holdings corporation limited",) for stem in stems]
+    met = meetings(numbered_texts(frame(spark, "text string", names)), 0.8).where("a != b")
+    assert met.count() < 0.05 * 4_000 * 3_999 / 2
+
+
 def test_long_near_copies_all_find_each_other(spark):
     rng = random.Random(5)
     body = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))

@@ -1,20 +1,20 @@
 """Finding nearly equal texts by the Jaccard similarity of their trigrams.
 
 MinHash bands put likely partners in the same bucket. Texts that merely share a common ending, such
-as "Holdings Inc.", crowd a few buckets; those are split further by each text's rarest trigrams.
-Two texts at or above the threshold always share one of these (prefix filtering), so the split loses
-no pair and nothing is capped. Every candidate is then measured exactly.
+as "Holdings Inc.", crowd a few buckets, so texts must also share one of their rarest trigrams. Two
+texts at or above the threshold always do (prefix filtering with length and position bounds; Xiao et
+al., 2008), so that loses no pair and nothing is capped. Every candidate is then measured exactly.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import trigrams
-from tickerloom.operators.joins import drop_matching, keep_matching, splittable_join
+from tickerloom.operators.joins import splittable_join
 from tickerloom.session import one_task_per_core
 from tickerloom.workspace import materialize
 
@@ -23,8 +23,8 @@ HASHES_PER_BAND = 8
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed less.
 MISS_RATE = 0.002
 
-# Buckets with more texts than this are split by rare trigrams.
-CROWDED_BUCKET = 16
+# Keeps rounding from tightening a bound that is met exactly.
+_SLACK = 1e-9
 
 
 def band_count(threshold: float) -> int:
@@ -34,7 +34,7 @@ def band_count(threshold: float) -> int:
 
 
 def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
-    """One row (id, bucket) per text and band."""
+    """One row (id, bucket, earlier_bucket) per text and band."""
     bands = band_count(threshold)
     shape = (bands, HASHES_PER_BAND)
     multipliers = np.random.default_rng(0).integers(2**64, size=shape, dtype=np.uint64) | 1
@@ -52,76 +52,83 @@ def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
         return pa.ListArray.from_arrays(ends, buckets.T.ravel().view(np.int64))
 
     hashes = F.transform("grams", lambda gram: F.xxhash64(gram))
-    return texts.select("id", F.explode_outer(signatures(hashes)).alias("bucket"))
+    return (
+        texts.select("id", signatures(hashes).alias("buckets"))
+        .select("*", F.posexplode_outer("buckets").alias("band", "bucket"))
+        .selectExpr("id", "bucket", "get(buckets, band - 1) AS earlier_bucket")
+    )
 
 
 def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text with ``rare``: so many of its rarest trigrams that any partner must share one."""
+    """So many of each text's rarest trigrams that any partner must share one, a row for each.
+
+    ``size`` counts the text's trigrams, and ``remaining`` this one and the commoner ones.
+    """
     pieces = texts.select("id", F.explode("grams").alias("gram"))
     counted = splittable_join(pieces, pieces.groupBy("gram").count(), ["gram"])
-    needed = f"CAST(size(grams) - ceil(size(grams) * {threshold}) + 1 AS INT)"
+    text = Window.partitionBy("id")
+    rarest_first = text.orderBy("count", "gram")
     return (
-        counted.groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
-        .selectExpr("id", f"slice(grams, 1, {needed}) AS rare")
+        counted.select(
+            *("id", "gram"),
+            F.lag("gram").over(rarest_first).alias("earlier_gram"),
+            F.count("*").over(text).alias("size"),
+            (F.count("*").over(text) - F.row_number().over(rarest_first) + 1).alias("remaining"),
+        )
+        .where(F.col("remaining") >= F.col("size") * (threshold - _SLACK))
     )
 
 
-def _worth_splitting(pieces: DataFrame) -> DataFrame:
-    """The buckets whose blocks need fewer comparisons than the whole bucket would.
+def numbered_texts(texts: DataFrame) -> DataFrame:
+    """Write out the distinct texts of three code points or more as (id, text, grams)."""
+    distinct = texts.select("text").where("length(text) >= 3").distinct()
+    numbered = distinct.select(F.monotonically_increasing_id(), "text", trigrams("text"))
+    return materialize(numbered.toDF("id", "text", "grams"), "texts")
 
-    Near copies share most of their rare trigrams, so they would only meet again in every block.
-    """
-    return (
-        pieces.groupBy("bucket", "count", "block")
-        .agg(F.count("*").alias("members"))
-        .groupBy("bucket", "count")
-        .agg(F.expr("sum(double(members) * (members - 1)) AS comparisons"))
-        .where("comparisons < double(count) * (count - 1)")
-        .select("bucket")
-    )
 
+def meetings(numbered: DataFrame, threshold: float) -> DataFrame:
+    """One row (a, b) for each time that two texts share a bucket and a rare trigram.
 
-def _blocks(texts: DataFrame, threshold: float, crowded_bucket: int) -> DataFrame:
-    """Rows (id, block) in which only texts of the same block need to be compared."""
-    buckets = materialize(_buckets(texts, threshold), "buckets")
-    sizes = buckets.groupBy("bucket").count().where("count > 1")
-    shared = materialize(splittable_join(buckets, sizes, ["bucket"]), "shared-buckets")
-    crowded = shared.where(F.col("count") > crowded_bucket)
-    if crowded.isEmpty():
-        return shared.selectExpr("id", "bucket AS block")
-    pieces = materialize(
-        crowded.join(_rare_trigrams(texts.join(crowded, "id", "left_semi"), threshold), "id")
-        .withColumn("gram", F.explode("rare"))
-        .selectExpr("id", "bucket", "count", "xxhash64(bucket, gram) AS block"),
-        "pieces",
+    ``a`` is offered as the smaller of the two, which has to share more of itself, and so takes part
+    with fewer of its trigrams.
+    """
+    buckets = materialize(_buckets(numbered, threshold), "buckets")
+    shared = buckets.groupBy("bucket").count().where("count > 1")
+    members = splittable_join(buckets, shared, ["bucket"], "left_semi")
+    entry = F.struct("size", "id", "remaining", "earlier_bucket", "earlier_gram")
+    entries = members.join(_rare_trigrams(numbered, threshold), "id")
+    entries = materialize(entries.select("bucket", "gram", entry.alias("a")), "entries")
+    needed = 2 * threshold / (1 + threshold) - _SLACK
+    smaller = entries.where(F.col("a.remaining") >= F.col("a.size") * needed)
+    return splittable_join(smaller, entries.withColumnRenamed("a", "b"), ["bucket", "gram"])
+
+
+def _candidate_pairs(numbered: DataFrame, threshold: float) -> DataFrame:
+    """Each pair once, spread over all cores: a pair is small, but measuring it need not be.
+
+    A meeting that follows one in the band or at the trigram before is dropped on the spot, so near
+    copies, which meet everywhere, are not shuffled over and over.
+    """
+    overlap = f"(a.size + b.size) * {threshold / (1 + threshold) - _SLACK}D"
+    pairs = (
+        meetings(numbered, threshold)
+        .where(f"a < b AND least(a.remaining, b.remaining) >= {overlap}")
+        .where("(a.earlier_bucket = b.earlier_bucket OR a.earlier_gram = b.earlier_gram) IS NOT true")
+        .selectExpr("a.id AS id_a", "b.id AS id_b")
+        .distinct()
     )
-    split = materialize(_worth_splitting(pieces), "split-buckets")
-    whole = drop_matching(shared, split, ["bucket"]).selectExpr("id", "bucket AS block")
-    return keep_matching(pieces, split, ["bucket"]).select("id", "block").union(whole)
-
+    return pairs.repartition(one_task_per_core(pairs.sparkSession), F.xxhash64("id_a", "id_b"))
 
-def _candidate_pairs(blocks: DataFrame) -> DataFrame:
-    """Each pair once, spread over all cores: a pair is small, but measuring it need not be."""
-    pairs = splittable_join(blocks.toDF("id_a", "block"), blocks.toDF("id_b", "block"), ["block"])
-    distinct = pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
-    return distinct.repartition(one_task_per_core(blocks.sparkSession), F.xxhash64("id_a", "id_b"))
 
-
-def similar_texts(
-    texts: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET
-) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """Return (text_a, text_b, similarity) for the pairs at or above ``threshold``, a before b.
 
     ``texts`` has a column ``text``; repeats and texts under three code points are ignored.
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("The threshold must lie between 0.5 and 1.")
-    distinct = texts.select("text").where("length(text) >= 3").distinct()
-    numbered = distinct.select(F.monotonically_increasing_id(), "text", trigrams("text"))
-    texts = materialize(numbered.toDF("id", "text", "grams"), "texts")
-
-    pairs = _candidate_pairs(_blocks(texts, threshold, crowded_bucket))
+    texts = numbered_texts(texts)
+    pairs = _candidate_pairs(texts, threshold)
     pairs = splittable_join(pairs, texts.toDF("id_a", "a", "grams_a"), ["id_a"])
     pairs = splittable_join(pairs, texts.toDF("id_b", "b", "grams_b"), ["id_b"])
     # Behind a generator the intersection is computed once, not again for the filter.
