@@ -43,6 +43,14 @@ def test_sketches_of_further_days_combine_with_the_saved_ones(spark, tmp_path):
     ) == [(2, 2, 2), (3, 2, 3)]
 
 
+def test_a_late_hit_is_merged_into_its_day_once(spark, tmp_path):
+    sketches = DailyReach(spark, tmp_path)
+    sketches.record(table(spark, "search_hits", *[{"symbol": str(n)} for n in range(100)]))
+    for _ in range(2):
+        sketches.record(table(spark, "search_hits", {"symbol": "LATE"}))
+    assert values(sketches.reach(), "hits", "day_symbols") == [(101, 101)]
+
+
 def test_the_filter_knows_every_stored_pair_and_few_others(spark, data_dir):
     known = set(tuples(run_sql(data_dir, "SELECT type, symbol FROM stored_instruments")))
     hit = set(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickerloom import files
 from tickerloom.functions.conversions import utc_date
@@ -12,7 +13,9 @@ from tickerloom.storage.versions import SnapshotTable
 # 2^14 registers: at most 8 KB per sketch and a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
-_DAILY_SKETCHES = schema_of(search_type=STRING, day=DATE, hits=LONG, sketch=BINARY)
+_DAILY_SKETCHES = schema_of(
+    search_type=STRING, day=DATE, hits=LONG, sketch=BINARY, deliveries=ArrayType(LONG)
+)
 
 
 class DailyReach:
@@ -22,16 +25,31 @@ class DailyReach:
         self.table = SnapshotTable(spark, root, _DAILY_SKETCHES)
 
     def record(self, hits: DataFrame) -> None:
-        """Summarise whole days of hits; the summaries of other days stay as they are."""
+        """Merge a delivery of hits, late ones included, into the summaries of their days.
+
+        A summary keeps a digest of each delivery in it, so one that is recorded again counts once.
+        """
         # The sketch ignores empty strings, but not their hashes.
         sketch = F.hll_sketch_agg(F.xxhash64("symbol"), _SKETCH_PRECISION)
-        fresh = (
+        digest = F.xxhash64(F.sum(F.xxhash64("pos", "symbol", "fetched_at").cast("decimal(20)")))
+        day = ["search_type", "day"]
+        delivered = (
             hits.where("symbol IS NOT NULL")
             .groupBy("search_type", utc_date("fetched_at").alias("day"))
-            .agg(F.count("*").alias("hits"), sketch.alias("sketch"))
+            .agg(F.count("*").alias("hits"), sketch.alias("sketch"), digest.alias("delivery"))
+        )
+        earlier = self.table.read()
+        known = earlier.select(*day, F.explode("deliveries").alias("delivery"))
+        fresh = delivered.join(known, [*day, "delivery"], "left_anti")
+        self.table.replace(
+            earlier.union(fresh.select(*day, "hits", "sketch", F.array("delivery")))
+            .groupBy(*day)
+            .agg(
+                F.sum("hits").alias("hits"),
+                F.hll_union_agg("sketch").alias("sketch"),
+                F.flatten(F.collect_list("deliveries")).alias("deliveries"),
+            )
         )
-        earlier = self.table.read().join(fresh, ["search_type", "day"], "left_anti")
-        self.table.replace(earlier.unionByName(fresh))
 
     def reach(self) -> DataFrame:
         """Estimate the distinct symbols of each day and of all days so far, from the sketches."""
