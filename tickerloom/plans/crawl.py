@@ -1,16 +1,17 @@
 """Where symbols get lost between a search hit and the directory, and how the hits arrive."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.conversions import MICROS_PER_SECOND, utc_date
-from tickerloom.operators.joins import flag_matching, splittable_join
+from tickerloom.operators.joins import splittable_join
 from tickerloom.operators.picking import descending, first_per_key, latest_instant
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans import discovery
-from tickerloom.plans.answers import clean_descriptions, clean_quotes, first_attempts
+from tickerloom.plans.answers import timely
 from tickerloom.plans.enrichment import merge_answers
 from tickerloom.schemas import ASSET_TYPES, INSTRUMENT_KEY
 from tickerloom.settings import DEFAULT_MAX_RETRIES
@@ -21,24 +22,40 @@ from tickerloom.workspace import materialize
 NOTHING_TO_FETCH = -1
 
 
-def _with_obstacle(pairs: DataFrame, feeds: Feeds, max_retries: int) -> DataFrame:
-    """Add ``reason``: the first stage at which a distinct (type, symbol) pair fails, or null."""
-    verdicts = feeds.symbol_checks.groupBy("symbol").agg(F.count_if("valid").alias("confirmations"))
-    attempts = feeds.quote_types.select("symbol", "attempt").union(
-        feeds.market_quotes.select("symbol", "attempt")
-    )
-    typed = (
-        clean_descriptions(feeds.quote_types, max_retries)
-        .select(*INSTRUMENT_KEY)
-        .union(clean_quotes(feeds.market_quotes, max_retries).select(*INSTRUMENT_KEY))
-    )
-    facts = pairs.join(verdicts, "symbol", "left").join(first_attempts(attempts), "symbol", "left")
-    return flag_matching(facts, typed, INSTRUMENT_KEY, "right_type").selectExpr(
-        *pairs.columns,
-        f"""CASE WHEN confirmations IS NULL THEN 'unchecked'
-                 WHEN confirmations = 0 THEN 'invalid'
-                 WHEN attempt IS NULL OR attempt >= {max_retries} THEN 'unanswered'
-                 WHEN NOT right_type THEN 'other_type' END AS reason""",
+def _with_obstacle(pairs: DataFrame, feeds: Feeds, stored: DataFrame, max_retries: int):
+    """Add ``stored`` to distinct (type, symbol) pairs, and ``reason``: the first stage they fail.
+
+    Every table is read once and reduced to a row per pair; a verdict has no type. The window then
+    runs over the few types of a symbol.
+    """
+    answered = ["symbol", "lower(quote_type) AS type"]
+    facts = [
+        stored.selectExpr(*INSTRUMENT_KEY, "true AS stored"),
+        feeds.symbol_checks.selectExpr("symbol", "valid IS NOT true AS refused"),
+        timely(feeds.quote_types, max_retries).selectExpr(*answered, "attempt AS described"),
+        timely(feeds.market_quotes, max_retries).selectExpr(*answered, "attempt AS quoted"),
+        pairs.withColumn("asked", F.lit(True)),
+    ]
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    lowest = [F.min(name).alias(name) for name in facts.columns if name not in INSTRUMENT_KEY]
+    of_symbol = {
+        f"symbol_{name}": F.min(name).over(Window.partitionBy("symbol"))
+        for name in ("refused", "described", "quoted")
+    }
+    return (
+        facts.groupBy(*INSTRUMENT_KEY)
+        .agg(*lowest)
+        .withColumns(of_symbol)
+        .where("asked")
+        .selectExpr(
+            *pairs.columns,
+            "stored IS NOT NULL AS stored",
+            """CASE WHEN symbol_refused IS NULL THEN 'unchecked'
+                    WHEN symbol_refused THEN 'invalid'
+                    WHEN coalesce(symbol_described, symbol_quoted) IS NULL THEN 'unanswered'
+                    WHEN (described = symbol_described OR quoted = symbol_quoted) IS NOT true
+                    THEN 'other_type' END AS reason""",
+        )
     )
 
 
@@ -47,11 +64,9 @@ def funnel(feeds: Feeds, stored: DataFrame, max_retries: int = DEFAULT_MAX_RETRI
     pairs = feeds.search_hits.groupBy(F.col("search_type").alias("type"), "symbol").agg(
         F.count_distinct("pos").alias("hits")
     )
-    pairs = _with_obstacle(
-        flag_matching(pairs, stored, INSTRUMENT_KEY, "stored"), feeds, max_retries
-    )
     return (
-        pairs.withColumn("new", F.expr("symbol IS NOT NULL AND NOT stored"))
+        _with_obstacle(pairs, feeds, stored, max_retries)
+        .withColumn("new", F.expr("symbol IS NOT NULL AND NOT stored"))
         .fillna({"reason": "none"})
         .groupBy(F.col("type").alias("search_type"))
         .agg(
@@ -74,8 +89,8 @@ def skip_list(feeds: Feeds, stored: DataFrame, max_retries: int = DEFAULT_MAX_RE
         .where("runs >= 2")
     )
     return (
-        _with_obstacle(discovery.not_stored(recurring, stored), feeds, max_retries)
-        .where("reason IS NOT NULL")
+        _with_obstacle(recurring, feeds, stored, max_retries)
+        .where("NOT stored AND reason IS NOT NULL")
         .selectExpr("type AS search_type", "symbol", "runs", "reason", "last_hit")
     )
 
@@ -98,6 +113,32 @@ def searched_against_answered(hits: DataFrame, quote_types: DataFrame) -> DataFr
     )
 
 
+def first_sightings(
+    hits: DataFrame, batch: Sequence[str], stored: DataFrame, checks: DataFrame
+) -> DataFrame:
+    """Write out the candidates among symbol hits, each with the ``first`` batch that hit it."""
+    first_seen = hits.groupBy(*INSTRUMENT_KEY).agg(F.min(F.struct(*batch)).alias("first"))
+    return materialize(discovery.candidates_among(first_seen, stored, checks), "candidates")
+
+
+def credit_batches(hits: DataFrame, candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Return ``new_data`` for each type and batch that had any of the first sightings to fetch.
+
+    A candidate's ``rows`` are credited to the first batch that hit it; later ones find it stored. A
+    candidate without rows is never stored, so every batch that hits it fetches it again, in vain.
+    """
+    batch = candidates.schema["first"].dataType.names
+    row_counts = rows.groupBy(*INSTRUMENT_KEY).count()
+    outcomes = materialize(candidates.join(row_counts, list(INSTRUMENT_KEY), "left"), "outcomes")
+    in_vain = splittable_join(hits, outcomes.where("count IS NULL"), INSTRUMENT_KEY, "left_semi")
+    return (
+        outcomes.select("type", "first.*", "count")
+        .union(in_vain.selectExpr("type", *batch, "0 AS count"))
+        .groupBy("type", *batch)
+        .agg(F.sum("count").alias("new_data"))
+    )
+
+
 def batch_metrics(
     requests: DataFrame,
     feeds: Feeds,
@@ -107,25 +148,12 @@ def batch_metrics(
 ) -> DataFrame:
     """Per run, type and batch: the keywords asked and the new rows they brought.
 
-    A candidate's rows are credited to the first batch that hit it; later batches find it stored.
-    A candidate that gives no rows is never stored, so every batch that hits it fetches it again
-    and reports 0 rather than ``NOTHING_TO_FETCH``.
+    A batch that fetched symbols in vain reports 0, and one that had none ``NOTHING_TO_FETCH``.
     """
     batch_key = ["run_id", "type", "batch"]
     hits = discovery.symbol_hits(feeds.search_hits, types)
-    first_seen = hits.groupBy(*INSTRUMENT_KEY).agg(F.expr("min(struct(run_id, batch)) AS first"))
-    candidates = materialize(
-        discovery.candidates_among(first_seen, stored, feeds.symbol_checks), "candidates"
-    )
-    row_counts = merge_answers(feeds, candidates, max_retries).groupBy(*INSTRUMENT_KEY).count()
-    outcomes = materialize(candidates.join(row_counts, list(INSTRUMENT_KEY), "left"), "outcomes")
-    credited = outcomes.select("first.run_id", "type", "first.batch", "count")
-    in_vain = splittable_join(hits, outcomes.where("count IS NULL"), INSTRUMENT_KEY, "left_semi")
-    fetched = (
-        credited.union(in_vain.selectExpr(*batch_key, "0 AS count"))
-        .groupBy(*batch_key)
-        .agg(F.sum("count").alias("new_data"))
-    )
+    candidates = first_sightings(hits, ["run_id", "batch"], stored, feeds.symbol_checks)
+    fetched = credit_batches(hits, candidates, merge_answers(feeds, candidates, max_retries))
     return (
         requests.withColumnRenamed("search_type", "type")
         .groupBy(*batch_key)

@@ -3,97 +3,92 @@
 In each source only a symbol's first answering attempt counts. Descriptions pair with quotes by
 listing, and a row without a partner stays, half filled. Each result gets every profile of its
 symbol; a profile alone gives no row. Copies are dropped on each side before the joins, so answers
-that were delivered many times do not multiply each other.
+that were delivered many times do not multiply each other. No step needs all answers of a symbol in
+one task: attempts are chosen by a partial aggregation, and every join can be split.
 """
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import splittable_full_join, splittable_join
-from tickerloom.operators.skew import HOT_KEY_ROWS, hot_keys
 from tickerloom.plans.answers import (
     DESCRIPTION_COLUMNS,
     QUOTE_COLUMNS,
     as_descriptions,
     as_profiles,
     as_quotes,
-    first_answers,
     timely,
 )
 from tickerloom.plans.directory import of_types
 from tickerloom.schemas import ASSET_TYPES, DIRECTORY_COLUMNS, LISTING_KEY, PROFILE_COLUMNS
 from tickerloom.settings import DEFAULT_MAX_RETRIES
 from tickerloom.sources.tables import Answers
+from tickerloom.workspace import materialize
 
+# For each describing source, how its rows get the directory's columns, and which these are.
+_SOURCES = {
+    "quote_types": (as_descriptions, DESCRIPTION_COLUMNS),
+    "market_quotes": (as_quotes, QUOTE_COLUMNS),
+    "company_profiles": (as_profiles, ("symbol", *PROFILE_COLUMNS)),
+}
 
-def _of_wanted_symbols(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """Keep the wanted symbols and add ``is_wanted``, which also looks at the row's type.
+IS_PROFILE = "source = 'company_profiles'"
 
-    A row of another type cannot be dropped yet, since it may be its symbol's first answer.
-    """
-    if wanted is None:
-        return rows.withColumn("is_wanted", F.lit(True))
-    # Profiles have no type. They read ``types`` all the same, so ``wanted`` is shuffled just once.
-    is_wanted = "array_contains(types, type)" if "type" in rows.columns else "size(types) > 0"
-    return rows.join(wanted, "symbol").withColumn("is_wanted", F.expr(is_wanted)).drop("types")
 
+def stack_answers(
+    answers: Answers, max_retries: int = DEFAULT_MAX_RETRIES, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Put the timely answers of all three sources, tables or streams, below each other.
 
-def _distinct_wanted(first_rows: DataFrame) -> DataFrame:
-    return first_rows.where("is_wanted").drop("is_wanted", "is_first", "attempt").distinct()
+    A row has its ``source``, its ``attempt``, the ``carried`` columns and the directory's columns,
+    of which those of the other sources are null.
+    """
+    parts = [
+        convert(timely(getattr(answers, source), max_retries)).selectExpr(
+            f"'{source}' AS source", "attempt", *carried, *columns
+        )
+        for source, (convert, columns) in _SOURCES.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def _merge_ordinary(sources: Sequence[DataFrame]) -> DataFrame:
-    """One shuffle by symbol per source serves the choice of symbols, of attempts and of copies."""
-    is_first = F.col("attempt") == F.min("attempt").over(Window.partitionBy("symbol"))
-    descriptions, quotes, profiles = (
-        _distinct_wanted(rows.withColumn("is_first", is_first).where("is_first"))
-        for rows in sources
+def counting_answers(stacked: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Write out the distinct answers of each symbol's first attempt in each source.
+
+    ``wanted`` narrows them to its (type, symbol) pairs. An answer of another type still takes part
+    in deciding which attempt was first.
+    """
+    firsts = stacked.groupBy("symbol").agg(
+        *(F.expr(f"min(attempt) FILTER (WHERE source = '{name}') AS {name}") for name in _SOURCES)
     )
-    listings = descriptions.join(quotes, list(LISTING_KEY), "full")
-    return listings.join(profiles, "symbol", "left").distinct()
+    counts = " OR ".join(f"source = '{name}' AND attempt = {name}" for name in _SOURCES)
+    if wanted is not None:
+        types = wanted.groupBy("symbol").agg(F.collect_set("type").alias("types"))
+        firsts = firsts.join(types, "symbol")
+        counts = f"({counts}) AND ({IS_PROFILE} OR array_contains(types, type))"
+    counting = splittable_join(stacked, firsts, ["symbol"]).where(counts).select(*stacked.columns)
+    return materialize(counting.drop("attempt").distinct(), "answers", partition_by=["source"])
 
 
-def _merge_hot(sources: Sequence[DataFrame]) -> DataFrame:
-    """The same merge at about twice the cost, without ever giving a whole symbol to one task."""
-    descriptions, quotes, profiles = (_distinct_wanted(first_answers(rows)) for rows in sources)
+def combine_answers(counting: DataFrame, profile_key: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Merge distinct stacked answers, all of which count, into distinct directory rows."""
+    descriptions, quotes, profiles = (
+        counting.where(F.col("source") == source).select(*dict.fromkeys([*columns, *profile_key]))
+        for source, (_, columns) in _SOURCES.items()
+    )
     listings = splittable_full_join(descriptions, quotes, LISTING_KEY)
-    return splittable_join(listings, profiles, ["symbol"], "left").distinct()
+    return splittable_join(listings, profiles, profile_key, "left").distinct()
 
 
 def merge_answers(
-    answers: Answers,
-    candidates: DataFrame | None = None,
-    max_retries: int = DEFAULT_MAX_RETRIES,
-    hot_rows: int = HOT_KEY_ROWS,
+    answers: Answers, candidates: DataFrame | None = None, max_retries: int = DEFAULT_MAX_RETRIES
 ) -> DataFrame:
-    """Return the distinct merged rows whose (type, symbol) is a candidate, by default all of them.
-
-    Symbols with ``hot_rows`` answers or more take a plan of their own, with the same result.
-    """
-    sources = [
-        as_descriptions(answers.quote_types).selectExpr(*DESCRIPTION_COLUMNS, "attempt"),
-        as_quotes(answers.market_quotes).selectExpr(*QUOTE_COLUMNS, "attempt"),
-        as_profiles(answers.company_profiles).selectExpr("symbol", *PROFILE_COLUMNS, "attempt"),
-    ]
-    sources = [timely(rows, max_retries) for rows in sources]
-    wanted = None
-    if candidates is not None:
-        wanted = candidates.groupBy("symbol").agg(F.collect_set("type").alias("types"))
-
-    hot = hot_keys(reduce(DataFrame.union, [rows.select("symbol") for rows in sources]), hot_rows)
-    is_hot = F.col("symbol").isin(hot)
-    merged = _merge_ordinary([_of_wanted_symbols(rows.where(~is_hot), wanted) for rows in sources])
-    if not hot:
-        return merged
-    if wanted is not None:
-        # One row per hot symbol, and their number is bounded.
-        wanted = F.broadcast(wanted.where(is_hot))
-    hot_sources = [_of_wanted_symbols(rows.where(is_hot), wanted) for rows in sources]
-    return merged.unionByName(_merge_hot(hot_sources))
+    """Return the distinct merged rows whose (type, symbol) is a candidate, by default all."""
+    return combine_answers(counting_answers(stack_answers(answers, max_retries), candidates))
 
 
 def enrich_all(

@@ -2,14 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.conversions import utc_date
+from tickerloom.functions.text import empty_to_null
 from tickerloom.operators.joins import drop_matching, flag_matching, splittable_join
-from tickerloom.plans.answers import clean_descriptions, clean_quotes
+from tickerloom.operators.picking import descending, first_per_key, latest_instant
+from tickerloom.plans.answers import (
+    DESCRIPTION_COLUMNS,
+    QUOTE_COLUMNS,
+    as_descriptions,
+    as_quotes,
+    clean_descriptions,
+    clean_quotes,
+)
 from tickerloom.plans.directory import null_empty_venues
-from tickerloom.plans.enrichment import enrich_all, merge_answers
+from tickerloom.plans.enrichment import enrich_all
 from tickerloom.plans.history import latest_versions
 from tickerloom.schemas import (
     ASSET_TYPES,
@@ -17,12 +28,21 @@ from tickerloom.schemas import (
     IDENTITY_COLUMNS,
     INSTRUMENT_KEY,
     LISTING_KEY,
+    PROFILE_COLUMNS,
     STRING,
 )
 from tickerloom.settings import DEFAULT_MAX_RETRIES
 from tickerloom.sources.tables import Answers
 from tickerloom.workspace import materialize
 
+# What is new about an identity if these are the first of its columns that no stored row has.
+_NOVELTIES = {
+    "new_symbol": ("symbol",),
+    "new_type": INSTRUMENT_KEY,
+    "new_exchange": LISTING_KEY,
+    "changed": IDENTITY_COLUMNS,
+}
+
 
 def _unpaired(rows: DataFrame, others: DataFrame, side: str) -> DataFrame:
     alone = drop_matching(rows, others, LISTING_KEY)
@@ -55,6 +75,13 @@ def explain_pairing(answers: Answers, max_retries: int = DEFAULT_MAX_RETRIES) ->
     )
 
 
+def _with_prefixes(rows: DataFrame) -> DataFrame:
+    """Repeat each identity with its ever longer ``prefix``, one for each kind of novelty."""
+    prefixes = F.array(*(F.array(*columns) for columns in _NOVELTIES.values()))
+    prefixes = F.posexplode(prefixes).alias("depth", "prefix")
+    return null_empty_venues(rows).select(*IDENTITY_COLUMNS, prefixes)
+
+
 def preview_save(
     answers: Answers,
     stored: DataFrame,
@@ -66,41 +93,57 @@ def preview_save(
     ``kind`` is ``new_symbol``, ``new_type``, ``new_exchange`` or, for a known listing, ``changed``.
     """
     no_profiles = replace(answers, company_profiles=answers.company_profiles.limit(0))
-    answered = enrich_all(no_profiles, types, max_retries).select(*IDENTITY_COLUMNS)
-    stored = null_empty_venues(stored)
-    new = drop_matching(null_empty_venues(answered), stored, IDENTITY_COLUMNS, match_nulls=True)
-    new = flag_matching(new.distinct(), stored, ["symbol"], "known_symbol")
-    new = flag_matching(new, stored, INSTRUMENT_KEY, "known_type")
-    new = flag_matching(new, stored, LISTING_KEY, "known_listing", match_nulls=True)
-    return new.selectExpr(
-        *IDENTITY_COLUMNS,
-        """CASE WHEN known_listing THEN 'changed'
-                WHEN known_type THEN 'new_exchange'
-                WHEN known_symbol THEN 'new_type'
-                ELSE 'new_symbol' END AS kind""",
+    answered = _with_prefixes(enrich_all(no_profiles, types, max_retries))
+    known = _with_prefixes(stored).selectExpr("prefix", "depth + 1 AS known").distinct()
+    return (
+        splittable_join(answered, known, ["prefix"], "left")
+        .groupBy(*IDENTITY_COLUMNS)
+        .agg(F.expr("coalesce(max(known), 0) AS known"))
+        .withColumn("kind", F.get(F.lit(list(_NOVELTIES)), "known"))
+        .where("kind IS NOT NULL")
+        .drop("known")
     )
 
 
-def outdated_values(
-    answers: Answers, stored: DataFrame, max_retries: int = DEFAULT_MAX_RETRIES
-) -> DataFrame:
-    """List the text values of stored listings that the service now answers differently.
+def _latest_values(answers: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The text values of each key's latest answer, as the map ``answered``, and its time."""
+    texts = [name for name in columns if DIRECTORY[name].dataType == STRING and name not in keys]
+    order = [latest_instant("fetched_at"), descending("pos")]
+    return first_per_key(answers, keys, order, [*texts, "fetched_at"]).select(
+        *keys, F.map_from_arrays(F.lit(texts), F.array(*texts)).alias("answered"), "fetched_at"
+    )
+
 
-    A run skips stored symbols and a save compares identities only, so these changes never reach
-    the directory by themselves. A value that the answer lacks is no change.
+def outdated_values(answers: Answers, stored: DataFrame) -> DataFrame:
+    """Compare the text values of each stored listing with its latest answer in each source.
+
+    A run skips stored symbols and a save compares identities only, so these differences never reach
+    the directory by themselves. ``kind`` is ``changed`` where the answer contradicts a stored value
+    and ``gap`` where it supplies a missing one. A value that the answer lacks is no difference, nor
+    is an answer from before the day on which the listing was stored.
     """
     texts = [field.name for field in DIRECTORY if field.dataType == STRING]
-    compared = [name for name in texts if name not in LISTING_KEY]
-    answered = null_empty_venues(merge_answers(answers, max_retries=max_retries))
-    pairs = splittable_join(
-        answered.select(*LISTING_KEY, F.array(*compared).alias("answered_value")),
-        latest_versions(stored).select(*LISTING_KEY, F.array(*compared).alias("stored_value")),
-        LISTING_KEY,
-        match_nulls=True,
-    )
+    values = F.map_from_arrays(F.lit(texts), F.array(*texts)).alias("stored")
+    listings = materialize(latest_versions(stored).select(*LISTING_KEY, "added", values), "listings")
+    venue = {"exchange": empty_to_null("exchange")}
+    sources = [
+        (as_descriptions(answers.quote_types).withColumns(venue), LISTING_KEY, DESCRIPTION_COLUMNS),
+        (as_quotes(answers.market_quotes).withColumns(venue), LISTING_KEY, QUOTE_COLUMNS),
+        (answers.company_profiles, ["symbol"], PROFILE_COLUMNS),
+    ]
+    pairs = [
+        splittable_join(listings, _latest_values(rows, keys, columns), keys, match_nulls=True)
+        for rows, keys, columns in sources
+    ]
     return (
-        pairs.withColumn("column_name", F.lit(compared))
-        .selectExpr(*LISTING_KEY, "inline(arrays_zip(column_name, stored_value, answered_value))")
+        reduce(DataFrame.union, pairs)
+        .where(utc_date("fetched_at") >= F.col("added"))
+        .select("*", F.explode("answered").alias("column_name", "answered_value"))
+        .withColumn("stored_value", F.expr("nullif(stored[column_name], '')"))
         .where("answered_value != '' AND NOT answered_value <=> stored_value")
-        .distinct()
+        .selectExpr(
+            *(*LISTING_KEY, "column_name", "stored_value", "answered_value"),
+            "fetched_at AS answered_at",
+            "IF(stored_value IS NULL, 'gap', 'changed') AS kind",
+        )
     )

@@ -14,8 +14,9 @@ from tickerloom.queries.fragments import (
     descriptions_cte,
     profiles_cte,
     quotes_cte,
+    utc_day,
 )
-from tickerloom.schemas import DIRECTORY, IDENTITY_COLUMNS, INSTRUMENT_KEY, LISTING_KEY, STRING
+from tickerloom.schemas import IDENTITY_COLUMNS, INSTRUMENT_KEY, PROFILE_COLUMNS
 from tickerloom.sources.tables import ANSWER_SOURCES, Answers, Feeds, read_table
 from tickerloom.storage.versions import publish_table
 from tickerloom.workspace import new_folder
@@ -164,24 +165,46 @@ FROM fresh AS f
 
 
 def stale_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored values that fresh answers contradict, which no run would ever update."""
+    """List the stored values that the latest answers contradict or supply; no run updates them."""
     return previews.outdated_values(Answers.read(spark, data_dir), read_stored(spark, data_dir))
 
 
-_COMPARED = [
-    field.name for field in DIRECTORY if field.dataType == STRING and field.name not in LISTING_KEY
-]
+def _compared_with_latest(source: str, keys: str, columns: dict[str, str]) -> str:
+    same_key = " AND ".join(f"a.{key} IS NOT DISTINCT FROM s.{key}" for key in keys.split(", "))
+    return f"""
+    SELECT s.type, s.symbol, s.exchange, unnest({list(columns)}) AS column_name,
+           nullif(unnest([{", ".join(f"s.{name}" for name in columns)}]), '') AS stored_value,
+           unnest([{", ".join(f"a.{name}" for name in columns.values())}]) AS answered_value,
+           fetched_at AS answered_at
+    FROM listings AS s JOIN (
+        SELECT * FROM {source}
+        QUALIFY 1 = row_number() OVER (PARTITION BY {keys} ORDER BY fetched_at DESC, pos DESC)) AS a
+    ON {same_key} AND {utc_day("fetched_at")} >= added"""
+
+
+def _listing_compared(table: str, *same_names: str, **renamed: str) -> str:
+    keyed = f"""(SELECT * REPLACE (nullif(exchange, '') AS exchange), lower(quote_type) AS type
+        FROM {table})"""
+    columns = {name: name for name in same_names} | renamed
+    return _compared_with_latest(keyed, "type, symbol, exchange", columns)
+
+
+_COMPARISONS = (
+    _listing_compared(
+        "quote_types", "short_name", "long_name", "underlying_symbol", timezone="time_zone_full_name"
+    ),
+    _listing_compared("market_quotes", "currency", "market", exchange_name="full_exchange_name"),
+    _compared_with_latest(
+        "company_profiles",
+        "symbol",
+        {name: name for name in PROFILE_COLUMNS if name != "full_time_employees"},
+    ),
+)
 
 STALE_ATTRIBUTES_SQL = f"""
-WITH {MERGED_CTES},
-compared AS (
-    SELECT s.type, s.symbol, s.exchange, unnest({_COMPARED}) AS column_name,
-           unnest([{", ".join(f"s.{name}" for name in _COMPARED)}]) AS stored_value,
-           unnest([{", ".join(f"a.{name}" for name in _COMPARED)}]) AS answered_value
-    FROM ({CURRENT_DIRECTORY_SQL}) AS s JOIN merged AS a
-    ON a.type = s.type AND a.symbol = s.symbol
-       AND nullif(a.exchange, '') IS NOT DISTINCT FROM s.exchange)
-SELECT DISTINCT * FROM compared
+WITH listings AS ({CURRENT_DIRECTORY_SQL})
+SELECT *, IF(stored_value IS NULL, 'gap', 'changed') AS kind
+FROM ({" UNION ALL ".join(_COMPARISONS)})
 WHERE answered_value != '' AND answered_value IS DISTINCT FROM stored_value
 """
 
