@@ -11,15 +11,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.support import DAY, file_states, final_plan, frame, session_conf, stored, table, values
+from tests.support import (
+    DAY,
+    file_states,
+    final_plan,
+    frame,
+    session_conf,
+    spoil,
+    stored,
+    table,
+    values,
+)
 from tickerloom import files
+from tickerloom.jobs.adopt import adopt
 from tickerloom.jobs.export import export, export_root, export_versions, read_export
 from tickerloom.jobs.listings import ListingsTable
 from tickerloom.jobs.metrics import METRICS, MetricsLog
 from tickerloom.schemas import DIRECTORY_COLUMNS
 from tickerloom.settings import SettingsError
 from tickerloom.storage.catalog import TableStore
-from tickerloom.storage.dataset import CompactionReport, FileLayout, ParquetStore
+from tickerloom.storage.dataset import CompactionReport, FileLayout, ParquetStore, SupersededError
 from tickerloom.storage.versions import SnapshotTable, UpsertTable
 from tickerloom.workspace import materialize, shared_root, temporary_tables
 
@@ -82,10 +93,10 @@ def test_saving_again_writes_no_file_despite_nulls_and_odd_codes(spark, tmp_path
 def test_text_that_cannot_name_a_folder_survives_saving_and_compaction(spark, tmp_path):
     codes = ["VLX", "株" * 200, "/" * 80, "a\0", "x._COPYING_", "__HIVE_DEFAULT_PARTITION__"]
     rows = stored(spark, *[{"symbol": "A", "exchange": code, "market": code} for code in codes])
-    store = ParquetStore(spark, tmp_path)
+    store = ParquetStore(spark, tmp_path / "store")
     store.save(rows.where("exchange = 'VLX'"))
     assert store.save(rows) == {"equity": 5}
-    store.compact()
+    store.compact(tmp_path / "compacted")
     assert store.save(rows) == {}
     assert_same_rows(store.read(), rows)
 
@@ -106,8 +117,7 @@ def test_only_a_changed_identity_adds_a_version(spark, tmp_path):
 def test_reading_and_saving_open_no_file_of_another_folder(spark, tmp_path):
     store = ParquetStore(spark, tmp_path)
     store.append(stored(spark, {"symbol": "A"}, {"symbol": "B", "type": "etf"}))
-    for path in tmp_path.glob("type=etf/**/*.parquet"):
-        path.write_text("made unreadable for the test")
+    spoil(tmp_path, "type=etf/**/*.parquet")
     assert store.save(stored(spark, {"symbol": "A"}, {"symbol": "C"})) == {"equity": 1}
     assert values(store.read(["equity"]), "symbol") == ["A", "C"]
     assert "ReadSchema: struct<symbol:string>" in final_plan(
@@ -115,6 +125,24 @@ def test_reading_and_saving_open_no_file_of_another_folder(spark, tmp_path):
     )
 
 
+def test_folders_are_pruned_however_many_are_touched_and_however_odd_their_names(spark, tmp_path):
+    store = ParquetStore(spark, tmp_path)
+    known = [{"symbol": "A", "exchange": code} for code in ("E1", "x" * 81)]
+    store.append(stored(spark, *known, {"symbol": "B", "exchange": "OTHER"}))
+    spoil(tmp_path, "**/exchange=OTHER/*.parquet")
+    many = [{"symbol": "A", "exchange": f"E{number}"} for number in range(3_000)]
+    assert store.unsaved(stored(spark, *known, *many)).count() == 2_999
+    assert values(store.read().where("exchange = 'E1'"), "symbol") == ["A"]
+
+
+def test_a_row_without_a_date_is_refused_before_any_write(spark, tmp_path):
+    rows = stored(spark, {"symbol": "A"}, {"symbol": "B", "added": None})
+    for store in (ParquetStore(spark, tmp_path), TableStore(spark, tmp_path, "undated")):
+        with pytest.raises(ValueError, match="no date"):
+            store.save(rows)
+    assert not file_states(tmp_path)
+
+
 def test_files_with_different_columns_read_as_one_table(spark, tmp_path):
     store = ParquetStore(spark, tmp_path)
     store.append(stored(spark, {"symbol": "A", "fax": "1", "zip": "2"}).drop("fax"))
@@ -125,35 +153,50 @@ def test_files_with_different_columns_read_as_one_table(spark, tmp_path):
 def test_a_large_folder_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(0, 40_000, 1, 8).selectExpr(
         "md5(string(id)) AS symbol", "'equity' AS type", "'m' AS market", "'e' AS exchange"
-    )
+    ).selectExpr("*", "current_date() AS added")
     with session_conf(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         ParquetStore(spark, tmp_path, layout=FileLayout(rows_per_file=39_000)).append(rows)
     assert len({path.name.split("-")[1] for path in tmp_path.rglob("*.parquet")}) >= 4
 
 
 def test_compaction_leaves_as_few_files_as_the_limit_allows(spark, tmp_path, as_on_a_cluster):
-    store = ParquetStore(spark, tmp_path, layout=SMALL_FILES)
+    store = ParquetStore(spark, tmp_path / "one", layout=SMALL_FILES)
     for numbers in (range(0, 25), range(20, 45)):
         store.append(numbered(spark, numbers).union(numbered(spark, [1], exchange=None)))
     expected = store.read().distinct().toArrow()
 
-    assert store.compact() == CompactionReport(files_before=6, files_after=4)
+    assert store.compact(tmp_path / "two") == CompactionReport(files_before=6, files_after=4)
     assert_same_rows(store.read(), expected)
-    folders = Counter(path.parent.name for path in Path(store.location()).rglob("*.parquet"))
+    folders = Counter(path.parent.name for path in (tmp_path / "two").rglob("*.parquet"))
     assert folders == {"exchange=VLX": 3, "exchange=__HIVE_DEFAULT_PARTITION__": 1}
-    assert store.superseded() == [f"{tmp_path}/type=equity"]
 
     assert store.save(numbered(spark, [44, 45])) == {"equity": 1}
-    assert store.compact() == CompactionReport(files_before=5, files_after=4)
+    assert store.compact(tmp_path / "three") == CompactionReport(files_before=5, files_after=4)
     assert store.read().count() == expected.num_rows + 1
 
 
+def test_no_reader_misses_a_row_saved_after_a_compaction(spark, tmp_path):
+    store = ParquetStore(spark, tmp_path / "old")
+    store.append(stored(spark, *[{"symbol": symbol} for symbol in "AAB"]))
+    store.compact(tmp_path / "new")
+    store.save(stored(spark, {"symbol": "C"}))
+    adopted = ParquetStore(spark, tmp_path / "adopted")
+    adopt(tmp_path / "old", adopted)
+    for rows in (store.read(), spark.read.parquet(store.root), adopted.read()):
+        assert values(rows, "symbol") == ["A", "B", "C"]
+    with pytest.raises(SupersededError, match="new"):
+        ParquetStore(spark, tmp_path / "old").append(stored(spark, {"symbol": "D"}))
+    for target in ("adopted", "new/inside"):
+        with pytest.raises(ValueError, match="a new folder outside"):
+            store.compact(tmp_path / target)
+
+
 def test_a_stopped_compaction_loses_no_row(spark, tmp_path, failing_publication):
-    store = ParquetStore(spark, tmp_path)
+    store = ParquetStore(spark, tmp_path / "store")
     store.append(numbered(spark, [1, 1, 2]))
-    failing_publication(store.compact)
+    failing_publication(lambda: store.compact(tmp_path / "first-try"))
     assert store.read().count() == 3
-    store.compact()
+    store.compact(tmp_path / "second-try")
     assert store.read().count() == 2
 
 
@@ -265,11 +308,15 @@ def test_exporting_again_replaces_the_earlier_export(spark, awkward_store, tmp_p
     export(awkward_store, tmp_path / "out", "etf,future", to)
     assert export_versions(spark, tmp_path / "out", to).superseded() == [earlier]
     assert values(read_export(spark, tmp_path / "out", to), "symbol") == ["B"]
+    manifest = json.loads((tmp_path / "out" / to / "current.json").read_text())
+    current = (tmp_path / "out" / to / manifest["folder"]).rglob(f"*.{to}")
+    assert [path.parent.name for path in current] == ["asset_type=etf"]
 
 
-def test_an_unknown_format_is_rejected_before_any_write(awkward_store, tmp_path):
-    with pytest.raises(SettingsError, match="Unknown export format"):
-        export(awkward_store, tmp_path / "out", to="pdf")
+@pytest.mark.parametrize("choice", [{"to": "pdf"}, {"types": "equty"}])
+def test_an_unknown_format_or_type_is_rejected_before_any_write(awkward_store, tmp_path, choice):
+    with pytest.raises(SettingsError, match="Unknown (export format|asset types)"):
+        export(awkward_store, tmp_path / "out", **choice)
     assert not (tmp_path / "out").exists()
 
 

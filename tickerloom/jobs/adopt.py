@@ -7,6 +7,7 @@ from tickerloom.plans.directory import conform, of_types
 from tickerloom.session import with_conf
 from tickerloom.settings import asset_types
 from tickerloom.storage.base import DirectoryStore
+from tickerloom.storage.dataset import live_root
 
 _READ_AS_WRITTEN = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
@@ -20,8 +21,8 @@ def adopt(
     """Save the rows of a Parquet file or dataset, with their dates; return the number per type.
 
     The source may be partitioned and its files may have different columns. It is left as it is, and
-    adopting it again adds nothing.
+    adopting it again adds nothing. A dataset that was compacted is read from its new root.
     """
     reader = with_conf(store.spark, _READ_AS_WRITTEN).read
-    rows = conform(reader.parquet(files.join(source), mergeSchema=True))
+    rows = conform(reader.parquet(live_root(store.spark, source), mergeSchema=True))
     return store.save(of_types(rows, asset_types(types)))

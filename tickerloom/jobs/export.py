@@ -1,5 +1,6 @@
 """Exporting the directory as CSV or JSON lines, apart per asset type."""
 
+import json
 import logging
 import posixpath
 from collections.abc import Iterable
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import files
-from tickerloom.schemas import ASSET_TYPES, DIRECTORY, DIRECTORY_COLUMNS
-from tickerloom.settings import SettingsError, as_list
+from tickerloom.schemas import DIRECTORY, DIRECTORY_COLUMNS
+from tickerloom.settings import SettingsError, asset_types
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.versions import VersionedFolder
 
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 # CSV whose values hold line breaks cannot be split by readers, so files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+MANIFEST = "current.json"
+
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Options, for writing and reading alike, under which every value survives unchanged.
@@ -59,11 +62,12 @@ def export(
     """Export the given types, by default all seven, and return the folder that holds them.
 
     Each type gets a folder ``asset_type=<type>`` whose files have all 30 columns. The new export
-    takes the place of the earlier one as a whole, and only once it is complete. CSV cannot tell an
-    empty string from null; JSON can, and writes its nulls out.
+    takes the place of the earlier one as a whole, and only once it is complete. Other programs find
+    it through ``<export path>/<format>/current.json``, which names its folder, relative to that
+    file. CSV cannot tell an empty string from null; JSON can, and writes its nulls out.
     """
     exports = export_versions(store.spark, export_path, to)
-    types = as_list(types or ASSET_TYPES)
+    types = asset_types(types)
     writer = (
         store.read(types)
         .withColumn("asset_type", F.col("type"))
@@ -72,6 +76,8 @@ def export(
         .partitionBy("asset_type")
     )
     folder = exports.publish(writer.save)
+    manifest = json.dumps({"folder": posixpath.basename(folder), "format": to, "types": types})
+    files.create_text(store.spark, files.join(exports.root, MANIFEST), manifest, rewrite=True)
     log.info("Exported %s to %s", ", ".join(types), folder)
     return folder
 

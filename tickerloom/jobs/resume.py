@@ -5,7 +5,6 @@ import logging
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom import files
 from tickerloom.jobs.refresh import report_new_rows
@@ -34,9 +33,13 @@ class RunLedger:
             spark, files.join(folder, "candidates"), schema_of(type=STRING, symbol=STRING)
         )
 
+    def has_begun(self) -> bool:
+        """Whether the run was started before."""
+        return self._candidates.versions.latest() is not None
+
     def candidates(self, feeds: Feeds, store: DirectoryStore) -> DataFrame:
         """Return the run's candidates, which are settled when it starts for the first time."""
-        if self._candidates.versions.latest() is None:
+        if not self.has_begun():
             self._candidates.replace(find_candidates(feeds, store.read()))
         return self._candidates.read()
 
@@ -66,15 +69,12 @@ def save_type_by_type(
     log.info("Types already finished: %s; still to do: %s", finished, pending)
     if not pending:
         return
+    is_restart = ledger.has_begun()
     candidates = of_types(ledger.candidates(feeds, store), pending)
     rows = stamp_added(merge_answers(feeds, candidates, max_retries), ledger.run_date)
-    saved = store.read(pending).where(F.col("added") == ledger.run_date)
-    if not saved.isEmpty():
-        rows = store.as_stored(rows).subtract(saved)
-    staged, counts = store.stage(rows)
+    staged = store.stage(store.lacking(rows, pending) if is_restart else rows)
     for asset_type in pending:
-        if asset_type in counts:
-            store.append(staged, [asset_type])
+        counts = store.append(staged, [asset_type])
         yield from report_new_rows(counts, [asset_type]).items()
         ledger.record(asset_type)
 

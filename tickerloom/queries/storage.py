@@ -113,7 +113,7 @@ def dataset_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ParquetStore(spark, new_folder(spark, "directory"))
     for period in cut_into_deliveries(read_stored(spark, data_dir), 3, F.unix_date("added")):
         store.append(period)
-    store.compact()
+    store.compact(new_folder(spark, "compacted"))
     return store.read()
 
 

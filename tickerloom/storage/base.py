@@ -3,8 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import drop_matching, keep_matching
+from tickerloom.plans.directory import of_types
+from tickerloom.schemas import INSTRUMENT_KEY
+from tickerloom.storage.folder_names import HAS_UNFIT_NAME
 from tickerloom.workspace import materialize, temporary_tables
 
 
@@ -18,8 +23,8 @@ class DirectoryStore(ABC):
         """Return the stored rows, of all types by default; a store not yet created is empty."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, types: Sequence[str] | None = None) -> None:
-        """Write ``rows``, or those of the given types, without looking at what is stored."""
+    def _write(self, rows: DataFrame, tallies: list[Row]) -> None:
+        """Write the rows; a tally has a ``type``, its ``rows``, and those with an ``unfit`` venue."""
 
     @abstractmethod
     def unsaved(self, rows: DataFrame) -> DataFrame:
@@ -29,21 +34,45 @@ class DirectoryStore(ABC):
         """Return ``rows`` the way they would read back from the store."""
         return rows
 
-    def stage(self, new_rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """Compute the distinct rows to append, once, and return them with their number per type."""
-        staged = materialize(self.as_stored(new_rows).distinct(), "new-rows")
-        return staged, dict(staged.groupBy("type").count().collect())
+    def append(self, rows: DataFrame, types: Sequence[str] | None = None) -> dict[str, int]:
+        """Write ``rows``, or those of the given types, without looking at what is stored.
+
+        Returns their number per asset type. The store is not touched when there are none, or when
+        one lacks its date, since an append cannot be taken back.
+        """
+        rows = self.as_stored(of_types(rows, types))
+        tallies = (
+            rows.groupBy("type")
+            .agg(
+                F.count("*").alias("rows"),
+                F.count("added").alias("dated"),
+                F.expr(f"count_if({HAS_UNFIT_NAME}) AS unfit"),
+            )
+            .collect()
+        )
+        if undated := sum(tally.rows - tally.dated for tally in tallies):
+            raise ValueError(f"{undated} rows have no date in the column added.")
+        if tallies:
+            self._write(rows, tallies)
+        return {tally.type: tally.rows for tally in tallies}
+
+    def stage(self, new_rows: DataFrame) -> DataFrame:
+        """Compute the distinct rows to append, once, into a table that is apart by type."""
+        return materialize(self.as_stored(new_rows).distinct(), "new-rows", partition_by=["type"])
 
     @temporary_tables()
     def add(self, new_rows: DataFrame) -> dict[str, int]:
-        """Append the distinct ``new_rows`` and return their number per asset type.
+        """Append the distinct ``new_rows`` and return their number per asset type."""
+        return self.append(self.stage(new_rows))
+
+    def lacking(self, rows: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+        """Return the rows that no stored row equals in all but its date.
 
-        The store is not touched when there are none.
+        This is what remains to be written after an append of them that was cut short.
         """
-        staged, counts = self.stage(new_rows)
-        if counts:
-            self.append(staged, list(counts))
-        return counts
+        compared = [name for name in rows.columns if name != "added"]
+        stored = keep_matching(self.read(types), rows, INSTRUMENT_KEY)
+        return drop_matching(self.as_stored(rows), stored, compared, match_nulls=True)
 
     @temporary_tables()
     def save(self, rows: DataFrame) -> dict[str, int]:

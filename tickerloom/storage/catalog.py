@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tickerloom import files
 from tickerloom.operators.joins import drop_matching
@@ -50,11 +50,11 @@ class TableStore(DirectoryStore):
         ]
         return reduce(DataFrame.union, tables) if tables else empty_table(self.spark, DIRECTORY)
 
-    def append(self, rows: DataFrame, types: Sequence[str] | None = None) -> None:
+    def _write(self, rows: DataFrame, tallies: list[Row]) -> None:
         rows = rows.selectExpr(*DIRECTORY_COLUMNS)
         writes = [
-            partial(_insert, of_types(rows, [asset_type]), self._registered(asset_type))
-            for asset_type in (ASSET_TYPES if types is None else types)
+            partial(_insert, of_types(rows, [tally.type]), self._registered(tally.type))
+            for tally in tallies
         ]
         run_together(self.spark, writes)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,14 +17,27 @@ from tickerloom.schemas import DIRECTORY, IDENTITY_COLUMNS, PARTITION_COLUMNS
 from tickerloom.session import one_task_per_core
 from tickerloom.sources.tables import empty_table
 from tickerloom.storage.base import DirectoryStore
-from tickerloom.storage.folder_names import HAS_UNFIT_NAME, TEXT_COLUMNS, with_digests, with_texts
-from tickerloom.storage.versions import VersionedFolder
-from tickerloom.workspace import temporary_tables
+from tickerloom.storage.folder_names import TEXT_COLUMNS, with_digests, with_texts
+from tickerloom.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
-# A save that touches more folders than this compares with the whole store instead of naming them.
-MAX_NAMED_FOLDERS = 2_000
+# The file in a compacted dataset's root that names the dataset which took its place.
+_SUCCESSOR = "_SUPERSEDED_BY"
+_DIGESTS_MARKER = "_HAS_DIGEST_FOLDERS"
+
+_FOLDER_HASH = f"xxhash64(to_json(array({', '.join(PARTITION_COLUMNS)})))"
+
+
+class SupersededError(RuntimeError):
+    """A dataset was compacted into another root, which has to be used in its place."""
+
+
+def live_root(spark: SparkSession, root: files.Location) -> str:
+    """Return the root that holds a dataset now, after all of its compactions."""
+    while _SUCCESSOR in files.list_names(spark, root):
+        root = files.read_text(spark, files.join(root, _SUCCESSOR))
+    return files.join(root)
 
 
 @dataclass(frozen=True)
@@ -62,86 +75,88 @@ class ParquetStore(DirectoryStore):
         self.root = files.join(root)
         self.schema = schema
         self.layout = layout
-        self._compacted = VersionedFolder(spark, files.join(root, "_compacted"))
-        self._digests_marker = files.join(root, "_HAS_DIGEST_FOLDERS")
-
-    def location(self) -> str:
-        """Return the folder that holds the ``type=`` folders: the root, or its last compaction."""
-        return self._compacted.latest() or self.root
-
-    def superseded(self) -> list[str]:
-        """Return the folders that compactions have replaced, for a retention job to remove."""
-        if self._compacted.latest() is None:
-            return []
-        return self._type_folders(self.root) + self._compacted.superseded()
 
     def read(self, types: Sequence[str] | None = None) -> DataFrame:
-        location = self.location()
-        folders = self._type_folders(location, types)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        has_digests = self._has_digests()
-        schema = StructType([*self.schema, *TEXT_COLUMNS]) if has_digests else self.schema
-        rows = self.spark.read.schema(schema).option("basePath", location).parquet(*folders)
-        return (with_texts(rows) if has_digests else rows).selectExpr(*self.schema.names)
+        return self._scan(types, "true")
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         return null_empty_venues(rows)
 
-    def append(self, rows: DataFrame, types: Sequence[str] | None = None) -> None:
-        rows = self.as_stored(of_types(rows, types))
-        count, unfit = rows.selectExpr("count(*)", f"count_if({HAS_UNFIT_NAME})").first()
-        if unfit:
-            if not self._has_digests():
-                files.create_text(self.spark, self._digests_marker)
-            rows = with_digests(rows)
-        if count <= self.layout.rows_per_file:
-            # The time goes into creating files, which one coalesced task would do one by one.
-            clustered = rows.repartition(one_task_per_core(self.spark), *PARTITION_COLUMNS)
-        else:
-            # Rebalancing gathers a small folder in one task and splits a large one over many.
-            clustered = rows.hint("rebalance", *PARTITION_COLUMNS)
-        self._write(clustered, self.location())
-
     def unsaved(self, rows: DataFrame) -> DataFrame:
         """Return the rows that no stored row equals in the identity columns, null equalling null.
 
-        Only the folders that ``rows`` would be written to are scanned. Finding them takes a pass
-        over the three partition columns of ``rows``, which must therefore be deterministic.
+        Only the types of ``rows`` are listed, and only the folders that they would be written to
+        are scanned, however many those are.
         """
-        incoming = self.as_stored(rows)
-        stored = self.read().where(_in_folders_of(incoming))
+        incoming = materialize(self.as_stored(rows), "incoming")
+        folders = with_digests(incoming).groupBy("type").agg(F.expr(f"collect_set({_FOLDER_HASH})"))
+        touched = dict(folders.collect())
+        hashes = ", ".join(f"{folder}L" for of_type in touched.values() for folder in of_type)
+        stored = self._scan(list(touched), f"{_FOLDER_HASH} IN ({hashes})")
         return drop_matching(incoming, stored, IDENTITY_COLUMNS, match_nulls=True)
 
     @temporary_tables()
-    def compact(self) -> CompactionReport:
+    def compact(self, target: files.Location) -> CompactionReport:
         """Rewrite the store without repeated rows, in as few files as the row limit allows.
 
-        The rewritten folders take over only once they are complete, so a stop midway loses nothing.
-        The files they replace stay where they are, for readers that are still at work.
+        ``target`` must not exist. It becomes a plain dataset, and the root of this store once it is
+        complete, so a stop midway loses nothing. The old root keeps its files for readers that are
+        still at work, and from then on refuses to be used as a store.
         """
-        before = self.read()
-        if before.isEmpty():
-            return CompactionReport(0, 0)
-        rows = before.distinct()
-        packed = self._pack_into_files(with_digests(rows) if self._has_digests() else rows)
-        self._compacted.publish(lambda folder: self._write(packed, folder))
-        report = CompactionReport(len(before.inputFiles()), len(self.read().inputFiles()))
-        log.info("Compacted %s from %d to %d files", self.root, *astuple(report))
+        old_root, target = (files.qualified(self.spark, path) for path in (self.root, target))
+        if files.exists(self.spark, target) or f"{target}/".startswith(f"{old_root}/"):
+            raise ValueError(f"The target {target} must be a new folder outside the dataset.")
+        rows, files_before = self.read().distinct(), self._count_files()
+        if self._has_digests():
+            rows = with_digests(rows)
+            files.create_text(self.spark, files.join(target, _DIGESTS_MARKER))
+        self._write_files(self._pack_into_files(rows), target)
+        files.create_text(self.spark, files.join(old_root, _SUCCESSOR), target)
+        self.root = target
+        report = CompactionReport(files_before, self._count_files())
+        log.info("Compacted %s into %s, from %d to %d files", old_root, target, *astuple(report))
         return report
 
+    def _entries(self) -> list[str]:
+        """The names in the root, which must not have been superseded."""
+        names = files.list_names(self.spark, self.root)
+        if _SUCCESSOR in names:
+            successor = live_root(self.spark, self.root)
+            raise SupersededError(f"{self.root} has been compacted; use {successor} instead.")
+        return names
+
     def _has_digests(self) -> bool:
         """Whether any folder is named by a digest; only then are the extra columns read."""
-        return files.exists(self.spark, self._digests_marker)
+        return _DIGESTS_MARKER in self._entries()
 
-    def _type_folders(self, location: str, types: Sequence[str] | None = None) -> list[str]:
-        """The folders of the given types; those of other types are not even listed."""
-        return [
-            files.join(location, name)
-            for name in files.list_names(self.spark, location)
+    def _scan(self, types: Sequence[str] | None, in_folders: str) -> DataFrame:
+        """Read the folders that meet a condition; those of other types are not even listed."""
+        folders = [
+            files.join(self.root, name)
+            for name in self._entries()
             if name.startswith("type=")
             and (types is None or unquote(name.removeprefix("type=")) in types)
         ]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        has_digests = self._has_digests()
+        schema = StructType([*self.schema, *TEXT_COLUMNS]) if has_digests else self.schema
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        rows = reader.parquet(*folders).where(in_folders)
+        return (with_texts(rows) if has_digests else rows).selectExpr(*self.schema.names)
+
+    def _count_files(self) -> int:
+        """The number of data files, taken from Spark's listing without fetching their names."""
+        return len(self.read()._jdf.inputFiles())
+
+    def _write(self, rows: DataFrame, tallies: list[Row]) -> None:
+        had_digests = self._has_digests()
+        if any(tally.unfit for tally in tallies):
+            if not had_digests:
+                files.create_text(self.spark, files.join(self.root, _DIGESTS_MARKER))
+            rows = with_digests(rows)
+        # Rebalancing gathers a small folder in one task and splits a large one over many.
+        self._write_files(rows.hint("rebalance", *PARTITION_COLUMNS), self.root)
 
     def _pack_into_files(self, rows: DataFrame) -> DataFrame:
         """Send each full file's worth of a folder's rows, taken in symbol order, to one task."""
@@ -153,7 +168,7 @@ class ParquetStore(DirectoryStore):
         tasks = max(full_files, one_task_per_core(self.spark))
         return placed.repartition(tasks, *PARTITION_COLUMNS, file_number).drop("_place", "_hash")
 
-    def _write(self, clustered: DataFrame, folder: str) -> None:
+    def _write_files(self, clustered: DataFrame, folder: str) -> None:
         (
             clustered.sortWithinPartitions(*PARTITION_COLUMNS, "symbol")
             .write.mode("append")
@@ -163,15 +178,3 @@ class ParquetStore(DirectoryStore):
             .option("parquet.block.row.count.limit", self.layout.rows_per_group)
             .parquet(folder)
         )
-
-
-def _in_folders_of(rows: DataFrame) -> Column:
-    """A partition filter that keeps at least the folders in which ``rows`` belong."""
-    folders = rows.select(*PARTITION_COLUMNS).distinct().take(MAX_NAMED_FOLDERS + 1)
-    condition = F.lit(True)
-    if len(folders) <= MAX_NAMED_FOLDERS:
-        for name in PARTITION_COLUMNS:
-            values = {folder[name] for folder in folders}
-            named = F.col(name).isin(sorted(values - {None}))
-            condition &= (named | F.col(name).isNull()) if None in values else named
-    return condition

@@ -34,5 +34,10 @@ def with_digests(rows: DataFrame) -> DataFrame:
 
 
 def with_texts(rows: DataFrame) -> DataFrame:
-    """Undo :func:`with_digests`."""
-    return rows.withColumns({name: F.coalesce(f"{name}_text", name) for name in _VENUES})
+    """Undo :func:`with_digests`.
+
+    Ordinary folders are read apart, so that a filter on market or exchange still prunes them.
+    """
+    is_digest = " OR ".join(f"coalesce({name} RLIKE '^[0-9a-f]{{40}}$', false)" for name in _VENUES)
+    texts = {name: F.coalesce(f"{name}_text", name) for name in _VENUES}
+    return rows.where(f"NOT ({is_digest})").union(rows.where(is_digest).withColumns(texts))

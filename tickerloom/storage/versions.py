@@ -6,7 +6,7 @@ on object stores, and a reader of an older version is never disturbed. One write
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,30 +99,48 @@ def publish_table(
 
 
 class BatchTable:
-    """A Parquet table that takes each micro-batch of one stream exactly once."""
+    """A Parquet table that takes each micro-batch of one stream exactly once.
 
-    def __init__(self, spark: SparkSession, root: files.Location, schema: StructType):
+    With ``partition_by``, each batch is kept apart by the values of that column, such as days.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: files.Location,
+        schema: StructType,
+        partition_by: str | None = None,
+    ):
         self.spark = spark
         self.schema = schema
+        self._partition_by = partition_by
         self._versions = VersionedFolder(spark, root)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a micro-batch, unless that batch was added before."""
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH_ID))
-        self._versions.publish(stamped.write.option("compression", "zstd").parquet, batch_id)
+        writer = stamped.write
+        if self._partition_by:
+            writer = stamped.withColumn("part", F.col(self._partition_by)).write.partitionBy("part")
+        self._versions.publish(writer.option("compression", "zstd").parquet, batch_id)
 
     def batch_ids(self) -> list[int]:
         """Return the ids of the micro-batches added so far."""
         return list(self._versions.published())
 
-    def read(self, first_batch: int = 0) -> DataFrame:
-        """Return the rows from ``first_batch`` on, each with the ``batch_id`` that brought it."""
+    def read(self, first_batch: int = 0, parts: Iterable | None = None) -> DataFrame:
+        """Return the rows from ``first_batch`` on, each with the ``batch_id`` that brought it.
+
+        With ``parts``, only the files of those values of the partition column are touched.
+        """
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
         published = self._versions.published()
         folders = [folder for batch_id, folder in published.items() if batch_id >= first_batch]
+        if parts is not None:
+            folders = files.matching(self.spark, folders, {f"part={part}" for part in parts})
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class UpsertTable:
