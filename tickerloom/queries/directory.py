@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.plans import history, markets, quality
+from tickerloom.plans.successions import successions
 from tickerloom.plans.underlyings import root_instruments
 from tickerloom.plans.validity import verdict_periods
 from tickerloom.plans.watchlists import resolve_watchlists
@@ -120,6 +121,41 @@ FROM numbered GROUP BY symbol, period, valid
 """
 
 
+def symbol_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each symbol that stopped validating to the one under which its listing goes on."""
+    checks = read_table(spark, data_dir, "sweep_checks")
+    return successions(checks, read_table(spark, data_dir, "sweep_descriptions"))
+
+
+SYMBOL_SUCCESSIONS_SQL = f"""
+WITH RECURSIVE lives AS (
+    SELECT symbol, min(fetched_at) FILTER (valid) AS since,
+           max(fetched_at) FILTER (valid) AS last_valid_at,
+           NOT last(valid ORDER BY fetched_at, pos) AS ended
+    FROM sweep_checks WHERE symbol IS NOT NULL AND valid IS NOT NULL
+    GROUP BY symbol HAVING since IS NOT NULL),
+described AS (
+    SELECT lives.*, nullif(exchange, '') AS exchange, nullif(lower(quote_type), '') AS type,
+           first_trade_date_epoch_utc AS traded, nullif(message_board_id, '') AS board,
+           nullif({lowered("trim(long_name, ' ')")}, '') AS name
+    FROM sweep_descriptions JOIN lives USING (symbol)
+    QUALIFY 1 = row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC, pos DESC)),
+links AS (
+    SELECT o.symbol, n.symbol AS successor, n.since AS successor_since
+    FROM described AS o JOIN described AS n USING (exchange, type, traded)
+    WHERE o.ended AND n.since > o.last_valid_at AND (o.board = n.board OR o.name = n.name)
+    QUALIFY 1 = row_number() OVER (PARTITION BY o.symbol ORDER BY n.since, n.symbol)),
+chains AS (
+    SELECT symbol, successor AS reached, 1 AS depth FROM links
+    UNION ALL
+    SELECT c.symbol, l.successor, depth + 1 FROM chains AS c JOIN links AS l ON l.symbol = reached)
+SELECT symbol, last_valid_at, successor, successor_since, final_symbol
+FROM lives LEFT JOIN links USING (symbol)
+LEFT JOIN (SELECT symbol, arg_max(reached, depth) AS final_symbol FROM chains GROUP BY symbol)
+USING (symbol) WHERE ended
+"""
+
+
 def watchlist_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve users' lists against the directory as it stood on the day each was submitted."""
     return resolve_watchlists(

@@ -195,4 +195,6 @@ TABLES = {
     "landed_lines": LANDED_LINES,
     "watchlists": WATCHLISTS,
     "run_log": RUN_LOG,
+    "sweep_checks": SYMBOL_CHECKS,
+    "sweep_descriptions": QUOTE_TYPES,
 }
