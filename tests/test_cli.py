@@ -12,6 +12,8 @@ from tests.support import values
 from tickerloom.cli import main
 from tickerloom.jobs.export import read_export
 from tickerloom.jobs.refresh import open_store
+from tickerloom.logs import read_run_log
+from tickerloom.plans.run_log import remaining_batches, summarize_runs
 from tickerloom.queries.catalog import all_queries
 from tickerloom.storage.dataset import ParquetStore
 
@@ -41,8 +43,8 @@ def inputs(spark, tmp_path_factory):
 def test_from_raw_files_to_an_export(spark, run, inputs, tmp_path):
     store = ["--storage-path", tmp_path / "store"]
     run("refresh", "--inputs", inputs, *store, "--query-length", 2, "--types", "etf")
-    run("compact", *store)
-    run("export", tmp_path / "out.json", *store, "--to", "json")
+    run("compact", tmp_path / "compacted", *store)
+    run("export", tmp_path / "out.json", "--storage-path", tmp_path / "compacted", "--to", "json")
     assert values(
         read_export(spark, tmp_path / "out.json", "json"), "long_name"
     ) == ["Alpha Tracker"]
@@ -50,6 +52,97 @@ def test_from_raw_files_to_an_export(spark, run, inputs, tmp_path):
     opening, result, *_ = map(json.loads, (tmp_path / "log.json").read_text().splitlines())
     assert (opening["extra"]["types"], opening["extra"]["query_length"]) == (["etf"], 2)
     assert result["extra"] == {"type": "etf", "new_data": 1}
+    runs = summarize_runs(read_run_log(spark, tmp_path / "log.json"))
+    assert values(runs, "query_length", "new_rows", "finished") == [(2, 1, True)]
+
+
+def deliver(raw: Path, day: str, **lines: list[dict]) -> None:
+    for source, records in lines.items():
+        folder = raw / f"day={day}" / f"source={source}"
+        folder.mkdir(parents=True)
+        (folder / "answers.jsonl").write_text("\n".join(map(json.dumps, records)))
+
+
+def answered(*instruments: dict) -> dict[str, list[dict]]:
+    usual = {"search_type": "etf", "query": "a", "valid": True, "attempt": 1, "quote_type": "ETF"}
+    return dict.fromkeys(RAW_FILES, [usual | instrument for instrument in instruments])
+
+
+def test_raw_deliveries_feed_every_kind_of_run_day_after_day(spark, run, tmp_path):
+    raw, inputs = tmp_path / "raw", ["--inputs", tmp_path / "inputs"]
+    days = {"2025-03-03": "A", "2025-03-04": "B"}
+    for day, symbol in days.items():
+        deliver(raw, day, **answered({"symbol": symbol}))
+        run("ingest", raw / f"day={day}", tmp_path / "inputs")
+        state = ["--checkpoint", tmp_path / "state", "--run-date", day]
+        run("follow", *inputs, "--storage-path", tmp_path / "followed", *state)
+        run("daily", raw, day, *inputs, "--storage-path", tmp_path / "daily")
+    run("backfill", *inputs, "--storage-path", tmp_path / "backfilled")
+    for name in ("followed", "daily", "backfilled"):
+        rows = values(ParquetStore(spark, tmp_path / name).read(), "added", "symbol")
+        assert [(str(added), symbol) for added, symbol in rows] == list(days.items())
+
+
+@pytest.fixture(scope="module")
+def weekend(spark, tmp_path_factory):
+    """Inputs of a Saturday, a Sunday and a Monday."""
+    folder = tmp_path_factory.mktemp("weekend")
+    deliver(folder / "raw", "2025-03-01", search_hits=[{"symbol": "SAT", "search_type": "etf"}])
+    deliver(folder / "raw", "2025-03-02", **answered({"symbol": "DEEP", "query": "de"}))
+    monday = [{"symbol": "MON"}, {"symbol": "LONG", "query": "lo"}, {"symbol": "LATE", "attempt": 2}]
+    deliver(folder / "raw", "2025-03-03", **answered(*monday))
+    main(["ingest", str(folder / "raw"), str(folder / "inputs")], spark)
+    return folder / "inputs"
+
+
+@pytest.fixture
+def weekly(weekend, tmp_path):
+    """The options that name the weekend's inputs and a settings file."""
+    (tmp_path / "settings.toml").write_text(
+        f"""
+        run = {{ types = "etf", query_length = 1, batch_size = 500, max_retries = 2 }}
+        schedule = {{ days = ["sunday", "monday"], query_length = {{ sunday = 2 }} }}
+        storage.path = "{tmp_path}/store"
+        log.path = "{tmp_path}/runs"
+        """
+    )
+    return ["--inputs", weekend, "--settings", tmp_path / "settings.toml"]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "refresh",
+        "backfill",
+        "resume --ledger STATE --run-date 2025-03-03",
+        "follow --checkpoint STATE",
+        "watch --checkpoint STATE --settle",
+    ],
+)
+def test_every_kind_of_run_honours_the_settings_file(spark, run, weekly, tmp_path, command):
+    run(*(tmp_path / "state" if word == "STATE" else word for word in command.split()), *weekly)
+    assert values(ParquetStore(spark, tmp_path / "store").read(), "symbol") == ["DEEP", "MON"]
+    runs = summarize_runs(read_run_log(spark, tmp_path / "runs"))
+    assert values(runs, "new_rows", "finished") == [(2, True)]
+
+
+def test_scheduled_runs_are_logged_whether_they_stop_or_finish(
+    spark, run, weekly, tmp_path, monkeypatch, capsys
+):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(ParquetStore, "append", None)
+        run("schedule", "2025-03-02", *weekly)
+    run("schedule", "2025-03-01", "2025-03-02", "2025-03-03", *weekly)
+    logged = read_run_log(spark, tmp_path / "runs")
+    figures = ("finished", "batches", "idle_batches", "lookup_queries", "new_rows")
+    assert values(summarize_runs(logged), *figures) == [
+        (False, 0, 0, 0, 0),
+        (True, 1, 0, 38, 1),
+        (True, 3, 2, 1_482, 1),
+    ]
+    assert values(remaining_batches(logged), "batch") == [1, 2, 3]
+    run("runs", tmp_path / "runs")
+    assert capsys.readouterr().out.count("true") == 2
 
 
 @pytest.mark.parametrize(

@@ -1,12 +1,14 @@
 """Raw answer lines. All lines here are made up, and many are corrupted on purpose."""
 
+import os
+
 import pytest
 
-from tests.support import table, values
+from tests.support import file_states, session_conf, table, values
 from tickerloom.jobs.ingest import ingest, read_quarantine
 from tickerloom.schemas import SOURCES
 from tickerloom.sources import landed
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import Feeds, read_table
 
 
 def lines(spark, source, *texts):
@@ -53,13 +55,72 @@ def test_a_repeated_field_counts_its_line_once(spark):
     assert values(inventory, "lines", "kinds", "declared") == [(2, "null,number,string", False)]
 
 
+def test_the_inventory_takes_every_line_that_ingest_accepts(spark):
+    sent = lines(spark, "other", '{"symbol":"{A}","x":{"a":1,"a":2},"y":"true","z":false}')
+    assert values(landed.field_inventory(sent), "field", "kinds") == [
+        ("symbol", "string"),
+        ("x", "object"),
+        ("y", "string"),
+        ("z", "boolean"),
+    ]
+
+
+def test_a_number_of_any_length_costs_only_its_field(spark):
+    line = f'{{"symbol":"A","attempt":{"9" * 1_200},"full_time_employees":{"9" * 1_200},"zip":"1"}}'
+    typed = landed.accepted_lines(lines(spark, "company_profiles", line), "company_profiles")
+    assert values(typed, "attempt", "full_time_employees", "zip") == [(None, None, "1")]
+
+
+@pytest.mark.parametrize(
+    ("source", "line", "reason"),
+    [
+        ("symbol_checks", 'x\x1e\n{"symbol":"A"}', "malformed"),
+        ("symbol_checks", "%0A 100%\r", "malformed"),
+        ("symbol_checks", '\ufeff{"symbol":"A"}', "malformed"),
+        ("s" * 300, '{"symbol":"A"}', "unknown_source"),
+    ],
+    ids=["line break", "escape sign", "byte-order mark", "long source"],
+)
+def test_an_awkward_line_reaches_the_quarantine_unchanged(spark, tmp_path, source, line, reason):
+    landed.write_raw_files(lines(spark, source, line), tmp_path / "raw")
+    ingest(landed.read_raw_files(spark, tmp_path / "raw"), tmp_path / "typed")
+    assert values(read_quarantine(spark, tmp_path / "typed"), "line", "reason") == [(line, reason)]
+
+
 def test_landing_keeps_every_line_and_ingest_loses_none(spark, odd_dir, tmp_path):
     recorded = read_table(spark, odd_dir, "landed_lines")
-    landed.write_raw_files(recorded, tmp_path / "raw", landed.RECORD_SEPARATOR)
-    from_files = landed.read_raw_files(spark, tmp_path / "raw", landed.RECORD_SEPARATOR)
+    landed.write_raw_files(recorded, tmp_path / "raw")
+    from_files = landed.read_raw_files(spark, tmp_path / "raw")
     assert values(from_files, "line") == values(recorded, "line")
 
     feeds = ingest(from_files, tmp_path / "typed")
     accepted = sum(getattr(feeds, source).count() for source in SOURCES)
     assert accepted + read_quarantine(spark, tmp_path / "typed").count() == recorded.count()
     assert len(list((tmp_path / "typed" / "quarantine").glob("reason=*"))) == 4
+
+
+def test_lines_are_numbered_by_arrival_and_ingested_once_despite_a_stop(spark, tmp_path, monkeypatch):
+    def deliver(name, numbers, second):
+        path = tmp_path / "raw" / "source=symbol_checks" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f'{{"symbol":"{number}"}}\n' for number in numbers) + "cut")
+        os.utime(path, (second, second))
+
+    def ingest_all():
+        return ingest(landed.read_raw_files(spark, tmp_path / "raw"), tmp_path / "typed")
+
+    deliver("b", range(300), second=1)
+    deliver("a", range(300, 400), second=2)
+    with monkeypatch.context() as patch, session_conf(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
+        patch.setattr("tickerloom.jobs.ingest.run_together", lambda _, writes: writes[1]())
+        patch.setattr(Feeds, "read", lambda *_: None)
+        ingest_all()
+    deliver("c", range(400, 410), second=3)
+    checks = ingest_all().symbol_checks.selectExpr("*", "unix_seconds(fetched_at) AS second")
+    assert [row[1:] for row in values(checks, "pos", "symbol", "second")] == [
+        (str(number), 1 + (number >= 300) + (number >= 400)) for number in range(410)
+    ]
+    assert read_quarantine(spark, tmp_path / "typed").count() == 3
+    before = file_states(tmp_path / "typed")
+    ingest_all()
+    assert file_states(tmp_path / "typed") == before

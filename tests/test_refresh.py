@@ -7,11 +7,22 @@ from dataclasses import replace
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.odd_tables import SYMBOLS
-from tests.support import DAY, NOON, feeds_about, file_states, final_plan, stored, table, values
+from tests.support import (
+    DAY,
+    NOON,
+    SPLITTING_EARLY,
+    feeds_about,
+    file_states,
+    final_plan,
+    session_conf,
+    stored,
+    table,
+    values,
+)
+from tickerloom.jobs.deliveries import catch_up
 from tickerloom.jobs.refresh import backfill, download, open_store, refresh, run_refresh
 from tickerloom.jobs.resume import RunLedger, resumable_refresh, save_type_by_type
-from tickerloom.plans.discovery import found_symbols
+from tickerloom.plans import enrichment
 from tickerloom.plans.enrichment import enrich_all, merge_answers, stamp_added
 from tickerloom.schemas import DIRECTORY_COLUMNS
 from tickerloom.settings import SettingsError
@@ -76,23 +87,80 @@ def test_the_retry_limit_decides_which_attempts_count(spark):
     assert values(enrich_all(feeds, max_retries=6), "symbol") == ["A", "B"]
 
 
-@pytest.mark.parametrize(("hot_rows", "narrowed"), [(1, False), (8, True)])
-def test_hot_symbols_are_merged_like_any_other(spark, odd_dir, hot_rows, narrowed, as_on_a_cluster):
-    feeds = Feeds.read(spark, odd_dir)
-    candidates = found_symbols(feeds.search_hits) if narrowed else None
-    assert_same_rows(
-        merge_answers(feeds, candidates, hot_rows=hot_rows), merge_answers(feeds, candidates)
-    )
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the tables that the merge writes on its way."""
+    plans, materialize = [], enrichment.materialize
+
+    def record(rows, *arguments, **options):
+        plans.append(final_plan(rows))
+        return materialize(rows, *arguments, **options)
+
+    monkeypatch.setattr(enrichment, "materialize", record)
+    return plans
 
 
-def test_the_merge_reads_each_source_once_and_skips_unused_columns(spark, odd_dir, as_on_a_cluster):
-    candidates = stored(spark, *[{"symbol": symbol} for symbol in set(SYMBOLS)])
-    plan = final_plan(merge_answers(Feeds.read(spark, odd_dir), candidates))
-    assert plan.count("FileScan") == 3
-    assert plan.count("+- Exchange") <= 7
+def test_a_hot_symbol_is_split_in_every_step_of_the_merge(spark, written_plans, as_on_a_cluster):
+    feeds = feeds_about(spark, {"symbol": "HOT"})
+    many = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 'HOT', string(id)) AS symbol",
+        "md5(string(id)) AS long_name",
+        *("1 AS attempt", "'VLX' AS exchange", "'EQUITY' AS quote_type"),
+    )
+    feeds = replace(feeds, quote_types=feeds.quote_types.unionByName(many, True))
+    with session_conf(spark, SPLITTING_EARLY):
+        merged = merge_answers(feeds)
+        assert final_plan(merged).count("skew=true") >= 2
+        assert "skew=true" in written_plans[0]
+    assert merged.where("market IS NOT NULL").count() == 20_001
+
+
+def test_the_merge_reads_wide_columns_once_and_unused_ones_never(
+    spark, odd_dir, written_plans, as_on_a_cluster
+):
+    with session_conf(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        merge_answers(Feeds.read(spark, odd_dir))
+    [plan] = written_plans
+    assert plan.count("FileScan") - plan.count("ReadSchema: struct<attempt:int,symbol:string>") == 3
+    assert plan.count("+- Exchange") <= 4
     assert "company_officers" not in plan
 
 
+def test_a_run_without_candidates_reads_no_answer(spark, tmp_path):
+    feeds = feeds_about(spark, {"symbol": "A", "valid": False})
+    feeds = replace(feeds, quote_types=None, market_quotes=None, company_profiles=None)
+    for job in (refresh, backfill, catch_up):
+        assert job(feeds, ParquetStore(spark, tmp_path), types="etf") == {"etf": 0}
+
+
+def test_catching_up_equals_a_refresh_at_the_end_of_each_day(spark, tmp_path):
+    def on(day, symbol, **columns):
+        return {"symbol": symbol, "fetched_at": NOON + dt.timedelta(days=day), **columns}
+
+    landed = {
+        "search_hits": [on(0, "A"), on(0, "B"), on(2, "C")],
+        "symbol_checks": [on(0, "A"), on(1, "B"), on(0, "C")],
+        "quote_types": [
+            *(on(0, symbol, attempt=2, long_name="Second") for symbol in "AC"),
+            *(on(1, symbol, attempt=1, long_name="First") for symbol in "AC"),
+        ],
+        "market_quotes": [on(0, "B")],
+        "company_profiles": [on(1, "A", city="Late"), on(1, "B", city="In time")],
+    }
+    feeds = Feeds(**{name: table(spark, name, *rows) for name, rows in landed.items()})
+    at_once, daily = ParquetStore(spark, tmp_path / "once"), ParquetStore(spark, tmp_path / "daily")
+    assert [catch_up(feeds, at_once)["equity"] for _ in range(2)] == [3, 0]
+    for moment in (NOON + dt.timedelta(days=day) for day in range(3)):
+        seen = {name: rows.where(rows.fetched_at <= moment) for name, rows in vars(feeds).items()}
+        refresh(Feeds(**seen), daily, run_date=moment.date())
+    assert_same_rows(at_once.read(), daily.read())
+    assert values(at_once.read().selectExpr("*", "day(added) AS day"), "day", "long_name", "city") == [
+        (3, "Second", None),
+        (4, None, "In time"),
+        (5, "First", None),
+    ]
+
+
 def test_a_missing_describing_source_reads_as_empty(spark, tmp_path, caplog):
     for name in ("search_hits", "symbol_checks", "market_quotes"):
         table(spark, name, {"symbol": "A"}).write.parquet(str(tmp_path / f"{name}.parquet"))

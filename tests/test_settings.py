@@ -40,6 +40,11 @@ def test_types_default_to_all_and_may_be_a_comma_list(types, expected):
         ({"types": 7}, "types"),
         ({"types": [7]}, "types"),
         ({"storage_type": "tape"}, "storage_type"),
+        ({"batch_size": 0}, "batch_size"),
+        ({"log_path": 5}, "log_path"),
+        ({"weekdays": "monday"}, "weekdays"),
+        ({"query_length_by_weekday": {"sunday": "3"}}, "sunday"),
+        ({"weekdays": ["monday"], "query_length_by_weekday": {"sunday": 3}}, "scheduled weekdays"),
         ({"colour": "red"}, "Unknown settings: colour"),
     ],
 )

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.support import DAY, NOON, feeds_about, table, values
+from tests.support import DAY, NOON, feeds_about, spoil, table, values
 from tickerloom.jobs.refresh import open_store
 from tickerloom.queries import streams
-from tickerloom.schemas import IDENTITY_DIRECTORY
+from tickerloom.queries.common import working_dataset
+from tickerloom.schemas import IDENTITY_DIRECTORY, SOURCES
 from tickerloom.sources.tables import read_table
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.dataset import ParquetStore
@@ -20,6 +21,7 @@ from tickerloom.streaming.hits import DAILY_KEY, DailyHits
 from tickerloom.streaming.ingest import LineRouter
 from tickerloom.streaming.monitors import RequestHealth, ValidityState
 from tickerloom.streaming.pairing import QuotePairing
+from tickerloom.streaming.pending import PendingCandidates
 from tickerloom.streaming.replay import cut_into_deliveries
 from tickerloom.streaming.runner import Inbox
 
@@ -104,6 +106,88 @@ def test_daily_hits(spark, tmp_path, odd_dir, rough_ride):
     assert set(values(daily.read(), "symbol", "pos", "name", "type")) <= set(real_hits)
 
 
+def test_pending_candidates(spark, tmp_path, odd_dir, rough_ride):
+    pending = PendingCandidates(working_dataset(spark, odd_dir), tmp_path / "pending")
+    rough_ride(pending, *SOURCES)
+    pending.settle(DAY)
+    assert_same_rows(pending.read(), run_sql(odd_dir, streams.STREAM_PENDING_CANDIDATES_SQL))
+
+
+@pytest.fixture
+def half_an_append(monkeypatch):
+    """Run a job whose append gets only the rows of the exchange KRR into the store."""
+
+    def run(job):
+        append = DirectoryStore.append
+
+        def append_some_and_die(store, rows):
+            append(store, rows.where("exchange = 'KRR'"))
+            raise OSError("lost the cluster")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the cluster"):
+            patch.setattr(DirectoryStore, "append", append_some_and_die)
+            job()
+
+    return run
+
+
+def test_a_half_saved_batch_is_completed(spark, tmp_path, inbox, half_an_append):
+    feeds = feeds_about(spark, {"symbol": "A"}, {"symbol": "A", "exchange": "KRR"})
+    store = ParquetStore(spark, tmp_path / "store")
+    inbox.land("search_hits", feeds.search_hits)
+    job = partial(refresh_from_inbox, inbox, feeds, store, tmp_path / "checkpoint")
+    half_an_append(job)
+    job()
+    assert values(store.read(), "exchange") == ["KRR", "VLX"]
+
+
+def test_a_candidate_waits_is_revised_and_is_saved_once(spark, tmp_path, inbox, half_an_append):
+    store = ParquetStore(spark, tmp_path / "store")
+    pending = PendingCandidates(store, tmp_path / "pending")
+
+    def after(source, **row):
+        inbox.land(source, table(spark, source, {"symbol": "A", **row}))
+        pending.catch_up(inbox)
+        return values(pending.read(), "status", "long_name")
+
+    assert after("search_hits") == [("unvalidated", None)]
+    assert after("symbol_checks") == [("unanswered", None)]
+    assert after("quote_types", attempt=2, long_name="Second") == [("provisional", "Second")]
+    assert after("quote_types", attempt=1, long_name="First") == [("provisional", "First")]
+    assert len(after("market_quotes", exchange="KRR")) == 2
+    assert store.read().isEmpty()
+    half_an_append(pending.settle)
+    assert [pending.settle()["equity"] for _ in range(2)] == [1, 0]
+    assert values(pending.read(), "status", "exchange") == [("saved", "KRR"), ("saved", "VLX")]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "source"), [(DailyHits, "search_hits"), (QuotePairing, "quote_types")]
+)
+def test_a_batch_opens_no_file_of_an_untouched_day(spark, tmp_path, inbox, job_type, source):
+    job = job_type(spark, tmp_path / "job")
+    for days in (0, 2):
+        row = {"symbol": "A", "fetched_at": NOON + dt.timedelta(days=days)}
+        inbox.land(source, table(spark, source, row))
+        job.catch_up(inbox)
+        spoil(tmp_path / "job", f"**/part={NOON.date()}/*.parquet")
+
+
+def test_an_answer_is_no_longer_alone_once_its_partner_lands(spark, tmp_path, inbox):
+    pairing = QuotePairing(spark, tmp_path)
+    midnight = NOON + dt.timedelta(hours=12)
+    late_evening = {"fetched_at": midnight - dt.timedelta(minutes=30)}
+    described = [{"symbol": symbol, **late_evening} for symbol in "AB"]
+    inbox.land("quote_types", table(spark, "quote_types", *described))
+    pairing.catch_up(inbox)
+    pairing.report_unpaired()
+    inbox.land("market_quotes", table(spark, "market_quotes", {"symbol": "A", "fetched_at": midnight}))
+    pairing.catch_up(inbox)
+    for _ in range(2):
+        assert values(pairing.read(), "symbol", "quote_pos") == [("A", 0), ("B", None)]
+        pairing.report_unpaired()
+
+
 def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path, inbox):
     health = RequestHealth(spark, tmp_path, max_lateness="1 hour")
     for hours in (0, 5, 0):
@@ -123,7 +207,7 @@ def test_a_replayed_refresh_adds_nothing(spark, tmp_path, crash_and_restart, sto
     inbox.land("search_hits", feeds.search_hits.coalesce(1))
     store = open_store(spark, tmp_path / "store", storage_type, "streamed")
     job = partial(refresh_from_inbox, inbox, feeds, store, tmp_path / "checkpoint", run_date=DAY)
-    crash_and_restart(job, DirectoryStore, "add")
+    crash_and_restart(job, DirectoryStore, "append")
     assert values(store.read(), "type", "symbol") == [("equity", "A"), ("etf", "B")]
 
 

@@ -3,33 +3,54 @@
 import argparse
 import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tickerloom.jobs.adopt import adopt
+from tickerloom.jobs.deliveries import catch_up, ingest_deliveries
 from tickerloom.jobs.export import FORMAT_OPTIONS, export
 from tickerloom.jobs.ingest import ingest
-from tickerloom.jobs.refresh import backfill, open_store, run_refresh
+from tickerloom.jobs.refresh import backfill, configured_run, open_store, refresh
 from tickerloom.jobs.resume import RunLedger, resumable_refresh
-from tickerloom.logs import json_log
+from tickerloom.jobs.schedule import run_schedule
+from tickerloom.logs import json_log, logged_run, read_run_log
+from tickerloom.plans.discovery import configured_hits
 from tickerloom.plans.keywords import batched_keywords
+from tickerloom.plans.run_log import summarize_runs
 from tickerloom.queries.catalog import all_queries
 from tickerloom.session import build_session
-from tickerloom.settings import DEFAULT_BATCH_SIZE, DEFAULT_DATABASE, STORAGE_TYPES, SettingsError
+from tickerloom.settings import (
+    DEFAULT_BATCH_SIZE,
+    STORAGE_TYPES,
+    RunSettings,
+    SettingsError,
+    resolve_settings,
+)
 from tickerloom.sources.landed import read_raw_files
-from tickerloom.sources.tables import Feeds
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.dataset import ParquetStore
 from tickerloom.storage.versions import SnapshotTable
 from tickerloom.streaming.directory import refresh_from_inbox
+from tickerloom.streaming.pending import PendingCandidates
 from tickerloom.streaming.runner import Inbox
 from tickerloom.workspace import temporary_tables
 
 Arguments = argparse.Namespace
 
 
-def _store(spark: SparkSession, args: Arguments) -> DirectoryStore:
-    return open_store(spark, args.storage_path, args.storage_type, args.database)
+def _options(args: Arguments) -> dict:
+    return {field.name: getattr(args, field.name, None) for field in fields(RunSettings)}
+
+
+def _open(spark: SparkSession, args: Arguments) -> tuple[RunSettings, DirectoryStore]:
+    chosen = resolve_settings(spark, args.settings, **_options(args))
+    return chosen, open_store(spark, chosen.storage_path, chosen.storage_type, chosen.database)
+
+
+def _run(spark: SparkSession, args: Arguments, run_date: dt.date | None):
+    return configured_run(spark, args.inputs, args.settings, run_date, **_options(args))
 
 
 def _plan(spark: SparkSession, args: Arguments) -> None:
@@ -45,56 +66,78 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Take over an existing directory from Parquet files and print the rows saved per type."""
-    print(adopt(args.source, _store(spark, args), args.types))
+    settings, store = _open(spark, args)
+    print(adopt(args.source, store, settings.types))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Append the new valid instruments to the directory."""
-    run_refresh(
-        spark,
-        args.inputs,
-        args.storage_path,
-        args.types,
-        args.run_date,
-        args.settings,
-        storage_type=args.storage_type,
-        database=args.database,
-        query_length=args.query_length,
-        max_retries=args.max_retries,
-    )
+    with _run(spark, args, args.run_date) as (settings, feeds, store):
+        refresh(feeds, store, settings.types, args.run_date, settings.max_retries)
 
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
     """Refresh type by type, continuing the run of that date if it was stopped."""
     ledger = RunLedger(spark, args.ledger, args.run_date)
-    resumable_refresh(Feeds.read(spark, args.inputs), _store(spark, args), ledger, args.types)
+    with _run(spark, args, args.run_date) as (settings, feeds, store):
+        resumable_refresh(feeds, store, ledger, settings.types, settings.max_retries)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Catch up on past days, dating each instrument by the day it was first found."""
-    feeds = Feeds.read(spark, args.inputs)
-    backfill(feeds, _store(spark, args), args.first_day, args.last_day, args.types)
+    with _run(spark, args, args.last_day) as (settings, feeds, store):
+        backfill(feeds, store, args.first_day, args.last_day, settings.types, settings.max_retries)
+
+
+def _daily(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the raw deliveries of the given days and append what has become new."""
+    _open(spark, args)
+    ingest_deliveries(spark, args.raw, args.days, args.inputs)
+    with _run(spark, args, max(args.days)) as (settings, feeds, store):
+        catch_up(feeds, store, settings.types, settings.max_retries)
+
+
+def _schedule(spark: SparkSession, args: Arguments) -> None:
+    """Carry out the runs that the weekly schedule of a settings file has on the given days."""
+    run_schedule(spark, args.inputs, args.days, args.settings, **_options(args))
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Refresh from the hit files that have landed since the last call; meant for a scheduler."""
     inbox = Inbox(spark, args.inputs, args.files_per_batch)
-    feeds = Feeds.read(spark, args.inputs)
-    refresh_from_inbox(
-        inbox, feeds, _store(spark, args), args.checkpoint, args.types, args.run_date
-    )
+    with _run(spark, args, args.run_date) as (settings, feeds, store):
+        refresh_from_inbox(
+            *(inbox, feeds, store, args.checkpoint, settings.types, args.run_date),
+            max_retries=settings.max_retries,
+            choose_hits=partial(configured_hits, settings=settings),
+        )
+
+
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Take in hits, verdicts and answers in any order; with --settle, save the answered ones."""
+    settings, store = _open(spark, args)
+    with logged_run(spark, settings, args.run_date):
+        pending = PendingCandidates(store, args.checkpoint, settings.types, settings.max_retries)
+        inbox = Inbox(spark, args.inputs, args.files_per_batch)
+        pending.catch_up(inbox, partial(configured_hits, settings=settings))
+        if args.settle:
+            pending.settle(args.run_date)
+
+
+def _runs(spark: SparkSession, args: Arguments) -> None:
+    """Show the latest runs of a log file or folder, and whether they finished."""
+    summarize_runs(read_run_log(spark, args.log)).orderBy("started_at", ascending=False).show()
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export the directory per asset type and print the folder."""
-    print(export(_store(spark, args), args.export_path, args.types, args.to))
+    settings, store = _open(spark, args)
+    print(export(store, args.export_path, settings.types, args.to))
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite a dataset into few sorted files and print the folders that are no longer needed."""
-    store = ParquetStore(spark, args.storage_path)
-    store.compact()
-    print(*store.superseded(), sep="\n")
+    """Rewrite a dataset into few sorted files at a new path, which takes its place."""
+    print(ParquetStore(spark, args.storage_path).compact(args.target))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -106,12 +149,11 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
-def _add_store_options(command: argparse.ArgumentParser, path_required: bool = True) -> None:
-    command.add_argument(
-        "--storage-path", required=path_required, help="path or URI of the directory"
-    )
-    command.add_argument("--storage-type", choices=STORAGE_TYPES, default="dataset")
-    command.add_argument("--database", default=DEFAULT_DATABASE, help="for table storage")
+def _add_store_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--settings", help="TOML file; its values win over options")
+    command.add_argument("--storage-path", help="path or URI of the directory")
+    command.add_argument("--storage-type", choices=STORAGE_TYPES)
+    command.add_argument("--database", help="for table storage")
     command.add_argument("--types", help="comma list of asset types; default: all seven")
 
 
@@ -129,6 +171,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--inputs", required=True, help="folder of the input tables")
         return command
 
+    def add_run(name: str, run: Callable) -> argparse.ArgumentParser:
+        command = add(name, run, reads_inputs=True)
+        _add_store_options(command)
+        command.add_argument("--query-length", type=int, help="longest keyword whose hits count")
+        command.add_argument("--max-retries", type=int, help="attempts below this count")
+        command.add_argument("--log-path", help="folder or URI for the run log")
+        return command
+
     command = add("plan", _plan)
     command.add_argument("output")
     command.add_argument("--query-length", type=int, default=2)
@@ -137,34 +187,35 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("ingest", _ingest)
     command.add_argument("raw", help="folder with one source=<name> folder per source")
-    command.add_argument("output", help="new folder for the typed tables")
+    command.add_argument("output", help="folder of the typed tables, which grow with each delivery")
 
     command = add("adopt", _adopt)
     command.add_argument("source", help="Parquet file or dataset with the directory's columns")
     _add_store_options(command)
 
-    command = add("refresh", _refresh, reads_inputs=True)
-    _add_store_options(command, path_required=False)
-    command.add_argument("--settings", help="TOML file; its values win over options")
-    command.add_argument("--query-length", type=int, help="longest keyword whose hits count")
-    command.add_argument("--max-retries", type=int, help="attempts below this count")
-    command.add_argument("--run-date", **date)
+    add_run("refresh", _refresh).add_argument("--run-date", **date)
 
-    command = add("resume", _resume, reads_inputs=True)
-    _add_store_options(command)
+    command = add_run("resume", _resume)
     command.add_argument("--ledger", required=True, help="folder for the record of progress")
     command.add_argument("--run-date", required=True, **date)
 
-    command = add("backfill", _backfill, reads_inputs=True)
-    _add_store_options(command)
+    command = add_run("backfill", _backfill)
     command.add_argument("--first-day", **date)
     command.add_argument("--last-day", **date)
 
-    command = add("follow", _follow, reads_inputs=True)
-    _add_store_options(command)
-    command.add_argument("--checkpoint", required=True)
-    command.add_argument("--files-per-batch", type=int)
-    command.add_argument("--run-date", **date)
+    command = add_run("daily", _daily)
+    command.add_argument("raw", help="folder with one day=<date> folder per delivery")
+    command.add_argument("days", nargs="+", **date)
+
+    add_run("schedule", _schedule).add_argument("days", nargs="+", **date)
+
+    for command in (add_run("follow", _follow), watch := add_run("watch", _watch)):
+        command.add_argument("--checkpoint", required=True)
+        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--run-date", **date)
+    watch.add_argument("--settle", action="store_true", help="no more answers are expected")
+
+    add("runs", _runs).add_argument("log")
 
     command = add("export", _export)
     command.add_argument("export_path")
@@ -172,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--to", choices=list(FORMAT_OPTIONS), default="csv")
 
     command = add("compact", _compact)
+    command.add_argument("target", help="new path or URI of the dataset")
     command.add_argument("--storage-path", required=True)
 
     command = add("query", _query, reads_inputs=True)

@@ -1,17 +1,29 @@
-"""Turning a delivery of raw answer lines into five typed tables and a quarantine."""
+"""Turning deliveries of raw answer lines into five growing typed tables and a quarantine.
+
+Before anything else is written, a ledger gives every new file its range of positions. A line thus
+has the same ``pos`` in every attempt, and a repeated or broken-off ingest adds only what is missing.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import files
+from tickerloom.operators.joins import splittable_join
 from tickerloom.schemas import LONG, SOURCES, STRING, schema_of
 from tickerloom.session import run_together
 from tickerloom.sources.landed import accepted_lines, rejected_lines
 from tickerloom.sources.tables import Feeds
+from tickerloom.storage.versions import BatchTable
+from tickerloom.workspace import materialize, temporary_tables
 
 QUARANTINE = schema_of(line_id=LONG, source=STRING, file_name=STRING, line=STRING, reason=STRING)
 
+# A file is known by its name and its content.
+_FILE = ["source", "file_name", "digest"]
+_LEDGER = schema_of(source=STRING, file_name=STRING, digest=LONG, first_pos=LONG, last_pos=LONG)
+
 
 def quarantine(lines: DataFrame, folder: files.Location) -> None:
     """Write the unusable lines to ``<folder>/quarantine``, apart by reason."""
@@ -20,22 +32,62 @@ def quarantine(lines: DataFrame, folder: files.Location) -> None:
 
 
 def read_quarantine(spark: SparkSession, folder: files.Location) -> DataFrame:
-    """Return the quarantined lines; ``line_id`` is null for lines that came from plain files."""
+    """Return the quarantined lines, each with its file and the reason."""
     return spark.read.schema(QUARANTINE).parquet(files.join(folder, "quarantine"))
 
 
-def _write_typed_table(lines: DataFrame, folder: files.Location, source: str) -> None:
-    path = files.join(folder, f"{source}.parquet")
-    accepted_lines(lines, source).write.parquet(path, compression="zstd")
+def _positioned(lines: DataFrame, folder: files.Location) -> tuple[DataFrame, int | None]:
+    """Turn ``line_id`` into the lasting position; also return the lowest one given out before."""
+    ledger = BatchTable(lines.sparkSession, files.join(folder, "_ingested"), _LEDGER)
+    recorded = ledger.read()
+    delivered = lines.groupBy("source", "file_name").agg(
+        F.xxhash64(F.sum(F.xxhash64("line").cast("decimal(20)"))).alias("digest"),
+        F.min("line_id").alias("first_id"),
+        F.max("line_id").alias("last_id"),
+    )
+    delivered = materialize(delivered.join(recorded, _FILE, "left"), "delivered-files")
+    first_new_id, first_repeated, last_given = (
+        delivered.selectExpr("IF(first_pos IS NULL, first_id, NULL) AS new_id", "first_pos")
+        .unionByName(recorded.select("last_pos"), allowMissingColumns=True)
+        .selectExpr("min(new_id)", "min(first_pos)", "coalesce(max(last_pos), -1)")
+        .first()
+    )
+    shift = F.expr(f"coalesce(first_pos - first_id, {last_given + 1 - (first_new_id or 0)})")
+    if first_new_id is not None:
+        positions = {"first_pos": F.col("first_id") + shift, "last_pos": F.col("last_id") + shift}
+        new_files = delivered.where("first_pos IS NULL").withColumns(positions)
+        ledger.append(new_files, len(ledger.batch_ids()))
+    shifts = delivered.select("source", "file_name", shift.alias("shift"))
+    shifted = splittable_join(lines, shifts, ["source", "file_name"], match_nulls=True)
+    return shifted.withColumn("line_id", F.expr("line_id + shift")).drop("shift"), first_repeated
+
+
+def _append(rows: DataFrame, path: str, first_repeated: int | None, *partition_by: str) -> None:
+    """Append the rows whose position, the first column, the table does not hold yet."""
+    spark, position = rows.sparkSession, rows.columns[0]
+    if first_repeated is not None and files.exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).where(F.col(position) >= first_repeated)
+        rows = rows.join(held, position, "left_anti")
+        if rows.isEmpty():
+            return
+    rows.write.parquet(path, "append", list(partition_by), compression="zstd")
 
 
+@temporary_tables()
 def ingest(lines: DataFrame, folder: files.Location) -> Feeds:
-    """Write every line to its source's table or to the quarantine, and return the five tables.
+    """Append every landed line to its source's table or to the quarantine; return the five tables.
 
-    ``folder`` must not hold an earlier delivery. Any job that takes a folder of input tables can
-    read it afterwards.
+    Rows get their order of arrival as ``pos`` and their landing time as ``fetched_at``, so any job
+    that takes a folder of input tables can read ``folder``. A file must not change once it has been
+    ingested, or all of it counts as new.
     """
     spark = lines.sparkSession
-    writes = [partial(_write_typed_table, lines, folder, source) for source in SOURCES]
-    run_together(spark, [*writes, partial(quarantine, lines, folder)])
+    lines, first_repeated = _positioned(lines, folder)
+    outputs = [(accepted_lines(lines, source), f"{source}.parquet") for source in SOURCES]
+    outputs.append((rejected_lines(lines).select(*QUARANTINE.names), "quarantine", "reason"))
+    writes = [
+        partial(_append, rows, files.join(folder, name), first_repeated, *partition_by)
+        for rows, name, *partition_by in outputs
+    ]
+    run_together(spark, writes)
     return Feeds.read(spark, folder)

@@ -6,15 +6,17 @@ running again with the same answers adds nothing.
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
-from dataclasses import asdict, replace
-from typing import Any
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import files
 from tickerloom.functions.conversions import utc_date
+from tickerloom.logs import logged_run
 from tickerloom.operators.joins import splittable_join
 from tickerloom.plans import discovery
 from tickerloom.plans.enrichment import merge_answers, stamp_added
@@ -24,6 +26,7 @@ from tickerloom.settings import (
     DEFAULT_DATABASE,
     DEFAULT_MAX_RETRIES,
     STORAGE_TYPES,
+    RunSettings,
     SettingsError,
     as_list,
     asset_types,
@@ -33,7 +36,7 @@ from tickerloom.sources.tables import Feeds
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.catalog import TableStore
 from tickerloom.storage.dataset import ParquetStore
-from tickerloom.workspace import materialize, temporary_tables
+from tickerloom.workspace import materialize_counting, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +55,12 @@ def open_store(
     raise SettingsError(f"storage_type must be one of {list(STORAGE_TYPES)}.")
 
 
-def report_new_rows(counts: dict[str, int], types: Iterable[str]) -> dict[str, int]:
+def report_new_rows(counts: dict[str, int], types: Iterable[str], **extra: Any) -> dict[str, int]:
     """Log and return the number of new rows for each of ``types``, zeros included."""
     report = {asset_type: counts.get(asset_type, 0) for asset_type in types}
     for asset_type, count in report.items():
-        log.info("%d new %s rows", count, asset_type, extra={"type": asset_type, "new_data": count})
+        details = {"type": asset_type, "new_data": count, **extra}
+        log.info("%d new %s rows", count, asset_type, extra=details)
     return report
 
 
@@ -71,10 +75,42 @@ def refresh(
     """Append the new valid instruments of the given types and return the rows added per type."""
     types = asset_types(types)
     found = discovery.find_candidates(feeds, store.read(types), types)
-    rows = merge_answers(feeds, materialize(found, "candidates"), max_retries)
+    candidates, count = materialize_counting(found, "candidates")
+    if not count:
+        return report_new_rows({}, types)
+    rows = merge_answers(feeds, candidates, max_retries)
     return report_new_rows(store.add(stamp_added(rows, run_date)), types)
 
 
+class Run(NamedTuple):
+    """What a run works with: its settings, its inputs narrowed by them, and its store."""
+
+    settings: RunSettings
+    feeds: Feeds
+    store: DirectoryStore
+
+
+@contextmanager
+def configured_run(
+    spark: SparkSession,
+    inputs: files.Location,
+    settings_file: files.Location | None = None,
+    run_date: dt.date | None = None,
+    **options: Any,
+) -> Iterator[Run]:
+    """Open a run of any kind, and log its opening and how it ends.
+
+    ``options`` are the fields of :class:`tickerloom.settings.RunSettings`. A settings file wins over
+    all of them, and nothing is written unless every setting is usable.
+    """
+    settings = resolve_settings(spark, settings_file, **options)
+    store = open_store(spark, settings.storage_path, settings.storage_type, settings.database)
+    with logged_run(spark, settings, run_date):
+        feeds = Feeds.read(spark, inputs)
+        hits = discovery.configured_hits(feeds.search_hits, settings)
+        yield Run(settings, replace(feeds, search_hits=hits), store)
+
+
 def run_refresh(
     spark: SparkSession,
     inputs: files.Location,
@@ -86,18 +122,11 @@ def run_refresh(
 ) -> dict[str, int]:
     """Refresh the directory at a path or URI from a folder of input tables.
 
-    Further ``options`` are the fields of :class:`tickerloom.settings.RunSettings`. A settings file
-    wins over all of them, and nothing is written unless every setting is usable.
+    Further ``options`` and the settings file are as for :func:`configured_run`.
     """
     options |= {"storage_path": storage_path, "types": types}
-    settings = resolve_settings(spark, settings_file, **options)
-    log.info("Starting with %s", settings, extra=asdict(settings))
-    store = open_store(spark, settings.storage_path, settings.storage_type, settings.database)
-    feeds = Feeds.read(spark, inputs)
-    hits = discovery.select_hits(feeds.search_hits, settings.query_length)
-    return refresh(
-        replace(feeds, search_hits=hits), store, settings.types, run_date, settings.max_retries
-    )
+    with configured_run(spark, inputs, settings_file, run_date, **options) as run:
+        return refresh(run.feeds, run.store, run.settings.types, run_date, run.settings.max_retries)
 
 
 @temporary_tables()
@@ -115,23 +144,18 @@ def backfill(
     pass over the data instead of one per day.
     """
     types = asset_types(types)
-    hits = discovery.symbol_hits(feeds.search_hits, types).withColumn("day", utc_date("fetched_at"))
-    if first_day is not None:
-        hits = hits.where(F.col("fetched_at") >= _midnight(first_day))
-    if last_day is not None:
-        hits = hits.where(F.col("fetched_at") < _midnight(last_day + dt.timedelta(days=1)))
-    first_found = hits.groupBy(*INSTRUMENT_KEY).agg(F.min("day").alias("added"))
+    hits = discovery.hits_between(feeds.search_hits, first_day, last_day)
+    by_instrument = discovery.symbol_hits(hits, types).groupBy(*INSTRUMENT_KEY)
+    first_found = by_instrument.agg(utc_date(F.min("fetched_at")).alias("added"))
     found = discovery.candidates_among(first_found, store.read(types), feeds.symbol_checks)
-    candidates = materialize(found, "candidates")
+    candidates, count = materialize_counting(found, "candidates")
+    if not count:
+        return report_new_rows({}, types)
     rows = merge_answers(feeds, candidates, max_retries)
     dated = splittable_join(rows, candidates, INSTRUMENT_KEY).selectExpr(*DIRECTORY_COLUMNS)
     return report_new_rows(store.add(dated), types)
 
 
-def _midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime.combine(day, dt.time(), dt.UTC)
-
-
 def download(
     feeds: Feeds,
     stored: DataFrame,
@@ -144,9 +168,9 @@ def download(
 
     ``keywords``, a comma list or a sequence, narrows the search to the hits of those keywords.
     """
-    hits = discovery.select_hits(
-        feeds.search_hits, keywords=as_list(keywords) if keywords else None
-    )
+    hits = feeds.search_hits
+    if keywords:
+        hits = hits.where(F.col("query").isin(*as_list(keywords)))
     candidates = discovery.find_candidates(replace(feeds, search_hits=hits), stored, [asset_type])
     rows = merge_answers(feeds, candidates, max_retries)
     return stamp_added(rows, run_date).orderBy(*DIRECTORY_COLUMNS)

@@ -1,36 +1,88 @@
-"""Structured logging: one JSON object per record, with the record's extra fields."""
+"""The run log: one JSON object per record, in the layout that the run reports read."""
 
 import datetime as dt
 import json
 import logging
+import secrets
+import threading
+import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickerloom import files
+from tickerloom.schemas import DATE, RUN_LOG, schema_of
+from tickerloom.settings import RunSettings
+from tickerloom.sources.tables import empty_table
+
+log = logging.getLogger(__name__)
+
+DATED_RUN_LOG = StructType([*RUN_LOG, *schema_of(run_day=DATE)])
+
+# The level of the record that closes a finished run.
+SUCCESS = logging.INFO + 5
+
+# Operating systems reuse their process ids, and several machines may write to one log.
+PROCESS_ID = secrets.randbits(53)
 
 _STANDARD_FIELDS = {*vars(logging.makeLogRecord({})), "message", "asctime"}
+_TOP_FIELDS = ("log_id", "run_day")
+
+
+class _LogIds:
+    """Ids that rise in the order of writing and follow the clock, so processes do not share them."""
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self._next = 0
+
+    def reserve(self, count: int = 1) -> int:
+        """Return the first of ``count`` consecutive ids."""
+        with self._lock:
+            first = max(self._next, time.time_ns())
+            self._next = first + count
+        return first
+
+
+reserve_log_ids = _LogIds().reserve
 
 
 class JsonFormatter(logging.Formatter):
-    """Formats a record as ``{"logged_at", "level", "message", "extra"}``."""
+    """Formats a record with the run log's columns; its extra fields go into ``extra``."""
 
     def format(self, record: logging.LogRecord) -> str:
-        extra = {
-            name: value for name, value in vars(record).items() if name not in _STANDARD_FIELDS
-        }
+        fields = vars(record)
+        fields.setdefault("log_id", reserve_log_ids())
         entry = {
+            **{name: fields.get(name) for name in _TOP_FIELDS},
+            "process_id": PROCESS_ID,
             "logged_at": dt.datetime.fromtimestamp(record.created, dt.UTC).isoformat(),
-            "level": record.levelname,
+            "level": "SUCCESS" if record.levelno == SUCCESS else record.levelname,
             "message": record.getMessage(),
-            "extra": extra,
+            "extra": {k: v for k, v in fields.items() if k not in {*_STANDARD_FIELDS, *_TOP_FIELDS}},
         }
         return json.dumps(entry, default=str)
 
 
+class _FolderHandler(logging.Handler):
+    """Writes each record as a file of its own, since object stores cannot append."""
+
+    def __init__(self, spark: SparkSession, folder: files.Location):
+        super().__init__()
+        self.spark = spark
+        self.folder = folder
+
+    def emit(self, record: logging.LogRecord) -> None:
+        line = self.format(record)
+        name = f"{record.log_id}-{PROCESS_ID}.json"
+        files.create_text(self.spark, files.join(self.folder, name), f"{line}\n")
+
+
 @contextmanager
-def json_log(log_file: str | None = None) -> Iterator[None]:
-    """Send the library's records to a local file, which is appended to, or to standard error."""
-    handler = logging.FileHandler(
-        log_file, encoding="utf-8"
-    ) if log_file else logging.StreamHandler()
+def _attached(handler: logging.Handler) -> Iterator[None]:
     handler.setFormatter(JsonFormatter())
     logger = logging.getLogger("tickerloom")
     level = logger.level
@@ -42,3 +94,40 @@ def json_log(log_file: str | None = None) -> Iterator[None]:
         logger.removeHandler(handler)
         logger.setLevel(level)
         handler.close()
+
+
+def json_log(log_file: str | None = None):
+    """A context that sends the library's records to the end of a local file, or standard error."""
+    if log_file:
+        return _attached(logging.FileHandler(log_file, encoding="utf-8"))
+    return _attached(logging.StreamHandler())
+
+
+@contextmanager
+def logged_run(
+    spark: SparkSession, settings: RunSettings, run_day: dt.date | None = None
+) -> Iterator[None]:
+    """Log a run's opening with its settings, and its close or its failure.
+
+    With a ``log_path``, all records of the run also go to that folder. A process makes one run at a
+    time. A query length of 0 in the opening record says that hits of any length count.
+    """
+    run_day = run_day or dt.datetime.now(dt.UTC).date()
+    opening = {"run_day": run_day, "query_length": settings.query_length_on(run_day) or 0}
+    with ExitStack() as handlers:
+        if settings.log_path is not None:
+            handlers.enter_context(_attached(_FolderHandler(spark, settings.log_path)))
+        log.info("Run opened", extra=asdict(settings) | opening)
+        try:
+            yield
+        except Exception as error:
+            log.error("Run failed: %s", error)
+            raise
+        log.log(SUCCESS, "Run finished")
+
+
+def read_run_log(spark: SparkSession, location: files.Location) -> DataFrame:
+    """Read a log file or folder as a ``run_log`` table with ``run_day``; a missing one is empty."""
+    if not files.exists(spark, location):
+        return empty_table(spark, DATED_RUN_LOG)
+    return spark.read.schema(DATED_RUN_LOG).json(files.join(location))

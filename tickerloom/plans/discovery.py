@@ -1,29 +1,40 @@
 """From search hits or users' lists to candidates: the new, valid symbols of each asset type."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.conversions import utc_date
 from tickerloom.functions.keywords import is_keyword
 from tickerloom.operators.picking import first_per_key
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.plans.directory import of_types
 from tickerloom.schemas import ASSET_TYPES, INSTRUMENT_KEY
+from tickerloom.settings import WEEKDAYS, RunSettings
 from tickerloom.sources.tables import Feeds
 
 # The number of symbols that one quote request may name.
 QUOTE_CHUNK_SIZE = 500
 
 
-def select_hits(
-    hits: DataFrame, query_length: int | None = None, keywords: Sequence[str] | None = None
-) -> DataFrame:
-    """Keep the hits of keywords up to ``query_length`` and, if given, of the listed keywords."""
-    if query_length is not None:
-        hits = hits.where(is_keyword("query", query_length))
-    if keywords is not None:
-        hits = hits.where(F.col("query").isin(list(keywords)))
+def configured_hits(hits: DataFrame, settings: RunSettings) -> DataFrame:
+    """Keep the hits, of a table or a stream, within the query length of the day they were fetched."""
+    length = settings.query_length
+    counts = F.lit(True) if length is None else is_keyword("query", length)
+    for name, length in (settings.query_length_by_weekday or {}).items():
+        on_that_day = F.weekday(utc_date("fetched_at")) == WEEKDAYS.index(name)
+        counts = F.when(on_that_day, is_keyword("query", length)).otherwise(counts)
+    return hits.where(counts)
+
+
+def hits_between(hits: DataFrame, first_day: dt.date | None, last_day: dt.date | None) -> DataFrame:
+    """Keep the hits fetched in a range of UTC days, both included; either end may be open."""
+    if first_day is not None:
+        hits = hits.where(F.col("fetched_at") >= dt.datetime.combine(first_day, dt.time.min, dt.UTC))
+    if last_day is not None:
+        hits = hits.where(F.col("fetched_at") <= dt.datetime.combine(last_day, dt.time.max, dt.UTC))
     return hits
 
 

@@ -22,7 +22,7 @@ _FINISHED = "bool_or(level = 'SUCCESS' AND batch IS NULL) AS finished"
 
 def records_by_run(run_log: DataFrame) -> DataFrame:
     """Return each record once, flat, with ``run_log_id``: the id of its run's opening record."""
-    records = run_log.select("log_id", "process_id", "logged_at", "level", "extra.*").distinct()
+    records = run_log.select("*", "extra.*").drop("extra", "message").distinct()
     opening_id = F.when(F.isnotnull("query_length"), F.col("log_id"))
     ordered = OrderedGroups.of(records, ["process_id"], ["log_id"])
     return ordered.running_max("run_log_id", opening_id).rows.where("run_log_id IS NOT NULL")
@@ -48,6 +48,26 @@ def summarize_runs(run_log: DataFrame) -> DataFrame:
     )
 
 
+def summarize_types(run_log: DataFrame) -> DataFrame:
+    """Return a row per run and asset type, from a log whose opening records have a ``run_day``."""
+    records = records_by_run(run_log)
+    runs = records.groupBy("run_log_id").agg(
+        F.max("run_day").alias("run_day"),
+        F.max("query_length").alias("query_length"),
+        F.max("types").alias("types"),
+        F.expr(_FINISHED),
+    )
+    done = records.groupBy("run_log_id", "type").agg(
+        F.count("new_data").alias("batches"), F.expr("sum(greatest(new_data, 0)) AS new_rows")
+    )
+    return (
+        runs.withColumn("type", F.explode("types"))
+        .join(done, ["run_log_id", "type"], "left")
+        .fillna(0, ["batches", "new_rows"])
+        .select("run_day", "type", "query_length", "batches", "new_rows", "finished")
+    )
+
+
 def _planned_batches(openings: DataFrame) -> DataFrame:
     """Every (run_log_id, type, batch) that the settings in the opening records call for."""
     sizes = F.lit([keyword_count(length) for length in range(1, MAX_PLANNED_LENGTH + 1)])

@@ -5,10 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.conversions import utc_date
+from tickerloom.jobs.deliveries import catch_up, ingest_deliveries
 from tickerloom.jobs.ingest import ingest, quarantine, read_quarantine
 from tickerloom.jobs.refresh import refresh
 from tickerloom.queries.common import RUN_DATE, working_dataset
 from tickerloom.queries.fragments import (
+    ALL_COLUMNS,
     MERGE_CTE,
     NEW_ROWS,
     candidates_cte,
@@ -53,7 +56,7 @@ def _typed_cte(source: str) -> str:
         if kind in _JSON_TYPES
     )
     return f"""landed_{source} AS (
-    SELECT source, doc, {columns}
+    SELECT source, doc, {utc_day("landed_at")} AS day, {columns}
     FROM judged WHERE source = '{source}' AND reason IS NULL)"""
 
 
@@ -63,11 +66,8 @@ _TYPED_CTES = ",\n".join([JUDGED_CTES, *map(_typed_cte, SOURCES)])
 def _ingest_through_files(spark: SparkSession, data_dir: str) -> Feeds:
     """Land the lines as raw files, one folder per source, and ingest those files."""
     raw = new_folder(spark, "raw")
-    landed.write_raw_files(
-        read_table(spark, data_dir, "landed_lines"), raw, landed.RECORD_SEPARATOR
-    )
-    lines = landed.read_raw_files(spark, raw, landed.RECORD_SEPARATOR)
-    return ingest(lines, new_folder(spark, "typed"))
+    landed.write_raw_files(read_table(spark, data_dir, "landed_lines"), raw)
+    return ingest(landed.read_raw_files(spark, raw), new_folder(spark, "typed"))
 
 
 def landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +155,40 @@ WITH {_TYPED_CTES},
 {candidates_cte("landed_search_hits", "landed_symbol_checks")}
 {dataset_after(NEW_ROWS)}
 """
+
+
+def daily_delivery_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the directory going from daily raw deliveries, dating each row by its day's run.
+
+    The job is started twice: to catch up on all days but the last, and for the last one.
+    """
+    lines = read_table(spark, data_dir, "landed_lines")
+    raw, inputs = new_folder(spark, "raw"), new_folder(spark, "typed")
+    landed.write_raw_files(lines, raw, by_day=True)
+    days = sorted(lines.agg(F.collect_set(utc_date("landed_at"))).first()[0])
+    store = working_dataset(spark, data_dir)
+    for due in filter(None, (days[:-1], days[-1:])):
+        catch_up(ingest_deliveries(spark, raw, due, inputs), store)
+    return store.read()
+
+
+def _seen_each_day(source: str) -> str:
+    """Every day's view of a source; the day is put before the symbol to keep the views apart."""
+    return f"""(SELECT seen.* REPLACE (days.day || symbol AS symbol)
+        FROM landed_{source} AS seen JOIN days ON seen.day <= days.day)"""
+
+
+DAILY_DELIVERY_RUNS_SQL = f"""
+WITH {_TYPED_CTES},
+days AS (SELECT DISTINCT {utc_day("landed_at")} AS day FROM landed_lines),
+{descriptions_cte(_seen_each_day("quote_types"))},
+{quotes_cte(_seen_each_day("market_quotes"))},
+{profiles_cte(_seen_each_day("company_profiles"))},
+{MERGE_CTE},
+{candidates_cte(_seen_each_day("search_hits"), _seen_each_day("symbol_checks"))},
+daily AS (SELECT * REPLACE (symbol[11:] AS symbol, symbol[:10]::DATE AS added) FROM {NEW_ROWS}),
+earliest AS (
+    SELECT {ALL_COLUMNS} FROM daily ANTI JOIN stored_instruments USING (type, symbol)
+    QUALIFY added = min(added) OVER (PARTITION BY type, symbol))
+{dataset_after("earliest")}
+"""

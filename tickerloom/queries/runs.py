@@ -1,12 +1,19 @@
 """Whole runs, from search hits to an updated directory."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom import files
+from tickerloom.functions.conversions import utc_date
 from tickerloom.jobs.metrics import MetricsLog
 from tickerloom.jobs.refresh import backfill, download, download_listed, open_store, run_refresh
 from tickerloom.jobs.resume import RunLedger, resumable_refresh, save_type_by_type
+from tickerloom.jobs.schedule import run_schedule
+from tickerloom.logs import read_run_log
 from tickerloom.plans.crawl import batch_metrics
+from tickerloom.plans.run_log import summarize_types
 from tickerloom.queries.common import RUN_DATE, read_stored, working_dataset, working_tables
 from tickerloom.queries.fragments import (
     MERGED_CTES,
@@ -118,6 +125,49 @@ dated AS (
 """
 
 
+_WEEKLY_SETTINGS = """
+[run]
+query_length = 2
+batch_size = 1000
+max_retries = 5
+
+[schedule]
+days = ["monday", "tuesday", "wednesday", "thursday", "friday", "sunday"]
+query_length = { sunday = 3 }
+"""
+
+
+def scheduled_runs_logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out a weekly schedule with deeper searches on Sundays, and report it from its log."""
+    folder = new_folder(spark, "schedule")
+    settings_file, log_path = files.join(folder, "settings.toml"), files.join(folder, "log")
+    log_section = f"[log]\npath = {json.dumps(log_path, ensure_ascii=False)}\n"
+    files.create_text(spark, settings_file, _WEEKLY_SETTINGS + log_section)
+    hits = read_table(spark, data_dir, "search_hits")
+    days = hits.agg(F.collect_set(utc_date("fetched_at"))).first()[0]
+    store = working_dataset(spark, data_dir)
+    run_schedule(spark, data_dir, days, settings_file, storage_path=store.root)
+    return summarize_types(read_run_log(spark, log_path))
+
+
+SCHEDULED_RUNS_LOGGED_SQL = f"""
+WITH {MERGED_CTES}, {candidates_cte()},
+scheduled AS (
+    SELECT *, {utc_day("fetched_at")} AS run_day, IF(isodow(run_day) = 7, 3, 2) AS query_length
+    FROM search_hits WHERE isodow(run_day) != 6),
+first_found AS (
+    SELECT search_type AS type, symbol, min(run_day) AS run_day
+    FROM scheduled WHERE length(query) <= query_length GROUP BY ALL),
+saved AS (
+    SELECT run_day, type, count(*) AS n FROM (SELECT DISTINCT {NULLED_VENUES} FROM {NEW_ROWS})
+    JOIN first_found USING (type, symbol) GROUP BY ALL)
+SELECT run_day, type, query_length, IF(query_length = 3, 57, 2)::BIGINT AS batches,
+       coalesce(n, 0) AS new_rows, true AS finished
+FROM (SELECT DISTINCT run_day, query_length, unnest({TYPE_LIST}) AS type FROM scheduled)
+LEFT JOIN saved USING (run_day, type)
+"""
+
+
 def download_one_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand back the new equities, enriched and sorted by symbol, without saving them."""
     stored = read_stored(spark, data_dir)

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.queries.common import RUN_DATE, working_dataset
-from tickerloom.queries.fragments import utc_day
+from tickerloom.queries.fragments import MERGED_CTES, NULLED_VENUES, TYPE_LIST, utc_day
 from tickerloom.queries.landing import JUDGED_CTES
 from tickerloom.queries.runs import DIRECTORY_REFRESH_SQL
+from tickerloom.schemas import SOURCES
 from tickerloom.session import one_task_per_core
 from tickerloom.sources.tables import Feeds, read_table
 from tickerloom.streaming.directory import refresh_from_inbox
@@ -16,6 +17,7 @@ from tickerloom.streaming.hits import DailyHits
 from tickerloom.streaming.ingest import LineRouter
 from tickerloom.streaming.monitors import RequestHealth, ValidityState
 from tickerloom.streaming.pairing import QuotePairing
+from tickerloom.streaming.pending import PendingCandidates
 from tickerloom.streaming.replay import replay
 from tickerloom.streaming.runner import Inbox
 from tickerloom.workspace import new_folder
@@ -43,6 +45,31 @@ def stream_directory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DIRECTORY_REFRESH_SQL = DIRECTORY_REFRESH_SQL
 
 
+def stream_pending_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh while hits, verdicts and answers land in any order, and show who is still waiting."""
+    pending = PendingCandidates(working_dataset(spark, data_dir), new_folder(spark, "pending"))
+    _replay(spark, data_dir, pending.catch_up, *SOURCES)
+    pending.settle(RUN_DATE)
+    return pending.read()
+
+
+STREAM_PENDING_CANDIDATES_SQL = f"""
+WITH {MERGED_CTES},
+valid AS (SELECT symbol FROM symbol_checks WHERE valid AND symbol IS NOT NULL),
+new AS (
+    SELECT search_type AS type, symbol FROM search_hits
+    WHERE search_type IN {TYPE_LIST} AND symbol IS NOT NULL
+    EXCEPT SELECT type, symbol FROM stored_instruments),
+saved AS (
+    SELECT DISTINCT {NULLED_VENUES}, 'saved' AS status
+    FROM merged SEMI JOIN new USING (type, symbol) SEMI JOIN valid USING (symbol))
+SELECT * FROM saved
+UNION ALL BY NAME
+SELECT *, IF(symbol IN (FROM valid), 'unanswered', 'unvalidated') AS status
+FROM new ANTI JOIN saved USING (type, symbol)
+"""
+
+
 def stream_lookup_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop repeated search hits from the stream, passing on each listing once a day."""
     daily = DailyHits(spark, new_folder(spark, "daily-hits"))

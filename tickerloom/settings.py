@@ -1,5 +1,6 @@
 """Settings of a run, from options or from a TOML file, checked before anything is written."""
 
+import datetime as dt
 import tomllib
 from collections.abc import Iterable, Mapping
 from dataclasses import MISSING, dataclass, fields
@@ -14,15 +15,20 @@ DEFAULT_BATCH_SIZE = 1_000
 DEFAULT_MAX_RETRIES = 5
 DEFAULT_DATABASE = "instruments"
 STORAGE_TYPES = ("dataset", "tables")
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 # Where each setting stands in a settings file, as (section, key).
 _FILE_KEYS = {
     ("run", "types"): "types",
     ("run", "query_length"): "query_length",
+    ("run", "batch_size"): "batch_size",
     ("run", "max_retries"): "max_retries",
     ("storage", "type"): "storage_type",
     ("storage", "path"): "storage_path",
     ("storage", "database"): "database",
+    ("schedule", "days"): "weekdays",
+    ("schedule", "query_length"): "query_length_by_weekday",
+    ("log", "path"): "log_path",
 }
 
 
@@ -62,7 +68,9 @@ class RunSettings:
 
     ``storage_type`` is ``dataset`` for partitioned Parquet or ``tables`` for one table per asset
     type in ``database``. With ``query_length``, only the hits of keywords up to that length count.
-    Answers count if their attempt is below ``max_retries``.
+    Answers count if their attempt is below ``max_retries``. A schedule runs on ``weekdays``, some of
+    which may have a query length of their own, and logs its keywords in batches of ``batch_size``.
+    ``log_path`` is a folder for the run log.
     """
 
     storage_path: files.Location
@@ -71,19 +79,42 @@ class RunSettings:
     max_retries: int = DEFAULT_MAX_RETRIES
     storage_type: str = "dataset"
     database: str = DEFAULT_DATABASE
+    batch_size: int = DEFAULT_BATCH_SIZE
+    weekdays: tuple[str, ...] = WEEKDAYS
+    query_length_by_weekday: Mapping[str, int] | None = None
+    log_path: files.Location | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "types", asset_types(self.types))
         if self.query_length is not None:
             require_at_least(1, query_length=self.query_length)
         require_at_least(2, max_retries=self.max_retries)
-        for name in ("storage_path", "database"):
+        require_at_least(1, batch_size=self.batch_size)
+        self._check_schedule()
+        for name in ("storage_path", "database", *["log_path"] * (self.log_path is not None)):
             value = getattr(self, name)
             if not isinstance(value, files.Location) or not value:
                 raise SettingsError(f"{name} must be text that is not empty, not {value!r}.")
         if self.storage_type not in STORAGE_TYPES:
             raise SettingsError(f"storage_type must be one of {list(STORAGE_TYPES)}.")
 
+    def _check_schedule(self) -> None:
+        days = self.weekdays
+        if not isinstance(days, list | tuple) or any(day not in WEEKDAYS for day in days):
+            raise SettingsError(f"weekdays must be a list out of {list(WEEKDAYS)}, not {days!r}.")
+        if (lengths := self.query_length_by_weekday) is not None:
+            if not isinstance(lengths, Mapping) or any(day not in days for day in lengths):
+                raise SettingsError(f"Query lengths must go by scheduled weekdays, not {lengths!r}.")
+            require_at_least(1, **lengths)
+
+    def is_scheduled(self, day: dt.date) -> bool:
+        """Whether the schedule has a run on a day."""
+        return WEEKDAYS[day.weekday()] in self.weekdays
+
+    def query_length_on(self, day: dt.date) -> int | None:
+        """The query length of a day's run."""
+        return (self.query_length_by_weekday or {}).get(WEEKDAYS[day.weekday()], self.query_length)
+
 
 def parse_settings(text: str) -> dict[str, Any]:
     """Return the settings that a TOML document states, under their option names."""
@@ -94,7 +125,7 @@ def parse_settings(text: str) -> dict[str, Any]:
     values = {}
     for section, entries in document.items():
         if not isinstance(entries, Mapping):
-            raise SettingsError(f"{section} must stand in a [run] or [storage] section.")
+            raise SettingsError(f"{section} must stand in a section, such as [run].")
         for key, value in entries.items():
             if (section, key) not in _FILE_KEYS:
                 raise SettingsError(f"Unknown setting {section}.{key}.")

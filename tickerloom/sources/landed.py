@@ -12,14 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerloom import files
-from tickerloom.functions.conversions import utc_date
+from tickerloom.functions.conversions import SECONDS_PER_DAY, utc_date
+from tickerloom.operators.joins import splittable_join
+from tickerloom.operators.running import OrderedGroups
 from tickerloom.schemas import LANDED_LINES, SOURCES, schema_of
-from tickerloom.sources.tables import empty_table
+from tickerloom.workspace import materialize
 
-# Ends a record in files whose records may themselves hold line breaks.
-RECORD_SEPARATOR = "\x1e\n"
+# What a text file cannot hold inside a line, and the escape sign itself, with their escapes.
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\ufeff": "%EF%BB%BF"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 # For each declared type, the condition on a variant's type name under which it fits.
 _FITTING = {
@@ -32,36 +39,73 @@ _FITTING = {
 }
 
 
-def write_raw_files(lines: DataFrame, folder: files.Location, separator: str = "\n") -> None:
-    """Land the ``line`` column as text files, in one folder ``source=<name>`` per source."""
-    writer = lines.select("source", "line").write.mode("append").partitionBy("source")
-    writer.text(files.join(folder), lineSep=separator)
+def write_raw_files(lines: DataFrame, folder: files.Location, by_day: bool = False) -> None:
+    """Land the ``line`` column as text files, in one folder ``source=<name>`` per source.
+
+    All unknown sources share ``source=unknown``. The few lines that a text file would alter are
+    escaped, in a subfolder that says so. ``by_day`` puts a folder ``day=<UTC date>`` on top.
+    """
+    escaped = F.col("line")
+    for character, escape in _ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    needs_escape = F.col("line").rlike("[\n\r\ufeff]")
+    folders = {"day": utc_date("landed_at")} if by_day else {}
+    folders["source"] = F.when(F.col("source").isin(*SOURCES), F.col("source")).otherwise("unknown")
+    folders["escaped"] = needs_escape
+    text = F.when(needs_escape, escaped).otherwise(F.col("line"))
+    landing = lines.select(text, *(value.alias(name) for name, value in folders.items()))
+    landing.write.mode("append").partitionBy(*folders).text(files.join(folder))
 
 
-def read_raw_files(
-    spark: SparkSession, folder: files.Location, separator: str | None = None
-) -> DataFrame:
-    """Read the text files in ``<folder>/source=<name>/`` as (source, file_name, line)."""
-    delivered = [name for name in files.list_names(spark, folder) if not name.startswith("_")]
-    if not delivered and files.exists(spark, folder):
-        return empty_table(spark, LANDED_LINES).select("source", "file_name", "line")
-    return (
-        spark.read.schema("value string, source string")
-        .text(files.join(folder), lineSep=separator)
-        .selectExpr("source", "_metadata.file_path AS file_name", "value AS line")
+def _folder_value(name: str) -> Column:
+    return F.regexp_extract("file_name", rf"\A.*/{name}=([^/]*)/", 1)
+
+
+def read_raw_files(spark: SparkSession, *folders: files.Location) -> DataFrame:
+    """Read the text files in the ``source=<name>`` folders below ``folders`` as landed lines.
+
+    ``landed_at`` is the time of the file, or the start of the day that a folder ``day=<date>`` above
+    it names, if that is another day. ``line_id`` counts the lines by that time, file and place.
+    """
+    unescaped = F.col("value")
+    for character, escape in reversed(_ESCAPES.items()):
+        unescaped = F.replace(unescaped, F.lit(escape), F.lit(character))
+    day = F.unix_date(_folder_value("day").try_cast("date"))
+    day_start = F.timestamp_seconds(day.cast("long") * SECONDS_PER_DAY)
+    block = ["landed_at", "file_name", "file_block_start"]
+    lines = materialize(
+        spark.read.text([files.join(folder) for folder in folders], recursiveFileLookup=True)
+        .selectExpr(
+            *("value", "_metadata.file_block_start", "_metadata.file_path AS file_name"),
+            "_metadata.file_modification_time AS written_at",
+        )
+        .withColumns(
+            {
+                "source": _folder_value("source"),
+                "landed_at": F.when(utc_date(day_start) != utc_date("written_at"), day_start)
+                .otherwise(F.col("written_at")),
+                "line": F.when(_folder_value("escaped") == "true", unescaped)
+                .otherwise(F.col("value")),
+                "row": F.monotonically_increasing_id(),
+            }
+        )
+        .drop("value", "written_at"),
+        "raw-lines",
     )
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("n"), F.max("row").alias("last_row"))
+    ends = OrderedGroups.of(blocks, [], block).running_sum("end", F.col("n")).rows
+    shifts = materialize(ends.selectExpr(*block, "end - 1 - last_row AS shift"), "raw-blocks")
+    numbered = splittable_join(lines, shifts, block).withColumn("line_id", F.expr("row + shift"))
+    return numbered.select(*LANDED_LINES.names)
 
 
-def _with_fields(lines: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Add ``fields``, the named or all top-level fields; null unless the line is one JSON object.
+def _with_fields(lines: DataFrame, names: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add ``fields``, the named top-level fields; null unless the line is one JSON object.
 
     The line is parsed as the first element of an array that ends in a seal made from the line's
     own hash. A cut line or trailing text keeps the seal from being the second element.
     """
-    if names is None:
-        fields = T.MapType(T.StringType(), T.VariantType())
-    else:
-        fields = schema_of(**dict.fromkeys(names, T.VariantType()))
+    fields = schema_of(**dict.fromkeys(names, T.VariantType()))
     seal = F.xxhash64("line").cast("string")
     sealed = F.concat(F.lit("["), "line", F.lit(',{"symbol":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, T.ArrayType(fields), _STRICT_JSON)
@@ -88,7 +132,10 @@ def _typed(variant: str, data_type: T.DataType) -> str:
         return f"IF(schema_of_variant({variant}) LIKE 'OBJECT%', struct({members}), NULL)"
     name = data_type.simpleString()
     fits = f"schema_of_variant({variant}) {_FITTING[name]}"
-    return f"IF({fits}, try_variant_get({variant}, '$', '{name}'), NULL)"
+    value = f"try_variant_get({variant}, '$', '{name}')"
+    if name == "double":
+        fits += f" AND abs({value}) < double('inf')"
+    return f"IF({fits}, {value}, NULL)"
 
 
 def _named(variant: str, field: T.StructField) -> str:
@@ -111,18 +158,24 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     The reasons are ``unknown_source``, ``blank``, ``malformed`` (not one complete JSON object) and
     ``no_symbol`` (the symbol is absent, empty or not a string).
     """
-    judged = _with_fields(lines, ["symbol"]).withColumn("reason", _rejection_reason())
+    judged = _with_fields(lines).withColumn("reason", _rejection_reason())
     return judged.where("reason IS NOT NULL").drop("fields")
 
 
 def accepted_lines(lines: DataFrame, source: str) -> DataFrame:
     """Return one source's usable lines in its declared columns, followed by ``file_name``.
 
-    Absent and mistyped fields are null; undeclared fields are ignored.
+    Absent and mistyped fields are null; undeclared fields are ignored. ``pos`` is the line's id,
+    and ``fetched_at`` its landing time unless the line states one.
     """
     parsed = _with_fields(lines.where(F.col("source") == source), SOURCES[source].names)
     columns = [_named(f"fields['{field.name}']", field) for field in SOURCES[source]]
-    return parsed.where(_rejection_reason().isNull()).selectExpr(*columns, "file_name")
+    return (
+        parsed.where(_rejection_reason().isNull())
+        .selectExpr(*columns, "file_name", "line_id", "landed_at")
+        .withColumns({"pos": F.col("line_id"), "fetched_at": F.coalesce("fetched_at", "landed_at")})
+        .drop("line_id", "landed_at")
+    )
 
 
 def accepted_schema(source: str) -> T.StructType:
@@ -130,16 +183,10 @@ def accepted_schema(source: str) -> T.StructType:
     return T.StructType([*SOURCES[source], T.StructField("file_name", T.StringType())])
 
 
-def _json_kind(variant: str) -> Column:
-    return F.expr(
-        f"""CASE substring_index(schema_of_variant({variant}), '<', 1)
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'VOID' THEN 'null'
-            WHEN 'OBJECT' THEN 'object'
-            WHEN 'STRING' THEN 'string'
-            ELSE 'number' END"""
-    )
+# A JSON value's kind by its first character, once every string has been made to begin with "s".
+_KIND = """CASE left(coalesce(value, 'null'), 1)
+    WHEN '[' THEN 'array' WHEN '{' THEN 'object' WHEN 's' THEN 'string' WHEN 'n' THEN 'null'
+    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
 def field_inventory(lines: DataFrame) -> DataFrame:
@@ -148,14 +195,21 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     Gives the number of lines that hold the field, the JSON kinds of its values, the first and last
     day it landed, and whether the source's schema declares it.
     """
-    entries = _with_fields(lines).select(
-        "source",
-        utc_date("landed_at").alias("day"),
-        F.map_keys("fields").alias("names"),
-        F.posexplode("fields").alias("place", "field", "value"),
+    marked = F.regexp_replace("line", r'"((?:[^"\\]++|\\.)*+")', '"s$1')
+    entries = (
+        _with_fields(lines)
+        .where("fields IS NOT NULL")
+        .withColumn("texts", F.from_json(marked, "map<string, string>", _STRICT_JSON))
+        .select(
+            "source",
+            utc_date("landed_at").alias("day"),
+            F.map_keys("texts").alias("names"),
+            F.posexplode("texts").alias("place", "name", "value"),
+        )
+        .withColumns({"field": F.expr("substr(name, 2)"), "kind": F.expr(_KIND)})
     )
-    first_in_line = F.expr("array_position(names, field) = place + 1")
-    per_kind = entries.groupBy("source", "field", _json_kind("value").alias("kind")).agg(
+    first_in_line = F.expr("array_position(names, name) = place + 1")
+    per_kind = entries.groupBy("source", "field", "kind").agg(
         F.count_if(first_in_line).alias("lines"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),

@@ -5,32 +5,38 @@ drop a late row, and a repeated batch or a file landed twice adds nothing.
 """
 
 import datetime as dt
-import logging
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame
 
 from tickerloom import files
-from tickerloom.jobs.refresh import refresh
-from tickerloom.operators.joins import splittable_join
+from tickerloom.jobs.refresh import report_new_rows
+from tickerloom.operators.joins import drop_matching, keep_matching, splittable_join
+from tickerloom.plans import discovery
 from tickerloom.plans.answers import as_descriptions, as_quotes, timely
 from tickerloom.plans.directory import of_types
-from tickerloom.plans.enrichment import added_on
-from tickerloom.schemas import ASSET_TYPES, IDENTITY_COLUMNS, LISTING_KEY
+from tickerloom.plans.enrichment import added_on, merge_answers, stack_answers, stamp_added
+from tickerloom.schemas import ASSET_TYPES, IDENTITY_COLUMNS, INSTRUMENT_KEY, LISTING_KEY
 from tickerloom.settings import DEFAULT_MAX_RETRIES, asset_types
 from tickerloom.sources.tables import Feeds
 from tickerloom.storage.base import DirectoryStore
 from tickerloom.storage.dataset import ParquetStore
+from tickerloom.streaming.outbox import Outbox
 from tickerloom.streaming.runner import Inbox, work_off
+from tickerloom.workspace import temporary_tables
 
-log = logging.getLogger(__name__)
 
-
-def _log_batch(batch_id: int, counts: dict[str, int]) -> None:
-    log.info("Batch %d added %s", batch_id, counts, extra={"batch": batch_id, "new_rows": counts})
+def _awaiting_a_hit(
+    feeds: Feeds, store: DirectoryStore, types: Sequence[str], max_retries: int
+) -> DataFrame:
+    """The rows of all instruments that are valid, answered and not stored yet."""
+    answered = of_types(stack_answers(feeds, max_retries), types).select(*INSTRUMENT_KEY).distinct()
+    wanted = discovery.candidates_among(answered, store.read(types), feeds.symbol_checks)
+    return store.stage(merge_answers(feeds, wanted, max_retries))
 
 
+@temporary_tables()
 def refresh_from_inbox(
     inbox: Inbox,
     feeds: Feeds,
@@ -39,18 +45,32 @@ def refresh_from_inbox(
     types: str | Iterable[str] | None = None,
     run_date: dt.date | None = None,
     max_retries: int = DEFAULT_MAX_RETRIES,
+    choose_hits: Callable[[DataFrame], DataFrame] = lambda hits: hits,
 ) -> None:
     """Refresh the directory from the search hits landed since the checkpoint, then end.
 
     This is what a scheduler starts. Verdicts and answers are taken from ``feeds`` as they stand.
+    They and the store are read once per start, and only if hits have landed; a micro-batch then
+    picks its rows from the few instruments that lack nothing but a hit.
     """
     types = asset_types(types)
+    outbox = Outbox(store, files.join(checkpoint, "outbox"))
+    # Batches are handled on another thread; the context lets this call remove what they prepare.
+    context, awaiting, prepared_in = copy_context(), None, 0
 
     def handle(hits: DataFrame, batch_id: int) -> None:
-        counts = refresh(replace(feeds, search_hits=hits), store, types, run_date, max_retries)
-        _log_batch(batch_id, counts)
+        nonlocal awaiting, prepared_in
+        if batch_id == outbox.last_batch():
+            report_new_rows(outbox.complete_last(), types, batch=batch_id)
+            return
+        if awaiting is None:
+            awaiting = context.run(_awaiting_a_hit, feeds, store, types, max_retries)
+            prepared_in = batch_id
+        hit = keep_matching(awaiting, discovery.symbol_hits(hits), INSTRUMENT_KEY)
+        new = drop_matching(hit, outbox.sent(prepared_in), INSTRUMENT_KEY)
+        report_new_rows(outbox.send(stamp_added(new, run_date), batch_id), types, batch=batch_id)
 
-    work_off(inbox.stream("search_hits"), checkpoint, handle)
+    work_off(choose_hits(inbox.stream("search_hits")), checkpoint, handle)
 
 
 def append_identities(
@@ -75,6 +95,7 @@ def append_identities(
 
     def handle(described: DataFrame, batch_id: int) -> None:
         listings = splittable_join(described.distinct(), markets, LISTING_KEY, "left")
-        _log_batch(batch_id, store.save(listings.select(*IDENTITY_COLUMNS, added_on(run_date))))
+        counts = store.save(listings.select(*IDENTITY_COLUMNS, added_on(run_date)))
+        report_new_rows(counts, ASSET_TYPES, batch=batch_id)
 
     work_off(descriptions, checkpoint, handle)

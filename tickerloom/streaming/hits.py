@@ -27,7 +27,7 @@ class DailyHits:
     """
 
     def __init__(self, spark: SparkSession, root: files.Location):
-        self._output = BatchTable(spark, files.join(root, "output"), DAILY_HITS)
+        self._output = BatchTable(spark, files.join(root, "output"), DAILY_HITS, "day")
         self._checkpoint = files.join(root, "checkpoint")
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -42,7 +42,7 @@ class DailyHits:
 
     def _pass_on(self, hits: DataFrame, batch_id: int) -> None:
         days = hits.agg(F.collect_set("day")).first()[0]
-        passed = self.read().where(F.col("day").isin(days)).select(*DAILY_KEY)
+        passed = self._output.read(parts=days).select(*DAILY_KEY)
         fresh = first_hits(hits, ["day"])
         new = splittable_join(fresh, passed, DAILY_KEY, "left_anti", match_nulls=True)
         self._output.append(new, batch_id)

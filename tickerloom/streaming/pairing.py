@@ -2,13 +2,14 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom import files
+from tickerloom.functions.conversions import utc_date
 from tickerloom.operators.joins import drop_matching, splittable_join
-from tickerloom.schemas import LISTING_KEY, LONG, STRING, schema_of
-from tickerloom.storage.versions import BATCH_ID, BatchTable, SnapshotTable
+from tickerloom.schemas import DATE, LISTING_KEY, LONG, STRING, schema_of
+from tickerloom.storage.versions import BATCH_ID, BatchTable
 from tickerloom.streaming.runner import Inbox, work_off
 
 _PAIR_FIELDS = {
@@ -23,8 +24,12 @@ _PAIR_FIELDS = {
 }
 PAIRS = schema_of(**_PAIR_FIELDS)
 
-# An answer is a pair with one side missing, and the microsecond in which it was fetched.
-_ANSWERS = schema_of(**_PAIR_FIELDS, micros=LONG)
+# An answer is a pair with one side missing, and the microsecond and day in which it was fetched.
+_ANSWERS = schema_of(**_PAIR_FIELDS, micros=LONG, day=DATE)
+
+
+def _day(shift: int = 0) -> Column:
+    return utc_date(F.timestamp_micros(F.col("micros") + shift))
 
 
 def _answer_stream(inbox: Inbox) -> DataFrame:
@@ -68,7 +73,7 @@ class QuotePairing:
 
     Spark's stream-to-stream outer join needs a watermark, which drops late rows and holds back the
     last ones. Here answers wait in a table instead, so a partner is found however late it lands,
-    and a batch reads only the stretch of time that it can pair with.
+    and a batch reads only the files of the days that it can pair with.
     """
 
     def __init__(
@@ -78,9 +83,9 @@ class QuotePairing:
         tolerance: dt.timedelta = dt.timedelta(minutes=30),
     ):
         self._tolerance = tolerance // dt.timedelta(microseconds=1)
-        self._answers = BatchTable(spark, files.join(root, "answers"), _ANSWERS)
+        self._answers = BatchTable(spark, files.join(root, "answers"), _ANSWERS, "day")
         self._pairs = BatchTable(spark, files.join(root, "pairs"), PAIRS)
-        self._unpaired = SnapshotTable(spark, files.join(root, "unpaired"), PAIRS)
+        self._unpaired = BatchTable(spark, files.join(root, "unpaired"), PAIRS)
         self._checkpoint = files.join(root, "checkpoint")
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -88,26 +93,31 @@ class QuotePairing:
         work_off(_answer_stream(inbox), self._checkpoint, self._pair)
 
     def report_unpaired(self) -> None:
-        """Publish the answers that are alone as of now, in place of the previous report."""
-        sides = ["type_pos", "quote_pos"]
-        pairs = self._pairs.read()
-        paired = pairs.select("type_pos").unionByName(
-            pairs.select("quote_pos"), allowMissingColumns=True
-        )
-        self._unpaired.replace(drop_matching(self._answers.read(), paired, sides, match_nulls=True))
+        """Publish the answers that are alone as of now, from the last report and what came since."""
+        if batches := self._pairs.batch_ids():
+            reported, first_new = self._last_report()
+            answers = reported.union(self._answers.read(first_new).select(*PAIRS.names))
+            self._unpaired.append(self._still_alone(answers, first_new).distinct(), max(batches))
 
     def read(self) -> DataFrame:
-        """Return all pairs, and the lone answers of the last report with their other side null."""
-        return self._pairs.read().select(*PAIRS.names).union(self._unpaired.read())
+        """Return all pairs, and the reported answers that are still alone, their other side null."""
+        return self._pairs.read().select(*PAIRS.names).union(self._still_alone(*self._last_report()))
+
+    def _last_report(self) -> tuple[DataFrame, int]:
+        """The answers of the last report, and the first batch that it does not cover."""
+        last = max(self._unpaired.batch_ids(), default=-1)
+        return self._unpaired.read(last).select(*PAIRS.names), last + 1
+
+    def _still_alone(self, answers: DataFrame, first_batch: int) -> DataFrame:
+        pairs = self._pairs.read(first_batch)
+        paired = pairs.selectExpr("stack(2, type_pos, NULL, NULL, quote_pos) AS (type_pos, quote_pos)")
+        return drop_matching(answers, paired, paired.columns, match_nulls=True)
 
     def _pair(self, batch: DataFrame, batch_id: int) -> None:
-        self._answers.append(batch, batch_id)
-        answers = self._answers.read()
-        new = answers.where(F.col(BATCH_ID) == batch_id)
-        earliest, latest = new.agg(
-            F.min("micros") - self._tolerance, F.max("micros") + self._tolerance
-        ).first()
-        in_reach = answers.where(F.col("micros").between(earliest, latest))
+        self._answers.append(batch.withColumn("day", _day()), batch_id)
+        new = self._answers.read(batch_id)
+        reached = new.select(F.explode(F.sequence(_day(-self._tolerance), _day(self._tolerance))))
+        in_reach = self._answers.read(parts=[day for day, in reached.distinct().collect()])
         waiting = in_reach.where(F.col(BATCH_ID) < batch_id)
         pairs = _close_pairs(new, in_reach, self._tolerance).union(
             _close_pairs(waiting, new, self._tolerance)

@@ -37,6 +37,7 @@ class Inbox:
         reader = spark.readStream.schema(TABLES[table])
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        files.create_folder(spark, self._folder(table))
         return reader.parquet(self._folder(table))
 
     def _folder(self, table: str) -> str:
