@@ -89,8 +89,8 @@ def weekend(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("weekend")
     deliver(folder / "raw", "2025-03-01", search_hits=[{"symbol": "SAT", "search_type": "etf"}])
     deliver(folder / "raw", "2025-03-02", **answered({"symbol": "DEEP", "query": "de"}))
-    monday = [{"symbol": "MON"}, {"symbol": "LONG", "query": "lo"}, {"symbol": "LATE", "attempt": 2}]
-    deliver(folder / "raw", "2025-03-03", **answered(*monday))
+    left_out = [{"symbol": "LONG", "query": "lo"}, {"symbol": "LATE", "attempt": 2}]
+    deliver(folder / "raw", "2025-03-03", **answered({"symbol": "MON"}, *left_out))
     main(["ingest", str(folder / "raw"), str(folder / "inputs")], spark)
     return folder / "inputs"
 

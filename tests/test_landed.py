@@ -99,7 +99,7 @@ def test_landing_keeps_every_line_and_ingest_loses_none(spark, odd_dir, tmp_path
     assert len(list((tmp_path / "typed" / "quarantine").glob("reason=*"))) == 4
 
 
-def test_lines_are_numbered_by_arrival_and_ingested_once_despite_a_stop(spark, tmp_path, monkeypatch):
+def test_lines_keep_their_order_and_arrive_once_despite_a_stop(spark, tmp_path, monkeypatch):
     def deliver(name, numbers, second):
         path = tmp_path / "raw" / "source=symbol_checks" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -111,7 +111,8 @@ def test_lines_are_numbered_by_arrival_and_ingested_once_despite_a_stop(spark, t
 
     deliver("b", range(300), second=1)
     deliver("a", range(300, 400), second=2)
-    with monkeypatch.context() as patch, session_conf(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": "999"}
+    with monkeypatch.context() as patch, session_conf(spark, small_splits):
         patch.setattr("tickerloom.jobs.ingest.run_together", lambda _, writes: writes[1]())
         patch.setattr(Feeds, "read", lambda *_: None)
         ingest_all()

@@ -154,7 +154,8 @@ def test_catching_up_equals_a_refresh_at_the_end_of_each_day(spark, tmp_path):
         seen = {name: rows.where(rows.fetched_at <= moment) for name, rows in vars(feeds).items()}
         refresh(Feeds(**seen), daily, run_date=moment.date())
     assert_same_rows(at_once.read(), daily.read())
-    assert values(at_once.read().selectExpr("*", "day(added) AS day"), "day", "long_name", "city") == [
+    dated = at_once.read().selectExpr("*", "day(added) AS day")
+    assert values(dated, "day", "long_name", "city") == [
         (3, "Second", None),
         (4, None, "In time"),
         (5, "First", None),

@@ -106,11 +106,8 @@ def test_stored_values_are_held_against_the_latest_answer_alone(spark):
         {"symbol": "NAMELESS", "long_name": ""},
         {"symbol": "STORED_SINCE", "long_name": "Newest", "added": at(days=2).date()},
     )
-    answers = [
-        {"symbol": symbol, **answer}
-        for symbol in values(directory, "symbol")
-        for answer in ({"long_name": "New", "attempt": 2, "fetched_at": at(1)}, {"long_name": "Old"})
-    ]
+    sent = [{"long_name": "New", "attempt": 2, "fetched_at": at(1)}, {"long_name": "Old"}]
+    answers = [{"symbol": symbol, **row} for symbol in values(directory, "symbol") for row in sent]
     found = previews.outdated_values(feeds_about(spark, *answers), directory)
     assert values(found, "symbol", "column_name", "stored_value", "answered_value", "kind") == [
         ("NAMELESS", "long_name", None, "New", "gap"),
@@ -190,7 +187,8 @@ def test_hidden_exchanges_are_proposed_rightly(spark, medium_dir):
 def test_a_version_lasts_until_a_tracked_value_changes(spark):
     names = {1: "Old", 2: "Old", 3: "New"}
     rows = [{"symbol": "A", "long_name": n, "added": dt.date(2024, 1, d)} for d, n in names.items()]
-    assert values(history.version_periods(stored(spark, *rows)), "version", "valid_to", "changed") == [
+    periods = history.version_periods(stored(spark, *rows))
+    assert values(periods, "version", "valid_to", "changed") == [
         (1, dt.date(2024, 1, 3), None),
         (2, None, "long_name"),
     ]
@@ -200,13 +198,15 @@ def test_a_missing_verdict_does_not_end_a_period(spark):
     said = [True, None, True, False, True]
     checks = [{"symbol": "A", "valid": valid, "fetched_at": at(n)} for n, valid in enumerate(said)]
     periods = verdict_periods(table(spark, "symbol_checks", *reversed(checks)))
-    assert values(periods, "period", "valid", "checks") == [(1, True, 2), (2, False, 1), (3, True, 1)]
+    expected = [(1, True, 2), (2, False, 1), (3, True, 1)]
+    assert values(periods, "period", "valid", "checks") == expected
 
 
 def test_a_successor_is_the_same_listing_that_began_soonest_afterwards(spark):
     valid_on = {"OLD": 0, "TWIN": 0, "OTHER_VENUE": 1, "MID": 2, "TIED": 2, "NEW": 4, "GONE": 0}
     checks = [{"symbol": symbol, "fetched_at": at(days=day)} for symbol, day in valid_on.items()]
-    checks += [{"symbol": s, "valid": False, "fetched_at": at(days=9)} for s in ("OLD", "MID", "GONE")]
+    refusal = {"valid": False, "fetched_at": at(days=9)}
+    checks += [{"symbol": symbol, **refusal} for symbol in ("OLD", "MID", "GONE")]
     described = [
         *({"symbol": symbol, "message_board_id": "b"} for symbol in ("OLD", "TWIN", "TIED")),
         {"symbol": "OTHER_VENUE", "message_board_id": "b", "exchange": "KRR"},

@@ -181,7 +181,8 @@ def test_an_answer_is_no_longer_alone_once_its_partner_lands(spark, tmp_path, in
     inbox.land("quote_types", table(spark, "quote_types", *described))
     pairing.catch_up(inbox)
     pairing.report_unpaired()
-    inbox.land("market_quotes", table(spark, "market_quotes", {"symbol": "A", "fetched_at": midnight}))
+    quoted = {"symbol": "A", "fetched_at": midnight}
+    inbox.land("market_quotes", table(spark, "market_quotes", quoted))
     pairing.catch_up(inbox)
     for _ in range(2):
         assert values(pairing.read(), "symbol", "quote_pos") == [("A", 0), ("B", None)]

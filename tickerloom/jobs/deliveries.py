@@ -1,7 +1,7 @@
 """Keeping the directory going day after day from raw deliveries.
 
 A day's run sees everything that has landed through that day, so a hit may wait days for its verdict
-or its answers. Rather than one pass over the tables for each missed day, every fact gets the span of
+or its answers. Rather than one pass over the tables per missed day, every fact gets the span of
 days in which it counts, and each instrument is saved as of the first day on which it has rows.
 """
 
@@ -45,7 +45,8 @@ def _candidates(feeds: Feeds, stored: DataFrame, types: Sequence[str]) -> DataFr
 
 def _answer_spans(feeds: Feeds, candidates: DataFrame, max_retries: int) -> DataFrame:
     """Each candidate's answers, which count from ``since`` and ``until`` a lower attempt lands."""
-    stacked = keep_matching(stack_answers(feeds, max_retries, ["fetched_at"]), candidates, ["symbol"])
+    stacked = stack_answers(feeds, max_retries, carried=["fetched_at"])
+    stacked = keep_matching(stacked, candidates, ["symbol"])
     answers = stacked.groupBy(*stacked.drop("fetched_at").columns)
     answers = materialize(answers.agg(utc_date(F.min("fetched_at")).alias("since")), "answers")
     attempt = ["source", "symbol", "attempt"]

@@ -1,7 +1,7 @@
 """Turning deliveries of raw answer lines into five growing typed tables and a quarantine.
 
 Before anything else is written, a ledger gives every new file its range of positions. A line thus
-has the same ``pos`` in every attempt, and a repeated or broken-off ingest adds only what is missing.
+keeps its ``pos`` in every attempt, and a repeated or broken-off ingest adds only what is missing.
 """
 
 from functools import partial

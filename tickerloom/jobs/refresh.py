@@ -100,8 +100,8 @@ def configured_run(
 ) -> Iterator[Run]:
     """Open a run of any kind, and log its opening and how it ends.
 
-    ``options`` are the fields of :class:`tickerloom.settings.RunSettings`. A settings file wins over
-    all of them, and nothing is written unless every setting is usable.
+    ``options`` are the fields of :class:`tickerloom.settings.RunSettings`. A settings file wins
+    over all of them, and nothing is written unless every setting is usable.
     """
     settings = resolve_settings(spark, settings_file, **options)
     store = open_store(spark, settings.storage_path, settings.storage_type, settings.database)

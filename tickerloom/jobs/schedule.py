@@ -68,7 +68,8 @@ def _batched_hits(hits: DataFrame, planned: list[dict], settings: RunSettings) -
         .withColumn("query_length", F.try_element_at(length_on, "run_day"))
         .where("length(query) <= query_length")
     )
-    batched = splittable_join(asked, reduce(DataFrame.union, plans), ["query_length", "query"], "left")
+    keywords = reduce(DataFrame.union, plans)
+    batched = splittable_join(asked, keywords, ["query_length", "query"], "left")
     return batched.selectExpr("run_day", "coalesce(batch, 1) AS batch", *INSTRUMENT_KEY).distinct()
 
 

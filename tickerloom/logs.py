@@ -28,12 +28,12 @@ SUCCESS = logging.INFO + 5
 # Operating systems reuse their process ids, and several machines may write to one log.
 PROCESS_ID = secrets.randbits(53)
 
-_STANDARD_FIELDS = {*vars(logging.makeLogRecord({})), "message", "asctime"}
 _TOP_FIELDS = ("log_id", "run_day")
+_NOT_EXTRA = {*vars(logging.makeLogRecord({})), "message", "asctime", *_TOP_FIELDS}
 
 
 class _LogIds:
-    """Ids that rise in the order of writing and follow the clock, so processes do not share them."""
+    """Ids that rise in the order of writing and follow the clock, so processes share none."""
 
     def __init__(self):
         self._lock = threading.Lock()
@@ -62,7 +62,7 @@ class JsonFormatter(logging.Formatter):
             "logged_at": dt.datetime.fromtimestamp(record.created, dt.UTC).isoformat(),
             "level": "SUCCESS" if record.levelno == SUCCESS else record.levelname,
             "message": record.getMessage(),
-            "extra": {k: v for k, v in fields.items() if k not in {*_STANDARD_FIELDS, *_TOP_FIELDS}},
+            "extra": {name: value for name, value in fields.items() if name not in _NOT_EXTRA},
         }
         return json.dumps(entry, default=str)
 

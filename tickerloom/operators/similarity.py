@@ -110,10 +110,11 @@ def _candidate_pairs(numbered: DataFrame, threshold: float) -> DataFrame:
     copies, which meet everywhere, are not shuffled over and over.
     """
     overlap = f"(a.size + b.size) * {threshold / (1 + threshold) - _SLACK}D"
+    met_before = "a.earlier_bucket = b.earlier_bucket OR a.earlier_gram = b.earlier_gram"
     pairs = (
         meetings(numbered, threshold)
         .where(f"a < b AND least(a.remaining, b.remaining) >= {overlap}")
-        .where("(a.earlier_bucket = b.earlier_bucket OR a.earlier_gram = b.earlier_gram) IS NOT true")
+        .where(f"({met_before}) IS NOT true")
         .selectExpr("a.id AS id_a", "b.id AS id_b")
         .distinct()
     )

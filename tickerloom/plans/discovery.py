@@ -20,7 +20,7 @@ QUOTE_CHUNK_SIZE = 500
 
 
 def configured_hits(hits: DataFrame, settings: RunSettings) -> DataFrame:
-    """Keep the hits, of a table or a stream, within the query length of the day they were fetched."""
+    """Keep the hits, of a table or a stream, within the query length of their own weekday."""
     length = settings.query_length
     counts = F.lit(True) if length is None else is_keyword("query", length)
     for name, length in (settings.query_length_by_weekday or {}).items():
@@ -31,10 +31,11 @@ def configured_hits(hits: DataFrame, settings: RunSettings) -> DataFrame:
 
 def hits_between(hits: DataFrame, first_day: dt.date | None, last_day: dt.date | None) -> DataFrame:
     """Keep the hits fetched in a range of UTC days, both included; either end may be open."""
+    fetched_at = F.col("fetched_at")
     if first_day is not None:
-        hits = hits.where(F.col("fetched_at") >= dt.datetime.combine(first_day, dt.time.min, dt.UTC))
+        hits = hits.where(fetched_at >= dt.datetime.combine(first_day, dt.time.min, dt.UTC))
     if last_day is not None:
-        hits = hits.where(F.col("fetched_at") <= dt.datetime.combine(last_day, dt.time.max, dt.UTC))
+        hits = hits.where(fetched_at <= dt.datetime.combine(last_day, dt.time.max, dt.UTC))
     return hits
 
 

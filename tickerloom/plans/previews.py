@@ -124,7 +124,7 @@ def outdated_values(answers: Answers, stored: DataFrame) -> DataFrame:
     """
     texts = [field.name for field in DIRECTORY if field.dataType == STRING]
     values = F.map_from_arrays(F.lit(texts), F.array(*texts)).alias("stored")
-    listings = materialize(latest_versions(stored).select(*LISTING_KEY, "added", values), "listings")
+    listings = materialize(latest_versions(stored).select(*LISTING_KEY, "added", values), "latest")
     venue = {"exchange": empty_to_null("exchange")}
     sources = [
         (as_descriptions(answers.quote_types).withColumns(venue), LISTING_KEY, DESCRIPTION_COLUMNS),

@@ -49,8 +49,9 @@ def _next_beginnings(keyed: DataFrame) -> DataFrame:
     beginnings = keyed.withColumns({"at": F.col("first_valid_at"), "begins": F.lit(True)})
     timeline = ends.union(beginnings).withColumn("backwards", -F.unix_micros("at"))
     beginning = F.expr("IF(begins, struct(at AS successor_since, symbol AS successor), NULL)")
+    key = [*_LISTING_TRAITS, "by", "firm"]
     return (
-        OrderedGroups.of(timeline, [*_LISTING_TRAITS, "by", "firm"], ["backwards", "begins", "symbol"])
+        OrderedGroups.of(timeline, key, ["backwards", "begins", "symbol"])
         .running_min("next", beginning)
         .rows.where("NOT begins")
         .groupBy("symbol")

@@ -191,7 +191,9 @@ def _listing_compared(table: str, *same_names: str, **renamed: str) -> str:
 
 _COMPARISONS = (
     _listing_compared(
-        "quote_types", "short_name", "long_name", "underlying_symbol", timezone="time_zone_full_name"
+        "quote_types",
+        *("short_name", "long_name", "underlying_symbol"),
+        timezone="time_zone_full_name",
     ),
     _listing_compared("market_quotes", "currency", "market", exchange_name="full_exchange_name"),
     _compared_with_latest(

@@ -68,8 +68,8 @@ class RunSettings:
 
     ``storage_type`` is ``dataset`` for partitioned Parquet or ``tables`` for one table per asset
     type in ``database``. With ``query_length``, only the hits of keywords up to that length count.
-    Answers count if their attempt is below ``max_retries``. A schedule runs on ``weekdays``, some of
-    which may have a query length of their own, and logs its keywords in batches of ``batch_size``.
+    Answers count if their attempt is below ``max_retries``. A schedule runs on ``weekdays``, each
+    of which may have its own query length, and logs its keywords in batches of ``batch_size``.
     ``log_path`` is a folder for the run log.
     """
 
@@ -104,7 +104,7 @@ class RunSettings:
             raise SettingsError(f"weekdays must be a list out of {list(WEEKDAYS)}, not {days!r}.")
         if (lengths := self.query_length_by_weekday) is not None:
             if not isinstance(lengths, Mapping) or any(day not in days for day in lengths):
-                raise SettingsError(f"Query lengths must go by scheduled weekdays, not {lengths!r}.")
+                raise SettingsError(f"Query lengths go by scheduled weekdays, not {lengths!r}.")
             require_at_least(1, **lengths)
 
     def is_scheduled(self, day: dt.date) -> bool:

@@ -64,8 +64,8 @@ def _folder_value(name: str) -> Column:
 def read_raw_files(spark: SparkSession, *folders: files.Location) -> DataFrame:
     """Read the text files in the ``source=<name>`` folders below ``folders`` as landed lines.
 
-    ``landed_at`` is the time of the file, or the start of the day that a folder ``day=<date>`` above
-    it names, if that is another day. ``line_id`` counts the lines by that time, file and place.
+    ``landed_at`` is the time of the file, or the start of the day that a folder ``day=<date>``
+    above it names, if that is another day. ``line_id`` counts lines by that time, file and place.
     """
     unescaped = F.col("value")
     for character, escape in reversed(_ESCAPES.items()):

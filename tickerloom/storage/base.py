@@ -24,7 +24,7 @@ class DirectoryStore(ABC):
 
     @abstractmethod
     def _write(self, rows: DataFrame, tallies: list[Row]) -> None:
-        """Write the rows; a tally has a ``type``, its ``rows``, and those with an ``unfit`` venue."""
+        """Write the rows; a tally has the ``rows`` of a ``type``, and how many are ``unfit``."""
 
     @abstractmethod
     def unsaved(self, rows: DataFrame) -> DataFrame:

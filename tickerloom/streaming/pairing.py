@@ -93,15 +93,16 @@ class QuotePairing:
         work_off(_answer_stream(inbox), self._checkpoint, self._pair)
 
     def report_unpaired(self) -> None:
-        """Publish the answers that are alone as of now, from the last report and what came since."""
+        """Publish the answers that are alone now, from the last report and what came since."""
         if batches := self._pairs.batch_ids():
             reported, first_new = self._last_report()
             answers = reported.union(self._answers.read(first_new).select(*PAIRS.names))
             self._unpaired.append(self._still_alone(answers, first_new).distinct(), max(batches))
 
     def read(self) -> DataFrame:
-        """Return all pairs, and the reported answers that are still alone, their other side null."""
-        return self._pairs.read().select(*PAIRS.names).union(self._still_alone(*self._last_report()))
+        """Return all pairs, and the reported answers still alone, their other side null."""
+        alone = self._still_alone(*self._last_report())
+        return self._pairs.read().select(*PAIRS.names).union(alone)
 
     def _last_report(self) -> tuple[DataFrame, int]:
         """The answers of the last report, and the first batch that it does not cover."""
@@ -109,8 +110,8 @@ class QuotePairing:
         return self._unpaired.read(last).select(*PAIRS.names), last + 1
 
     def _still_alone(self, answers: DataFrame, first_batch: int) -> DataFrame:
-        pairs = self._pairs.read(first_batch)
-        paired = pairs.selectExpr("stack(2, type_pos, NULL, NULL, quote_pos) AS (type_pos, quote_pos)")
+        sides = "stack(2, type_pos, NULL, NULL, quote_pos) AS (type_pos, quote_pos)"
+        paired = self._pairs.read(first_batch).selectExpr(sides)
         return drop_matching(answers, paired, paired.columns, match_nulls=True)
 
     def _pair(self, batch: DataFrame, batch_id: int) -> None:

@@ -32,9 +32,8 @@ from tickerloom.streaming.runner import Inbox, work_off
 from tickerloom.workspace import materialize, temporary_tables
 
 # A hit, a true verdict or an answer, each with those of the directory's columns that it has.
-_FACTS = StructType(
-    [*schema_of(source=STRING, attempt=INT), *(field for field in DIRECTORY if field.name != "added")]
-)
+_UNDATED = [field for field in DIRECTORY if field.name != "added"]
+_FACTS = StructType([*schema_of(source=STRING, attempt=INT), *_UNDATED])
 
 _stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
