@@ -18,7 +18,9 @@ from tickerloom.operators.joins import drop_matching, keep_matching, splittable_
 from tickerloom.workspace import materialize
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII; only A to Z are lower-cased.
-_WORD = r"r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'"
+# Java looks listed characters up in a table, which is several times faster than testing ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"r'[^{_SEPARATORS}]+'"
 _LOWERED = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _WORDS = f"coalesce(regexp_extract_all({_LOWERED}, {_WORD}, 0), array())"
 
