@@ -66,6 +66,12 @@ def test_a_huge_conversation_is_whole_in_parts(spark, as_on_a_cluster):
     assert "".join(part[2] for part in parts) == transcript(*said)
 
 
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    rows = [(1, None, "user", str(number)) for number in range(25)]
+    texts = values(render_conversations(turns(spark, rows), part_turns=10), "text")
+    assert sorted(text.count("user") for text in texts) == [5, 10, 10]
+
+
 def test_no_turns_give_no_transcripts(spark):
     assert render_conversations(turns(spark, [])).isEmpty()
 

@@ -17,6 +17,8 @@ from tickerloom.operators.joins import splittable_join
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.workspace import materialize
 
+_TURN_KEY = ("conv_id", "turn", "digest")
+
 # A 96-bit hash of a turn at its position. The rolling hash is the sum of these.
 _TURN_HASH = """CAST(xxhash64(position, digest.high) AS DECIMAL(20)) * 4294967296
     + shiftrightunsigned(xxhash64(position, digest.low), 32)"""
@@ -53,20 +55,19 @@ def _turns(conversations: DataFrame) -> DataFrame:
     return turns.withColumn("digest", row_key(turns.select("role", "text")))
 
 
-def maximal_conversations(conversations: DataFrame) -> DataFrame:
-    """Return ``conv_id``, ``n_turns`` and ``n_copies`` of those that begin no longer conversation.
-
-    Turns are compared by role and text, in order, whatever their numbers. Of equal conversations
-    the smallest id stays. Odd rows are read as :func:`render_conversations` describes.
-    """
-    digests = _turns(conversations).select("conv_id", "turn", "digest").distinct()
-    prefixes = materialize(
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """Each distinct turn's ``position``, and the rolling hash with it and ``earlier``, without."""
+    digests = turns.select(*_TURN_KEY).distinct()
+    return materialize(
         OrderedGroups.of(digests, ["conv_id"], ["turn", "digest"])
         .running_sum("position", F.lit(1))
         .running_sum("prefix", F.expr(_TURN_HASH))
-        .rows.selectExpr("conv_id", "position", "prefix", f"prefix - ({_TURN_HASH}) AS earlier"),
+        .rows.withColumn("earlier", F.expr(f"prefix - ({_TURN_HASH})")),
         "prefixes",
     )
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
     continued = prefixes.selectExpr("position - 1 AS n_turns", "earlier AS prefix").distinct()
     return (
         prefixes.groupBy("conv_id")
@@ -78,6 +79,15 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     )
 
 
+def maximal_conversations(conversations: DataFrame) -> DataFrame:
+    """Return ``conv_id``, ``n_turns`` and ``n_copies`` of those that begin no longer conversation.
+
+    Turns are compared by role and text, in order, whatever their numbers. Of equal conversations
+    the smallest id stays. Odd rows are read as :func:`render_conversations` describes.
+    """
+    return _maximal(_prefixes(_turns(conversations)))
+
+
 def render_conversations(
     conversations: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
 ) -> DataFrame:
@@ -85,22 +95,26 @@ def render_conversations(
 
     Returns ``conv_id``, ``part``, ``n_turns`` and ``n_copies`` of the whole conversation, ``text``,
     and ``trained_spans`` for a loss mask, in code points with the end exclusive. Every
-    ``part_turns`` turn numbers begin a new ``part``, so that no conversation has to fit in one row;
-    the parts in order are the whole transcript.
+    ``part_turns`` turns begin a new ``part``, so that no conversation has to fit in one row; the
+    parts in order are the whole transcript.
 
     A null role is ``unknown`` and a null text is empty. Rows without a ``conv_id`` belong to no
     conversation and are left out. A repeated row counts once. Turns without a number come first,
     and turns with equal numbers take the order of their digests. Other columns are ignored, and an
     empty table stays empty.
     """
-    turns = _turns(conversations).withColumn("part", F.expr(f"greatest(turn, 0) div {part_turns}"))
-    wanted = splittable_join(
-        turns.select("conv_id", "part").distinct(), maximal_conversations(conversations), ["conv_id"]
-    )
+    turns = _turns(conversations)
+    prefixes = _prefixes(turns).withColumn("part", F.expr(f"(position - 1) div {part_turns}"))
+    parts = prefixes.select("conv_id", "part").distinct()
+    wanted = splittable_join(parts, _maximal(prefixes), ["conv_id"])
+    # Few turns lie beyond a first part, so their table is usually small enough to spare a shuffle.
+    later = materialize(prefixes.where("part > 0").select(*_TURN_KEY, "part"), "later-turns")
     ends = running("transform(rendered, turn -> length(turn.text))")
     spans = "(turn, stop) -> struct(stop - 1 - turn.trained AS start, stop - 1 AS end)"
     return (
-        turns.groupBy("conv_id", "part")
+        splittable_join(turns, later, _TURN_KEY, "left", match_nulls=True)
+        .fillna({"part": 0})
+        .groupBy("conv_id", "part")
         .agg(F.expr("sort_array(collect_set(struct(turn, digest, role, text))) AS turns"))
         .join(wanted, ["conv_id", "part"])
         .withColumn("rendered", F.transform("turns", template.render))
