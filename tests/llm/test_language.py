@@ -8,7 +8,12 @@ import pytest
 from tests.llm.corpus import SYLLABLES, documents, in_order, prose
 from tests.support import values
 from tickerloom.llm.gru import PADDING, BiGru
-from tickerloom.llm.language import fit_languages, identify_languages, keep_languages
+from tickerloom.llm.language import (
+    fit_languages,
+    identify_languages,
+    keep_languages,
+    label_positions,
+)
 from tickerloom.llm.queries import language_predictions
 
 
@@ -72,6 +77,16 @@ def test_the_whole_text_is_pooled_and_mixtures_are_rejected(spark, model):
     assert values(keep_languages(docs, model, ["xb"]), "doc_id") == [3]
 
 
+def test_every_byte_is_labelled_and_a_change_of_language_shows(spark, model):
+    first, second = prose(1, 100), prose(2, 100, "xb")
+    docs = documents(spark, [(1, prose(3, 70, "xc")), (2, None), (3, f"{first} {second}")])
+    rows = values(label_positions(docs.coalesce(1), model), "doc_id", "language_runs")
+    labels = [label for start, end, label in rows[2][1] for _ in range(start, end)]
+    expected = ["xa"] * len(first) + ["xb"] * (1 + len(second.encode()))
+    assert np.mean([a == b for a, b in zip(labels, expected, strict=True)]) > 0.97
+    assert rows[1] == (2, [])
+
+
 def test_odd_rows_without_a_letter_are_undetermined(odd_docs, odd_rows):
     rows = identify_languages(odd_docs, fit_languages(odd_docs, steps=5)).collect()
     found = [(row.doc_id, row.language.label != "und", 0 < row.language.score <= 1) for row in rows]

@@ -7,6 +7,7 @@ does not depend on a text's length.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,8 @@ class LanguageModel:
 
     def _read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield for each batch of windows their texts' numbers and the probabilities by byte."""
+        if self.network is None:
+            return
         data, starts, ends = _flatten(texts)
         owners, places = ragged_range(-((starts - ends) // _READING_WINDOW))
         for first in range(0, len(owners), _READING_WIDTH):
@@ -65,10 +68,20 @@ class LanguageModel:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Return each text's mean probability of each language; zeros for an empty text."""
         totals = np.zeros((len(texts), len(self.languages)))
-        for owner, probabilities in self._read(texts) if self.languages else ():
+        for owner, probabilities in self._read(texts):
             np.add.at(totals, owner, probabilities.sum(axis=0).T)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
+    def runs(self, texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
+        """Yield for each text its runs of bytes with one likeliest label: (start, end, label)."""
+        windows = [shares.argmax(axis=1).T.astype(np.int16) for _, shares in self._read(texts)]
+        labels, first = np.concatenate(windows or [[]], axis=None), 0
+        for length in pc.binary_length(texts).to_pylist():
+            own = labels[first : first + length]
+            bounds = [*np.flatnonzero(np.diff(own, prepend=-1)).tolist(), length]
+            yield [(start, end, self.languages[own[start]]) for start, end in pairwise(bounds)]
+            first += length + -length % _READING_WINDOW
+
 
 def _training_sample(docs: DataFrame, sample_rows: int, seed: int) -> pa.Table:
     """Return excerpts of at most ``sample_rows`` texts, about as many for every language."""
@@ -145,6 +158,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("language", likeliest.asNondeterministic()(readable))
 
 
+def label_positions(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``language_runs``: the likeliest ``label`` of all UTF-8 bytes, from ``start`` to ``end``.
+
+    This shows where a mixed text changes language. A null or empty text has no runs.
+    """
+    run = pa.struct({"start": pa.int32(), "end": pa.int32(), "label": pa.string()})
+
+    @F.arrow_udf("array<struct<start: int, end: int, label: string>>")
+    def runs(texts: pa.Array) -> pa.Array:
+        return pa.array(model.runs(texts), pa.list_(run))
+
+    return docs.withColumn("language_runs", runs.asNondeterministic()(text_bytes()))
+
+
 def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
