@@ -30,6 +30,7 @@ _INDEXED = -1  # the radius of a row that is an index entry, not a probe
 _HALF_BITS = 16
 _MIN_CELL_BITS = 6
 _CELL_ENTRIES = 8192
+_PROBES_AT_ONCE = 1 << 10
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -131,6 +132,21 @@ def _equal_keys(wanted: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarr
         yield piece[owners], firsts[piece][owners] + places
 
 
+def _open_pairs(labels, probes, wanted, entries, keys) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the probes and entries, as nodes, whose keys are equal and that may still be apart.
+
+    The caller merges ``labels`` meanwhile. A crowd soon becomes one set, and from then on its
+    members are not compared with each other.
+    """
+    for first in range(0, len(probes), _PROBES_AT_ONCE):
+        some, their_keys = (x[first : first + _PROBES_AT_ONCE] for x in (probes, wanted))
+        crowd = np.bincount(labels[some]).argmax()
+        inside, apart = labels[some] == crowd, labels[entries] != crowd
+        for asking, asked in ((inside, apart), (~inside, slice(None))):
+            for probe, entry in _equal_keys(their_keys[asking], keys[asked]):
+                yield some[asking][probe], entries[asked][entry]
+
+
 @dataclass(frozen=True)
 class PigeonholeIndex:
     """How fingerprints are indexed and probed; its size does not depend on their number."""
@@ -146,7 +162,7 @@ class PigeonholeIndex:
         return min(wanted, *map(len, self.parts))
 
     def costs(self, values: np.ndarray) -> np.ndarray:
-        """Estimate look-ups plus candidates per threshold, taking a part's halves as independent."""
+        """Estimate look-ups plus candidates by threshold, taking a part's halves as unrelated."""
         costs = np.zeros((len(self.parts), self.distance + 2, len(values)))
         for cost, bits, tables in zip(costs, self.parts, self.neighbours):
             low, high = (t[:, _project(values, half)] for t, half in zip(tables, _halves(bits)))
@@ -177,22 +193,26 @@ class PigeonholeIndex:
         bits = self.parts[tile["part"][0].as_py()][: -self.cell_bits]
         keys = _project(values, bits)
         by_key = np.argsort(keys)
-        entries = by_key[radius[by_key] == _INDEXED]
-        nodes, node_of = np.unique(values, return_inverse=True)
+        keys, radius = keys[by_key], radius[by_key]
+        nodes, node_of = np.unique(values[by_key], return_inverse=True)
+        entries, entry_keys = node_of[radius == _INDEXED], keys[radius == _INDEXED]
         labels = np.arange(len(nodes))
-        for far in range(radius.max() + 1):
-            probes = by_key[radius[by_key] >= far]
+        for far in range(radius.max() + 1 if len(entries) else 0):
+            probes, probe_keys = node_of[radius >= far], keys[radius >= far]
             for flip in _flips(len(bits), far):
-                for probe, entry in _equal_keys(keys[probes] ^ flip, keys[entries]):
-                    a, b = probes[probe], entries[entry]
-                    near = np.bitwise_count(values[a] ^ values[b]) <= self.distance
-                    _merge(labels, node_of[a[near]], node_of[b[near]])
+                wanted = probe_keys ^ flip
+                met = entry_keys.take(np.searchsorted(entry_keys, wanted), mode="clip") == wanted
+                for a, b in _open_pairs(labels, probes[met], wanted[met], entries, entry_keys):
+                    near = np.bitwise_count(nodes[a] ^ nodes[b]) <= self.distance
+                    _merge(labels, a[near], b[near])
         nodes = nodes.view(np.int64)
         linked = nodes != nodes[labels]
         return pa.table({"a": nodes[linked], "b": nodes[labels][linked]})
 
 
-def build_index(fingerprints: DataFrame, distance: int, parts: int | None = None) -> PigeonholeIndex:
+def build_index(
+    fingerprints: DataFrame, distance: int, parts: int | None = None
+) -> PigeonholeIndex:
     """Measure the bits of all distinct values of ``fingerprint``, and lay out their index."""
 
     def count_bit_pairs(batches):
@@ -226,7 +246,7 @@ def build_index(fingerprints: DataFrame, distance: int, parts: int | None = None
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, distance: int, parts: int | None = None, tile_rows: int = 250_000
+    fingerprints: DataFrame, distance: int, parts: int | None = None, tile_rows: int = 65_536
 ) -> DataFrame:
     """Return edges (a, b) that connect the same fingerprints as all pairs within ``distance`` do.
 
@@ -234,7 +254,8 @@ def link_fingerprints(
     entries or probes is cut into tiles, in which every probe still meets every entry.
     """
     index = build_index(fingerprints, distance, parts)
-    routed = fingerprints.mapInArrow(index.route, "part long, cell long, fingerprint long, radius long")
+    routes = "part long, cell long, fingerprint long, radius long"
+    routed = fingerprints.mapInArrow(index.route, routes)
     crowded = (
         routed.groupBy("part", "cell")
         .agg(
