@@ -49,10 +49,10 @@ def assert_overlaps(docs, rows, items, **options):
 
 def test_the_sample_is_searched_without_python(spark, small_dir, sample_rows):
     items = read_corpus(spark, small_dir, "benchmark").collect()
-    expected = [
-        (doc_id, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > [])
-        for doc_id, n, hit, ids in overlaps(sample_rows, items)
-    ]
+    expected = []
+    for doc_id, n_words, hit, ids in overlaps(sample_rows, items):
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((doc_id, n_words, len(hit), len(ids), digest, bool(hit)))
     found = benchmark_overlap(spark, small_dir)
     assert in_order(found.collect()) == in_order(expected)
     assert "Python" not in final_plan(found)

@@ -28,7 +28,8 @@ def test_all_orders_are_equally_likely():
 
 def test_the_sample_comes_back_from_its_shards(spark, small_dir, sample_rows):
     sharded = shuffled_shards(spark, small_dir)
-    assert values(sharded, "doc_id", "size") == [(r[0], len(r[1].encode()) + 1) for r in sample_rows]
+    sizes = [(row[0], len(row[1].encode()) + 1) for row in sample_rows]
+    assert values(sharded, "doc_id", "size") == sizes
     assert_even_and_gapless(sharded, 8)
 
 

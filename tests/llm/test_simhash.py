@@ -56,7 +56,8 @@ def test_groups_of_odd_rows(odd_docs, odd_rows):
 def test_one_row_of_each_group_stays(spark):
     long_text = prose(1, 8_000)
     rows = [(5, long_text), (3, f"{long_text} end"), (None, long_text), (7, "a"), (7, "a")]
-    kept = drop_near_duplicates(documents(spark, [*rows, (7, "b"), (None, "c"), (9, None), (8, "")]))
+    rows += [(7, "b"), (None, "c"), (9, None), (8, "")]
+    kept = drop_near_duplicates(documents(spark, rows))
     assert values(kept, "doc_id") == [3, 7, 7, 8, None]
 
 

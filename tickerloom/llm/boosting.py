@@ -54,8 +54,8 @@ def _grow(bins: np.ndarray, cuts: list, slopes: np.ndarray, depth: int, rate: fl
     if best is None:
         return round(float(-rate * first / (second + 1)), 4)
     feature, cut = best
-    is_low = bins[:, feature] <= cut
-    sides = (_grow(bins[side], cuts, slopes[:, side], depth - 1, rate) for side in (is_low, ~is_low))
+    low = bins[:, feature] <= cut
+    sides = (_grow(bins[side], cuts, slopes[:, side], depth - 1, rate) for side in (low, ~low))
     return Split(feature, float(cuts[feature][cut]), *sides)
 
 

@@ -27,7 +27,7 @@ _WORDS = f"coalesce(regexp_extract_all({_LOWERED}, {_WORD}, 0), array())"
 
 @dataclass(frozen=True)
 class _Winnowing:
-    """SQL over the array ``words`` for fingerprints that catch all shared runs of ``span`` words."""
+    """SQL over the array ``words`` for fingerprints that catch shared runs of ``span`` words."""
 
     span: int
 
@@ -73,7 +73,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _benchmark_fingerprints(windows: DataFrame, schemes: list[_Winnowing]) -> DataFrame:
-    """Return each ``fingerprint`` with the few shapes (``lead``, ``length``) of windows around it."""
+    """Return each ``fingerprint`` with the few shapes (``lead``, ``length``) of its windows."""
     lead = " ".join(f"WHEN {s.span} THEN {s.positions()}[0]" for s in schemes)
     fingerprint = " ".join(f"WHEN {s.span} THEN {s.hash_at('lead')}" for s in schemes)
     return (

@@ -55,9 +55,8 @@ def _neighbourhoods(bigrams: DataFrame) -> DataFrame:
 
     The count is negative where the other word comes first.
     """
-    both_ways = "struct(left AS word, right AS other, n), struct(right AS word, left AS other, -n AS n)"
     return (
-        bigrams.selectExpr(f"inline(array({both_ways}))")
+        bigrams.selectExpr("stack(2, left, right, n, right, left, -n) AS (word, other, n)")
         .repartition("word")
         .groupBy("word")
         .agg(F.expr("collect_list(struct(other, n)) AS pairs"))

@@ -17,6 +17,7 @@ from tickerloom.llm.boosting import BoostedTrees, fit_trees
 from tickerloom.llm.pii_candidates import FEATURES_SQL, KINDS, candidates_sql
 
 _FURTHEST = "greatest({}, {})"
+_TAG = "'[' || upper(s.kind) || ']'"
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ def precise_threshold(chances: np.ndarray, labels: np.ndarray, precision: float)
 def fit_detector(
     labelled: DataFrame, precision: float = 0.98, sample_rows: int = 50_000
 ) -> Detector:
-    """Fit on at most ``sample_rows`` candidates from ``text`` with true ``spans`` (kind, start, end).
+    """Fit on at most ``sample_rows`` candidates of ``text``, given ``spans`` (kind, start, end).
 
     A candidate is right if it equals a true span. The candidates of a quarter of the texts are held
     back to calibrate the probabilities and to set each kind's threshold for ``precision``.
@@ -61,10 +62,11 @@ def fit_detector(
     trees = fit_trees(features[~held_back], labels[~held_back])
     trees = trees.calibrated(features[held_back], labels[held_back])
     chances = trees.probabilities(features)
-    folds = {kind: held_back & (kinds == kind) for kind in KINDS}
-    return Detector(
-        trees, {kind: precise_threshold(chances[f], labels[f], precision) for kind, f in folds.items()}
-    )
+    thresholds = {}
+    for kind in KINDS:
+        rows = held_back & (kinds == kind)
+        thresholds[kind] = precise_threshold(chances[rows], labels[rows], precision)
+    return Detector(trees, thresholds)
 
 
 def _spans_sql(detector: Detector) -> str:
@@ -74,9 +76,10 @@ def _spans_sql(detector: Detector) -> str:
             IF(certain, 0D, 1 - {chance}) AS doubt, c.end AS end, c.kind AS kind)"""
     )
     threshold = " ".join(f"WHEN '{kind}' THEN {at!r}D" for kind, at in detector.thresholds.items())
-    selected = f"sort_array(filter({scored}, s -> NOT s.learned OR 1 - s.doubt >= CASE s.kind {threshold} END))"
+    is_selected = f"NOT s.learned OR 1 - s.doubt >= CASE s.kind {threshold} END"
     outermost = "filter(selected, (s, i) -> NOT s.learned OR i = 0 OR s.end > get(reach, i - 1))"
-    outermost = let("selected", selected, let("reach", running("selected.end", _FURTHEST), outermost))
+    outermost = let("reach", running("selected.end", _FURTHEST), outermost)
+    outermost = let("selected", f"sort_array(filter({scored}, s -> {is_selected}))", outermost)
     return f"""transform({outermost}, s -> struct(s.kind AS kind, s.start AS start, s.end AS end,
         1 - s.doubt AS probability, s.learned AS learned))"""
 
@@ -101,8 +104,8 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     Overlapping spans become one tag, that of the first. A null text stays null.
     """
     done = "coalesce(get(reach, i - 1), 0)"
-    tagged = f"""transform(pii, (s, i) -> IF(s.start < {done}, '',
-        array_join(slice(chars, {done} + 1, s.start - {done}), '') || '[' || upper(s.kind) || ']'))"""
+    gap = f"array_join(slice(chars, {done} + 1, s.start - {done}), '')"
+    tagged = f"transform(pii, (s, i) -> IF(s.start < {done}, '', {gap} || {_TAG}))"
     rest = "slice(chars, array_max(reach) + 1, size(chars))"
     rebuilt = let("reach", running("pii.end", _FURTHEST), f"concat_ws('', {tagged}, {rest})")
     rebuilt = let("chars", "split(text, '')", rebuilt)

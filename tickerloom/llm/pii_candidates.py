@@ -73,7 +73,9 @@ GENERATORS = (
         r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++",
         gate="contains(body, ']') OR contains(body, ')')",
     ),
-    Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}", gate="contains(body, ':')"),
+    Generator(
+        "ip", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}", gate="contains(body, ':')"
+    ),
     Generator("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4,6}){2,3})(?![0-9])"),
     Generator(
         "phone",
@@ -123,13 +125,14 @@ FEATURES_SQL = f"array({', '.join(f'double({feature})' for feature in FEATURES.v
 def _matches(generator: Generator) -> str:
     """Spark has no function for the offsets of all matches; they are sums of gaps and matches."""
     pattern = f"r'{generator.pattern}'"
-    located = f"""transform(found, (value, i) -> struct(
-        '{generator.kind}' AS kind, ends[i] - length(value) AS start, ends[i] AS end, value AS value,
-        right(gaps[i], {_CONTEXT_CHARS}) AS before, left(gaps[i + 1], {_CONTEXT_CHARS}) AS after))"""
+    located = f"""transform(found, (value, i) -> struct('{generator.kind}' AS kind,
+        ends[i] - length(value) AS start, ends[i] AS end, value AS value,
+        right(gaps[i], {_CONTEXT_CHARS}) AS before,
+        left(gaps[i + 1], {_CONTEXT_CHARS}) AS after))"""
     ends = running("transform(found, (value, i) -> length(gaps[i]) + length(value))")
     located = let("gaps", f"split(body, {pattern})", let("ends", ends, located))
     judged = f"transform({located}, c -> struct(c AS c, {generator.certain} AS certain))"
-    worthwhile = f"filter({judged}, m -> m.certain OR m.c.end - m.c.start >= {generator.min_length})"
+    worthwhile = f"filter({judged}, m -> m.certain OR length(m.c.value) >= {generator.min_length})"
     found = f"IF({generator.gate}, regexp_extract_all(body, {pattern}, 0), array())"
     return let("found", found, f"IF(size(found) > 0, {worthwhile}, array())")
 
@@ -141,4 +144,5 @@ def candidates_sql(describe: str) -> str:
     """
     matches = f"concat({', '.join(map(_matches, GENERATORS))})"
     matches = let("body", "coalesce(text, '')", let("has_digit", "body RLIKE '[0-9]'", matches))
-    return let("matches", matches, f"zip_with(matches.c, matches.certain, (c, certain) -> {describe})")
+    described = f"zip_with(matches.c, matches.certain, (c, certain) -> {describe})"
+    return let("matches", matches, described)

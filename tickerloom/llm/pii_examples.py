@@ -54,8 +54,8 @@ _HARMLESS = (
     *("!# ### ###", "!##.###.###", "!####.##", "978-#-###-#####-#", "1#.#.!###.!##", "## ## ## ##"),
     *("9##.###.##.###", "1##.1##.1##.1##", "##.1##.##.##", "19## 19## 20## 20##", "+!### ##"),
     *("#" * 8, "#" * 12, "#" * 13, "#" * 14, "#" * 18, "#" * 22, "^^" + "#" * 20, "#####-####"),
-    *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~~-~~~~~~~-~~~~-20##", "~~~/~~~~~~/~~~~~#/~~~~~~"),
-    "~~~~~~_~~~~_~~~~~~~_v#",
+    *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~~-~~~~~~~-~~~~-20##"),
+    *("~~~/~~~~~~/~~~~~#/~~~~~~", "~~~~~~_~~~~_~~~~~~~_v#"),
 )
 
 _SETTINGS = ("{} {}", "{}: {}", "{} no. {}", "{} is {}", '{} = "{}"', "{}={}")

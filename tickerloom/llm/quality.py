@@ -24,8 +24,8 @@ SYMBOLS = b"#*$%&|<>"
 
 # Common English terms of abuse.
 INSULTS = frozenset(
-    b"""asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers
-    moron morons pathetic scum scumbag stupid trash worthless""".split()
+    b"""asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser
+    losers moron morons pathetic scum scumbag stupid trash worthless""".split()
 )
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
@@ -206,7 +206,7 @@ def judge_quality(
     measures: Sequence[str] = (),
     sample_rows: int = 2000,
 ) -> DataFrame:
-    """Add the struct ``quality``: ``kept``, ``rejected_by`` and the named measures of :class:`Text`.
+    """Add the struct ``quality``: ``kept``, ``rejected_by`` and any ``measures`` of :class:`Text`.
 
     ``rejected_by`` is the first rule that failed, so for a text with several faults it depends on
     the measured order. Measures that are asked for are computed for rejected texts too.

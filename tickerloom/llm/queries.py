@@ -107,7 +107,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _span_list(spans: str) -> str:
     """SQL for ``kind:start:end`` of each span, by kind and then by start, joined by commas."""
     rank = f"find_in_set(s.kind, '{','.join(KINDS)}')"
-    ranked = f"transform({spans}, s -> struct({rank}, s.start AS start, s.end AS end, s.kind AS kind))"
+    fields = "s.start AS start, s.end AS end, s.kind AS kind"
+    ranked = f"transform({spans}, s -> struct({rank}, {fields}))"
     labels = f"transform(sort_array({ranked}), s -> concat(s.kind, ':', s.start, ':', s.end))"
     return f"array_join({labels}, ',')"
 

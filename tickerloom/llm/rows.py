@@ -49,7 +49,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 def sum_over_tasks(
     rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 ) -> DataFrame:
-    """Add up the integer array that ``count`` makes of each partition: (``cell``, ``n``) if n > 0."""
+    """Add up the integer array that ``count`` makes of each partition, as (cell, n) if n > 0."""
 
     def filled_cells(batches):
         counts = count(batches).ravel()

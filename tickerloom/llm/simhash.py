@@ -59,7 +59,9 @@ def _with_component(printed: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Return each row's ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
@@ -74,7 +76,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     return splittable_join(grouped, names, ["component"]).drop("component")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Return, with all its columns, exactly one row of each group of :func:`near_duplicate_groups`.
 
     It is the row with the smallest id, null last; the row's digest decides among equal ids.

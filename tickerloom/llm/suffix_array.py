@@ -48,12 +48,12 @@ def maximal_intervals(suffixes: Sequence[Suffix], min_length: int) -> Iterator[t
                 yield length, slice(first, end)
         if shared > open_intervals[-1][0]:
             open_intervals.append((shared, first))
-        if shared and (not suffixes[end].before or suffixes[end].before != suffixes[end - 1].before):
+        if shared and not suffixes[end].before == suffixes[end - 1].before != b"":
             last_left_change = end
 
 
 def _longest_matches(strings: list[bytes]) -> tuple[list[int], set[int]]:
-    """Return each string's longest common prefix with another, and all lengths at which two part."""
+    """Return each string's longest common prefix with another, and the lengths of all such."""
     longest, partings = [0] * len(strings), set()
     for a, b in pairwise(sorted(range(len(strings)), key=strings.__getitem__)):
         shared = common_prefix(strings[a], strings[b])
