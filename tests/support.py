@@ -57,14 +57,19 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
-    """Return an input table; rows state only what matters to the test and are numbered."""
-    records = [
+def filled_in(rows: Iterable[dict]) -> list[dict]:
+    """Number rows that state only what matters to a test, and give them usual values."""
+    return [
         {**_DEFAULTS, "pos": number, "line_id": number, "request_id": number, **row}
         for number, row in enumerate(rows)
     ]
+
+
+def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
+    """Return an input table of the rows, filled in."""
     schema = TABLES[name]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    records = pa.Table.from_pylist(filled_in(rows), to_arrow_schema(schema))
+    return spark.createDataFrame(records, schema)
 
 
 def stored(spark: SparkSession, *rows: dict) -> DataFrame:
