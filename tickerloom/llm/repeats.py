@@ -102,13 +102,13 @@ def _split(excerpts: DataFrame, min_length: int, width: int) -> DataFrame:
     Pieces are counted from the anchor, so equal windows still meet. At a width of one, a bucket
     holds equal pieces only.
     """
-    nearest = f"lead - length + {min_length}"
+    nearest = f"(lead - length + {min_length})"
+    pieces = f"sequence({nearest} - {nearest} % {width}, lead, {width})"
     core = f"substring(data, lead - near + 1, {min_length - width + 1})"
     return (
-        excerpts.withColumn("near", F.expr(f"explode(sequence(0, lead, {width}))"))
+        excerpts.withColumn("near", F.expr(f"explode({pieces})"))
         .withColumn("far", F.expr(f"least(near + {width - 1}, lead)"))
         .withColumn("kept", F.expr(f"far - greatest(near, {nearest}) + {min_length}"))
-        .where(f"kept >= {min_length}")
         .selectExpr(
             *_TEXT_KEY,
             f"xxhash64(bucket, near, {core}) AS bucket",
