@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -90,9 +91,38 @@ def test_one_byte_short_is_no_repeat(spark):
     assert values(removed, "doc_id", "kept") == [(1, 401), (2, 2), (3, 2), (4, 399)]
 
 
-def test_a_group_lists_all_occurrences(spark):
-    passage = prose(1, 200)[:400]
+def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
+    passage = prose(1, 900)[:3_000]
     rows = [(n, f"{'-' * n}{n}{passage}{n}") for n in range(5)] + [(5, f"{passage}|{passage}")]
     groups = repeat_groups(documents(spark, rows))
-    assert len(set(values(groups, "group", "length"))) == 1
-    assert values(groups, "doc_id", "start") == [(n, n + 1) for n in range(5)] + [(5, 0), (5, 401)]
+    starts = [(n, n + 1) for n in range(5)] + [(5, 0), (5, 3_001)]
+    assert values(groups, "doc_id", "start", "end") == [(n, at, at + 3_000) for n, at in starts]
+    assert len(set(values(groups, "group"))) == 1
+
+
+@pytest.mark.parametrize("bucket_rows", [2, 2048])
+def test_the_groups_are_exactly_the_maximal_repeats(spark, bucket_rows):
+    rng = random.Random(0)
+    stock = ["".join(rng.choices("abc", k=rng.randint(1, 25))) for _ in range(12)] + ["ab" * 15]
+    rows = [(n, "".join(rng.choices(stock, k=n % 6))) for n in range(40)]
+    rows += [rows[5], (40, None)]
+    texts = {doc_id: text or "" for doc_id, text in rows}
+    occurrences = defaultdict(list)
+    for doc_id, _ in rows:
+        for start, end in combinations(range(len(texts[doc_id]) + 1), 2):
+            occurrences[texts[doc_id][start:end]].append((doc_id, start, end))
+    maximal = [
+        sorted(places)
+        for string, places in occurrences.items()
+        if len(string) >= 16
+        and len(places) > 1
+        and all(
+            len(occurrences.get(longer, ())) < len(places)
+            for letter in "abc"
+            for longer in (letter + string, string + letter)
+        )
+    ]
+    found = defaultdict(list)
+    for group, *place in repeat_groups(documents(spark, rows), 16, bucket_rows).collect():
+        found[group].append(tuple(place))
+    assert sorted(map(sorted, found.values())) == sorted(maximal)

@@ -7,11 +7,14 @@ One suffix array over a corpus fits on no machine, so it is cut into independent
 2. The consecutive windows of one anchor form an excerpt. Only excerpts whose anchor recurs are cut
    from the texts, and equal ones are merged. A bucket that is still crowded is split again.
 3. :mod:`tickerloom.llm.suffix_array` finds the maximal repeats of each bucket.
+
+A repeat that runs beyond an excerpt is found as overlapping pieces. That is all that removal needs;
+:func:`repeat_groups` goes on to join them.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched, groupby, pairwise
+from itertools import batched, groupby, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -34,9 +37,12 @@ _SPLIT_FACTOR = 8
 _TEXT_KEY = ["high", "low"]
 _EXCERPT_KEY = ["bucket", "digest"]
 
-# An excerpt's place in its text. In periodic text it stands there ``times`` times, ``stride`` apart.
+# An excerpt's place in its text. Periodic text holds it several ``times``, ``stride`` bytes apart.
 _PLACE = "bucket long, start int, lead int, length int, times int, stride int"
 
+# A stretch of an excerpt.
+_FOUND = "bucket long, digest long, first int, end int"
+
 
 def _map_rows(rows: DataFrame, function, schema: str) -> DataFrame:
     """Turn each partition's tuples into other tuples, in bounded Arrow batches."""
@@ -89,7 +95,8 @@ def _find_places(texts: Iterator[tuple], min_length: int) -> Iterator[tuple]:
 def _cut_out(texts: Iterator[tuple]) -> Iterator[tuple]:
     for high, low, text, places in texts:
         for place in places:
-            yield high, low, *place.values(), text[place["start"] : place["start"] + place["length"]]
+            start = place["start"]
+            yield high, low, *place.values(), text[start : start + place["length"]]
 
 
 def _with_digest(excerpts: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def _split(excerpts: DataFrame, min_length: int, width: int) -> DataFrame:
 
 
 def _recurring_excerpts(texts: DataFrame, min_length: int, bucket_rows: int) -> DataFrame:
-    """Return the excerpts that may hold a repeat, at most ``bucket_rows`` different ones a bucket."""
+    """Return the excerpts that may hold a repeat; a bucket has up to ``bucket_rows`` kinds."""
     if min_length < _RANKED_BYTES:
         raise ValueError(f"Repeats must be at least {_RANKED_BYTES} bytes long.")
     texts = texts.select(*_TEXT_KEY, "text")
@@ -166,9 +173,8 @@ def _repeats_by_bucket(rows: Iterator[tuple], min_length: int) -> Iterator[tuple
 def _occurrences(rows: Iterator[tuple], min_length: int) -> Iterator[tuple]:
     for bucket, repeats in _repeats_by_bucket(rows, min_length):
         for length, suffixes in repeats:
-            group = xxhash.xxh3_128_hexdigest(suffixes[0].data[:length])
             for digest, offset in {(suffix.digest, suffix.offset) for suffix in suffixes}:
-                yield bucket, digest, group, offset, length
+                yield bucket, digest, offset, offset + length
 
 
 def _covered_stretches(rows: Iterator[tuple], min_length: int) -> Iterator[tuple]:
@@ -196,29 +202,79 @@ def _without(text: bytes, stretches: list[list[int]] | None) -> tuple[bytes, lis
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     key = row_key(docs.select("doc_id", "text"))
-    return docs.select(*(key[half].alias(half) for half in _TEXT_KEY), "doc_id", text_bytes().alias("text"))
+    halves = [key[half].alias(half) for half in _TEXT_KEY]
+    return docs.select(*halves, "doc_id", text_bytes().alias("text"))
+
+
+def _describe(texts: Iterator[tuple]) -> Iterator[tuple]:
+    for high, low, text, spans in texts:
+        for start, end in spans:
+            group = xxhash.xxh3_128_hexdigest(text[start:end])
+            yield high, low, group, start, end, text[max(start - 1, 0) : start], text[end : end + 1]
+
+
+def _with_diversity(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give all occurrences of some strings their ``group``, and say if a repeat can stop there.
+
+    It ``opens`` one if the bytes before its occurrences differ, and ``closes`` one likewise.
+    """
+    listed = spans.groupBy(*_TEXT_KEY).agg(F.expr("collect_set(array(start, end))"))
+    described = _map_rows(
+        splittable_join(texts.drop("doc_id"), listed, _TEXT_KEY),
+        _describe,
+        "high long, low long, group string, start int, end int, before binary, after binary",
+    )
+    described = materialize(described, "occurrences")
+    groups = described.groupBy("group").agg(
+        F.expr("count(*) > 1 AND (min(before) != max(before) OR min(before) = X'') AS opens"),
+        F.expr("count(*) > 1 AND (min(after) != max(after) OR min(after) = X'') AS closes"),
+    )
+    return splittable_join(described, groups, ["group"])
+
+
+def _join_pieces(texts: Iterator[tuple], min_length: int) -> Iterator[tuple]:
+    """Yield the spans from an opening to a closing within which every window is a repeat."""
+    for high, low, pieces in texts:
+        runs, reach = [], -1
+        for start, end, opens, closes in sorted(tuple(piece.values()) for piece in pieces):
+            if start + min_length > reach + 1:
+                runs.append((set(), set()))
+            runs[-1][0].update([start] * opens)
+            runs[-1][1].update([end] * closes)
+            reach = max(reach, end)
+        for openings, closings in runs:
+            for start, end in product(openings, closings):
+                if end - start >= min_length:
+                    yield high, low, start, end
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 400, bucket_rows: int = 2048) -> DataFrame:
-    """Return every occurrence of every maximal repeat: ``group``, ``length``, ``doc_id``, ``start``.
+    """Return every occurrence of every maximal repeat: ``group``, ``doc_id``, ``start``, ``end``.
 
-    ``group`` is a digest of the repeated bytes. Repeats are maximal within an excerpt, which is
-    less than twice ``min_length`` long, so a longer passage is a chain of overlapping groups.
-    Odd rows are read as in :func:`remove_repeats`.
+    ``group`` is a digest of the repeated bytes. A repeat is maximal if making it longer on either
+    side would lose an occurrence, so a part of one that also occurs elsewhere is a group of its
+    own, and many near copies have very many. Odd rows are read as in :func:`remove_repeats`.
     """
     texts = _keyed_texts(docs)
     with releasing_shuffles(docs.sparkSession):
         excerpts = _recurring_excerpts(texts, min_length, bucket_rows)
-    groups = _map_rows(
-        _by_bucket(excerpts),
-        partial(_occurrences, min_length=min_length),
-        "bucket long, digest long, group string, offset int, length int",
-    )
-    placed = splittable_join(excerpts.drop("length"), groups, _EXCERPT_KEY)
-    return splittable_join(placed, texts.drop("text").distinct(), _TEXT_KEY).selectExpr(
-        *("group", "length", "doc_id"),
-        "explode(transform(sequence(0, times - 1), i -> start + offset + i * stride)) AS start",
-    )
+        find = partial(_occurrences, min_length=min_length)
+        starts = "sequence(start, start + (times - 1) * stride, stride)"
+        pieces = (
+            splittable_join(excerpts, _map_rows(_by_bucket(excerpts), find, _FOUND), _EXCERPT_KEY)
+            .withColumn("at", F.expr(f"explode({starts})"))
+            .selectExpr(*_TEXT_KEY, "at + first AS start", "at + end AS end")
+        )
+        by_text = (
+            _with_diversity(pieces, texts)
+            .groupBy(*_TEXT_KEY)
+            .agg(F.expr("collect_set(struct(start, end, opens, closes))"))
+        )
+        join = partial(_join_pieces, min_length=min_length)
+        joined = _map_rows(by_text, join, "high long, low long, start int, end int")
+        maximal = _with_diversity(joined, texts).where("opens AND closes")
+    ids = texts.drop("text").distinct()
+    return splittable_join(maximal, ids, _TEXT_KEY).select("group", "doc_id", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_rows: int = 2048) -> DataFrame:
@@ -242,11 +298,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_rows: int = 20
     texts = _keyed_texts(docs)
     with releasing_shuffles(docs.sparkSession):
         excerpts = _recurring_excerpts(texts, min_length, bucket_rows)
-        covered = _map_rows(
-            _by_bucket(excerpts),
-            partial(_covered_stretches, min_length=min_length),
-            "bucket long, digest long, first int, end int",
-        )
+        cover = partial(_covered_stretches, min_length=min_length)
+        covered = _map_rows(_by_bucket(excerpts), cover, _FOUND)
         stretch = "array(start + first, start + end + (times - 1) * stride)"
         stretches = materialize(
             splittable_join(excerpts, covered, _EXCERPT_KEY)
