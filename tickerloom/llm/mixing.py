@@ -286,7 +286,8 @@ def mix_sources(
     slots = docs.sparkSession.range(schedule.n_shards).mapInArrow(
         fill_shards, "shard long, slot long, stream long, block long, fill long"
     )
-    pieces = slots.join(_pack(sized, block_words), ["stream", "block"]).selectExpr(
+    # Spark would size the slots by the short list of shards, and broadcast them.
+    pieces = slots.hint("merge").join(_pack(sized, block_words), ["stream", "block"]).selectExpr(
         *("shard", "slot", "source", "doc_id", "key", "copy"),
         "greatest(start, 0) AS offset",
         "int(greatest(-start, 0)) AS first_word",
