@@ -12,6 +12,7 @@ task, and all others are joined to the vocabulary, where none of them is a hot k
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,22 +30,22 @@ END = b""
 
 _ENDING_BYTES = 4
 _MAX_LISTED_BYTES = 48
-_TOKENS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 4 << 20
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Yield runs of whole rows with their distinct words, their tokens' places among those, and
-    the index of each row's first token."""
-    for batch in batches:
-        first, tokens, starts = 0, [], []
-        for end, text in enumerate(batch["text"], start=1):
-            starts.append(len(tokens))
-            tokens += text.as_py().lower().split()
-            tokens.append(END)
-            if len(tokens) >= _TOKENS_AT_ONCE or end == len(batch):
-                encoded = pa.array(tokens, pa.binary()).dictionary_encode()
-                yield batch[first:end], encoded.dictionary, encoded.indices.to_numpy(), starts
-                first, tokens, starts = end, [], []
+    """Yield (rows, their distinct words, each token's word, each row's first token) in pieces."""
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE)) + 1
+        for first, end in pairwise([0, *cuts, len(batch)]):
+            rows = batch[first:end]
+            # A space at the end of each text splits off the empty token.
+            spaced = pc.binary_join_element_wise(rows["text"].cast(pa.binary()), END, b" ")
+            lowered = pc.ascii_ltrim_whitespace(pc.ascii_lower(spaced.view(pa.string())))
+            tokens = pc.ascii_split_whitespace(lowered)
+            words = tokens.values.view(pa.binary()).dictionary_encode()
+            yield rows, words.dictionary, words.indices.to_numpy(), tokens.offsets.to_numpy()[:-1]
 
 
 def _places(values: pa.Array, table: pa.Array) -> np.ndarray:
