@@ -136,17 +136,19 @@ def _choose_units(vocabulary: DataFrame, n_words: int, n_endings: int) -> Units:
 
 
 def _count_unit_bigrams(texts: DataFrame, units: Units) -> DataFrame:
+    width = len(units)
+
     def count(batches):
         for _, words, tokens, _ in _tokenize(batches):
             sequence = units.of(words)[tokens]
-            pairs, n = np.unique(np.roll(sequence, 1) * len(units) + sequence, return_counts=True)
+            pairs, n = np.unique(np.roll(sequence, 1) * width + sequence, return_counts=True)
             yield pa.record_batch({"pair": pairs, "n": n})
 
     return (
         texts.mapInArrow(count, "pair long, n long")
         .groupBy("pair")
         .agg(F.sum("n").alias("n"))
-        .selectExpr(f"int(pair div {len(units)}) AS left", f"int(pair % {len(units)}) AS right", "n")
+        .selectExpr(f"int(pair div {width}) AS left", f"int(pair % {width}) AS right", "n")
     )
 
 
@@ -175,7 +177,7 @@ def _count_class_trigrams(texts: DataFrame, units: Units, classes: np.ndarray, n
 
 
 def witten_bell(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis; the more kinds follow a history, the more is backed off."""
+    """Probabilities along the last axis; a history with more kinds of followers backs off more."""
     kinds = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
     return (counts + kinds * lower_order) / (counts.sum(axis=-1, keepdims=True) + kinds)
 
@@ -246,7 +248,7 @@ def _score_common_words(docs: DataFrame, model: ClassModel, listed_words: int) -
 
 
 def score_documents(docs: DataFrame, model: ClassModel, listed_words: int = 1 << 18) -> DataFrame:
-    """Return ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score`` and ``perplexity``.
+    """Return (doc_id, n_tokens, n_known, unigram_score, score, perplexity) for every row.
 
     Scores are log10 probabilities of the whole text: by word counts alone, and by the model.
     ``listed_words`` bounds the table that is sent to the tasks and does not change any result.

@@ -135,14 +135,14 @@ class Schedule:
         epoch, index = np.divmod(earlier[stream] + place, self.source_blocks[stream])
         keys = _scramble((stream << 32 | epoch).astype(np.uint64)) ^ np.uint64(self.seed)
         # A source's short last block ends each epoch, so that all earlier draws are full blocks.
-        words_left = np.minimum(size, self.targets[stream] - epoch * size) - index * self.block_words
+        epoch_words = np.minimum(size, self.targets[stream] - epoch * size)
         return pa.record_batch(
             {
                 "shard": np.full(len(stream), shard),
                 "slot": np.random.default_rng([self.seed, shard]).permutation(len(stream)),
                 "stream": stream,
                 "block": permute(index, size // self.block_words, keys),
-                "fill": np.minimum(words_left, self.block_words),
+                "fill": np.minimum(epoch_words - index * self.block_words, self.block_words),
             }
         )
 
@@ -173,12 +173,13 @@ class Mix:
             F.expr("collect_list(struct(shard, slot, source, offset, first_word, n_words)) AS cuts")
         )
         texts = self.keyed.select("key", "record.text").dropDuplicates(["key"])
-        cut_words = "transform(cuts, c -> struct(c, slice(w, c.first_word + 1, c.n_words) AS words))"
+        cut_words = "transform(cuts, c -> struct(c, slice(w, c.first_word + 1, c.n_words)))"
+        in_order = "sort_array(collect_list(struct(cut.offset, words)))"
         return (
             splittable_join(cuts, texts, ["key"])
             .selectExpr(f"inline({let('w', _WORDS, cut_words)}) AS (cut, words)")
             .groupBy("cut.shard", "cut.slot", "cut.source")
-            .agg(F.expr("flatten(sort_array(collect_list(struct(cut.offset, words))).words) AS words"))
+            .agg(F.expr(f"flatten({in_order}.words) AS words"))
         )
 
     def whole_documents(self) -> DataFrame:
