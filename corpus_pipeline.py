@@ -1,8 +1,8 @@
 """From raw documents to shuffled training shards, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Stages
-read and return the columns of ``documents`` and leave out any others. Each treats nulls, empty and
-long texts, ties and repeated rows as its operator states, and passes on an empty table as empty.
+read and return the columns of ``documents`` and leave out any others. They read texts of any length
+whole, never alter a row, and pass on an empty table as empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +16,47 @@ from tickerloom.workspace import materialize, releasing_shuffles
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages; drop texts that have no letter or are not mostly in one."""
+    """Learn the corpus's languages; drop texts that have no letter or are not mostly in one.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows fare alike and
+    other nulls do not matter. If no row has a ``lang``, all texts with a letter stay.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return keep_languages(docs, fit_languages(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Null and empty texts form one group. Of repeated rows one stays. A null id comes last, and the
+    rows' digests decide among equal ids.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words, or all, of a benchmark item."""
+    """Drop the documents that hold ten consecutive words, or all, of a benchmark item.
+
+    Null and empty texts stay. Repeated rows fare alike, and rows that only share an id do not.
+    """
     benchmark = read_corpus(spark, sf_dir, "benchmark")
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their targets: a document comes out whole, up to twice or not at all."""
+    """Bring the sources to their targets: a document comes out whole, up to twice or not at all.
+
+    Texts without words are not taken. Null is a source, ids may be null or equal, and each copy of
+    a repeated row is a document of its own.
+    """
     return standard_mix(docs.select(*DOCUMENT_COLUMNS)).whole_documents()
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle the rows, and add to each its ``shard`` and its ``slot`` there."""
+    """Shuffle the rows, and add to each its ``shard`` and its ``slot`` there.
+
+    Every row gets a place of its own, whether it is repeated, empty or full of nulls.
+    """
     return shuffle_into_shards(docs.select(*DOCUMENT_COLUMNS), SHARDS)
 
 
