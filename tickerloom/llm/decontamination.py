@@ -49,7 +49,8 @@ class _Winnowing:
         grams = indexes(f"size(words) - {self.gram - 1}")
         ranks = f"transform({grams}, i -> shiftleft({self.hash_at('i')}, 32) + i)"
         windows = indexes(f"size(words) - {self.span - 1}")
-        smallest = f"int(array_min(slice(ranks, i + 1, {self.grams_per_window})) & 2147483647)"
+        later = "".join(f", ranks[i + {step}]" for step in range(1, self.grams_per_window))
+        smallest = f"int(least(ranks[i]{later}) & 2147483647)" if later else "i"
         return let("ranks", ranks, f"array_distinct(transform({windows}, i -> {smallest}))")
 
 
