@@ -68,7 +68,8 @@ def counting_answers(stacked: DataFrame, wanted: DataFrame | None = None) -> Dat
     counts = " OR ".join(f"source = '{name}' AND attempt = {name}" for name in _SOURCES)
     if wanted is not None:
         types = wanted.groupBy("symbol").agg(F.collect_set("type").alias("types"))
-        firsts = firsts.join(types, "symbol")
+        # With a measured size, few wanted symbols are broadcast and no other answer is shuffled.
+        firsts = materialize(firsts.join(types, "symbol"), "first-attempts")
         counts = f"({counts}) AND ({IS_PROFILE} OR array_contains(types, type))"
     counting = splittable_join(stacked, firsts, ["symbol"]).where(counts).select(*stacked.columns)
     return materialize(counting.drop("attempt").distinct(), "answers", partition_by=["source"])

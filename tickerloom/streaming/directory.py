@@ -1,7 +1,7 @@
 """Appending to the directory as hits or descriptions land.
 
-The store itself is the state: each micro-batch is compared with it. So there is no watermark to
-drop a late row, and a repeated batch or a file landed twice adds nothing.
+The store itself is the state that new rows are compared with. So there is no watermark to drop a
+late row, and a repeated batch or a file landed twice adds nothing.
 """
 
 import datetime as dt
