@@ -22,7 +22,9 @@ def row_key(rows: DataFrame) -> Column:
         column = F.col("`{}`".format(name.replace("`", "``")))
         unhashable = "map<" in kind or "variant" in kind
         values += [column.isNull(), column.cast("string") if unhashable else column]
-    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+    halves = [F.xxhash64(F.lit(half), *values) for half in ("high", "low")]
+    # This is the type that a stored key has; a join would otherwise convert it and shuffle again.
+    return F.struct(*halves).cast("struct<high: long, low: long>")
 
 
 def uniform(*values: Column | str) -> Column:
