@@ -9,6 +9,7 @@ UNSTATED = {name: query for name, query in all_queries().items() if not sql_of(q
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_no_rows_give_no_rows_but_for_the_keyword_plan(spark, empty_dir, name):
-    expected = keyword_count(3) if name == "keyword_batches" else 0
+def test_no_rows_give_no_rows_but_for_the_lists_of_keywords(spark, empty_dir, name):
+    keywords = {"keyword_batches": keyword_count(3), "keyword_yield_forecast": 7 * 38**3}
+    expected = keywords.get(name, 0)
     assert UNSTATED[name](spark, empty_dir).toArrow().num_rows == expected
