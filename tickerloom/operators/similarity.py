@@ -65,6 +65,7 @@ def _rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
     ``size`` counts the text's trigrams, and ``remaining`` this one and the commoner ones.
     """
     pieces = texts.select("id", F.explode("grams").alias("gram"))
+    pieces = pieces.withColumn("gram", F.xxhash64("gram"))
     counted = splittable_join(pieces, pieces.groupBy("gram").count(), ["gram"])
     text = Window.partitionBy("id")
     rarest_first = text.orderBy("count", "gram")
@@ -86,17 +87,23 @@ def numbered_texts(texts: DataFrame) -> DataFrame:
     return materialize(numbered.toDF("id", "text", "grams"), "texts")
 
 
+def _first_meeting_places(rows: DataFrame, place: str) -> DataFrame:
+    """Drop the buckets or trigrams that hold one text, or only texts that shared the one before."""
+    rows, earlier = materialize(rows, f"{place}s"), f"earlier_{place}"
+    mixed = f"count(*) > 1 AND (count({earlier}) < count(*) OR min({earlier}) < max({earlier}))"
+    places = rows.groupBy(place).agg(F.expr(mixed).alias("mixed")).where("mixed")
+    return splittable_join(rows, places, [place], "left_semi")
+
+
 def meetings(numbered: DataFrame, threshold: float) -> DataFrame:
-    """One row (a, b) for each time that two texts share a bucket and a rare trigram.
+    """Rows (a, b) for the texts that share a bucket and a rare trigram, some of them repeatedly.
 
     ``a`` is offered as the smaller of the two, which has to share more of itself, and so takes part
     with fewer of its trigrams.
     """
-    buckets = materialize(_buckets(numbered, threshold), "buckets")
-    shared = buckets.groupBy("bucket").count().where("count > 1")
-    members = splittable_join(buckets, shared, ["bucket"], "left_semi")
+    buckets = _first_meeting_places(_buckets(numbered, threshold), "bucket")
+    entries = buckets.join(_first_meeting_places(_rare_trigrams(numbered, threshold), "gram"), "id")
     entry = F.struct("size", "id", "remaining", "earlier_bucket", "earlier_gram")
-    entries = members.join(_rare_trigrams(numbered, threshold), "id")
     entries = materialize(entries.select("bucket", "gram", entry.alias("a")), "entries")
     needed = 2 * threshold / (1 + threshold) - _SLACK
     smaller = entries.where(F.col("a.remaining") >= F.col("a.size") * needed)
