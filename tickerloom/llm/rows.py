@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.session import one_task_per_core
+
 _COPIES_PER_TASK_ROW = 1024
 
 
@@ -33,7 +35,7 @@ def uniform(*values: Column | str) -> Column:
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, replacing that column by the number ``copy``, from 0.
+    """Repeat the row of each ``key`` ``copies`` times, numbered from 0 as ``copy``.
 
     The first copies are made in place. Those of a very frequent row are spread over all tasks.
     """
@@ -42,7 +44,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     further = (
         rows.where(f"copies > {step}")
         .withColumn("copy", F.expr(f"explode(sequence({step}L, copies - 1, {step}L))"))
-        .repartition(F.xxhash64("copy", "key"))
+        .repartition(one_task_per_core(rows.sparkSession), "key", "copy")
     )
     numbers = F.expr(f"explode(sequence(copy, least(copy + {step}, copies) - 1))")
     return first.union(further).withColumn("copy", numbers).drop("copies")
