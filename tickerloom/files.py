@@ -1,7 +1,6 @@
 """Small file operations on any file system Spark can reach (``file:``, ``hdfs:``, ``s3a:``)."""
 
 import os
-from collections.abc import Container, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -46,11 +45,6 @@ def create_folder(spark: SparkSession, folder: Location) -> None:
     file_system.mkdirs(path)
 
 
-def matching(spark: SparkSession, folders: Iterable[Location], names: Container[str]) -> list[str]:
-    """Return the paths of those entries of the folders that have one of the names."""
-    return [join(f, name) for f in folders for name in list_names(spark, f) if name in names]
-
-
 def create_text(
     spark: SparkSession, location: Location, text: str = "", rewrite: bool = False
 ) -> None:

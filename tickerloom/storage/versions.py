@@ -5,6 +5,7 @@ the same name exists in ``_published``. Nothing is renamed, overwritten or delet
 on object stores, and a reader of an older version is never disturbed. One writer at a time.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -101,7 +102,8 @@ def publish_table(
 class BatchTable:
     """A Parquet table that takes each micro-batch of one stream exactly once.
 
-    With ``partition_by``, each batch is kept apart by the values of that column, such as days.
+    With ``partition_by``, each batch is kept apart by the values of that column, such as days, and
+    ``_parts`` lists for each value the batches that have it.
     """
 
     def __init__(
@@ -114,6 +116,7 @@ class BatchTable:
         self.spark = spark
         self.schema = schema
         self._partition_by = partition_by
+        self._parts = files.join(root, "_parts")
         self._versions = VersionedFolder(spark, root)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -122,7 +125,15 @@ class BatchTable:
         writer = stamped.write
         if self._partition_by:
             writer = stamped.withColumn("part", F.col(self._partition_by)).write.partitionBy("part")
-        self._versions.publish(writer.option("compression", "zstd").parquet, batch_id)
+
+        def write(folder: str) -> None:
+            writer.parquet(folder, compression="zstd")
+            for part in files.list_names(self.spark, folder):
+                if part.startswith("part="):
+                    marker = files.join(self._parts, part, posixpath.basename(folder))
+                    files.create_text(self.spark, marker)
+
+        self._versions.publish(write, batch_id)
 
     def batch_ids(self) -> list[int]:
         """Return the ids of the micro-batches added so far."""
@@ -137,7 +148,13 @@ class BatchTable:
         published = self._versions.published()
         folders = [folder for batch_id, folder in published.items() if batch_id >= first_batch]
         if parts is not None:
-            folders = files.matching(self.spark, folders, {f"part={part}" for part in parts})
+            chosen = set(folders)
+            folders = [
+                files.join(folder, part)
+                for part in (f"part={value}" for value in parts)
+                for name in files.list_names(self.spark, files.join(self._parts, part))
+                if (folder := files.join(self._versions.root, name)) in chosen
+            ]
         if not folders:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
