@@ -215,6 +215,15 @@ def test_a_backfill_equals_running_day_by_day(spark, tmp_path):
     assert_same_rows(daily.read(), at_once.read())
 
 
+def test_a_backfill_skips_days_without_a_run_and_refuses_hits_without_a_time(spark, tmp_path):
+    store = ParquetStore(spark, tmp_path)
+    on_tuesday = {"symbol": "B", "fetched_at": NOON + dt.timedelta(days=1)}
+    backfill(feeds_about(spark, {"symbol": "A"}, on_tuesday), store, weekdays=["tuesday"])
+    with pytest.raises(ValueError, match="no date"):
+        backfill(feeds_about(spark, {"symbol": "C", "fetched_at": None}), store)
+    assert values(store.read(), "symbol") == ["B"]
+
+
 def test_a_restart_leaves_the_saved_files_alone(spark, tmp_path):
     feeds = feeds_about(
         spark, *[{"symbol": "A", "type": name} for name in ("equity", "etf", "index")]

@@ -86,7 +86,8 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Catch up on past days, dating each instrument by the day it was first found."""
     with _run(spark, args, args.last_day) as (settings, feeds, store):
-        backfill(feeds, store, args.first_day, args.last_day, settings.types, settings.max_retries)
+        days = args.first_day, args.last_day
+        backfill(feeds, store, *days, settings.types, settings.max_retries, settings.weekdays)
 
 
 def _daily(spark: SparkSession, args: Arguments) -> None:

@@ -26,6 +26,7 @@ from tickerloom.settings import (
     DEFAULT_DATABASE,
     DEFAULT_MAX_RETRIES,
     STORAGE_TYPES,
+    WEEKDAYS,
     RunSettings,
     SettingsError,
     as_list,
@@ -137,16 +138,19 @@ def backfill(
     last_day: dt.date | None = None,
     types: str | Iterable[str] | None = None,
     max_retries: int = DEFAULT_MAX_RETRIES,
+    weekdays: Iterable[str] = WEEKDAYS,
 ) -> dict[str, int]:
     """Catch up on the daily runs of a range of UTC days, both ends included, by default all.
 
     Each instrument is dated by the first day that found it. That equals running day by day, in one
-    pass over the data instead of one per day.
+    pass over the data instead of one per day. Only ``weekdays`` have a run.
     """
     types = asset_types(types)
     hits = discovery.hits_between(feeds.search_hits, first_day, last_day)
-    by_instrument = discovery.symbol_hits(hits, types).groupBy(*INSTRUMENT_KEY)
-    first_found = by_instrument.agg(utc_date(F.min("fetched_at")).alias("added"))
+    # A hit without a time stays, so that the store can refuse its row.
+    is_scheduled = discovery.fetched_on(weekdays) | F.isnull("fetched_at")
+    hits = discovery.symbol_hits(hits, types).where(is_scheduled)
+    first_found = hits.groupBy(*INSTRUMENT_KEY).agg(utc_date(F.min("fetched_at")).alias("added"))
     found = discovery.candidates_among(first_found, store.read(types), feeds.symbol_checks)
     candidates, count = materialize_counting(found, "candidates")
     if not count:

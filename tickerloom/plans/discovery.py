@@ -1,9 +1,9 @@
 """From search hits or users' lists to candidates: the new, valid symbols of each asset type."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.conversions import utc_date
@@ -19,13 +19,17 @@ from tickerloom.sources.tables import Feeds
 QUOTE_CHUNK_SIZE = 500
 
 
+def fetched_on(weekdays: Iterable[str]) -> Column:
+    """Whether a row was fetched on one of the named days of the week, in UTC."""
+    return F.weekday(utc_date("fetched_at")).isin([WEEKDAYS.index(name) for name in weekdays])
+
+
 def configured_hits(hits: DataFrame, settings: RunSettings) -> DataFrame:
     """Keep the hits, of a table or a stream, within the query length of their own weekday."""
     length = settings.query_length
     counts = F.lit(True) if length is None else is_keyword("query", length)
     for name, length in (settings.query_length_by_weekday or {}).items():
-        on_that_day = F.weekday(utc_date("fetched_at")) == WEEKDAYS.index(name)
-        counts = F.when(on_that_day, is_keyword("query", length)).otherwise(counts)
+        counts = F.when(fetched_on([name]), is_keyword("query", length)).otherwise(counts)
     return hits.where(counts)
 
 
