@@ -55,9 +55,11 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert abs(np.corrcoef(first, range(2_000))[0, 1]) < 0.1
 
 
-def test_copies_of_one_row_spread_over_all_shards(spark, as_on_a_cluster):
+def test_copies_of_one_row_spread_over_all_shards(spark, as_on_a_cluster, monkeypatch):
     rows = spark.range(9_000).selectExpr("IF(id % 3 = 0, -1, id) AS doc_id")
     sharded = shuffle_into_shards(rows, 6)
     counts = values(sharded.where("doc_id = -1").groupBy("shard").count(), "count")
     assert sum(counts) == 3_000
     assert 400 < min(counts) <= max(counts) < 600
+    monkeypatch.setattr("tickerloom.llm.sharding.MAX_BROADCAST_REPEATS", 0)
+    assert sorted(shuffle_into_shards(rows, 6).collect()) == sorted(sharded.collect())

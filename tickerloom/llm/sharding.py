@@ -16,7 +16,6 @@ from pyspark.sql.types import LongType, StructType
 
 from tickerloom import files
 from tickerloom.llm.rows import expand_copies, row_key
-from tickerloom.operators.joins import splittable_join
 from tickerloom.operators.running import OrderedGroups
 from tickerloom.workspace import materialize
 
@@ -25,6 +24,9 @@ _MIN_BUCKETS = 1024
 _ROWS_PER_SMALL_BUCKET = 32
 _ROW_OVERHEAD_BYTES = 64
 
+# Up to this many digests of repeated records, of eight bytes each, are broadcast.
+MAX_BROADCAST_REPEATS = 1_000_000
+
 
 def fisher_yates(items: np.ndarray, rng: np.random.Generator) -> list[int]:
     """Return the items in a uniformly random order."""
@@ -35,13 +37,19 @@ def fisher_yates(items: np.ndarray, rng: np.random.Generator) -> list[int]:
 
 
 def _number_copies(keyed: DataFrame, census: DataFrame) -> DataFrame:
-    """Add ``copy`` to tell equal records apart, so that they scatter independently."""
-    repeated = materialize(census.where("copies > 1").select("key").hint("rebalance"), "repeated")
-    single = splittable_join(keyed, repeated, ["key"], "left_anti")
-    counted = (
-        splittable_join(keyed, repeated, ["key"], "left_semi")
-        .groupBy("key")
-        .agg(F.first("record").alias("record"), F.count("*").alias("copies"))
+    """Add ``copy`` to tell equal records apart, so that they scatter independently.
+
+    Records that cannot be repeated skip the counting, unless the others are too many to list.
+    """
+    repeated = census.where("copies > 1").select(F.col("key.high").alias("digest"))
+    single, doubtful = keyed.limit(0), keyed
+    if repeated.count() <= MAX_BROADCAST_REPEATS:
+        single, doubtful = (
+            keyed.join(F.broadcast(repeated), F.expr("key.high = digest"), how)
+            for how in ("left_anti", "left_semi")
+        )
+    counted = doubtful.groupBy("key").agg(
+        F.first("record").alias("record"), F.count("*").alias("copies")
     )
     return single.withColumn("copy", F.lit(0).cast("long")).unionByName(expand_copies(counted))
 
