@@ -171,21 +171,22 @@ class PigeonholeIndex:
                 cost[far + 1] = cost[far] + math.comb(len(bits), far) + candidates
         return costs
 
+    def _visits(self, values: np.ndarray, part: int, threshold: np.ndarray) -> Iterator[tuple]:
+        home, signed = _project(values, self.parts[part][-self.cell_bits :]), values.view(np.int64)
+        yield home, signed, np.full(len(values), _INDEXED)
+        for far in range(threshold.max(initial=-1) + 1):
+            going = np.flatnonzero(threshold >= far)
+            for flip in _flips(self.cell_bits, far):
+                yield home[going] ^ flip, signed[going], threshold[going] - far
+
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield every fingerprint's index entries, and its probes with the radius left to them."""
         for batch in batches:
             values = _unsigned(batch["fingerprint"])
             for part, threshold in enumerate(allocate_thresholds(self.costs(values))):
-                home = _project(values, self.parts[part][-self.cell_bits :])
-                visits = [(home, values, np.full(len(values), _INDEXED))]
-                for far in range(self.distance + 1):
-                    if len(going := np.flatnonzero(threshold >= far)):
-                        visitors, radius = values[going], threshold[going] - far
-                        flips = _flips(self.cell_bits, far)
-                        visits += [(home[going] ^ flip, visitors, radius) for flip in flips]
-                cell, value, radius = map(np.concatenate, zip(*visits))
-                columns = [np.full(len(cell), part), cell, value.view(np.int64), radius]
-                yield pa.record_batch(columns, ["part", "cell", "fingerprint", "radius"])
+                for cell, value, radius in self._visits(values, part, threshold):
+                    columns = [np.full(len(cell), part), cell, value, radius]
+                    yield pa.record_batch(columns, ["part", "cell", "fingerprint", "radius"])
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Probe and verify within a cell, and return a spanning forest of the links found."""
