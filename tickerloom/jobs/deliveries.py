@@ -75,6 +75,7 @@ def catch_up(
     Call it every day or after many: the directory ends the same, and a second call adds nothing.
     """
     types = asset_types(types)
+    store.recover()
     candidates, count = materialize_counting(_candidates(feeds, store.read(types), types), "ready")
     if not count:
         return report_new_rows({}, types)

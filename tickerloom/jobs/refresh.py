@@ -75,6 +75,7 @@ def refresh(
 ) -> dict[str, int]:
     """Append the new valid instruments of the given types and return the rows added per type."""
     types = asset_types(types)
+    store.recover()
     found = discovery.find_candidates(feeds, store.read(types), types)
     candidates, count = materialize_counting(found, "candidates")
     if not count:
@@ -146,6 +147,7 @@ def backfill(
     pass over the data instead of one per day. Only ``weekdays`` have a run.
     """
     types = asset_types(types)
+    store.recover()
     hits = discovery.hits_between(feeds.search_hits, first_day, last_day)
     # A hit without a time stays, so that the store can refuse its row.
     is_scheduled = discovery.fetched_on(weekdays) | F.isnull("fetched_at")

@@ -69,6 +69,7 @@ def save_type_by_type(
     log.info("Types already finished: %s; still to do: %s", finished, pending)
     if not pending:
         return
+    store.recover()
     is_restart = ledger.has_begun()
     candidates = of_types(ledger.candidates(feeds, store), pending)
     rows = stamp_added(merge_answers(feeds, candidates, max_retries), ledger.run_date)

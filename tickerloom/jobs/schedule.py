@@ -120,14 +120,15 @@ def run_schedule(
         settings.log_path,
     )
 
+    store.recover()
     feeds, stored = Feeds.read(spark, inputs), store.read(settings.types)
     hits = materialize(_batched_hits(feeds.search_hits, planned, settings), "batched-hits")
     candidates = first_sightings(hits, ["run_day", "batch"], stored, feeds.symbol_checks)
     merged = merge_answers(feeds, candidates, settings.max_retries)
     dates = candidates.selectExpr(*INSTRUMENT_KEY, "first.run_day AS added")
-    rows = store.stage(splittable_join(merged, dates, INSTRUMENT_KEY).select(*DIRECTORY_COLUMNS))
+    dated = splittable_join(merged, dates, INSTRUMENT_KEY).select(*DIRECTORY_COLUMNS)
+    rows, counts = store.commit(dated)
     credits = credit_batches(hits, candidates, rows)
-    counts = store.append(rows)
 
     done = batches.join(credits, ["run_day", "type", "batch"], "left")
     done = done.fillna({"new_data": NOTHING_TO_FETCH})

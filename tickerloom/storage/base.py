@@ -1,22 +1,46 @@
 """What every kind of directory storage offers."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.operators.joins import drop_matching, keep_matching
 from tickerloom.plans.directory import of_types
 from tickerloom.schemas import INSTRUMENT_KEY
 from tickerloom.storage.folder_names import HAS_UNFIT_NAME
-from tickerloom.workspace import materialize, temporary_tables
+from tickerloom.storage.journal import noted_append, unfinished_appends
+from tickerloom.workspace import WorkTable, temporary_tables
+
+log = logging.getLogger(__name__)
+
+
+def _tally(rows: DataFrame) -> list[Row]:
+    """Count the rows of each type, all of which must have a date."""
+    tallies = (
+        rows.groupBy("type")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count("added").alias("dated"),
+            F.expr(f"count_if({HAS_UNFIT_NAME}) AS unfit"),
+        )
+        .collect()
+    )
+    if undated := sum(tally.rows - tally.dated for tally in tallies):
+        raise ValueError(f"{undated} rows have no date in the column added.")
+    return tallies
 
 
 class DirectoryStore(ABC):
     """An append-only home for the directory, written by one job at a time."""
 
     spark: SparkSession
+    root: str
+    schema: StructType
 
     @abstractmethod
     def read(self, types: Sequence[str] | None = None) -> DataFrame:
@@ -41,29 +65,47 @@ class DirectoryStore(ABC):
         one lacks its date, since an append cannot be taken back.
         """
         rows = self.as_stored(of_types(rows, types))
-        tallies = (
-            rows.groupBy("type")
-            .agg(
-                F.count("*").alias("rows"),
-                F.count("added").alias("dated"),
-                F.expr(f"count_if({HAS_UNFIT_NAME}) AS unfit"),
-            )
-            .collect()
-        )
-        if undated := sum(tally.rows - tally.dated for tally in tallies):
-            raise ValueError(f"{undated} rows have no date in the column added.")
-        if tallies:
+        if tallies := _tally(rows):
             self._write(rows, tallies)
         return {tally.type: tally.rows for tally in tallies}
 
+    def _staged(self, new_rows: DataFrame) -> WorkTable:
+        return WorkTable(self.as_stored(new_rows).distinct(), "new-rows", partition_by=["type"])
+
     def stage(self, new_rows: DataFrame) -> DataFrame:
         """Compute the distinct rows to append, once, into a table that is apart by type."""
-        return materialize(self.as_stored(new_rows).distinct(), "new-rows", partition_by=["type"])
+        return self._staged(new_rows).rows
+
+    def commit(self, new_rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """Stage and append the distinct ``new_rows``; return them and their number per asset type.
+
+        If the append is cut short, :meth:`recover` completes it.
+        """
+        staged = self._staged(new_rows)
+        if tallies := _tally(staged.rows):
+            with noted_append(self.root, staged):
+                self._write(staged.rows, tallies)
+        return staged.rows, {tally.type: tally.rows for tally in tallies}
 
     @temporary_tables()
     def add(self, new_rows: DataFrame) -> dict[str, int]:
-        """Append the distinct ``new_rows`` and return their number per asset type."""
-        return self.append(self.stage(new_rows))
+        """Commit the distinct ``new_rows`` and return their number per asset type."""
+        _, counts = self.commit(new_rows)
+        return counts
+
+    @temporary_tables()
+    def recover(self) -> dict[str, int]:
+        """Complete the commits that earlier jobs left half done; count the rows added per type.
+
+        A job calls this before it asks the store which symbols are new.
+        """
+        counts = Counter()
+        for folder in unfinished_appends(self.spark, self.root):
+            rows = self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+            added = self.append(self.stage(self.lacking(rows)))
+            log.warning("Completed an append to %s that was cut short: %s", self.root, added)
+            counts.update(added)
+        return dict(counts)
 
     def lacking(self, rows: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
         """Return the rows that no stored row equals in all but its date.
@@ -77,4 +119,5 @@ class DirectoryStore(ABC):
     @temporary_tables()
     def save(self, rows: DataFrame) -> dict[str, int]:
         """Append only what the store lacks, so that saving the same rows again changes nothing."""
+        self.recover()
         return self.add(self.unsaved(rows))

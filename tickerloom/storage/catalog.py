@@ -24,6 +24,8 @@ class TableStore(DirectoryStore):
     session left are registered again on first use, so the store also lasts without a metastore.
     """
 
+    schema = DIRECTORY
+
     def __init__(self, spark: SparkSession, root: files.Location, database: str):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"Not a valid database name: {database!r}")

@@ -106,6 +106,7 @@ class ParquetStore(DirectoryStore):
         old_root, target = (files.qualified(self.spark, path) for path in (self.root, target))
         if files.exists(self.spark, target) or f"{target}/".startswith(f"{old_root}/"):
             raise ValueError(f"The target {target} must be a new folder outside the dataset.")
+        self.recover()
         rows, files_before = self.read().distinct(), self._count_files()
         if self._has_digests():
             rows = with_digests(rows)

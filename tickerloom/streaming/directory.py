@@ -54,6 +54,7 @@ def refresh_from_inbox(
     picks its rows from the few instruments that lack nothing but a hit.
     """
     types = asset_types(types)
+    store.recover()
     outbox = Outbox(store, files.join(checkpoint, "outbox"))
     # Batches are handled on another thread; the context lets this call remove what they prepare.
     context, awaiting, prepared_in = copy_context(), None, 0

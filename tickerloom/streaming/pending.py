@@ -78,6 +78,7 @@ class PendingCandidates:
 
         A save that was cut short is completed first.
         """
+        self._store.recover()
         counts = self._outbox.complete_last()
         last_batch = max(self._facts.batch_ids(), default=None)
         if last_batch != self._outbox.last_batch():

@@ -38,6 +38,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_root(spark), "tickerloom", f"{label}-{uuid.uuid4().hex}")
 
 
+class WorkTable:
+    """``rows``, written to a new ``folder`` in the shared one.
+
+    The enclosing :func:`temporary_tables` block removes it, unless ``keep`` is set by then.
+    """
+
+    def __init__(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()):
+        spark = rows.sparkSession
+        self.folder = new_folder(spark, label)
+        self.keep = False
+        rows.write.partitionBy(list(partition_by)).parquet(self.folder, mode="errorifexists")
+        if (cleanup := _cleanup.get()) is not None:
+            cleanup.callback(self._remove, spark)
+        table = spark.read.schema(rows.schema).parquet(self.folder)
+        self.rows = table.select(*rows.columns) if partition_by else table
+
+    def _remove(self, spark: SparkSession) -> None:
+        if not self.keep:
+            file_system, path = files.resolve(spark, self.folder)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a reader of the written table.
 
@@ -45,13 +67,7 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     a measured size, so Spark's choice of a broadcast rests on facts, and size estimates do not
     compound from one pass of a loop to the next.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.partitionBy(list(partition_by)).parquet(folder, mode="errorifexists")
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(_remove_own_table, spark, folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    return table.select(*rows.columns) if partition_by else table
+    return WorkTable(rows, label, partition_by).rows
 
 
 def materialize_counting(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
@@ -88,8 +104,3 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         if not was_on:
             with _shuffle_cleanup_lock:
                 spark.conf.set(_SHUFFLE_CLEANUP, "false")
-
-
-def _remove_own_table(spark: SparkSession, folder: str) -> None:
-    file_system, path = files.resolve(spark, folder)
-    file_system.delete(path, True)
