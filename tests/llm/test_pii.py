@@ -119,6 +119,17 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     assert values(redact(docs, detector), "doc_id", "text") == list(enumerate(expected))
 
 
+def test_numbers_side_by_side_are_redacted_one_by_one(spark, detector):
+    redacted = {
+        "ann +1 (202) 555-0143 192.0.2.17 left": "ann [PHONE] [IP] left",
+        "ann +1 (202) 555-0143 4111111111111111 left": "ann [PHONE] [CARD] left",
+        "ann 202-555-0143 202-555-0144 left": "ann [PHONE] [PHONE] left",
+        "ann 2024-03-15 (202) 555-0143 left": "ann 2024-03-15 [PHONE] left",
+    }
+    docs = documents(spark, list(enumerate(redacted)))
+    assert values(redact(docs, detector), "doc_id", "text") == list(enumerate(redacted.values()))
+
+
 def test_long_runs_and_many_spans_are_handled_whole(spark, detector):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "1." * 50_000, "é a@b.example" * 20_000]
     found = redact(documents(spark, list(enumerate(texts))), detector)

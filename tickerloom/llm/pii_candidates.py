@@ -82,6 +82,12 @@ GENERATORS = (
         r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{2,5}\)|[0-9]{2,5})"
         r"(?:[ ./-]?[0-9]{2,4}){2,4}(?![0-9])",
     ),
+    # The pattern above runs on into a number that follows; this one ends where the format does.
+    Generator(
+        "phone",
+        r"(?<![0-9])(?:\+[0-9]{1,3} ?)?(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])",
+        gate="has_digit AND contains(body, '-')",
+    ),
     Generator("ssn", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+"),

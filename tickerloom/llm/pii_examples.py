@@ -1,7 +1,7 @@
 """Made-up labelled sentences, for fitting the detector where no labelled text is at hand.
 
 Every value is random. Personal data and harmless look-alikes are set in filler words, with or
-without a word that announces them.
+without a word that announces them, alone or side by side as in a row of a table.
 """
 
 import random
@@ -58,6 +58,13 @@ _HARMLESS = (
     *("~~~/~~~~~~/~~~~~#/~~~~~~", "~~~~~~_~~~~_~~~~~~~_v#"),
 )
 
+# Formats that show where they begin and end even with another number right beside them.
+_SELF_DELIMITED = (
+    *(("phone", "+1 (###) !##-####"), ("phone", "(!##) !##-####"), ("phone", "!##-!##-####")),
+    *(("ssn", "###-##-####"), ("card", "#" * 16)),
+)
+_SHARE_OF_ROWS = 0.15
+
 _SETTINGS = ("{} {}", "{}: {}", "{} no. {}", "{} is {}", '{} = "{}"', "{}={}")
 
 
@@ -96,15 +103,30 @@ def _value(rng: random.Random) -> tuple[str | None, str, str | None]:
     return None, value, rng.choice([None, None, rng.choice(HARMLESS_CUES)])
 
 
-def _sentence(rng: random.Random) -> dict:
-    def filler() -> list[str]:
-        return [_fill(rng, "~" * rng.randint(2, 9)) for _ in range(rng.randint(0, 6))]
+def _filler(rng: random.Random) -> list[str]:
+    return [_fill(rng, "~" * rng.randint(2, 9)) for _ in range(rng.randint(0, 6))]
+
 
+def _table_row(rng: random.Random) -> dict:
+    """Two or three values with nothing but a space between them."""
+    text, spans = "".join(f"{word} " for word in _filler(rng)), []
+    for _ in range(rng.randint(2, 3)):
+        kind, form = rng.choice([rng.choice(_SELF_DELIMITED), (None, rng.choice(_HARMLESS))])
+        value = _with_luhn_digit(_fill(rng, form)) if kind == "card" else _fill(rng, form)
+        if kind:
+            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        text += f"{value} "
+    return {"text": text + " ".join(_filler(rng)), "spans": spans}
+
+
+def _sentence(rng: random.Random) -> dict:
+    if rng.random() < _SHARE_OF_ROWS:
+        return _table_row(rng)
     kind, value, cue = _value(rng)
     phrase = value
     if cue:
         phrase = rng.choice(_SETTINGS).format(rng.choice((cue, cue.title(), cue.upper())), value)
-    text = " ".join([*filler(), phrase + rng.choice(("", "", ".", ",", "!")), *filler()])
+    text = " ".join([*_filler(rng), phrase + rng.choice(("", "", ".", ",", "!")), *_filler(rng)])
     start = text.index(value)
     spans = [{"kind": kind, "start": start, "end": start + len(value)}] if kind else []
     return {"text": text, "spans": spans}
