@@ -130,7 +130,7 @@ def test_scheduled_runs_are_logged_whether_they_stop_or_finish(
     spark, run, weekly, tmp_path, monkeypatch, capsys
 ):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(ParquetStore, "append", None)
+        patch.setattr(ParquetStore, "_write", None)
         run("schedule", "2025-03-02", *weekly)
     run("schedule", "2025-03-01", "2025-03-02", "2025-03-03", *weekly)
     logged = read_run_log(spark, tmp_path / "runs")

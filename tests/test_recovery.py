@@ -61,6 +61,12 @@ def test_the_next_refresh_completes_a_symbol_with_its_first_date(store, feeds, c
     assert file_states(tmp_path) == before
 
 
+def test_a_symbol_without_a_saved_row_is_left_to_the_next_run(spark, dataset, cut_short):
+    cut_short(dataset, lambda: dataset.add(stored(spark, *LISTINGS, {"symbol": "B"})))
+    assert dataset.recover() == {"equity": 1}
+    assert values(dataset.read(), "symbol") == ["A", "A"]
+
+
 @pytest.mark.parametrize("job", [backfill, catch_up])
 def test_catching_up_again_completes_a_symbol(dataset, feeds, cut_short, job):
     cut_short(dataset, lambda: job(feeds, dataset))

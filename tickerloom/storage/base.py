@@ -79,7 +79,7 @@ class DirectoryStore(ABC):
     def commit(self, new_rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """Stage and append the distinct ``new_rows``; return them and their number per asset type.
 
-        If the append is cut short, :meth:`recover` completes it.
+        If the append is cut short, :meth:`recover` completes the symbols that it had begun.
         """
         staged = self._staged(new_rows)
         if tallies := _tally(staged.rows):
@@ -95,15 +95,17 @@ class DirectoryStore(ABC):
 
     @temporary_tables()
     def recover(self) -> dict[str, int]:
-        """Complete the commits that earlier jobs left half done; count the rows added per type.
+        """Complete the symbols that earlier commits left half saved; count the rows per type.
 
-        A job calls this before it asks the store which symbols are new.
+        A job calls this before it asks the store which symbols are new. A symbol of which no row
+        was saved is still new, and belongs to the run that finds it again.
         """
         counts = Counter()
         for folder in unfinished_appends(self.spark, self.root):
             rows = self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
-            added = self.append(self.stage(self.lacking(rows)))
-            log.warning("Completed an append to %s that was cut short: %s", self.root, added)
+            begun = keep_matching(rows, self.read(), INSTRUMENT_KEY).select(*rows.columns)
+            added = self.append(self.stage(self.lacking(begun)))
+            log.warning("An append to %s was cut short; rows added now: %s", self.root, added)
             counts.update(added)
         return dict(counts)
 
