@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order
-from tests.support import values
+from tests.support import session_conf, values
 from tickerloom.llm.queries import shuffled_shards
 from tickerloom.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 
@@ -44,6 +45,23 @@ def test_odd_rows_make_the_round_trip(odd_docs, odd_rows, tmp_path):
         assert slots == sorted(slots)
 
 
+@pytest.mark.parametrize("large_arrow_types", ["false", "true"])
+def test_columns_of_other_types_come_through_unchanged(spark, large_arrow_types):
+    rows = spark.range(6).selectExpr(
+        "id AS doc_id",
+        "timestamp_micros(nullif(id, 0) * 86400000001) AS fetched_at",
+        "array(struct(timestamp_seconds(id) AS at)) AS visits",
+        "map('seen', timestamp_seconds(id)) AS events",
+        "timestamp_ntz'2025-03-09 02:30:00' AS local_time",
+        "decimal(id) AS price",
+        "parse_json(string(id)) AS extra",
+        "NULL AS nothing",
+    )
+    as_json = F.to_json(F.struct(*rows.columns))
+    with session_conf(spark, {"spark.sql.execution.arrow.useLargeVarTypes": large_arrow_types}):
+        assert values(shuffle_into_shards(rows, 2), as_json) == values(rows, as_json)
+
+
 def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     def order(docs, seed):
         sharded = shuffle_into_shards(docs, 3, seed, bucket_bytes=1_000)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StructType
 
 from tickerloom import files
@@ -78,18 +79,22 @@ def shuffle_into_shards(
     ticket = F.xxhash64(F.lit(seed), "key", "copy")
     bucket = F.pmod(ticket, F.lit(max(fewest, math.ceil(n_bytes / bucket_bytes)))).alias("bucket")
 
+    schema = StructType([keyed.schema["record"]]).add("position", LongType())
+    # Timestamps reach a task labelled with the session's time zone, but must leave it labelled UTC.
+    record_type = to_arrow_type(schema["record"].dataType)
+
     def shuffle_bucket(records: pa.Table, extent: pa.Table) -> pa.Table:
         number, end = extent["bucket"][0].as_py(), extent["end"][0].as_py()
         # Records arrive in no fixed order, so the shuffle starts from the order of their tickets.
         by_ticket = pc.sort_indices(records["ticket"]).to_numpy()
         order = fisher_yates(by_ticket, np.random.default_rng([seed, number]))
         positions = np.arange(end - len(order), end)
-        return pa.table({"record": records["record"].take(order), "position": positions})
+        shuffled = records["record"].cast(record_type).take(order)
+        return pa.table({"record": shuffled, "position": positions})
 
     sizes = expand_copies(census).groupBy(bucket).count()
     extents = OrderedGroups.of(sizes, [], ["bucket"]).running_sum("end", F.col("count")).rows
     scattered = _number_copies(keyed, census).select(bucket, ticket.alias("ticket"), "record")
-    schema = StructType([scattered.schema["record"]]).add("position", LongType())
     return (
         scattered.groupBy("bucket")
         .cogroup(extents.groupBy("bucket"))
