@@ -5,14 +5,19 @@ read and return the columns of ``documents`` and leave out any others. They read
 whole, never alter a row, and pass on an empty table as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom import files
 from tickerloom.llm.decontamination import drop_contaminated
 from tickerloom.llm.language import fit_languages, keep_languages
 from tickerloom.llm.queries import DOCUMENT_COLUMNS, SHARDS, read_corpus, standard_mix
 from tickerloom.llm.sharding import shuffle_into_shards
 from tickerloom.llm.simhash import drop_near_duplicates
-from tickerloom.workspace import materialize, releasing_shuffles
+from tickerloom.session import build_session
+from tickerloom.storage.versions import VersionedFolder
+from tickerloom.workspace import new_folder, releasing_shuffles, temporary_tables
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +74,59 @@ STAGES = [
 ]
 
 
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and dates of the input files; no text is read for it."""
+    digest = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    documents, benchmark = (
+        read_corpus(spark, sf_dir, name).selectExpr(f"{digest} AS file")
+        for name in ("documents", "benchmark")
+    )
+    return str(documents.union(benchmark).selectExpr("bit_xor(DISTINCT file)").first()[0])
+
+
+def _apply_stages(spark: SparkSession, sf_dir: str, output: files.Location) -> dict[str, str]:
+    docs, folders = read_corpus(spark, sf_dir), {}
+    for name, stage in STAGES:
+        result = VersionedFolder(spark, files.join(output, name))
+        if result.latest() is None:
+            with releasing_shuffles(spark), temporary_tables():
+                result.publish(stage(spark, docs, sf_dir).write.parquet)
+        folders[name] = result.current()
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def prepare_corpus(spark: SparkSession, sf_dir: str, output: files.Location) -> dict[str, str]:
+    """Apply the stages to ``documents``; return each one's Parquet folder under ``output``.
+
+    A result counts only once it is complete, so a job that died goes on after its last finished
+    stage when it is started again. An ``output`` that was begun from other input files is refused.
+    """
+    note, digest = files.join(output, "_INPUT"), _input_digest(spark, sf_dir)
+    begun_from = files.exists(spark, note) and files.read_text(spark, note)
+    if not begun_from:
+        files.create_text(spark, note, digest, rewrite=True)
+    elif begun_from != digest:
+        raise ValueError(f"{output} was begun from other input files; name a new folder.")
+    return _apply_stages(spark, sf_dir, output)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet to the shared folder."""
-    docs = read_corpus(spark, sf_dir)
-    with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, shards = _apply_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(shards)
+
+
+def main() -> None:
+    """Prepare a corpus, and print the rows that each stage left and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("inputs", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the results; name it again to resume")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    for name, folder in prepare_corpus(spark, args.inputs, args.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -7,7 +7,16 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import SYLLABLES, documents, prose
 from tests.support import frame, values
+from tickerloom import files
 from tickerloom.llm.queries import DOCUMENT_COLUMNS
+from tickerloom.workspace import WorkTable
+
+
+def write_inputs(spark, folder, rows, items=()):
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"), "append")
+    benchmark = frame(spark, "item_id long, text string", items)
+    benchmark.write.parquet(str(folder / "benchmark.parquet"), "append")
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
@@ -28,12 +37,47 @@ def test_every_decision_reaches_the_shards(spark, tmp_path):
         (101, clean[0][1].upper(), "xa", "a"),
         (102, f"{prose(101, 50)} {question}", "xa", "a"),
     ]
-    documents(spark, clean + spoilt).write.parquet(str(tmp_path / "documents.parquet"))
-    items = frame(spark, "item_id long, text string", [(1, question)])
-    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    inputs = write_inputs(spark, tmp_path, clean + spoilt, [(1, question)])
 
-    shards = corpus_pipeline.run(spark, str(tmp_path))
+    shards = corpus_pipeline.run(spark, inputs)
     copies = Counter(values(shards, "doc_id"))
     assert sorted(copies) == list(range(60))
     assert Counter(copies.values()) == {1: 30, 2: 30}
     assert set(Counter(values(shards, "shard")).values()) == {11, 12}
+
+
+def test_a_corpus_of_which_nothing_stays_gives_no_shards(spark, tmp_path):
+    shards = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [(1, "123"), (2, None)]))
+    assert shards.columns == [*DOCUMENT_COLUMNS, "shard", "slot"]
+    assert shards.isEmpty()
+
+
+def test_a_job_that_died_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    helpers, faults = [], ["doc_id = 2", "false"]
+
+    def drop_first(spark, docs, sf_dir):
+        helpers.append(WorkTable(docs, "helper"))
+        return helpers[-1].rows.where("doc_id > 0")
+
+    def fail_once(spark, docs, sf_dir):
+        return docs.where(f"IF({faults.pop(0)}, raise_error('made up for the test'), true)")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("fail", fail_once)])
+    inputs = write_inputs(spark, tmp_path, [(n, "text") for n in range(4)])
+    with pytest.raises(Exception, match="made up for the test"):
+        corpus_pipeline.prepare_corpus(spark, inputs, tmp_path / "out")
+    folders = corpus_pipeline.prepare_corpus(spark, inputs, tmp_path / "out")
+
+    assert values(spark.read.parquet(folders["fail"]), "doc_id") == [1, 2, 3]
+    assert corpus_pipeline.prepare_corpus(spark, inputs, tmp_path / "out") == folders
+    assert [files.exists(spark, helper.folder) for helper in helpers] == [False]
+
+
+@pytest.mark.parametrize(("rows", "items"), [([(2, "more")], []), ([], [(1, "question")])])
+def test_results_of_other_input_are_not_resumed(spark, tmp_path, monkeypatch, rows, items):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    inputs = write_inputs(spark, tmp_path, [(1, "text")])
+    corpus_pipeline.prepare_corpus(spark, inputs, tmp_path / "out")
+    write_inputs(spark, tmp_path, rows, items)
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.prepare_corpus(spark, inputs, tmp_path / "out")
