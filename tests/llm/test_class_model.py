@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents
-from tests.support import values
+from tests.support import frame, values
+from tickerloom.llm import exchange
 from tickerloom.llm.class_model import fit_class_model, score_documents
 from tickerloom.llm.exchange import exchange_gains, log_likelihood
 from tickerloom.llm.queries import class_model_scores
@@ -35,7 +36,7 @@ def grammar_model(spark):
     rng = random.Random(0)
     texts = [" ".join(map(rng.choice, PARTS_OF_SPEECH * 3)) for _ in range(300)]
     docs = documents(spark, [*enumerate(texts), (-1, "the vixen runs")])
-    return fit_class_model(docs, n_classes=4, clustered_words=10)
+    return fit_class_model(docs, n_classes=4)
 
 
 def test_the_gain_of_a_move_equals_a_recount():
@@ -53,6 +54,18 @@ def test_the_gain_of_a_move_equals_a_recount():
     assert gains == pytest.approx(np.array(moved) - log_likelihood(by_class(classes)))
 
 
+def test_the_change_of_class_bigrams_equals_a_recount_across_blocks(spark):
+    rng = np.random.default_rng(0)
+    texts = [np.append(rng.integers(1, 30, n), 0).astype(np.int32) for n in range(60)]
+    old, new = rng.integers(0, 4, (2, 30)).astype(np.uint8)
+    expected, sequence = np.zeros((4, 4), np.int64), np.concatenate(texts)
+    for classes, sign in ((new, 1), (old, -1)):
+        np.add.at(expected, (np.roll(classes[sequence], 1), classes[sequence]), sign)
+    packed = frame(spark, "words binary", [(text.tobytes(),) for text in texts])
+    change = exchange._count_change(exchange._neighbourhoods(packed, 7), old, new, 4)
+    assert np.array_equal(change, expected)
+
+
 def test_clustering_finds_the_parts_of_speech(grammar_model):
     class_of = dict(values(grammar_model.word_classes(), "word", "word_class"))
     found = [{class_of[word] for word in words} for words in PARTS_OF_SPEECH]
@@ -60,6 +73,25 @@ def test_clustering_finds_the_parts_of_speech(grammar_model):
     assert class_of["vixen"] == class_of["cat"]
 
 
+def test_words_are_clustered_by_their_own_neighbours_however_many_there_are(spark):
+    # Made-up words with one ending, so that only their neighbours tell the two kinds apart.
+    nouns, verbs = ([f"{n}{kind}ling" for n in range(2500)] for kind in "nv")
+    texts = [f"the {noun} {verbs[n - step]}" for n, noun in enumerate(nouns) for step in range(5)]
+    model = fit_class_model(documents(spark, list(enumerate(texts))), n_classes=8)
+    class_of = dict(values(model.word_classes(), "word", "word_class"))
+    assert set(map(class_of.get, nouns)).isdisjoint(map(class_of.get, verbs))
+
+
+def test_scarce_words_go_by_their_ending_however_many_endings_there_are(spark):
+    # Made-up words that occur once each, five to an ending.
+    texts = [f"the {stem}n{n:03} {stem}v{n:03}" for n in range(800) for stem in "abcde"]
+    model = fit_class_model(documents(spark, list(enumerate(texts))), n_classes=8, sweeps=1)
+    assert model.units.words.select("unit").distinct().count() == 2 + 1600
+    docs = documents(spark, [(1, "the an799 av799"), (2, "the zn799 zv799")])
+    seen, unseen = sorted(score_documents(docs, model, listed_words=1).collect())
+    assert seen.score - unseen.score == pytest.approx(2 * math.log10(1.1 / 0.1))
+
+
 def test_scores_are_products_of_transitions_and_emissions(spark, grammar_model):
     model = grammar_model
     assert model.transitions.sum(axis=-1) == pytest.approx(1)
@@ -89,7 +121,7 @@ def test_the_model_beats_word_counts_on_held_out_text(spark, small_dir, sample_r
 
 
 def test_odd_rows_get_finite_scores(spark, odd_docs, odd_rows):
-    model = fit_class_model(odd_docs, n_classes=4, clustered_words=20, sweeps=1)
+    model = fit_class_model(odd_docs, n_classes=4, sweeps=1)
     rows = score_documents(odd_docs, model, listed_words=30).collect()
     texts = [row[1] for row in odd_rows]
     found = sorted((row.n_tokens, row.n_known, row.unigram_score) for row in rows)

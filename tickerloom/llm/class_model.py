@@ -3,49 +3,51 @@
 P(word | history) = P(class | two classes before) * P(word | class). Transitions are interpolated by
 Witten-Bell, and emissions are smoothed by adding a constant to every count.
 
-Frequent words are clustered one by one. A rare word has too few neighbours to judge by, so the rare
-words with one ending are clustered as one unit, which also gives unseen words a class. Every word
-keeps its exact count all the same: the commonest are looked up in a table of fixed size inside the
-task, and all others are joined to the vocabulary, where none of them is a hot key.
+Every word that reaches a minimum count is clustered on its own, however many there are. A word
+below it has too few neighbours to judge by, so such words with one ending are clustered as one
+unit, which also gives unseen words a class. Every word keeps its exact count all the same. The
+commonest are looked up in a table of fixed size inside the task, and all others are joined to the
+vocabulary, where none of them is a hot key.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.exchange import cluster_words
+from tickerloom.llm.packing import pack, pieces, unpack
 from tickerloom.llm.rows import collect_array, sum_over_tasks, text_bytes
 from tickerloom.operators.joins import splittable_join
-from tickerloom.workspace import materialize, releasing_shuffles
+from tickerloom.workspace import materialize, releasing_shuffles, temporary_tables
 
 # The token that ends every text; no word is empty.
 END = b""
 
-_ENDING_BYTES = 4
+_ENDING = "substring(word, -4)"
 _MAX_LISTED_BYTES = 48
-_BYTES_AT_ONCE = 4 << 20
+_LISTED_WORDS = 1 << 18
+_WORDS_PER_BUCKET = 1 << 16
+_UNLISTED = -1
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Yield (rows, their distinct words, each token's word, each row's first token) in pieces."""
-    for batch in filter(len, batches):
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE)) + 1
-        for first, end in pairwise([0, *cuts, len(batch)]):
-            rows = batch[first:end]
-            # A space at the end of each text splits off the empty token.
-            spaced = pc.binary_join_element_wise(rows["text"].cast(pa.binary()), END, b" ")
-            lowered = pc.ascii_ltrim_whitespace(pc.ascii_lower(spaced.view(pa.string())))
-            tokens = pc.ascii_split_whitespace(lowered)
-            words = tokens.values.view(pa.binary()).dictionary_encode()
-            yield rows, words.dictionary, words.indices.to_numpy(), tokens.offsets.to_numpy()[:-1]
+    for rows in pieces(batches, "text"):
+        # A space at the end of each text splits off the empty token.
+        spaced = pc.binary_join_element_wise(rows["text"].cast(pa.binary()), END, b" ")
+        lowered = pc.ascii_ltrim_whitespace(pc.ascii_lower(spaced.view(pa.string())))
+        tokens = pc.ascii_split_whitespace(lowered)
+        words = tokens.values.view(pa.binary()).dictionary_encode()
+        yield rows, words.dictionary, words.indices.to_numpy(), tokens.offsets.to_numpy()[:-1]
 
 
 def _places(values: pa.Array, table: pa.Array) -> np.ndarray:
@@ -55,6 +57,7 @@ def _places(values: pa.Array, table: pa.Array) -> np.ndarray:
 
 def _trigrams(classes: np.ndarray, n_classes: int) -> np.ndarray:
     """Number the class trigram that ends at each token; the end of a text is all history there."""
+    classes = classes.astype(np.int64)
     previous = np.roll(classes, 1)
     earliest = np.where(previous == 0, 0, np.roll(classes, 2))
     return (earliest * n_classes + previous) * n_classes + classes
@@ -62,26 +65,17 @@ def _trigrams(classes: np.ndarray, n_classes: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Units:
-    """What is clustered: ``END``, frequent words, endings of rare words, and all other words."""
+    """What is clustered, by number: ``END`` as 0, words, and the endings of nearly unseen words."""
 
-    words: pa.Array
-    endings: pa.Array
-
-    def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 1
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """Return the unit of each word."""
-        own = _places(words, self.words)
-        endings = pc.binary_replace_slice(words, 0, -_ENDING_BYTES, b"")
-        return np.where(own < len(self.words), own, own + _places(endings, self.endings))
+    words: DataFrame  # (word, n, unit) for every word of the corpus
+    endings: DataFrame  # (ending, ending_unit)
+    other: int  # the last unit: words that are nearly unseen, and so is their ending
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. Only ``vocabulary`` (word, n) grows with the corpus; it stays a table."""
+    """A fitted model. Words stay in tables; only ``classes`` grows in memory, by a byte a unit."""
 
-    vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
     smoothing: float
@@ -92,14 +86,14 @@ class ClassModel:
 
     def word_classes(self) -> DataFrame:
         """Return every ``word`` of the corpus with its count ``n`` and its ``word_class``."""
-        units, classes = self.units, self.classes
+        classes = self.classes
 
         @F.arrow_udf("long")
-        def word_class(words: pa.Array) -> pa.Array:
-            return pa.array(classes[units.of(words)])
+        def word_class(units: pa.Array) -> pa.Array:
+            return pa.array(classes[units.to_numpy()], pa.int64())
 
-        return self.vocabulary.select(
-            F.col("word").cast("string"), "n", word_class("word").alias("word_class")
+        return self.units.words.select(
+            F.col("word").cast("string"), "n", word_class("unit").alias("word_class")
         )
 
 
@@ -123,57 +117,147 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _choose_units(vocabulary: DataFrame, n_words: int, n_endings: int) -> Units:
-    frequent = _commonest(vocabulary, n_words).select(["word"])
-    listed = F.broadcast(vocabulary.sparkSession.createDataFrame(frequent))
-    endings = (
-        vocabulary.join(listed, "word", "left_anti")
-        .groupBy(F.expr(f"substring(word, -{_ENDING_BYTES}) AS word"))
-        .agg(F.sum("n").alias("n"))
+@contextmanager
+def _step() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the block's helper tables at its end; yield a ``materialize`` for its results."""
+    outside = copy_context()
+    with temporary_tables():
+        yield partial(outside.run, materialize)
+
+
+def _fall_back_on_endings(words: DataFrame, endings: DataFrame, other: int) -> DataFrame:
+    """Give each ``word`` without a ``unit`` that of its ending, or else ``other``."""
+    keyed = words.withColumn("ending", F.expr(_ENDING))
+    found = splittable_join(keyed, endings, ["ending"], "left")
+    unit = F.coalesce("unit", "ending_unit", F.lit(other))
+    return found.withColumn("unit", unit).select(*words.columns)
+
+
+def _choose_units(counted: DataFrame, n_distinct: int, min_count: int, keep: Callable) -> Units:
+    """Number the words that reach ``min_count``, and the endings whose other words reach it."""
+    words, enough = counted.where(F.length("word") > 0), F.col("n") >= min_count
+    endings = words.where(~enough).groupBy(F.expr(f"{_ENDING} AS word")).agg(F.sum("n").alias("n"))
+    # Each bucket numbers its own units. Numbers that smaller buckets leave out stay unused.
+    n_buckets = 1 + n_distinct // _WORDS_PER_BUCKET
+    in_bucket = Window.partitionBy("bucket").orderBy("is_ending", F.desc("n"), "word")
+    number = (F.row_number().over(in_bucket) - 1) * n_buckets + F.col("bucket") + 1
+    numbered = materialize(
+        words.where(enough)
+        .withColumn("is_ending", F.lit(False))
+        .union(endings.where(enough).withColumn("is_ending", F.lit(True)))
+        .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n_buckets)))
+        .select("word", "n", number.cast("int").alias("unit"), "is_ending"),
+        "units",
+    )
+    other = 1 + (numbered.agg(F.max("unit")).first()[0] or 0)
+    endings = numbered.where("is_ending").selectExpr("word AS ending", "unit AS ending_unit")
+    endings = keep(endings, "endings")
+    scarce = words.where(~enough).withColumn("unit", F.lit(None).cast("int"))
+    vocabulary = (
+        numbered.where("NOT is_ending")
+        .drop("is_ending")
+        .union(_fall_back_on_endings(scarce, endings, other))
+        .union(counted.where(F.col("word") == F.lit(END)).withColumn("unit", F.lit(0)))
     )
-    words = pa.array([END, *frequent["word"].to_pylist()], pa.binary())
-    return Units(words, _commonest(endings, n_endings)["word"].combine_chunks())
+    return Units(keep(vocabulary, "vocabulary"), endings, other)
 
 
-def _count_unit_bigrams(texts: DataFrame, units: Units) -> DataFrame:
-    width = len(units)
+def _look_up_listed(texts: DataFrame, units: Units, smoothing: float, listed_words: int):
+    """Look up the listed words of each row, and name its other words as ``rare``."""
+    ends = units.words.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
+    listed = _commonest(units.words, listed_words)
+    listed_word = pa.concat_arrays([pa.array([END]), listed["word"].combine_chunks()])
+    listed_unit = np.concatenate([[0], listed["unit"].to_numpy(), [_UNLISTED]]).astype(np.int32)
+    counts = np.concatenate([[ends], listed["n"].to_numpy()])
 
-    def count(batches):
-        for _, words, tokens, _ in _tokenize(batches):
-            sequence = units.of(words)[tokens]
-            pairs, n = np.unique(np.roll(sequence, 1) * width + sequence, return_counts=True)
-            yield pa.record_batch({"pair": pairs, "n": n})
+    def look_up(batches):
+        known, log_counts = np.append(counts > 0, 0), np.append(np.log10(counts + smoothing), 0)
+        for rows, words, tokens, starts in _tokenize(batches):
+            places = _places(words, listed_word)[tokens]
+            rare = np.flatnonzero(places == len(listed_word))
+            bounds = np.searchsorted(rare, [*starts, len(tokens)]).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "known": np.add.reduceat(known[places], starts),
+                    "log_counts": np.add.reduceat(log_counts[places], starts),
+                    "units": pack(listed_unit[places], starts),
+                    "rare": pa.ListArray.from_arrays(bounds, words.take(tokens[rare])),
+                }
+            )
 
-    return (
-        texts.mapInArrow(count, "pair long, n long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .selectExpr(f"int(pair div {width}) AS left", f"int(pair % {width}) AS right", "n")
+    schema = f"""doc_id {texts.dtypes[0][1]}, known long, log_counts double, units binary,
+        rare array<binary>"""
+    return texts.mapInArrow(look_up, schema)
+
+
+def _look_up(texts: DataFrame, units: Units, smoothing: float, listed_words: int) -> DataFrame:
+    """Turn (doc_id, text) into (doc_id, n_known, log_counts, units, rare_units).
+
+    :func:`_sequence` puts the last two together.
+    """
+    rows = _look_up_listed(texts, units, smoothing, listed_words)
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "looked-up")
+    rare_words = rows.select("row", F.posexplode("rare").alias("place", "word"))
+    found = splittable_join(rare_words, units.words, ["word"], "left")
+    rare = (
+        _fall_back_on_endings(found, units.endings, units.other)
+        .selectExpr("row", "n", "shiftleft(bigint(place), 32) + unit AS placed_unit")
+        .repartition("row")
+        .groupBy("row")
+        .agg(
+            F.count("n").alias("rare_known"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + smoothing)).alias("rare_log_counts"),
+            F.sort_array(F.collect_list("placed_unit")).alias("rare_units"),
+        )
+    )
+    return rows.join(rare.hint("merge"), "row", "left").selectExpr(
+        "doc_id",
+        "known + coalesce(rare_known, 0) AS n_known",
+        "log_counts + coalesce(rare_log_counts, 0) AS log_counts",
+        *("units", "rare_units"),
     )
 
 
-def _unit_totals(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    """Return each unit's tokens, and its distinct words."""
+def _sequence(units: pa.Array, rare_units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the unit of every token of some rows, and each row's first token."""
+    listed, bounds = unpack(units, np.int32)
+    sequence = listed.copy()
+    sequence[listed == _UNLISTED] = rare_units.flatten().to_numpy() & 0xFFFFFFFF
+    return sequence, bounds[:-1]
+
+
+def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in pieces(batches, "units"):
+        yield pa.record_batch({"words": pack(*_sequence(rows["units"], rows["rare_units"]))})
+
+
+def _class_totals(units: Units, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """Return each class's tokens and its words; a shared unit keeps room for one unseen word."""
 
     def count(batches):
-        tokens, distinct = totals = np.zeros((2, len(units)), np.int64)
+        tokens, slots = totals = np.zeros((2, n_classes), np.int64)
         for batch in batches:
-            owners = units.of(batch["word"])
+            owners = classes[batch["unit"].to_numpy()]
             np.add.at(tokens, owners, batch["n"].to_numpy())
-            np.add.at(distinct, owners, 1)
+            np.add.at(slots, owners, 1)
         return totals
 
-    return collect_array(sum_over_tasks(vocabulary, count), (2, len(units)))
+    members = units.words.select("unit", "n").union(units.endings.selectExpr("ending_unit", "0L"))
+    _, slots = totals = collect_array(sum_over_tasks(members, count), (2, n_classes))
+    slots[0] = 1
+    slots[classes[units.other]] += 1
+    return totals
 
 
-def _count_class_trigrams(texts: DataFrame, units: Units, classes: np.ndarray, n_classes: int):
+def _count_class_trigrams(sequences: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches):
         counts = np.zeros(n_classes**3, np.int64)
-        for _, words, tokens, _ in _tokenize(batches):
-            np.add.at(counts, _trigrams(classes[units.of(words)][tokens], n_classes), 1)
+        for rows in pieces(batches, "words"):
+            np.add.at(counts, _trigrams(classes[unpack(rows["words"], np.int32)[0]], n_classes), 1)
         return counts
 
-    return collect_array(sum_over_tasks(texts, count), (n_classes,) * 3)
+    return collect_array(sum_over_tasks(sequences, count), (n_classes,) * 3)
 
 
 def witten_bell(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
@@ -185,94 +269,75 @@ def witten_bell(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 64,
-    clustered_words: int = 4096,
-    clustered_endings: int = 1024,
+    min_count: int = 5,
     sweeps: int = 4,
     smoothing: float = 0.1,
 ) -> ClassModel:
     """Count every token of every ``text``, and cluster the words into ``n_classes``.
 
+    Each word that occurs ``min_count`` times is exchanged on its own in every sweep. The others go
+    by their last four bytes, and share one unit only if those too occur less often than that.
+
     Tokens are runs of anything but ASCII white space, with A to Z lower-cased, and one ``END``. A
     null text is empty, and repeated rows count each time. Ties between words go by their bytes.
     """
     if n_classes < 2:
         raise ValueError("There must be a class for the end of a text and at least one for words.")
-    texts = docs.select(text_bytes().alias("text"))
+    texts = docs.select(F.lit(0).alias("doc_id"), text_bytes().alias("text"))
     with releasing_shuffles(docs.sparkSession):
-        vocabulary = materialize(_count_words(texts), "vocabulary")
-        units = _choose_units(vocabulary, clustered_words, clustered_endings)
-        classes = cluster_words(_count_unit_bigrams(texts, units), len(units), n_classes, sweeps)
-    tokens, distinct = _unit_totals(vocabulary, units)
-    # Each unit of rare words keeps room for one unseen word.
-    slots = np.where(np.arange(len(units)) < len(units.words), 1, distinct + 1)
-    masses = np.bincount(classes, tokens + smoothing * slots, n_classes)
-    trigrams = _count_class_trigrams(texts, units, classes, n_classes)
+        with _step() as keep:
+            counted = materialize(_count_words(texts), "word-counts")
+            n_tokens, n_distinct = counted.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+            units = _choose_units(counted, n_distinct, min_count, keep)
+        with temporary_tables():
+            with _step() as keep:
+                rows = _look_up(texts, units, smoothing, _LISTED_WORDS)
+                sequences = keep(rows.mapInArrow(_whole_texts, "words binary"), "sequences")
+            classes = cluster_words(sequences, n_tokens, units.other + 1, n_classes, sweeps)
+            trigrams = _count_class_trigrams(sequences, classes, n_classes)
+    tokens, slots = _class_totals(units, classes, n_classes)
+    masses = tokens + smoothing * slots
     transitions = witten_bell(trigrams, witten_bell(trigrams.sum(axis=0), masses / masses.sum()))
-    totals = int(tokens.sum()), int(distinct.sum())
-    return ClassModel(vocabulary, *totals, smoothing, units, classes, masses, transitions)
+    return ClassModel(n_tokens, n_distinct, smoothing, units, classes, masses, transitions)
 
 
-def _score_common_words(docs: DataFrame, model: ClassModel, listed_words: int) -> DataFrame:
-    """Score the classes and the listed words of each row, and name its other words as ``rare``."""
-    listed = _commonest(model.vocabulary, listed_words)
-    ends = model.vocabulary.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
-    listed_word = pa.concat_arrays([pa.array([END]), listed["word"].combine_chunks()])
-    counts = np.concatenate([[ends], listed["n"].to_numpy()])
-    units, classes, smoothing = model.units, model.classes, model.smoothing
-    filled = model.masses > 0
+def score_documents(
+    docs: DataFrame, model: ClassModel, listed_words: int = _LISTED_WORDS
+) -> DataFrame:
+    """Return (doc_id, n_tokens, n_known, unigram_score, score, perplexity) for every row.
+
+    Scores are log10 probabilities of the whole text: by word counts alone, and by the model.
+    ``listed_words`` bounds the table that is sent to the tasks and does not change any result.
+
+    A null or empty text is the one token ``END``. Every input row gives one row, also with a null
+    or repeated id. Other columns are ignored. An empty table stays empty, and a model of an empty
+    table still gives finite scores.
+    """
+    classes, filled = model.classes, model.masses > 0
     class_terms = np.zeros_like(model.transitions)
     class_terms[..., filled] = np.log10(model.transitions[..., filled] / model.masses[filled])
 
     def score(batches):
-        known, log_counts = np.append(counts > 0, 0), np.append(np.log10(counts + smoothing), 0)
-        for rows, words, tokens, starts in _tokenize(batches):
-            trigrams = _trigrams(classes[units.of(words)][tokens], len(class_terms))
-            places = _places(words, listed_word)[tokens]
-            rare = np.flatnonzero(places == len(listed_word))
-            bounds = np.searchsorted(rare, [*starts, len(tokens)]).astype(np.int32)
+        for rows in pieces(batches, "units"):
+            sequence, starts = _sequence(rows["units"], rows["rare_units"])
+            trigrams = _trigrams(classes[sequence], len(class_terms))
             yield pa.record_batch(
                 {
-                    "doc_id": rows["doc_id"],
-                    "n_tokens": np.diff([*starts, len(tokens)]),
-                    "known": np.add.reduceat(known[places], starts),
-                    "log_counts": np.add.reduceat(log_counts[places], starts),
+                    **{name: rows[name] for name in ("doc_id", "n_known", "log_counts")},
+                    "n_tokens": np.diff([*starts, len(sequence)]),
                     "class_terms": np.add.reduceat(class_terms.ravel()[trigrams], starts),
-                    "rare": pa.ListArray.from_arrays(bounds, words.take(tokens[rare])),
                 }
             )
 
     texts = docs.select("doc_id", text_bytes().alias("text"))
-    schema = f"""doc_id {texts.dtypes[0][1]}, n_tokens long, known long, log_counts double,
-        class_terms double, rare array<binary>"""
-    return texts.mapInArrow(score, schema)
-
-
-def score_documents(docs: DataFrame, model: ClassModel, listed_words: int = 1 << 18) -> DataFrame:
-    """Return (doc_id, n_tokens, n_known, unigram_score, score, perplexity) for every row.
-
-    Scores are log10 probabilities of the whole text: by word counts alone, and by the model.
-    ``listed_words`` bounds the table that is sent to the tasks and does not change any result.
-
-    A null or empty text is the one token ``END``. Every input row gives one row, also with a null
-    or repeated id. Other columns are ignored. An empty table stays empty, and a model of an empty
-    table still gives finite scores.
-    """
-    scored = _score_common_words(docs, model, listed_words)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare_words = scored.select("row", F.explode("rare").alias("word"))
-    log_count = F.log10(F.coalesce("n", F.lit(0)) + model.smoothing)
-    rare = (
-        splittable_join(rare_words, model.vocabulary, ["word"], "left")
-        .groupBy("row")
-        .agg(F.count("n").alias("rare_known"), F.sum(log_count).alias("rare_log_counts"))
-    )
+    schema = f"""doc_id {texts.dtypes[0][1]}, n_known long, log_counts double, n_tokens long,
+        class_terms double"""
     log_total = math.log10(model.n_tokens + model.smoothing * (model.n_distinct + 1))
     return (
-        scored.join(rare, "row", "left")
-        .withColumn("log_counts", F.expr("log_counts + coalesce(rare_log_counts, 0)"))
+        _look_up(texts, model.units, model.smoothing, listed_words)
+        .mapInArrow(score, schema)
         .selectExpr(
-            *("doc_id", "n_tokens"),
-            "known + coalesce(rare_known, 0) AS n_known",
+            *("doc_id", "n_tokens", "n_known"),
             f"log_counts - n_tokens * {log_total!r}D AS unigram_score",
             "log_counts + class_terms AS score",
         )

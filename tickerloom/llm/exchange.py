@@ -3,19 +3,27 @@
 A word is taken out of its class and put into the one under which the corpus is likeliest (Kneser
 and Ney, 1993). As Uszkoreit and Brants (2008) propose, each round tries a third of the words side
 by side against the same class counts. Words are numbers here, and word 0 stays alone in class 0.
+
+Bigrams stay in tables. The driver and the tasks hold only the current class of each word, a byte
+for up to 256 classes, and the driver the moves on trial.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.packing import pack, pieces, unpack
 from tickerloom.llm.rows import collect_array, sum_over_tasks
 from tickerloom.workspace import materialize
 
 _ROUNDS_PER_SWEEP = 3
+_TOKENS_PER_BLOCK = 1 << 20
+_WORDS_AT_ONCE = 64
+_BLOCKS = "block long, size long, planes binary"
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -29,98 +37,172 @@ def log_likelihood(class_bigrams: np.ndarray) -> float:
 
 
 def exchange_gains(
-    class_bigrams: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, doubled: float
+    class_bigrams: np.ndarray,
+    home: int | np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    doubled: float | np.ndarray,
 ) -> np.ndarray:
     """Return by how much moving a word from class ``home`` to each class raises the likelihood.
 
     ``after`` and ``before`` count by class the other words next to it; ``doubled`` counts the word
-    following itself.
+    following itself. Several words may be given, one to a row; each is judged as if it moved alone.
     """
-    rest = class_bigrams.astype(np.float64)
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= doubled
-    plain, own = _n_log_n(rest), np.diag(rest)
-    gains = (_n_log_n(rest + after) - plain).sum(axis=1)
-    gains += (_n_log_n(rest + before[:, None]) - plain).sum(axis=0)
-    gains += _n_log_n(own + after + before + doubled) + _n_log_n(own)
+    shape, totals = after.shape, class_bigrams.astype(np.float64)
+    (home, doubled), (after, before) = np.atleast_1d(home, doubled), np.atleast_2d(after, before)
+    at_home, doubled = home[:, None] == np.arange(len(totals)), doubled[:, None]
+    own = np.diag(totals) - at_home * (after + before + doubled)
+    gains = _n_log_n(own + after + before + doubled) + _n_log_n(own)
     gains -= _n_log_n(own + after) + _n_log_n(own + before)
-    for margin, added in ((rest.sum(axis=1) + before, after), (rest.sum(axis=0) + after, before)):
-        gains -= _n_log_n(margin + added.sum() + doubled) - _n_log_n(margin)
-    return gains - gains[home]
+    for cells, near, far in ((totals.T.copy(), after, before), (totals, before, after)):
+        # Only the classes that a word has as neighbours change anything.
+        words, neighbours = np.nonzero(near)
+        rest, added = cells[neighbours], near[words, neighbours]
+        rest[np.arange(len(words)), home[words]] -= added
+        inside = neighbours == home[words]
+        rest[inside] -= (far + at_home * doubled)[words[inside]]
+        firsts = np.flatnonzero(np.diff(words, prepend=-1))
+        changes = _n_log_n(rest + added[:, None]) - _n_log_n(rest)
+        gains[words[firsts]] += np.add.reduceat(changes, firsts)
+        size = near.sum(axis=1, keepdims=True) + doubled
+        margin = cells.sum(axis=0) - at_home * size
+        gains -= _n_log_n(margin + size) - _n_log_n(margin)
+    return (gains - gains[at_home][:, None]).reshape(shape)
+
+
+def _scatter(pairs: np.ndarray, counts: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
+    """One row for each block, with its pairs and their counts, compressed byte plane by plane."""
+    order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max())), kind="stable")
+    starts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
+    records = np.column_stack([pairs[order], counts[order]]).view(np.uint8)
+    parts = np.split(records, starts[1:])
+    return pa.record_batch(
+        {
+            "block": blocks[order[starts]],
+            "size": [part.size for part in parts],
+            "planes": [pa.compress(part.T.tobytes(), "zstd", asbytes=True) for part in parts],
+        }
+    )
+
+
+def _gather(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that were sent to a block, in order, and their counts."""
+    parts = [
+        np.frombuffer(pa.decompress(planes, size, "zstd"), np.uint8).reshape(16, -1)
+        for size, planes in zip(block["size"].to_pylist(), block["planes"].to_pylist())
+    ]
+    pairs, counts = np.hstack(parts).T.copy().view(np.int64).T
+    order = np.argsort(pairs)
+    return pairs[order], counts[order]
 
 
-def _neighbourhoods(bigrams: DataFrame) -> DataFrame:
+def _neighbourhoods(texts: DataFrame, n_blocks: int) -> DataFrame:
     """One row per word, bounded by the vocabulary: its ``others`` and their ``counts``.
 
-    The count is negative where the other word comes first.
+    The count is negative where the other word comes first. Bigrams are added up before they go to
+    their words, so a very common word gets each neighbour only once.
     """
-    return (
-        bigrams.selectExpr("stack(2, left, right, n, right, left, -n) AS (word, other, n)")
-        .repartition("word")
-        .groupBy("word")
-        .agg(F.expr("collect_list(struct(other, n)) AS pairs"))
-        .selectExpr("word", "pairs.other AS others", "pairs.n AS counts")
-    )
 
+    def count(batches):
+        for rows in pieces(batches, "words"):
+            words = unpack(rows["words"], np.int32)[0].astype(np.int64)
+            pairs, counts = np.unique(np.roll(words, 1) << 32 | words, return_counts=True)
+            yield _scatter(pairs, counts, ((pairs >> 32) + (pairs & 0xFFFFFFFF)) % n_blocks)
+
+    def add_up(block):
+        pairs, counts = _gather(block)
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        pairs, counts = pairs[starts], np.add.reduceat(counts, starts)
+        pairs = np.append(pairs, (pairs & 0xFFFFFFFF) << 32 | pairs >> 32)
+        return pa.table(_scatter(pairs, np.append(counts, -counts), (pairs >> 32) % n_blocks))
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for word, others, counts in zip(*batch.columns):
-            yield word.as_py(), others.values.to_numpy(), counts.values.to_numpy()
+    def by_word(block):
+        pairs, counts = _gather(block)
+        words, others = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        starts = np.flatnonzero(np.diff(words, prepend=-1))
+        packed = {"others": pack(others, starts), "counts": pack(counts, starts)}
+        return pa.table({"word": words[starts], **packed})
 
+    bigrams = texts.mapInArrow(count, _BLOCKS).groupBy("block").applyInArrow(add_up, _BLOCKS)
+    return bigrams.groupBy("block").applyInArrow(by_word, "word int, others binary, counts binary")
+
+
+def _links(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each neighbour in the rows: the place of its row, the neighbour, and the count."""
+    (others, bounds), (counts, _) = unpack(rows[1], np.int32), unpack(rows[2], np.int64)
+    return np.repeat(np.arange(len(rows)), np.diff(bounds)), others, counts
+
+
+def _count_change(words: DataFrame, old: np.ndarray, new: np.ndarray, n_classes: int) -> np.ndarray:
+    """How class bigrams change from ``old`` classes to ``new``; ``words`` holds all that move."""
 
-def _count_class_bigrams(words: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches):
-        bigrams = np.zeros((n_classes, n_classes), np.int64)
-        for word, others, counts in _unpack(batches):
-            np.add.at(bigrams[classes[word]], classes[others], np.maximum(counts, 0))
-        return bigrams
+        change, moves = np.zeros(n_classes**2, np.int64), old != new
+        for rows in pieces(batches, "counts"):
+            rows = rows.filter(moves[rows["word"].to_numpy()])
+            places, others, counts = _links(rows)
+            own, leads = rows["word"].to_numpy()[places], counts > 0
+            # A bigram of two moving words is counted with its first word.
+            counts = np.abs(counts) * (leads | ~moves[others])
+            left, right = np.where(leads, own, others), np.where(leads, others, own)
+            for classes, n in ((new, counts), (old, -counts)):
+                np.add.at(change, classes[left].astype(np.int64) * n_classes + classes[right], n)
+        return change
 
     return collect_array(sum_over_tasks(words, count), (n_classes, n_classes))
 
 
 def _best_moves(words: DataFrame, classes: np.ndarray, class_bigrams: np.ndarray) -> pa.Table:
     """Return the words that would be better off in another class, the largest gain first."""
+    width = len(class_bigrams)
+
+    def gains_of(rows):
+        own, (places, others, counts) = rows["word"].to_numpy(), _links(rows)
+        columns = np.where(others == own[places], width, classes[others].astype(np.int64))
+        cells = ((counts < 0) * len(own) + places) * (width + 1) + columns
+        sides = np.bincount(cells, np.abs(counts), 2 * len(own) * (width + 1))
+        after, before = sides.reshape(2, len(own), width + 1)
+        neighbours = after[:, :width], before[:, :width], after[:, width]
+        return exchange_gains(class_bigrams, classes[own], *neighbours)
 
     def try_words(batches):
-        moves = []
-        for word, others, counts in _unpack(batches):
-            doubled = counts[others == word].max(initial=0)
-            counts = np.where(others == word, 0, counts)
-            after, before = (
-                np.bincount(classes[others], np.maximum(side, 0), len(class_bigrams))
-                for side in (counts, -counts)
-            )
-            gains = exchange_gains(class_bigrams, classes[word], after, before, doubled)
-            target = 1 + int(gains[1:].argmax())
-            if gains[target] > 1e-6:
-                moves.append({"word": word, "target": target, "gain": gains[target]})
-        if moves:
-            yield pa.RecordBatch.from_pylist(moves)
-
-    moves = words.mapInArrow(try_words, "word long, target long, gain double").toArrow()
+        for rows in pieces(batches, "counts"):
+            cuts = pairwise([*range(0, len(rows), _WORDS_AT_ONCE), len(rows)])
+            gains = np.concatenate([gains_of(rows[first:end]) for first, end in cuts])[:, 1:]
+            targets, best = 1 + gains.argmax(axis=1), gains.max(axis=1)
+            moves = {"target": targets.astype(np.int16), "gain": best.astype(np.float32)}
+            yield pa.record_batch({"word": rows["word"], **moves}).filter(best > 1e-6)
+
+    moves = words.mapInArrow(try_words, "word int, target short, gain float").toArrow()
     return moves.sort_by([("gain", "descending"), ("word", "ascending")])
 
 
-def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int) -> np.ndarray:
-    """Return the class of each word, given distinct bigrams (``left``, ``right``, ``n``).
+def cluster_words(
+    texts: DataFrame, n_tokens: int, n_words: int, n_classes: int, sweeps: int
+) -> np.ndarray:
+    """Return the class of each word, given each text's ``words`` as packed int32, 0 the last.
 
-    Moves that are good alone may be bad together. Then only the better half is tried, and so on,
-    so the likelihood never falls. The outcome does not depend on how the table is partitioned.
+    ``n_tokens`` is the length of all texts together. Moves that are good alone may be bad together.
+    Then only the better half is tried, and so on, so the likelihood never falls. The outcome does
+    not depend on how the table is partitioned.
     """
-    words = materialize(_neighbourhoods(bigrams), "neighbourhoods")
-    classes = np.concatenate([[0], 1 + np.arange(n_words - 1) % (n_classes - 1)])
-    class_bigrams = _count_class_bigrams(words, classes, n_classes)
+    words = _neighbourhoods(texts, 1 + n_tokens // _TOKENS_PER_BLOCK)
+    words = words.withColumn("third", F.col("word") % _ROUNDS_PER_SWEEP)
+    words = materialize(words, "neighbourhoods", ["third"])
+    classes = np.zeros(n_words, np.min_scalar_type(n_classes - 1))
+    classes[1:] = np.resize(np.arange(1, n_classes, dtype=classes.dtype), n_words - 1)
+    # The first count is that of moving all words out of class 0.
+    class_bigrams = _count_change(words, np.zeros_like(classes), classes, n_classes)
+    class_bigrams[0, 0] += n_tokens
     for _ in range(sweeps):
         before_sweep = classes
         for third in range(_ROUNDS_PER_SWEEP):
-            tried = words.where(F.col("word") % _ROUNDS_PER_SWEEP == third)
+            tried = words.where(F.col("third") == third)
             moves = _best_moves(tried, classes, class_bigrams)
             while len(moves):
                 moved = classes.copy()
                 moved[moves["word"].to_numpy()] = moves["target"].to_numpy()
-                recounted = _count_class_bigrams(words, moved, n_classes)
+                recounted = class_bigrams + _count_change(tried, classes, moved, n_classes)
                 if log_likelihood(recounted) > log_likelihood(class_bigrams):
                     classes, class_bigrams = moved, recounted
                     break
