@@ -45,6 +45,24 @@ def test_verdicts_agree_with_the_labels(spark, medium_dir):
     assert sum(good == kept for good, kept in outcomes) >= 0.99 * len(outcomes) > 100
 
 
+def test_toxic_documents_with_two_insults_are_rejected(spark, medium_dir):
+    toxic = read_corpus(spark, medium_dir, "labels").where("toxic = 1")
+    judged = quality_verdicts(spark, medium_dir).where("n_words <= 1000").join(toxic, "doc_id")
+    outcomes = values(judged.join(read_corpus(spark, medium_dir), "doc_id"), "text", "kept")
+    insult = re.compile(rb"\b(?:%b)\b" % b"|".join(quality.INSULTS), re.IGNORECASE)
+    verdicts = {kept for text, kept in outcomes if len(insult.findall(text.encode())) >= 2}
+    assert verdicts == {False}
+
+
+@pytest.mark.parametrize(
+    ("words", "insults", "rejected"), [(60, 1, False), (60, 2, True), (1200, 2, False)]
+)
+def test_two_insults_are_abusive_unless_the_text_is_long(words, insults, rejected):
+    # The abuse is made up for the test.
+    text = prose(1, words) + " Clown!" * insults
+    assert quality.abusive(quality.Text(text.encode())) == rejected
+
+
 # Texts that are spoilt on purpose, each in one way.
 @pytest.mark.parametrize(
     ("text", "rule"),

@@ -123,9 +123,9 @@ def few_letters(text: Text) -> bool:
 
 
 def abusive(text: Text) -> bool:
-    """At least three insults, and at least one in 500 words."""
+    """At least two insults, and at least one in 500 words."""
     bare_words = text.data.lower().translate(None, _PUNCTUATION).split()
-    return sum(map(INSULTS.__contains__, bare_words)) >= max(3, len(bare_words) / 500)
+    return sum(map(INSULTS.__contains__, bare_words)) >= max(2, len(bare_words) / 500)
 
 
 DEFAULT_RULES = (
