@@ -9,6 +9,7 @@ from tests.llm.corpus import SYLLABLES, documents, in_order, prose
 from tests.support import values
 from tickerloom.llm.gru import PADDING, BiGru
 from tickerloom.llm.language import (
+    _training_sample,
     fit_languages,
     identify_languages,
     keep_languages,
@@ -68,6 +69,21 @@ def test_the_model_depends_on_the_content_alone(labelled, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def test_copies_do_not_shrink_the_training_sample(spark):
+    rows = [(n, prose(n, 20, lang), lang) for n, lang in enumerate(["xa", "xb"] * 100)]
+    plain, copied = (
+        _training_sample(documents(spark, rows + rows[:1] * copies), 100, 0) for copies in (0, 5000)
+    )
+    assert copied.equals(plain)
+    assert copied["lang"].to_pylist().count("xa") > 30
+
+
+@pytest.mark.parametrize("sample_rows", [1, 20])
+def test_every_language_is_learned_however_small_its_share_of_the_sample(spark, sample_rows):
+    docs = documents(spark, [(n, prose(n, 20), f"x{n % 20}") for n in range(200)])
+    assert len(fit_languages(docs, sample_rows, steps=1).languages) == 20
+
+
 def test_the_whole_text_is_pooled_and_mixtures_are_rejected(spark, model):
     late = prose(1, 20_000) + " " + prose(2, 60_000, "xc")
     mixed = " ".join(prose(3, 300, lang) for lang in SYLLABLES)

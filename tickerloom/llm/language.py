@@ -86,22 +86,27 @@ class LanguageModel:
 def _training_sample(docs: DataFrame, sample_rows: int, seed: int) -> pa.Table:
     """Return excerpts of at most ``sample_rows`` texts, about as many for every language."""
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna().where(has_letter())
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    # Copies of a text share one draw, so distinct draws count each text once.
+    drawn = labelled.withColumn("draw", uniform(F.lit(seed), "text"))
+    sizes = (
+        drawn.groupBy("lang")
+        .agg(F.count_distinct("draw").alias("n"), F.min("draw").alias("lowest"))
+        .limit(MAX_LANGUAGES + 1)
+        .toArrow()
+    )
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages.")
-    size_table = docs.sparkSession.createDataFrame(
-        pa.table({"lang": pa.array(sizes, pa.string()), "n": pa.array(sizes.values(), pa.int64())})
-    )
+    size_table = docs.sparkSession.createDataFrame(sizes)
     room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0))
     start = (uniform(F.lit(seed + 1), "text") * room).cast("int") + 1
     return (
-        labelled.join(F.broadcast(size_table), "lang")
-        .withColumn("rank", uniform(F.lit(seed), "text") * F.col("n"))
+        drawn.join(F.broadcast(size_table), "lang")
+        .withColumn("rank", F.expr("IF(draw = lowest, 0, draw * n)"))
         .where(F.col("rank") <= sample_rows / max(len(sizes), 1))
         .select("rank", "lang", F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
         .distinct()
         .orderBy("rank", "lang", "excerpt")
-        .limit(sample_rows)
+        .limit(max(sample_rows, len(sizes)))
         .toArrow()
     )
 
@@ -123,7 +128,8 @@ def fit_languages(
     """Learn ``lang`` from ``text``, on excerpts of 512 characters of at most ``sample_rows`` texts.
 
     Rows without a language or without a letter teach nothing, and copies of a text count once. The
-    sample depends on the content alone, not on ids, order or partitions.
+    sample depends on the content alone, not on ids, order or partitions. Every language gets at
+    least one text, even if there are more languages than ``sample_rows``.
     """
     sample = _training_sample(docs, sample_rows, seed)
     languages = sorted(sample["lang"].unique().to_pylist())
