@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.support import DAY, NOON, feeds_about, spoil, table, values
+from tests.support import DAY, NOON, feeds_about, final_plan, frame, spoil, table, values
 from tickerloom.jobs.refresh import open_store
 from tickerloom.queries import streams
 from tickerloom.queries.common import working_dataset
@@ -173,6 +173,23 @@ def test_a_batch_opens_no_file_of_an_untouched_day(spark, tmp_path, inbox, job_t
         spoil(tmp_path / "job", f"**/part={NOON.date()}/*.parquet")
 
 
+def test_spark_prunes_the_published_batches_without_an_index(spark, tmp_path):
+    later = DAY + dt.timedelta(days=1)
+    rows = frame(spark, "day date, n long", [(DAY, 1), (later, 2), (None, 3)])
+    batches = BatchTable(spark, tmp_path, rows.schema, "day")
+    batches.append(rows.limit(0), 0)
+    assert batches.read(parts=[DAY]).isEmpty()
+    for batch_id in (1, 2):
+        batches.append(rows, batch_id)
+    rows.write.parquet(str(tmp_path / "v00000003-unpublished" / f"part={DAY}"))
+    chosen = batches.read(parts=[DAY])
+    assert values(chosen, "batch_id", "n") == [(1, 1), (2, 1)]
+    assert "PartitionFilters: [isnotnull(part" in final_plan(chosen)
+    assert values(batches.read(2, [later]), "batch_id", "n") == [(2, 2)]
+    assert batches.read(parts=[]).isEmpty()
+    assert [path.name for path in tmp_path.glob("_*")] == ["_published"]
+
+
 def test_an_answer_is_no_longer_alone_once_its_partner_lands(spark, tmp_path, inbox):
     pairing = QuotePairing(spark, tmp_path)
     midnight = NOON + dt.timedelta(hours=12)

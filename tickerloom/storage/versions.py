@@ -5,7 +5,6 @@ the same name exists in ``_published``. Nothing is renamed, overwritten or delet
 on object stores, and a reader of an older version is never disturbed. One writer at a time.
 """
 
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -103,7 +102,7 @@ class BatchTable:
     """A Parquet table that takes each micro-batch of one stream exactly once.
 
     With ``partition_by``, each batch is kept apart by the values of that column, such as days, and
-    ``_parts`` lists for each value the batches that have it.
+    Spark reads the batches as one partitioned table.
     """
 
     def __init__(
@@ -116,7 +115,6 @@ class BatchTable:
         self.spark = spark
         self.schema = schema
         self._partition_by = partition_by
-        self._parts = files.join(root, "_parts")
         self._versions = VersionedFolder(spark, root)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -125,15 +123,7 @@ class BatchTable:
         writer = stamped.write
         if self._partition_by:
             writer = stamped.withColumn("part", F.col(self._partition_by)).write.partitionBy("part")
-
-        def write(folder: str) -> None:
-            writer.parquet(folder, compression="zstd")
-            for part in files.list_names(self.spark, folder):
-                if part.startswith("part="):
-                    marker = files.join(self._parts, part, posixpath.basename(folder))
-                    files.create_text(self.spark, marker)
-
-        self._versions.publish(write, batch_id)
+        self._versions.publish(writer.option("compression", "zstd").parquet, batch_id)
 
     def batch_ids(self) -> list[int]:
         """Return the ids of the micro-batches added so far."""
@@ -142,22 +132,20 @@ class BatchTable:
     def read(self, first_batch: int = 0, parts: Iterable | None = None) -> DataFrame:
         """Return the rows from ``first_batch`` on, each with the ``batch_id`` that brought it.
 
-        With ``parts``, only the files of those values of the partition column are touched.
+        With ``parts``, only the files of those values of the partition column are opened.
         """
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
         published = self._versions.published()
         folders = [folder for batch_id, folder in published.items() if batch_id >= first_batch]
-        if parts is not None:
-            chosen = set(folders)
-            folders = [
-                files.join(folder, part)
-                for part in (f"part={value}" for value in parts)
-                for name in files.list_names(self.spark, files.join(self._parts, part))
-                if (folder := files.join(self._versions.root, name)) in chosen
-            ]
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        if parts is None:
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        part = StructField("part", self.schema[self._partition_by].dataType)
+        reader = self.spark.read.schema(StructType([*schema, part]))
+        # The option lets the partitions of one table lie under several folders.
+        table = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        return table.where(F.col("part").isin(list(parts))).drop("part")
 
 
 class UpsertTable:
