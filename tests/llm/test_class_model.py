@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents
 from tests.support import frame, values
-from tickerloom.llm import exchange
+from tickerloom.llm import class_model, exchange, packing
 from tickerloom.llm.class_model import fit_class_model, score_documents
 from tickerloom.llm.exchange import exchange_gains, log_likelihood
 from tickerloom.llm.queries import class_model_scores
@@ -54,6 +55,33 @@ def test_the_gain_of_a_move_equals_a_recount():
     assert gains == pytest.approx(np.array(moved) - log_likelihood(by_class(classes)))
 
 
+def test_scarce_words_share_their_logarithms_and_keep_exact_gains(monkeypatch):
+    rng, n_words, n_classes = np.random.default_rng(0), 2000, 64
+    classes = rng.integers(0, n_classes, n_words)
+    left, right = rng.integers(0, n_words, (2, 10 * n_words))
+    left[:10] = right[:10] = np.arange(10)
+
+    def likelihood(assignment):
+        cells = np.bincount(assignment[left] * n_classes + assignment[right], None, n_classes**2)
+        return log_likelihood(cells.reshape(n_classes, n_classes))
+
+    words = np.arange(n_words)
+    moved = [
+        [likelihood(np.where(words == word, target, classes)) for target in range(n_classes)]
+        for word in range(30)
+    ]
+    expected = np.array(moved) - likelihood(classes)
+    (after, before), totals = np.zeros((2, n_words, n_classes)), np.zeros((n_classes, n_classes))
+    np.add.at(after, (left, classes[right]), left != right)
+    np.add.at(before, (right, classes[left]), left != right)
+    np.add.at(totals, (classes[left], classes[right]), 1)
+    taken, n_log_n = [], exchange._n_log_n
+    monkeypatch.setattr(exchange, "_n_log_n", lambda n: taken.append(n.size) or n_log_n(n))
+    gains = exchange_gains(totals, classes, after, before, np.bincount(left, left == right))
+    assert gains[:30] == pytest.approx(expected, abs=1e-8)
+    assert sum(taken) < 3 * gains.size
+
+
 def test_the_change_of_class_bigrams_equals_a_recount_across_blocks(spark):
     rng = np.random.default_rng(0)
     texts = [np.append(rng.integers(1, 30, n), 0).astype(np.int32) for n in range(60)]
@@ -120,6 +148,27 @@ def test_the_model_beats_word_counts_on_held_out_text(spark, small_dir, sample_r
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_a_corpus_is_looked_up_once_for_fitting_and_scoring(odd_docs, monkeypatch):
+    training, options = odd_docs.doc_id % 3 != 0, {"n_classes": 4, "sweeps": 1}
+    apart = score_documents(odd_docs, fit_class_model(odd_docs.where(training), **options))
+    calls, look_up = [], class_model._look_up
+    monkeypatch.setattr(class_model, "_look_up", lambda *args: calls.append(1) or look_up(*args))
+    shared = score_documents(odd_docs, fit_class_model(odd_docs, training=training, **options))
+    assert len(calls) == 1
+    found, expected = (rows.orderBy(*rows.columns).collect() for rows in (shared, apart))
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), 1e-10) for row in expected]
+
+
+def test_pieces_that_share_a_search_get_their_own_places(monkeypatch):
+    monkeypatch.setattr(packing, "_BYTES_AT_ONCE", 1)
+    batch = pa.record_batch({"text": [b"w%d x w%d" % (n, n + 1) for n in range(9)]})
+    table = pa.array([b"w%d" % n for n in range(10)] + [class_model.END])
+    found = class_model._tokenize_by_table([batch[:0], batch], table)
+    assert [places[piece[2]].tolist() for piece, places in found] == [
+        [n, 11, n + 1, 10] for n in range(9)
+    ]
+
+
 def test_odd_rows_get_finite_scores(spark, odd_docs, odd_rows):
     model = fit_class_model(odd_docs, n_classes=4, sweeps=1)
     rows = score_documents(odd_docs, model, listed_words=30).collect()
