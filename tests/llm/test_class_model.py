@@ -156,7 +156,8 @@ def test_a_corpus_is_looked_up_once_for_fitting_and_scoring(odd_docs, monkeypatc
     shared = score_documents(odd_docs, fit_class_model(odd_docs, training=training, **options))
     assert len(calls) == 1
     found, expected = (rows.orderBy(*rows.columns).collect() for rows in (shared, apart))
-    assert list(map(tuple, found)) == [pytest.approx(tuple(row), 1e-10) for row in expected]
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:], 1e-10) for row in expected]
 
 
 def test_pieces_that_share_a_search_get_their_own_places(monkeypatch):
